@@ -1,0 +1,42 @@
+"""A table with one row per key that a stream updates at the cost of each batch alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from viewledger.operators.rows import last_per_key
+from viewledger.schemas import BIGINT, struct
+from viewledger.sources.tables import Table
+
+
+class KeyedTable:
+    """Batches append the rows they change, and a read takes each key's row of the latest batch.
+
+    So a replayed batch is harmless. Once `compact_after` batches have piled up, they are merged.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: str, compact_after: int = 16
+    ):
+        self.changes = Table(spark, path, struct(schema, batch_id=BIGINT))
+        self.columns = schema.names
+        self.key = key
+        self.compact_after = compact_after
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or only those whose key is in `keys`."""
+        rows = self.changes.read()
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        return self._latest(rows).select(*self.columns)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Records `rows`, which have one row per key, as the changes of a batch."""
+        self.changes.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if len(self.changes.folders()) >= self.compact_after:
+            self.changes.replace(self._latest(self.changes.read()))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, [self.key], ["batch_id"])
