@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from viewledger.plans.catalog import Query, named_queries
 from viewledger.sources.inputs import INPUT_SCHEMAS, input_path
 
 SPARK_TYPES = {
@@ -20,16 +21,13 @@ SPARK_TYPES = {
 }
 
 
-def queries_with_sql() -> dict[str, tuple[Callable, str]]:
+def queries_with_sql() -> dict[str, tuple[Query, str]]:
     """Each named query that has a statement in SQL, with that statement."""
     found = {}
-    for area in "extraction extracts loading enrichment reporting quality streams".split():
-        plans = import_module(f"viewledger.plans.{area}")
-        statements = vars(import_module(f"viewledger.plans.{area}_sql"))
-        for name, query in vars(plans).items():
-            if getattr(query, "__module__", None) == plans.__name__ and not name.startswith("_"):
-                if name.upper() in statements:
-                    found[name] = query, statements[name.upper()]
+    for name, query in named_queries().items():
+        if find_spec(module := f"{query.__module__}_sql"):
+            if statement := getattr(import_module(module), name.upper(), None):
+                found[name] = query, statement
     return found
 
 

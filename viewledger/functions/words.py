@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 def distinct_words(text: Column) -> Column:
     """The different runs of letters in `text`, in any script, in lower case; none for null."""
-    # Going through upper case makes letters such as "ß" equal to their capitals, "SS".
-    folded = F.lower(F.upper(F.coalesce(text, F.lit(""))))
+    # Going through upper case makes letters such as "ß" equal to their capitals, "SS". Spark
+    # would drop an `upper` that stood directly inside `lower`.
+    folded = F.lower(F.coalesce(F.upper(text), F.lit("")))
     return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}]+"), 0))

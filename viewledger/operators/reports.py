@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.aggregates import mean_percent, total
@@ -91,21 +91,21 @@ def monthly_trend(videos: DataFrame) -> DataFrame:
 
 def category_distribution(videos: DataFrame) -> DataFrame:
     """Videos per category, with its share and its `place` by size."""
-    counts = videos.groupBy("content_category").agg(F.count("*").alias("videos"))
+    counts = _by(videos, "content_category").agg(F.count("*").alias("videos"))
     largest = Window.orderBy(F.desc("videos"), "content_category")
     return counts.select("*", _share(), F.row_number().over(largest).alias("place"))
 
 
 def category_performance(videos: DataFrame) -> DataFrame:
     """Mean views, engagement and score per category."""
-    return videos.groupBy("content_category").agg(
+    return _by(videos, "content_category").agg(
         _mean_views(), _mean_engagement(), mean_percent("performance_score").alias("avg_score")
     )
 
 
 def length_performance(videos: DataFrame) -> DataFrame:
     """Videos per length bucket, with its share, mean views and mean engagement."""
-    buckets = videos.groupBy("video_length_category").agg(
+    buckets = _by(videos, "video_length_category").agg(
         F.count("*").alias("videos"), _mean_views(), _mean_engagement()
     )
     return buckets.select(
@@ -223,6 +223,11 @@ def with_display_headers(formatted: DataFrame) -> DataFrame:
     return formatted.select(*shown).withColumnsRenamed(DISPLAY_HEADERS)
 
 
+def _by(videos: DataFrame, label: str) -> GroupedData:
+    """Groups by an analytic column. Core rows that were never enriched have none, and no group."""
+    return videos.where(F.isnotnull(label)).groupBy(label)
+
+
 def _mean_views() -> Column:
     return F.avg("view_count").alias("avg_views")
 

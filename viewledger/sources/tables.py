@@ -188,5 +188,11 @@ class TableSet(Publication):
         }
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The unpartitioned table that a job published at `path`, or else the Parquet files there."""
+    table = Table(spark, path, schema)
+    return table.read() if table.exists() else spark.read.schema(schema).parquet(path)
+
+
 def _pointer(version: int) -> str:
     return f"{_POINTERS}/{version:08d}.json"
