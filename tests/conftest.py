@@ -9,7 +9,7 @@ import pytest
 
 from tests import awkward_tables
 from tests.building import write_inputs
-from viewledger.operators.skew import HOT_ROWS_SETTING
+from viewledger.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 from viewledger.session import build_session
 
 
@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests are over before the optimising compiler would pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -37,6 +39,7 @@ def crowded_spark(spark):
     session = spark.newSession()
     settings = {
         HOT_ROWS_SETTING: "3",
+        BROADCAST_BYTES_SETTING: "0",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -47,11 +47,13 @@ def test_no_values_have_no_percentile(spark):
 
 
 @pytest.mark.parametrize("percent", [0, 33, 90, 100])
-def test_grouped_percentile(spark, percent):
-    groups = {**distributions(), None: [1, 2]}
+@pytest.mark.parametrize("session_name", ["spark", "crowded_spark"])
+def test_grouped_percentile(request, session_name, percent):
+    session = request.getfixturevalue(session_name)
+    groups = {**distributions(), None: [1, 2, 4, 8]}
     pairs = [(name, value) for name, values in groups.items() for value in values]
-    rows = frame(spark, [*pairs, ("only null", None)], "name string, value bigint")
-    found = percentiles.grouped_percentile(rows, ["name"], "value", percent)
+    rows = frame(session, [*pairs, ("only null", None)], "name string, value bigint")
+    found = percentiles.grouped_percentile(rows, find_hot_keys(rows, ["name"]), "value", percent)
     assert {name: Fraction(value) for name, value in found.collect()} == {
         name: true_percentile(values, percent) for name, values in groups.items()
     }

@@ -102,6 +102,13 @@ def test_record_loads_quarantine_and_can_be_rerun(spark, warehouse, job, views):
     assert rows_of(quarantined, "record_id", "views", "reject_reason") == [(3, "1,204", "bad_count")]
 
 
+def test_a_late_record_does_not_undo_an_earlier_refresh(spark, warehouse):
+    for record_id, views, action in [(5, 5, "inserted"), (4, 5, "kept"), (6, 6, "updated")]:
+        arrived = frame(spark, [record(record_id, "a", views=str(record_id))], VIDEO_RECORDS)
+        refreshed = staging.refresh_from_records(arrived, warehouse)
+        assert rows_of(refreshed, "view_count", "action") == [(views, action)]
+
+
 def test_strict_typing_stops_at_a_bad_record(spark):
     rows = [record(1, "a"), record(2, "b", published_at="soon")]
     assert records.normalize(frame(spark, rows[:1], VIDEO_RECORDS), strict=True).count() == 1
@@ -198,6 +205,7 @@ def test_a_file_store_ends_up_with_exactly_the_kept_files(spark, tmp_path):
     store = FileStore(spark, str(tmp_path)).add(frame(spark, kept + old, EXTRACT_FILES))
     assert [sum(day.freed_bytes for day in store.expire(NOW).collect()) for _ in "12"] == [5, 0]
     assert rows_of(store.table.read(), *EXTRACT_FILES.names) == [tuple(f.values()) for f in kept]
+    assert spark.read.parquet(str(tmp_path)).count() == len(kept)
 
 
 def test_a_record_store_keeps_repeats_and_can_expire_entirely(spark, tmp_path):

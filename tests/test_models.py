@@ -75,13 +75,14 @@ def test_topic_labels_are_mostly_right(spark, sample_dir):
     assert (scored.category_id == scored.predicted_category_id).mean() >= 0.55
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
-def test_topic_labels_follow_the_words_in_any_case(crowded_spark, max_broadcast_bytes):
+@pytest.mark.parametrize("session_name", ["spark", "crowded_spark"])
+def test_topic_labels_follow_the_words_in_any_case(request, session_name):
+    session = request.getfixturevalue(session_name)
     examples = [("the soup", "food")] * 30 + [("the straße", "travel")] * 20
-    training = frame(crowded_spark, examples, "title string, label string")
+    training = frame(session, examples, "title string, label string")
     expected = {"THE STRASSE": "travel", "Soup!": "food", "unheard of": "food", "": "food"}
-    videos = frame(crowded_spark, enumerate([*expected, None]), "video_id int, title string")
-    predicted = predict_labels(training, videos, max_broadcast_bytes)
+    videos = frame(session, enumerate([*expected, None]), "video_id int, title string")
+    predicted = predict_labels(training, videos)
     assert mapping(predicted, "title", "predicted_label") == {**expected, None: "food"}
 
 

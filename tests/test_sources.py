@@ -84,6 +84,17 @@ def test_replacing_partitions_leaves_the_others_and_deletes_nothing(spark, tmp_p
     assert len(table.superseded()) == 3
 
 
+def test_a_job_reclaims_only_what_it_wrote_itself(spark, tmp_path):
+    Table(spark, str(tmp_path), NUMBERS).replace(frame(spark, [(0,)], NUMBERS))
+    of_earlier_run = files_in(tmp_path)
+    table = Table(spark, str(tmp_path), NUMBERS)
+    versions = [table.replace(frame(spark, [(n,)], NUMBERS)) for n in (1, 2, 3)]
+    table.reclaim(spare_versions=1)
+    assert of_earlier_run < files_in(tmp_path)
+    assert len(list(tmp_path.glob("load=*"))) == 3
+    assert [rows_of(version, "n") for version in versions[1:]] == [[(2,)], [(3,)]]
+
+
 def test_a_set_of_tables_changes_all_at_once(spark, tmp_path):
     tables, one = TableSet(spark, str(tmp_path)), spark.range(1)
     tables.replace({"a": one, "b": one})

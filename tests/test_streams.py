@@ -7,7 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.building import NOW, envelope, frame, mapping, raw, rows_of
 from tests.comparison import assert_matches_sql
@@ -17,8 +17,8 @@ from viewledger.sources.extract_folder import stream_extract_folder
 from viewledger.sources.inputs import input_path, read_input, stream_input
 from viewledger.sources.warehouse import Warehouse
 from viewledger.streaming import records
-from viewledger.streaming.keyed_table import KeyedTable
 from viewledger.streaming.load import start_loading
+from viewledger.streaming.sinks import KeyedTable
 
 
 def stop_at_publication(patch, table, published):
@@ -37,27 +37,27 @@ CASES = {
     "latest counts": (
         records.LatestCounts,
         streams_sql.STREAM_LATEST_COUNTS,
-        lambda live: (live.videos.changes, True),
+        lambda live: (live.videos.table, True),
     ),
     "categories, stopped between its tables": (
         records.CategoryDashboard,
         streams_sql.STREAM_CATEGORY_DASHBOARD,
-        lambda live: (live.videos.changes, False),
+        lambda live: (live.videos.table, False),
     ),
     "categories, stopped after its tables": (
         records.CategoryDashboard,
         streams_sql.STREAM_CATEGORY_DASHBOARD,
-        lambda live: (live.videos.changes, True),
+        lambda live: (live.videos.table, True),
     ),
     "monitor": (
         records.IngestMonitor,
         streams_sql.STREAM_INGEST_MONITOR,
-        lambda live: (live.hours, True),
+        lambda live: (live.hours.table, True),
     ),
     "alerts": (
         records.TrendingAlerts,
         streams_sql.STREAM_TRENDING_ALERTS,
-        lambda live: (live.alerts.changes, True),
+        lambda live: (live.alerts.table, True),
     ),
 }
 
@@ -91,13 +91,18 @@ def test_record_streams_survive_a_stop(crowded_spark, awkward_dir, tmp_path, mon
     assert_matches_sql(live.read(), awkward_dir, statement)
 
 
+def test_a_stream_of_a_missing_table_is_refused(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_input(spark, str(tmp_path), "video_records")
+
+
 def test_a_keyed_table_compacts_and_shrugs_off_a_replay(spark, tmp_path):
     schema = struct(key=TEXT, n=INT)
     table = KeyedTable(spark, str(tmp_path), schema, "key", compact_after=3)
     for batch_id, keys in [(0, "ab"), (1, "bc"), (2, "c"), (2, "c")]:
         table.upsert(frame(spark, [(key, batch_id) for key in keys], schema), batch_id)
     assert rows_of(table.read()) == [("a", 0), ("b", 1), ("c", 2)]
-    assert len(table.changes.folders()) == 2
+    assert len(table.table.folders()) == 2
 
 
 def test_landed_files_keep_core_current_across_a_stop(spark, tmp_path, monkeypatch):

@@ -25,8 +25,10 @@ from viewledger.session import build_session
 from viewledger.sources.client import Client, HttpTransport
 from viewledger.sources.database import Database
 from viewledger.sources.extract_folder import read_extract_folder, stream_extract_folder
+from viewledger.sources.inputs import file_stream
 from viewledger.sources.tables import Publication, TableSet, read_table
 from viewledger.sources.warehouse import Warehouse
+from viewledger.streaming import records
 from viewledger.streaming.load import start_loading
 
 log = logging.getLogger(__name__)
@@ -35,6 +37,13 @@ EXIT_CHECKS_FAILED = 3
 API_KEY_VARIABLE = "VIEWLEDGER_API_KEY"
 PASSWORD_VARIABLE = "VIEWLEDGER_DB_PASSWORD"
 
+LIVE_TABLES = {
+    "counts": records.LatestCounts,
+    "categories": records.CategoryDashboard,
+    "ingest": records.IngestMonitor,
+    "alerts": records.TrendingAlerts,
+}
+
 OPTIONS = {
     "--runs": {"required": True, "help": "table of extraction runs"},
     "--responses": {"required": True, "help": "table of the service's responses"},
@@ -56,8 +65,8 @@ OPTIONS = {
     "--interval": {"help": "keep running, with a batch every '1 minute', say"},
     "--base-url": {"required": True, "help": "the service's address, without the endpoint"},
     "--quota": {"type": int, "default": DAILY_QUOTA, "help": "units that may be spent per day"},
-    "--staging": {"help": "Parquet files that staging starts from"},
-    "--core": {"help": "Parquet files that core starts from"},
+    "--staging": {"help": "an existing staging table"},
+    "--core": {"help": "an existing core table"},
     "--first-day": {"type": date.fromisoformat, "default": date.min, "help": "of publication"},
     "--last-day": {"type": date.fromisoformat, "default": date.max, "help": "of publication"},
     "--categories": {"nargs": "*", "default": [], "help": "categories to show (default: all)"},
@@ -67,6 +76,7 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--save": {"help": "new folder for the whole result; without it, the first rows are shown"},
     "--format": {"choices": ["parquet", "json", "csv"], "default": "parquet"},
+    "live_table": {"choices": LIVE_TABLES},
     "kind": {"choices": ["files", "records"]},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of %(choices)s"},
     "statement": {"help": "Spark SQL over staging_videos, core_videos and quality_report"},
@@ -83,6 +93,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "fetch" and not os.environ.get(API_KEY_VARIABLE):
         parser.error(f"fetch needs the service's key in ${API_KEY_VARIABLE}")
+    if args.command == "watch" and args.live_table == "alerts" and not args.staging:
+        parser.error("alerts need --staging, from which they take the threshold")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         args.run(build_session(), args)
@@ -135,11 +147,11 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
     _show(outcomes.groupBy("outcome").count())
 
 
-@_command("load", "--extracts", "--stored-as", "--warehouse", "--now", "--strict")
+@_command("load", "--extracts", "--stored-as", "--warehouse", "--refresh", "--now", "--strict")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load extracts into staging and core, then check both."""
-    warehouse = Warehouse(spark, args.warehouse)
-    _conclude(load.load_warehouse(_extracts(spark, args), warehouse, _now(args), args.strict))
+    files, warehouse = _extracts(spark, args), Warehouse(spark, args.warehouse)
+    _conclude(load.load_warehouse(files, warehouse, _now(args), args.refresh, args.strict))
 
 
 @_command("load-records", "--records", "--warehouse", "--refresh", "--now", "--strict")
@@ -159,6 +171,17 @@ def _load_stream(spark: SparkSession, args: Namespace) -> None:
     start_loading(files, warehouse, progress, args.now, args.interval).awaitTermination()
 
 
+@_command("watch", "live_table", "--records", "--output", "--staging", "--now", "--interval")
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Bring a live table up to date with the record files that have landed in a folder."""
+    inputs = [file_stream(spark).schema(schemas.VIDEO_RECORDS).parquet(args.records)]
+    if args.live_table == "alerts":
+        inputs += [read_table(spark, args.staging, schemas.STAGING_VIDEOS), _now(args)]
+    live = LIVE_TABLES[args.live_table](spark, args.output)
+    live.start(*inputs, interval=args.interval).awaitTermination()
+    _show(live.read())
+
+
 @_command("build", "--runs", "--responses", "--warehouse", "--now", "--cap")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Extract, load and check in one go."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -63,6 +64,11 @@ def as_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
+def nested_literal(value: list | dict, schema: DataType | str) -> Column:
+    """A constant of any nested type. Unlike `lit`, it doesn't call into the JVM per element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` evaluated once however often `use` refers to it."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -15,11 +15,19 @@ from viewledger.sources.warehouse import Warehouse
 
 
 def load_warehouse(
-    files: DataFrame, warehouse: Warehouse, now: datetime, strict: bool = False
+    files: DataFrame,
+    warehouse: Warehouse,
+    now: datetime,
+    refresh: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """The daily load of extract files. Returns the quality report, which never undoes the load."""
+    """The daily load of extract files. Returns the quality report, which never undoes the load.
+
+    With `refresh`, newer records update staged videos. With `strict`, a ratio that is too large
+    for its column stops the load.
+    """
     warehouse.create()
-    load_files(files, warehouse)
+    load_files(files, warehouse, refresh)
     rebuild_core(warehouse, now, strict)
     return scan(warehouse.core.read(), warehouse.staging.read(), warehouse.quality_report, now)
 

@@ -1,7 +1,8 @@
 """Keeping raw extracts for a limited time, in stores partitioned by date.
 
 Days that expire whole leave the store without being rewritten, and days without expired rows
-aren't touched. The files that left are listed by the store's `superseded`.
+aren't touched. Expired data that the same run put into the store is deleted. That of earlier runs
+is listed by the store's `superseded`, for whoever keeps the storage to delete.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.aggregates import total
 from viewledger.functions.times import timestamp
-from viewledger.jobs.staging import append_absent
 from viewledger.schemas import BIGINT, DATE, EXTRACT_FILES, VIDEO_RECORDS, struct
 from viewledger.sources.scratch import checkpointed
 from viewledger.sources.tables import Table
@@ -36,7 +36,7 @@ class FileStore:
                 "modified_date": F.to_date("modified_at"),
             }
         )
-        append_absent(self.table, described, "file_id")
+        self.table.append_absent(described, "file_id")
         return self
 
     def expire(self, now: datetime, keep_days: int = KEEP_DAYS) -> DataFrame:
@@ -61,7 +61,7 @@ class RecordStore:
     def add(self, records: DataFrame) -> RecordStore:
         """Copies in the rows of the records that the store lacks, repeats included."""
         dated = records.withColumn("extraction_date", F.to_date("extracted_at"))
-        append_absent(self.table, dated, "record_id")
+        self.table.append_absent(dated, "record_id")
         return self
 
     def expire(self, now: datetime, keep_days: int = KEEP_DAYS) -> DataFrame:
@@ -95,4 +95,5 @@ def _expire(store: Table, condition: Column, *figures: Column) -> DataFrame:
     if affected:
         trimmed = [date for date, kept in affected.items() if kept]
         store.replace_partitions(affected, rows.where(F.col(day).isin(trimmed) & ~expired))
+        store.reclaim(spare_versions=0)
     return days

@@ -1,7 +1,8 @@
 """Loading staging, from extract files or from single records.
 
-What cannot be loaded goes to the warehouse's quarantine with the reason. Only rows that a table
-lacks are appended to it, so loading the same input again changes nothing.
+By default the first write of a video wins, so its counts stay as first seen. A refresh lets the
+latest win instead. What cannot be loaded goes to the warehouse's quarantine with the reason.
+Loading the same input again changes nothing.
 """
 
 from __future__ import annotations
@@ -13,22 +14,20 @@ from pyspark.sql import functions as F
 
 from viewledger.operators import records as raw
 from viewledger.operators.extracts import LOAD_ORDER, loadable_records, vet_files
-from viewledger.operators.merge import absent_from, upsert
-from viewledger.operators.rows import first_per_key
+from viewledger.operators.merge import upsert
+from viewledger.operators.rows import first_per_key, last_per_key
 from viewledger.schemas import STAGING_COLUMNS
 from viewledger.session import run_together
 from viewledger.sources.scratch import checkpointed
-from viewledger.sources.tables import Table
-from viewledger.sources.warehouse import STAGED_VIDEOS, Warehouse
+from viewledger.sources.warehouse import SOURCE, Warehouse
 
 _VALUES = STAGING_COLUMNS[1:]
 
 
-def load_files(files: DataFrame, warehouse: Warehouse) -> None:
-    """Adds the unseen videos of extract files, each file whole or not at all.
+def load_files(files: DataFrame, warehouse: Warehouse, refresh: bool = False) -> None:
+    """Loads the videos of extract files, each file whole or not at all.
 
-    The first write wins: staged rows never change, and a new video takes its first record by the
-    time of the file, the file's id and the position in it.
+    Records are ordered by the time of their file, the file's id and their position in it.
     """
     warehouse.staging.create()
     refused = F.isnotnull("reject_reason")
@@ -38,55 +37,65 @@ def load_files(files: DataFrame, warehouse: Warehouse) -> None:
         .withColumn("content", F.when(refused, F.col("content")))
         .select(*warehouse.rejected_files.schema.names, "channel_handle", "videos")
     )
-    first = first_per_key(loadable_records(vetted), ["video_id"], LOAD_ORDER)
+    choose, merge = (last_per_key, _refresh) if refresh else (first_per_key, _add)
+    chosen = choose(loadable_records(vetted), ["video_id"], LOAD_ORDER)
+    offers = _offers(chosen, source_time="modified_at", source_file_id="file_id")
     run_together(
         warehouse.spark,
-        partial(append_absent, warehouse.rejected_files, vetted.where(refused), "file_id"),
-        partial(append_absent, warehouse.staging, _staged(first, "file_id"), "video_id"),
+        partial(warehouse.rejected_files.append_absent, vetted.where(refused), "file_id"),
+        partial(merge, offers, warehouse),
     )
 
 
 def load_records(records: DataFrame, warehouse: Warehouse) -> None:
     """Adds the unseen videos of raw records. The first accepted record to arrive wins."""
-    offers = raw.accepted(records).drop("extracted_at")
-    first = first_per_key(offers, ["video_id"], raw.ARRIVAL_ORDER)
+    first = first_per_key(raw.accepted(records), ["video_id"], raw.ARRIVAL_ORDER)
+    offers = _offers(first, source_time="extracted_at", source_record_id="record_id")
     run_together(
-        warehouse.spark,
-        partial(_quarantine_records, records, warehouse),
-        partial(append_absent, warehouse.staging, _staged(first, "record_id"), "video_id"),
+        warehouse.spark, partial(_quarantine, records, warehouse), partial(_add, offers, warehouse)
     )
 
 
 def refresh_from_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Gives each video the values of its most recently extracted record among `records`.
+    """Gives each video the values of its most recently extracted record.
 
     Returns staging with each row's `action`: 'inserted', 'updated', 'unchanged' or 'kept'.
     """
-    latest = _staged(raw.latest_per_video(raw.accepted(records), _VALUES), "record_id")
-    merged = upsert(
-        warehouse.staging.read(), latest, "video_id", STAGED_VIDEOS.names[1:], compare=_VALUES
-    )
+    latest = raw.latest_per_video(raw.accepted(records), _VALUES)
+    offers = _offers(latest, source_time="extracted_at", source_record_id="record_id")
     _, refreshed = run_together(
         warehouse.spark,
-        partial(_quarantine_records, records, warehouse),
-        partial(warehouse.staging.replace, merged, notes=["action"]),
+        partial(_quarantine, records, warehouse),
+        partial(_refresh, offers, warehouse),
     )
     return refreshed
 
 
-def append_absent(table: Table, rows: DataFrame, key: str) -> None:
-    """Appends those of `rows` whose `key` the table lacks."""
-    table.append(absent_from(rows, table.read(), key))
+def _offers(videos: DataFrame, **source: str) -> DataFrame:
+    """Staging rows, whose `SOURCE` columns come from the columns named or else are null."""
+    origin = [
+        (F.col(source[name]) if name in source else F.lit(None)).cast(SOURCE[name].dataType)
+        for name in SOURCE.names
+    ]
+    return videos.select(*STAGING_COLUMNS, *origin).toDF(*STAGING_COLUMNS, *SOURCE.names)
 
 
-def _quarantine_records(records: DataFrame, warehouse: Warehouse) -> None:
-    append_absent(warehouse.rejected_records, raw.rejected(records), "record_id")
+def _add(offers: DataFrame, warehouse: Warehouse) -> None:
+    warehouse.staging.append_absent(offers, "video_id")
 
 
-def _staged(videos: DataFrame, source_column: str) -> DataFrame:
-    """Staging rows that name their source, a file or a record."""
-    sources = {name: F.lit(None).cast("bigint") for name in ("file_id", "record_id")}
-    sources[source_column] = F.col(source_column)
-    return videos.select(
-        *STAGING_COLUMNS, *(value.alias(f"source_{name}") for name, value in sources.items())
+def _refresh(offers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """A row from a newer source stays, so a late arrival cannot undo an earlier run's update."""
+    merged = upsert(
+        warehouse.staging.read(),
+        offers,
+        "video_id",
+        overwrite=offers.columns[1:],
+        compare=_VALUES,
+        version=SOURCE.names,
     )
+    return warehouse.staging.replace(merged, notes=["action"])
+
+
+def _quarantine(records: DataFrame, warehouse: Warehouse) -> None:
+    warehouse.rejected_records.append_absent(raw.rejected(records), "record_id")

@@ -23,8 +23,8 @@ FEATURES = {
     "log_seconds": "duration_seconds",
 }
 
-# Steps of the grid along each feature, which bound it to 25**3 cells.
-GRID_STEPS = 24
+# Steps of the grid along each feature, which bound it to 49**3 cells.
+GRID_STEPS = 48
 # K-means stops once no centre moves further than this, in standard deviations.
 TOLERANCE = 0.02
 MAX_PASSES = 20
@@ -34,10 +34,20 @@ PLACES = 6
 
 @dataclass(frozen=True)
 class _Axis:
-    """A feature scaled to variance 1, and its step on the grid."""
+    """A feature that varies, with its range and its standard deviation."""
 
-    value: Column
-    step: Column
+    name: str
+    low: float
+    high: float
+    deviation: float
+
+    def scaled(self) -> str:
+        """SQL for the feature scaled to variance 1."""
+        return f"{self.name} / {self.deviation:.{PLACES}e}"
+
+    def step(self) -> Column:
+        """The feature's step on the grid."""
+        return F.floor((F.col(self.name) - self.low) / (self.high - self.low) * GRID_STEPS)
 
 
 def segment_videos(videos: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -52,7 +62,7 @@ def segment_videos(videos: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if not axes:
         return points.withColumn("segment", F.lit(0))
 
-    cells, sizes = _group_means(points, axes, F.struct(*(axis.step for axis in axes)))
+    cells, sizes = _group_means(points, axes, F.struct(*(axis.step() for axis in axes)))
     centres = find_centres(cells, sizes, segments)
     for _ in range(MAX_PASSES):
         before, centres = centres, _group_means(points, axes, _nearest(axes, centres))[0]
@@ -65,31 +75,24 @@ def _varying_axes(points: DataFrame) -> list[_Axis]:
     ranges = points.agg(
         *(F.struct(F.min(name), F.max(name), F.stddev_pop(name)) for name in FEATURES)
     ).first()
-    axes = []
-    for name, (low, high, deviation) in zip(FEATURES, ranges, strict=True):
-        if low != high:
-            offset = F.col(name) - low
-            step = F.floor(offset / (high - low) * GRID_STEPS)
-            axes.append(_Axis(offset / float(f"{deviation:.{PLACES}g}"), step))
-    return axes
+    axes = [_Axis(name, *figures) for name, figures in zip(FEATURES, ranges, strict=True)]
+    return [axis for axis in axes if axis.low != axis.high]
 
 
 def _group_means(
     points: DataFrame, axes: list[_Axis], group: Column
 ) -> tuple[np.ndarray, np.ndarray]:
     """The mean position and the size of each group, in the order of the groups."""
-    means = F.array(*(F.avg(axis.value) for axis in axes)).alias("mean")
+    means = F.array(*(F.avg(F.expr(axis.scaled())) for axis in axes)).alias("mean")
     groups = points.groupBy(group.alias("group")).agg(means, F.count("*").alias("size"))
     rows = sorted(groups.collect())
     return np.round([row.mean for row in rows], PLACES), np.array([row.size for row in rows], float)
 
 
 def _nearest(axes: list[_Axis], centres: np.ndarray) -> Column:
-    """The index of the nearest centre: the one for which |c|^2 - 2 c.x is least."""
-    scores = []
-    for index, centre in enumerate(centres):
-        score = F.lit(float(centre @ centre))
-        for axis, coordinate in zip(axes, centre, strict=True):
-            score -= axis.value * float(2 * coordinate)
-        scores.append(F.struct(score.alias("score"), F.lit(index).alias("index")))
-    return F.least(*scores)["index"] if len(scores) > 1 else F.lit(0)
+    """The index of the nearest centre."""
+    distances = ", ".join(
+        " + ".join(f"pow({axis.scaled()} - {at}D, 2)" for axis, at in zip(axes, centre, strict=True))
+        for centre in centres.tolist()
+    )
+    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")

@@ -17,6 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.functions.json_text import nested_literal
 from viewledger.functions.words import distinct_words
 from viewledger.models.clustering import find_centres, nearest
 from viewledger.operators.rows import top
@@ -28,13 +29,12 @@ KEYWORDS = 10
 # Keywords are chosen among this many most frequent words, which bounds the model's matrix.
 VOCABULARY_SIZE = 2_000
 MIN_TITLES = 3
-_CHANNELS_PER_BLOCK = 1_000
 
 
 def discover_themes(videos: DataFrame, themes: int = THEMES, keywords: int = KEYWORDS) -> DataFrame:
     """One row per theme, by size: a proposed name, its keywords and the videos it would take.
 
-    A video goes to the theme with the most keywords in its title. `share` is of all `videos`.
+    A video goes to the theme of the first keyword in its title. `share` is of all `videos`.
     """
     titled = videos.withColumn("words", distinct_words(F.col("title")))
     usage = checkpointed(
@@ -43,9 +43,8 @@ def discover_themes(videos: DataFrame, themes: int = THEMES, keywords: int = KEY
         .count()
     )
     totals = usage.groupBy("word").agg(F.sum("count").alias("titles"))
-    vocabulary = checkpointed(
-        top(totals.where(F.col("titles") >= MIN_TITLES), [F.desc("titles"), "word"], VOCABULARY_SIZE)
-    )
+    recurring = totals.where(F.col("titles") >= MIN_TITLES)
+    vocabulary = checkpointed(top(recurring, [F.desc("titles"), "word"], VOCABULARY_SIZE))
     words = [row.word for row in sorted(vocabulary.collect(), key=lambda row: row.place)]
     profiles = (
         usage.join(F.broadcast(vocabulary), "word")
@@ -58,19 +57,14 @@ def discover_themes(videos: DataFrame, themes: int = THEMES, keywords: int = KEY
 
 def _sum_profiles(profiles: DataFrame, size: int) -> tuple[np.ndarray, int]:
     """The sum of `outer(m, m) / sum(m)` over the channels' word counts m, and their number."""
-    block_size = _CHANNELS_PER_BLOCK
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products, channels = np.zeros((size, size)), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, block_size):
-                block = batch["profile"].slice(start, block_size)
-                entries = block.flatten()
-                counts = np.zeros((len(block), size))
-                rows = np.repeat(np.arange(len(block)), block.value_lengths())
-                counts[rows, entries.field("place").to_numpy() - 1] = entries.field("count")
-                products += (counts / counts.sum(axis=1, keepdims=True)).T @ counts
-                channels += len(block)
+            channels += batch.num_rows
+            for profile in batch["profile"]:
+                places, counts = (field.to_numpy() for field in profile.values.flatten())
+                products[np.ix_(places - 1, places - 1)] += np.outer(counts, counts / counts.sum())
         yield pa.record_batch(
             {"word": np.arange(size), "products": list(products), "channels": [channels] * size}
         )
@@ -110,26 +104,28 @@ def _group_words(products: np.ndarray, channels: int, themes: int) -> list[np.nd
 
 
 def _describe(titled: DataFrame, keyword_lists: list[list[str]]) -> DataFrame:
-    hits = F.transform(
-        F.lit(keyword_lists).cast("array<array<string>>"),
-        lambda keywords: F.struct(
-            F.size(F.array_intersect(keywords, "words")).alias("count"), keywords.alias("keywords")
-        ),
-    )
-    matched = titled.withColumn("best", F.array_max(hits))
-    keywords = F.when(F.col("best.count") > 0, F.col("best.keywords")).alias("keywords")
-    figures = matched.groupBy(keywords).agg(
+    theme_of = {word: keywords for keywords in keyword_lists for word in keywords}
+    first_keyword = F.get(F.filter("words", lambda word: word.isin(list(theme_of))), 0)
+    by_keyword = titled.groupBy(first_keyword.alias("keyword")).agg(
         F.count("*").alias("videos"),
-        F.avg("view_count").alias("avg_views"),
-        F.max(F.struct("view_count", "title"))["title"].alias("top_title"),
+        F.sum("view_count").alias("views"),
+        F.count("view_count").alias("counted"),
     )
-    shared = figures.withColumn("share", F.col("videos") / F.sum("videos").over(Window.partitionBy()))
-    return shared.where(F.isnotnull("keywords")).select(
-        F.row_number().over(Window.orderBy(F.desc("videos"), "keywords")).alias("place"),
-        F.initcap(F.get("keywords", 0)).alias("proposed_category"),
-        "keywords",
-        "videos",
-        "share",
-        "avg_views",
-        "top_title",
+    keywords = F.try_element_at(nested_literal(theme_of, "map<string,array<string>>"), "keyword")
+    by_theme = by_keyword.groupBy(keywords.alias("keywords")).agg(
+        F.sum("videos").alias("videos"),
+        F.try_divide(F.sum("views"), F.sum("counted")).alias("avg_views"),
+    )
+    share = F.col("videos") / F.sum("videos").over(Window.partitionBy())
+    return (
+        by_theme.withColumn("share", share)
+        .where(F.isnotnull("keywords"))
+        .select(
+            F.row_number().over(Window.orderBy(F.desc("videos"), "keywords")).alias("place"),
+            F.initcap(F.get("keywords", 0)).alias("proposed_category"),
+            "keywords",
+            "videos",
+            "share",
+            "avg_views",
+        )
     )

@@ -9,19 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.aggregates import total
 from viewledger.functions.words import distinct_words
-from viewledger.operators.skew import find_hot_keys, lookup_join
+from viewledger.operators.skew import find_hot_keys, fits_broadcast, lookup_join
 from viewledger.sources.scratch import checkpointed
 
 # A word's labels are pulled towards the labels' overall shares as if by this many titles.
 PRIOR_TITLES = 10
-MAX_BROADCAST_BYTES = 64 << 20
 
 
-def predict_labels(
-    training: DataFrame, videos: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def predict_labels(training: DataFrame, videos: DataFrame) -> DataFrame:
     """Adds `predicted_label` to `videos`, from their `title` and the `label`s of `training`.
 
     A title without a known word gets the most frequent label; without training it is null.
@@ -35,8 +31,7 @@ def predict_labels(
 
     evidence = checkpointed(_evidence(training, labels, all_titles))
     words = _words(videos, "video_id")
-    size = evidence.agg(total(F.octet_length("label") + 48)).first()[0]
-    if size <= max_broadcast_bytes:
+    if fits_broadcast(evidence):
         votes = words.join(F.broadcast(evidence), "word")
     else:
         votes = lookup_join(words, evidence, find_hot_keys(words, ["word"]), "video_id")

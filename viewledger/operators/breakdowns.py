@@ -30,7 +30,6 @@ def channel_top_videos(videos: DataFrame, limit: int = TOP_VIDEOS) -> DataFrame:
 
 def channel_scorecard(videos: DataFrame) -> DataFrame:
     """The headline figures and exact median views of every channel, ranked by total views."""
-    keyed = _with_channel_key(videos)
     figures = videos.groupBy("channel_handle").agg(
         F.count("*").alias("videos"),
         total("view_count").alias("total_views"),
@@ -39,7 +38,8 @@ def channel_scorecard(videos: DataFrame) -> DataFrame:
         F.max("published_at").alias("last_published_at"),
     )
     figures = checkpointed(_with_channel_key(figures))
-    medians = grouped_percentile(keyed, ["channel"], "view_count", 50)
+    large = find_hot_keys(videos, ["channel_handle"])
+    medians = _with_channel_key(grouped_percentile(videos, large, "view_count", 50))
 
     # The complement reverses the order of integers and, unlike negation, cannot overflow.
     totals = figures.groupBy(F.bitwise_not("total_views").alias("reversed")).count()
@@ -48,7 +48,7 @@ def channel_scorecard(videos: DataFrame) -> DataFrame:
     )
     tied = find_hot_keys(figures, ["total_views"])
     ranked = lookup_join(figures, ranks, tied, spread_by="channel_handle")
-    return ranked.join(medians, "channel", "left").select(
+    return ranked.join(medians.drop("channel_handle"), "channel", "left").select(
         "channel_handle",
         "videos",
         "total_views",
@@ -77,7 +77,9 @@ def tag_performance(videos: DataFrame) -> DataFrame:
 def rollup(videos: DataFrame) -> DataFrame:
     """Figures by month, category and length, where each of the three may also be 'all'.
 
-    Videos are summed per channel first, so that the cube multiplies far fewer rows.
+    `cube` with a distinct count would shuffle every row eight times. Here videos are summed per
+    channel and cell, which leaves even the largest channel a few thousand rows, and the subtotals
+    of a channel are then formed in one place.
     """
     monthly = videos.withColumn("publication_month", month_start(F.col("published_at")))
     cells = monthly.groupBy(*ROLLUP_DIMENSIONS, "channel_handle").agg(
@@ -87,13 +89,18 @@ def rollup(videos: DataFrame) -> DataFrame:
         F.count("engagement_rate").alias("rated"),
     )
     month = F.coalesce(F.date_format("publication_month", "yyyy-MM"), F.lit("unknown"))
-    cube = cells.withColumn("publication_month", month).cube(*ROLLUP_DIMENSIONS)
-    return cube.agg(
+    cube = cells.repartition("channel_handle").withColumn("publication_month", month)
+    for dimension in ROLLUP_DIMENSIONS:
+        cube = cube.withColumn(dimension, F.explode(F.array(dimension, F.lit("all"))))
+    per_channel = cube.groupBy(*ROLLUP_DIMENSIONS, "channel_handle").agg(
+        *(F.sum(name).alias(name) for name in ("videos", "views", "engagement", "rated"))
+    )
+    return per_channel.groupBy(*ROLLUP_DIMENSIONS).agg(
         F.sum("videos").alias("videos"),
         total("views").alias("total_views"),
-        F.count_distinct("channel_handle").alias("channels"),
+        F.count("channel_handle").alias("channels"),
         mean_of_hundredths(F.sum("engagement"), F.sum("rated")).alias("avg_engagement"),
-    ).fillna("all", list(ROLLUP_DIMENSIONS))
+    )
 
 
 def _with_channel_key(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,10 @@ class RowCheck:
         fail, warn = (F.expr(c) if isinstance(c, str) else c for c in (self.fail, self.warn))
         return fail, warn
 
+    def tally(self) -> Column:
+        """The check's part of a scan's aggregate."""
+        return tally(self.name, *map(F.count_if, self.conditions()))
+
 
 @dataclass(frozen=True)
 class MetricCheck:
@@ -47,6 +53,12 @@ class MetricCheck:
         """The outcome for a measured value."""
         return grade(self.fail(value), self.warn(value) if self.warn else None)
 
+    def tally(self) -> Column:
+        """The check's part of a scan's aggregate."""
+        outcome = self.outcome(self.metric)
+        failing, warning = ((outcome == level).cast("bigint") for level in (FAIL, WARN))
+        return tally(self.name, failing, warning, self.metric)
+
 
 @dataclass(frozen=True)
 class UniqueCheck:
@@ -55,6 +67,11 @@ class UniqueCheck:
     name: str
     column: str
 
+    def evaluate(self, rows: DataFrame) -> DataFrame:
+        """The check's row of a scan."""
+        counts = rows.where(F.isnotnull(self.column)).groupBy(self.column).count()
+        return evaluate(counts, [RowCheck(self.name, fail="count > 1").tally()])
+
 
 Check = RowCheck | MetricCheck | UniqueCheck
 
@@ -65,42 +82,41 @@ def grade(fails: Column, warns: Column | None = None) -> Column:
     return (graded if warns is None else graded.when(warns, WARN)).otherwise(PASS)
 
 
-def row_check_result(name: str, failing: Column, warning: Column) -> Column:
-    """A struct of `check_name`, `value` and `outcome` from the counts of rows at each level."""
-    fails = failing > 0
-    return _result(name, F.when(fails, failing).otherwise(warning), grade(fails, warning > 0))
-
-
 def as_rows(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
     """Aggregates `rows` once, and gives one row per struct in `results` even if there are none."""
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
+def tally(name: str, failing: Column, warning: Column, metric: Column | None = None) -> Column:
+    """A check's counts of violations at each level, and the metric that it measured, if any."""
+    fields = {"check_name": name, "failing": failing, "warning": warning, "metric": metric}
+    return F.named_struct(*map(F.lit, chain.from_iterable(fields.items())))
+
+
+def evaluate(rows: DataFrame, tallies: Sequence[Column]) -> DataFrame:
+    """One row per `tally`, from one aggregate: `check_name`, `value` and `outcome`."""
+    fails, warns = F.col("failing") > 0, F.col("warning") > 0
+    value = F.coalesce("metric", F.when(fails, F.col("failing")), "warning")
+    outcome = grade(fails, warns)
+    return as_rows(rows, tallies).select("check_name", value.alias("value"), outcome.alias("outcome"))
+
+
 def scan(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check: `check_name`, `value` and `outcome`."""
-    fused, parts = [], []
-    for check in checks:
-        if isinstance(check, RowCheck):
-            fused.append(row_check_result(check.name, *map(F.count_if, check.conditions())))
-        elif isinstance(check, MetricCheck):
-            fused.append(_result(check.name, check.metric, check.outcome(check.metric)))
-        else:
-            counts = rows.where(F.isnotnull(check.column)).groupBy(check.column).count()
-            parts.append(scan(counts, [RowCheck(check.name, fail="count > 1")]))
-    if fused:
-        parts.insert(0, as_rows(rows, fused))
+    fused = [check.tally() for check in checks if not isinstance(check, UniqueCheck)]
+    parts = [evaluate(rows, fused)] if fused else []
+    parts += [check.evaluate(rows) for check in checks if isinstance(check, UniqueCheck)]
     return reduce(DataFrame.unionByName, parts)
 
 
 def failed_rows(rows: DataFrame, checks: Sequence[RowCheck], *keep: str) -> DataFrame:
     """One row per row and check that it violates: `keep`, `check_name` and `severity`."""
+    conditions = {check.name: check.conditions() for check in checks}
     verdicts = [
-        F.struct(
-            F.lit(check.name).alias("check_name"), grade(*check.conditions()).alias("severity")
-        )
-        for check in checks
+        F.struct(F.lit(name).alias("check_name"), grade(*levels).alias("severity"))
+        for name, levels in conditions.items()
     ]
-    any_violated = reduce(Column.__or__, (c for check in checks for c in check.conditions()))
+    any_violated = reduce(or_, chain.from_iterable(conditions.values()))
     graded = rows.where(any_violated).select(*keep, F.inline(F.array(*verdicts)))
     return graded.where(F.col("severity") != PASS)
 
@@ -117,7 +133,3 @@ def with_overall(report: DataFrame) -> DataFrame:
     # The list has one entry per check. A union with the overall row would scan the tables twice.
     checks = F.collect_list(F.struct("table_name", "check_name", "value", "outcome"))
     return report.agg(F.array_append(checks, overall).alias("rows")).select(F.inline("rows"))
-
-
-def _result(name: str, value: Column, outcome: Column) -> Column:
-    return F.struct(F.lit(name).alias("check_name"), value.alias("value"), outcome.alias("outcome"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.aggregates import total
 from viewledger.functions.parsing import starts_with_date
-from viewledger.operators.checks import RowCheck, as_rows, grade, row_check_result
+from viewledger.operators.checks import RowCheck, evaluate, grade, tally
 from viewledger.operators.quality import freshness, integer_checks
 from viewledger.operators.records import (
     REJECT_REASONS,
@@ -47,10 +47,10 @@ def check_raw_records(records: DataFrame) -> DataFrame:
     none = F.lit(0)
     errors = ["duplicate_id", *(check.name for check in failing)]
     warnings = ["redelivered", "spelling_conflict"]
-    return as_rows(
+    return evaluate(
         per_video,
-        [row_check_result(name, total(name), none) for name in errors]
-        + [row_check_result(name, none, total(name)) for name in warnings],
+        [tally(name, failing=total(name), warning=none) for name in errors]
+        + [tally(name, failing=none, warning=total(name)) for name in warnings],
     )
 
 

@@ -52,35 +52,36 @@ def exact_percentile(rows: DataFrame, column: str, percent: int) -> Decimal | No
         cells = _histogram(inside, column, F.shiftright(value - low, shift))
 
 
-def grouped_percentile(rows: DataFrame, by: Sequence[str], column: str, percent: int) -> DataFrame:
-    """One row per group that has values: `by` and the decimal `percentile` of `column`."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(*by, column).count()
-    return percentile_of_counts(counts, by, column, percent)
+def grouped_percentile(rows: DataFrame, hot: HotKeys, column: str, percent: int) -> DataFrame:
+    """The decimal `percentile` of `column` for each group of `hot.columns` that has values.
+
+    An ordinary group is simply sorted, in a single shuffle. Only hot groups go through bands.
+    """
+    by = hot.columns
+    values = rows.where(F.isnotnull(column)).select(*by, column)
+    group = Window.partitionBy(*by)
+    ranks = {"below": F.row_number().over(group.orderBy(column)) - 1, "n": F.count("*").over(group)}
+    ordinary = values.where(~hot.contains_row()) if hot else values
+    found = _interpolate(ordinary.withColumns(ranks), by, column, percent)
+    if not hot:
+        return found
+    counts = values.where(hot.contains_row()).groupBy(*by, column).count()
+    return found.unionByName(percentile_of_counts(counts, by, column, percent))
 
 
 def percentile_of_counts(
-    counts: DataFrame, by: Sequence[str], column: str, percent: int, few_groups: bool = False
+    counts: DataFrame, by: Sequence[str], column: str, percent: int
 ) -> DataFrame:
-    """As `grouped_percentile`, for rows that each stand for `count` equal, non-null values.
+    """The `percentile` per group, from rows that each stand for `count` equal, non-null values.
 
-    A caller that knows the groups to be few can say so. The wanted bands, two per group, are
-    then broadcast, and the values in other bands are never shuffled.
+    Groups may be of any size, but the caller has to bound their number: two bands of each are
+    broadcast, so that the values in other bands are never shuffled.
     """
     banded = _banded(counts, by, column)
-    position = (F.sum("size").over(Window.partitionBy("_group")) - 1) * percent
-    bands = _band_offsets(banded).withColumns(
-        {"rank": F.call_function("div", position, F.lit(100)), "remainder": position % 100}
-    )
-    rank, offset = F.col("rank"), F.col("offset")
+    bands = _band_offsets(banded).withColumn("n", F.sum("size").over(Window.partitionBy("_group")))
+    rank, offset = _rank(percent), F.col("offset")
     wanted = bands.where((offset <= rank + 1) & (offset + F.col("size") > rank))
-    ranked = _with_below(banded, F.broadcast(wanted) if few_groups else wanted, column)
-
-    value, below = F.col(column), F.col("below")
-    low = F.max(F.when(below <= rank, value)).cast("decimal(19,0)")
-    high = F.max(F.when(below <= rank + 1, value))
-    share = F.max("remainder").cast("decimal(2,0)") * F.lit(Decimal("0.01"))
-    found = ranked.groupBy("_group").agg((low + (high - low) * share).alias("percentile"))
-    return found.select("_group.*", "percentile")
+    return _interpolate(_with_below(banded, F.broadcast(wanted), column), by, column, percent)
 
 
 def with_count_below(counts: DataFrame, by: Sequence[str], column: str) -> DataFrame:
@@ -92,10 +93,25 @@ def with_count_below(counts: DataFrame, by: Sequence[str], column: str) -> DataF
     return _with_below(banded, _band_offsets(banded), column).select(*counts.columns, "below")
 
 
+def _rank(percent: int) -> Column:
+    """The whole part of the percentile's position among `n` values."""
+    return F.expr(f"(n - 1) * {percent:d} div 100")
+
+
+def _interpolate(ranked: DataFrame, by: Sequence[str], column: str, percent: int) -> DataFrame:
+    """The percentile from values that know the size `n` of their group and the count `below`."""
+    value, below, rank = F.col(column), F.col("below"), _rank(percent)
+    low = F.max(F.when(below <= rank, value)).cast("decimal(19,0)")
+    high = F.max(F.when(below <= rank + 1, value))
+    part = ((F.max("n") - 1) * percent % 100).cast("decimal(2,0)") * F.lit(Decimal("0.01"))
+    return ranked.groupBy(*by).agg((low + (high - low) * part).alias("percentile"))
+
+
 def _band(value: Column) -> Column:
     """A number that never falls as `value` rises."""
     magnitude = F.floor(F.log2(F.abs(value.cast("double")) + 1) * BANDS_PER_DOUBLING)
-    return F.when(value < 0, -magnitude).otherwise(magnitude)
+    # A join on a nullable band would add a filter to one side, and keep both from sharing a scan.
+    return F.coalesce(F.when(value < 0, -magnitude), magnitude, F.lit(0))
 
 
 def _histogram(rows: DataFrame, column: str, cell: Column) -> list[Row]:

@@ -73,12 +73,14 @@ def normalize(records: DataFrame, keep: Sequence[str] = (), strict: bool = False
 
     This needs no shuffle and works on streams too. With `strict`, a bad record stops the job.
     """
-    marked = _with_verdict(records)
+    # Kept columns are picked first, or Spark would read the whole struct of a nested one.
+    marked = _with_verdict(records.withColumn("kept", F.struct(*keep)))
     if strict:
         message = F.format_string("record %d is rejected: %s", "record_id", "reject_reason")
         marked = marked.where(F.isnull(F.assert_true(F.isnull("reject_reason"), message)))
     typed = [name if name == "channel_handle" else f"typed.{name}" for name in STAGING_COLUMNS]
-    return marked.select("record_id", "extracted_at", "landed_at", *typed, "reject_reason", *keep)
+    delivery = ["record_id", "extracted_at", "landed_at"]
+    return marked.select(*delivery, *typed, "reject_reason", "kept.*")
 
 
 def accepted(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task, and joining on them.
+"""Measuring data before a join: which keys are too large for one task, which sides are small.
 
 A single channel or video can hold a large share of a table. Aggregates don't mind, as they
 combine rows before the shuffle, but a join or a window would send all those rows to one task.
@@ -12,12 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.aggregates import total
+
 HOT_ROWS_SETTING = "spark.viewledger.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
 # A key that isn't among this many largest holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
+BROADCAST_BYTES_SETTING = "spark.viewledger.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -45,6 +50,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(keys), tuple(row.key_hash for row in largest.collect()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether flat `rows` measure at most `spark.viewledger.maxBroadcastBytes`. Scans them now."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    texts = [total(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    count, *text_bytes = rows.agg(F.count("*"), *texts).first()
+    return count * 8 * (1 + len(rows.columns)) + sum(text_bytes) <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """`rows`, marked for broadcast if they fit. Otherwise a join with them shuffles as usual."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: str) -> DataFrame:
     """Left-joins `lookup`, which has few rows per key, on `hot.columns`. Null matches null.
 

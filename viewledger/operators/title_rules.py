@@ -7,82 +7,93 @@ last, then the one with the least `rule_id`.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.categories import DEFAULT_CATEGORY
+from viewledger.operators.skew import find_hot_keys, fits_broadcast, lookup_join
 
-# Up to this size the rules travel with every task, and titles aren't shuffled at all.
-MAX_INLINE_RULES = 2_000
-MAX_INLINE_BYTES = 1 << 20
-
-# Larger rule tables are joined to the titles on this many leading characters of a keyword.
-ANCHOR_LENGTH = 4
+# Rules too many to broadcast are joined to the titles on this many leading characters.
+ANCHOR_LENGTH = 6
 
 
-def label_titles(
-    videos: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES
-) -> DataFrame:
+def label_titles(videos: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per video: the winning `label` and `rule_id`, and the count of `matching_rules`."""
-    # Structs compare field by field, so the least of them is the winner.
-    rule = F.struct(
-        F.col("priority").isNull().alias("unranked"),
-        "priority",
-        "rule_id",
-        "label",
-        F.upper("keyword").alias("keyword"),
-        F.coalesce("whole_title", F.lit(False)).alias("whole_title"),
-    )
-    usable = rules.where(F.col("keyword") != "").select(rule.alias("rule"))
+    usable = rules.where(F.col("keyword") != "").withColumn("keyword", F.upper("keyword"))
     titles = videos.select("video_id", F.upper("title").alias("title"))
-    count, size = usable.agg(
-        F.count("*"), F.sum(F.octet_length(F.concat("rule.keyword", "rule.label")))
-    ).first()
-    fits = count <= max_inline_rules and (size or 0) <= MAX_INLINE_BYTES
-    matched = _match_inline(titles, usable) if fits else _match_by_join(titles, usable)
-    return matched.select(
+    match = _match_in_tasks if fits_broadcast(usable) else _match_by_join
+    return match(titles, usable).select(
         "video_id",
-        F.coalesce("winner.label", F.lit(DEFAULT_CATEGORY)).alias("label"),
-        "winner.rule_id",
+        F.coalesce("label", F.lit(DEFAULT_CATEGORY)).alias("label"),
+        "rule_id",
         F.coalesce("matching_rules", F.lit(0)).cast("int").alias("matching_rules"),
     )
 
 
-def _matches(rule: Column) -> Column:
-    title, keyword = F.col("title"), rule["keyword"]
-    return F.when(rule["whole_title"], title == keyword).otherwise(title.contains(keyword))
+def _precedence() -> Column:
+    """Structs compare field by field, so the least of these belongs to the winning rule."""
+    return F.struct(F.isnull("priority"), "priority", "rule_id", "label")
 
 
-def _match_inline(titles: DataFrame, rules: DataFrame) -> DataFrame:
-    all_rules = rules.agg(F.collect_list("rule")).scalar()
-    matched = titles.withColumn("rules", all_rules).select(
-        "video_id", F.filter("rules", _matches).alias("hits")
-    )
-    return matched.select(
-        "video_id", F.array_min("hits").alias("winner"), F.size("hits").alias("matching_rules")
-    )
+def _match_in_tasks(titles: DataFrame, rules: DataFrame) -> DataFrame:
+    """Sends the rules to the titles, which aren't shuffled.
+
+    An Aho-Corasick automaton finds all keywords in one pass over a title. Spark's own functions
+    need a pass per keyword, which is already slower for a few dozen rules.
+    """
+    by_keyword = defaultdict(list)
+    for place, rule in enumerate(rules.coalesce(1).sortWithinPartitions(_precedence()).collect()):
+        by_keyword[rule.keyword].append((place, rule.label, rule.rule_id, rule.whole_title))
+    shared = titles.sparkSession.sparkContext.broadcast(by_keyword)
+    result = pa.struct({"label": pa.string(), "rule_id": pa.int64(), "matching_rules": pa.int32()})
+
+    @F.arrow_udf("label string, rule_id bigint, matching_rules int")
+    def best_rule(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for keyword in shared.value:
+            automaton.add_word(keyword, keyword)
+        automaton.make_automaton()
+
+        def match(title: str | None) -> tuple | None:
+            found = {word for _, word in automaton.iter(title)} if title and automaton else ()
+            hits = [
+                (place, label, rule_id)
+                for word in found
+                for place, label, rule_id, whole_title in shared.value[word]
+                if not whole_title or word == title
+            ]
+            return (*min(hits)[1:], len(hits)) if hits else None
+
+        for batch in batches:
+            yield pa.array(map(match, batch.to_pylist()), result)
+
+    return titles.select("video_id", best_rule("title").alias("best")).select("video_id", "best.*")
 
 
 def _match_by_join(titles: DataFrame, rules: DataFrame) -> DataFrame:
     """Finds each keyword through its leading characters, then tests it against the whole title."""
-    anchored = rules.withColumn("anchor", F.substring("rule.keyword", 1, ANCHOR_LENGTH))
+    anchored = rules.withColumn("anchor", F.substring("keyword", 1, ANCHOR_LENGTH))
     lengths = [length for (length,) in anchored.select(F.length("anchor")).distinct().collect()]
-    title = F.col("title")
+    title, keyword = F.col("title"), F.col("keyword")
     starts = F.sequence(F.lit(1), F.length(title))
     pieces = F.transform(
         F.lit(lengths).cast("array<int>"),
         lambda length: F.transform(starts, lambda start: title.substr(start, length)),
     )
-    # A common piece occurs in a large share of all titles, so the join is salted.
-    salts = int(titles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = titles.where(title != "").select(
-        "*",
-        F.explode(F.array_distinct(F.flatten(pieces))).alias("anchor"),
-        F.pmod(F.hash("video_id"), F.lit(salts)).alias("salt"),
+    anchors = titles.where(title != "").withColumn(
+        "anchor", F.explode(F.array_distinct(F.flatten(pieces)))
     )
-    salted = anchored.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hits = candidates.join(salted, ["anchor", "salt"]).where(_matches(F.col("rule")))
-    winners = hits.groupBy("video_id").agg(
-        F.min("rule").alias("winner"), F.count("*").alias("matching_rules")
+    candidates = lookup_join(anchors, anchored, find_hot_keys(anchors, ["anchor"]), "video_id")
+    matches = F.when(F.col("whole_title"), title == keyword).otherwise(title.contains(keyword))
+    winners = (
+        candidates.where(matches)
+        .groupBy("video_id")
+        .agg(F.min(_precedence()).alias("winner"), F.count("*").alias("matching_rules"))
+        .select("video_id", "winner.label", "winner.rule_id", "matching_rules")
     )
     return titles.select("video_id").join(winners, "video_id", "left")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.aggregates import total
+from viewledger.functions.json_text import nested_literal
 from viewledger.functions.times import midnight
 from viewledger.operators.percentiles import (
     exact_percentile,
@@ -73,11 +74,11 @@ def with_group_trending(
     videos: DataFrame, by: Sequence[str], now: datetime, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
     """Adds each group's own `view_threshold`, and `is_trending` against it."""
-    recent = videos.where(is_recent(now, window_days))
-    thresholds = grouped_percentile(recent, by, "view_count", TRENDING_PERCENT).select(
+    recent, hot = videos.where(is_recent(now, window_days)), find_hot_keys(videos, by)
+    thresholds = grouped_percentile(recent, hot, "view_count", TRENDING_PERCENT).select(
         *by, F.col("percentile").cast(THRESHOLD).alias("view_threshold")
     )
-    compared = lookup_join(videos, thresholds, find_hot_keys(videos, by), spread_by="video_id")
+    compared = lookup_join(videos, thresholds, hot, spread_by="video_id")
     reached = F.col("view_count") >= F.col("view_threshold")
     return compared.withColumn("is_trending", F.coalesce(reached, F.lit(False)))
 
@@ -100,9 +101,7 @@ def backfill_thresholds(
     days_in_window = F.explode(F.sequence("known_from", "recent_until")).alias("as_of_date")
     daily_counts = in_window.select(days_in_window, "view_count", "count")
     thresholds = checkpointed(
-        percentile_of_counts(
-            daily_counts, ["as_of_date"], "view_count", TRENDING_PERCENT, few_groups=True
-        )
+        percentile_of_counts(daily_counts, ["as_of_date"], "view_count", TRENDING_PERCENT)
     )
     window_sizes = (
         in_window.groupBy("known_from", "recent_until")
@@ -144,7 +143,7 @@ def _count_reaching(spans: DataFrame, thresholds: DataFrame, last_day: date) ->
     """
     steps = sorted({math.ceil(row.percentile) for row in thresholds.collect()})
     views = F.col("view_count")
-    reached = F.filter(F.lit(steps).cast("array<bigint>"), lambda step: step <= views)
+    reached = F.filter(nested_literal(steps, "array<bigint>"), lambda step: step <= views)
     lowered = (
         spans.where(reaches(min(steps, default=None)))
         .groupBy("known_from", F.array_max(reached).alias("view_count"))

@@ -58,6 +58,15 @@ def warehouse_load_job(
     return warehouse.core.read()
 
 
+def warehouse_refresh_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Core after a daily load in which the latest record of a video wins rather than the first."""
+    warehouse = starting_warehouse(spark, data_dir, output)
+    load.load_warehouse(read_input(spark, data_dir, "extract_files"), warehouse, now, refresh=True)
+    return warehouse.core.read()
+
+
 def incremental_load_stream(
     spark: SparkSession,
     data_dir: str,

@@ -41,13 +41,25 @@ UNION ALL
 SELECT *, 'updated'
 FROM (FROM offered EXCEPT FROM staging_videos) SEMI JOIN staging_videos USING (video_id)"""
 
-WAREHOUSE_LOAD_JOB = f"""
-WITH staged AS ({STAGING_LOAD_JOB})
+_CORE_FROM_STAGED = f"""
 SELECT {ENRICHED_COLUMNS}, {NOW} AS loaded_at FROM {enriched("staged")}
 UNION ALL BY NAME
 SELECT {STAGING_COLUMNS}, false AS is_trending, loaded_at
 FROM core_videos ANTI JOIN staged USING (video_id)"""
 
+WAREHOUSE_LOAD_JOB = f"WITH staged AS ({STAGING_LOAD_JOB}) {_CORE_FROM_STAGED}"
+
+WAREHOUSE_REFRESH_JOB = f"""
+WITH {FILE_RECORDS},
+offered AS (
+    SELECT {STAGING_COLUMNS} FROM file_records
+    WHERE file_id NOT IN (SELECT file_id FROM file_records WHERE reject_reason IS NOT NULL)
+    QUALIFY row_number() OVER (
+        PARTITION BY video_id ORDER BY modified_at DESC, file_id DESC, item_no DESC) = 1
+),
+staged AS (FROM offered UNION ALL FROM staging_videos ANTI JOIN offered USING (video_id))
+{_CORE_FROM_STAGED}"""
+
 INCREMENTAL_LOAD_STREAM = WAREHOUSE_LOAD_JOB
 
 API_TO_CORE_JOB = f"""

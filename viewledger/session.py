@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark reclaim the checkpoints of iterative jobs once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keeps generated code compiled from one batch or job to the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each Column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.times import timestamp
 from viewledger.sources.filesystem import Folder
+from viewledger.sources.inputs import file_stream
 
 
 def read_extract_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -39,9 +40,7 @@ def read_extract_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_extract_folder(spark: SparkSession, path: str, batch_files: int = 100_000) -> DataFrame:
     """The files of `path` as they land, oldest first. A stream doesn't see empty files."""
-    reader = spark.readStream.option("maxFilesPerTrigger", batch_files)
-    # By default a stream skips files that are a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = file_stream(spark).option("maxFilesPerTrigger", batch_files)
     return _as_files(reader.text(path, wholetext=True, recursiveFileLookup=True))
 
 

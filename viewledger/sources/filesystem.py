@@ -51,6 +51,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def delete(self, name: str) -> None:
+        """Removes the folder `name` with all that is in it."""
+        self._fs.delete(self._child(name), True)
+
     def modified_millis(self, name: str) -> int:
         """When a file was last changed, in milliseconds since 1970."""
         return self._fs.getFileStatus(self._child(name)).getModificationTime()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from viewledger import schemas
 
@@ -28,10 +29,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file. By default, one a week older than the newest is skipped."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 << 30
 ) -> DataFrame:
     """The files of the table `name` as a stream, in batches of about `batch_bytes` at most."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # A stream refuses the path of a single file, but accepts a pattern that matches it.
+    # A stream refuses the path of a single file, but accepts a pattern that matches it. As it
+    # would also accept one that matches nothing, the table is opened first.
+    table = read_input(spark, data_dir, name)
+    reader = file_stream(spark).schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))

@@ -4,8 +4,8 @@ Overwriting files in place would lose the table if the job stopped midway, and w
 whoever is reading it. So every write goes to a new `load=...` folder, and only when it is
 complete does a small, numbered pointer file name the folders that now make up the table.
 
-A table has one writer at a time. Nothing is ever deleted here: `superseded` lists the folders
-that are no longer in use, for whoever administers the storage.
+A table has one writer at a time. A job can `reclaim` the loads that it wrote and replaced itself.
+Nothing else is ever deleted: `superseded` lists the unused folders for whoever keeps the storage.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from viewledger.schemas import TEXT, struct
 from viewledger.session import run_together
 from viewledger.sources.filesystem import Folder
 
+SPARE_VERSIONS = 3
+
 _POINTERS = "_versions"
 _LOAD = "load"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -36,6 +38,7 @@ class Publication:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._own_loads: set[str] = set()
 
     def version(self) -> int:
         """How often the content has been published; 0 if never."""
@@ -48,26 +51,41 @@ class Publication:
 
     def folders(self) -> list[str]:
         """The current folders: relative to `path`, or in full where they were adopted."""
-        version = self.version()
-        return json.loads(self._folder.read_text(_pointer(version))) if version else []
+        return self._folders_of(self.version())
 
     def superseded(self) -> list[str]:
         """The folders under `path` that are not current, among them those of failed writes.
 
         They can be removed while no job is writing and no earlier reader is still at work.
         """
-        current = set(self.folders())
-        partly_current = {name.split("/")[0] for name in current} - current
-        unused = []
-        for load in self._folder.names():
-            if load in partly_current:
-                unused += [name for name in self._partitions(load) if name not in current]
-            elif load.startswith(f"{_LOAD}=") and load not in current:
-                unused.append(load)
-        return [self._folder.resolve(name) for name in unused]
+        loads = [name for name in self._folder.names() if name.startswith(f"{_LOAD}=")]
+        return [self._folder.resolve(name) for name in self._unused(loads, set(self.folders()))]
+
+    def reclaim(self, spare_versions: int = SPARE_VERSIONS) -> None:
+        """Removes what this very object wrote, and no recent version uses any more.
+
+        Besides the current version, `spare_versions` stay whole for readers still at work.
+        """
+        latest = self.version()
+        spared = range(latest - spare_versions, latest + 1)
+        in_use = {name for version in spared for name in self._folders_of(version)}
+        for name in self._unused(self._own_loads, in_use):
+            self._folder.delete(name)
+            self._own_loads.discard(name)
+
+    def _folders_of(self, version: int) -> list[str]:
+        return json.loads(self._folder.read_text(_pointer(version))) if version > 0 else []
+
+    def _unused(self, loads: Collection[str], in_use: set[str]) -> list[str]:
+        """Those of `loads` that aren't in use or, where one is in part, its unused partitions."""
+        in_part = {name.split("/")[0] for name in in_use} - in_use
+        pieces = (self._partitions(load) if load in in_part else [load] for load in loads)
+        return [name for names in pieces for name in names if name not in in_use]
 
     def _new_load(self) -> str:
-        return f"{_LOAD}={self.version() + 1:08d}-{uuid4().hex[:12]}"
+        load = f"{_LOAD}={self.version() + 1:08d}-{uuid4().hex[:12]}"
+        self._own_loads.add(load)
+        return load
 
     def _partitions(self, load: str) -> list[str]:
         return [f"{load}/{name}" for name in self._folder.names(load) if "=" in name]
@@ -115,6 +133,10 @@ class Table(Publication):
         """Adds `rows`, leaving the existing files alone."""
         self._publish([*self.folders(), self._write(rows)])
 
+    def append_absent(self, rows: DataFrame, key: str) -> None:
+        """Adds those of `rows` whose `key` the table lacks, so doing it twice adds nothing more."""
+        self.append(rows.join(self.read().select(key), key, "left_anti"))
+
     def replace(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
         """Makes `rows` the whole table and returns them as written.
 
@@ -126,8 +148,11 @@ class Table(Publication):
         noted = struct(self.schema, **{name: rows.schema[name].dataType for name in notes})
         return self._scan([load], noted, self.file_format)
 
-    def replace_partitions(self, days: Collection[date | None], rows: DataFrame) -> None:
-        """Swaps the partitions of `days` for `rows`. No other partition is read or written."""
+    def replace_partitions(self, days: Collection[date | None], rows: DataFrame) -> DataFrame:
+        """Swaps the partitions of `days` for `rows`, and returns those as written.
+
+        No other partition is read or written.
+        """
         dropped = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in days}
         partitions = [
             partition
@@ -135,17 +160,21 @@ class Table(Publication):
             for partition in ([name] if "/" in name else self._partitions(name))
         ]
         kept = [name for name in partitions if name.split("/")[-1] not in dropped]
-        self._publish([*kept, self._write(rows)])
+        load = self._write(rows)
+        self._publish([*kept, load])
+        return self._scan([load], self.schema, self.file_format)
 
-    def replace_matching(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Swaps the rows that match `keys`, which include the partition column, for `rows`."""
+    def replace_matching(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Swaps the rows that match `keys`, which include the partition column, for `rows`.
+
+        Only the partitions in `keys` are rewritten. Returns them as written.
+        """
         if not self.folders():
-            self.replace(rows)
-            return
+            return self.replace(rows)
         days = [day for (day,) in keys.select(self.partition_by).distinct().collect()]
         same_days = self.read().where(F.col(self.partition_by).isin(days))
         others = same_days.join(keys, keys.columns, "left_anti")
-        self.replace_partitions(days, others.unionByName(rows.select(*self.schema.names)))
+        return self.replace_partitions(days, others.unionByName(rows.select(*self.schema.names)))
 
     def _write(self, rows: DataFrame, notes: Sequence[str] = ()) -> str:
         load = self._new_load()

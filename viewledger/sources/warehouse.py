@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from viewledger import schemas
-from viewledger.schemas import BIGINT, TEXT, struct
+from viewledger.schemas import BIGINT, TEXT, TIMESTAMP, struct
 from viewledger.sources.tables import Table
 
-# A staged video names the extract file or the single record that it came from.
-STAGED_VIDEOS = struct(schemas.STAGING_VIDEOS, source_file_id=BIGINT, source_record_id=BIGINT)
+# A staged video names the extract file or the single record that it came from, and its time.
+SOURCE = struct(source_time=TIMESTAMP, source_file_id=BIGINT, source_record_id=BIGINT)
+STAGED_VIDEOS = struct(schemas.STAGING_VIDEOS, SOURCE)
 
 
 class Warehouse:

@@ -35,8 +35,9 @@ def start_loading(
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
         load_files(batch, warehouse)
         rebuild_core(warehouse, now or utc_now())
+        warehouse.core.reclaim()
 
-    return start_stream(files, "append", load_batch, progress, interval)
+    return start_stream(files, load_batch, progress, interval)
 
 
 def load_backlog(

@@ -2,6 +2,7 @@
 
 None of them uses a watermark, so no record is ever dropped for being late. Each picks its rows
 by extraction time rather than arrival, so neither batch cuts, nor order, nor redelivery matter.
+Their state is always an aggregate, which tasks reduce before the shuffle, so a hot key is cheap.
 Each keeps its tables and its saved progress in one `location`.
 """
 
@@ -16,14 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 from viewledger.functions.aggregates import hundredths, mean_of_hundredths, total
 from viewledger.functions.times import hour_start, seconds_between
 from viewledger.operators.enrich import with_category, with_engagement
-from viewledger.operators.records import EXTRACTION_ORDER, accepted, normalize, once_each
+from viewledger.operators.merge import absent_from
+from viewledger.operators.records import EXTRACTION_ORDER, accepted, normalize
 from viewledger.operators.rows import first_per_key
+from viewledger.operators.skew import broadcast_if_small
 from viewledger.operators.trending import reaches, view_threshold
 from viewledger.schemas import BIGINT, COUNT_COLUMNS, TEXT, THRESHOLD, TIMESTAMP, struct
 from viewledger.session import cached
-from viewledger.sources.tables import Table, TableSet
-from viewledger.streaming.keyed_table import KeyedTable
+from viewledger.sources.tables import TableSet
 from viewledger.streaming.runner import start_stream
+from viewledger.streaming.sinks import KeyedTable, RunningTotals
 
 LATE_AFTER_SECONDS = 3600
 
@@ -38,22 +41,6 @@ LATEST_COUNTS = struct(
     last_seen_at=TIMESTAMP,
     peak_views=BIGINT,
 )
-CATEGORY_SUMS = struct(
-    content_category=TEXT,
-    videos=BIGINT,
-    total_views=BIGINT,
-    rated_videos=BIGINT,
-    engagement_hundredths=BIGINT,
-    batch_id=BIGINT,
-)
-HOURLY_FIGURES = struct(
-    window_start=TIMESTAMP,
-    deliveries=BIGINT,
-    records=BIGINT,
-    rejected=BIGINT,
-    late_records=BIGINT,
-    max_delay_seconds=BIGINT,
-)
 ALERTS = struct(
     video_id=TEXT,
     record_id=BIGINT,
@@ -80,26 +67,6 @@ def latest_counts(records: DataFrame) -> DataFrame:
     return videos.select("*", "current.*").select(*LATEST_COUNTS.names)
 
 
-def hourly_figures(records: DataFrame) -> DataFrame:
-    """Volume, rejects and lateness per hour of extraction. Only `deliveries` counts repeats."""
-    rows = normalize(records).select(
-        "record_id",
-        hour_start(F.col("extracted_at")).alias("window_start"),
-        F.isnotnull("reject_reason").alias("rejected"),
-        seconds_between(F.col("extracted_at"), F.col("landed_at")).alias("delay"),
-    )
-    # A stream cannot count distinct values, so each record is set beside its bare deliveries.
-    deliveries = records.select(hour_start(F.col("extracted_at")).alias("window_start"))
-    both = once_each(rows).unionByName(deliveries, allowMissingColumns=True)
-    return both.groupBy("window_start").agg(
-        F.count_if(F.isnull("record_id")).alias("deliveries"),
-        F.count("record_id").alias("records"),
-        F.count_if("rejected").alias("rejected"),
-        F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_records"),
-        F.max(F.floor("delay").cast("bigint")).alias("max_delay_seconds"),
-    )
-
-
 class LatestCounts:
     """Keeps `latest_counts` current."""
 
@@ -109,8 +76,7 @@ class LatestCounts:
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Starts or resumes the stream."""
-        changed = latest_counts(records)
-        return start_stream(changed, "update", self.videos.upsert, self.progress, interval)
+        return start_stream(latest_counts(records), self.videos.upsert, self.progress, interval)
 
     def read(self) -> DataFrame:
         """The videos as of the last batch."""
@@ -127,61 +93,97 @@ class CategoryDashboard:
     def __init__(self, spark: SparkSession, location: str):
         self.progress = f"{location}/progress"
         self.videos = KeyedTable(spark, f"{location}/videos", LATEST_COUNTS, "video_id")
-        self.sums = Table(spark, f"{location}/categories", CATEGORY_SUMS)
+        self.sums = RunningTotals(
+            spark,
+            f"{location}/categories",
+            struct(content_category=TEXT),
+            dict.fromkeys(["videos", "total_views", "rated", "engagement_hundredths"], total),
+        )
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Starts or resumes the stream."""
-        changed = latest_counts(records)
-        return start_stream(changed, "update", self.apply_batch, self.progress, interval)
+        return start_stream(latest_counts(records), self._apply, self.progress, interval)
 
     def read(self) -> DataFrame:
         """The figures as of the last batch."""
-        mean = mean_of_hundredths(F.col("engagement_hundredths"), F.col("rated_videos"))
-        return self.sums.read().select(
+        mean = mean_of_hundredths(F.col("engagement_hundredths"), F.col("rated"))
+        occupied = self.sums.read().where(F.col("videos") > 0)
+        return occupied.select(
             "content_category", "videos", "total_views", mean.alias("avg_engagement")
         )
 
-    def apply_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Applies the new `latest_counts` of the videos that a batch touched.
-
-        The sums go first, as they need the videos' old rows. They carry the batch's id, which
-        keeps a replay from applying it twice.
-        """
+    def _apply(self, changed: DataFrame, batch_id: int) -> None:
+        # The sums go first, because they need the videos' old rows.
         with cached(changed):
-            sums = self.sums.read()
-            if sums.where(F.col("batch_id") >= batch_id).isEmpty():
-                terms = (
-                    sums.drop("batch_id")
-                    .unionByName(_contributions(changed, sign=1))
-                    .unionByName(_contributions(self.videos.read(keys=changed), sign=-1))
-                )
-                updated = terms.groupBy("content_category").agg(
-                    *(total(name).alias(name) for name in terms.columns[1:]),
-                    F.lit(batch_id).cast("bigint").alias("batch_id"),
-                )
-                self.sums.replace(updated.where(F.col("videos") > 0))
+            before = self.videos.read(keys=broadcast_if_small(changed.select("video_id")))
+            self.sums.add(self._terms(changed, 1).unionByName(self._terms(before, -1)), batch_id)
             self.videos.upsert(changed, batch_id)
 
+    @staticmethod
+    def _terms(videos: DataFrame, sign: int) -> DataFrame:
+        return with_engagement(with_category(videos)).select(
+            "content_category",
+            F.lit(sign).alias("videos"),
+            (F.col("view_count") * sign).alias("total_views"),
+            F.when(F.isnotnull("engagement_rate"), sign).alias("rated"),
+            (hundredths("engagement_rate") * sign).alias("engagement_hundredths"),
+        )
+
 
 class IngestMonitor:
-    """Keeps `hourly_figures` current."""
+    """Keeps volume, rejects and lateness per hour of extraction current.
+
+    Only `deliveries` counts redelivered rows. The other figures count a record in the batch that
+    brings it for the first time.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.progress = f"{location}/progress"
-        self.hours = Table(spark, f"{location}/hours", HOURLY_FIGURES)
+        figures = {
+            "deliveries": F.max,
+            "records": total,
+            "rejected": total,
+            "late_records": total,
+            "max_delay_seconds": F.max,
+        }
+        hour = struct(window_start=TIMESTAMP)
+        self.hours = RunningTotals(spark, f"{location}/hours", hour, figures)
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Starts or resumes the stream. With one row per hour, each batch rewrites the table."""
-
-        def write(hours: DataFrame, _batch_id: int) -> None:
-            self.hours.replace(hours)
-
-        return start_stream(hourly_figures(records), "complete", write, self.progress, interval)
+        """Starts or resumes the stream."""
+        # Every row updates the state of its record and, under a null id, that of its hour.
+        rows = normalize(records).select(
+            hour_start(F.col("extracted_at")).alias("window_start"),
+            F.explode(F.array("record_id", F.lit(None))).alias("record_id"),
+            F.isnotnull("reject_reason").alias("rejected"),
+            seconds_between(F.col("extracted_at"), F.col("landed_at")).alias("delay"),
+            # In a stream this is the time of the batch, the same again if the batch is replayed.
+            F.current_timestamp().alias("batch_time"),
+        )
+        touched = rows.groupBy("window_start", "record_id").agg(
+            F.count("*").alias("deliveries"),
+            F.max("rejected").alias("rejected"),
+            F.max("delay").alias("delay"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        return start_stream(touched, self._apply, self.progress, interval)
 
     def read(self) -> DataFrame:
         """The hours as of the last batch."""
         return self.hours.read()
 
+    def _apply(self, touched: DataFrame, batch_id: int) -> None:
+        new_record = F.col("is_new") & F.isnotnull("record_id")
+        terms = touched.select(
+            "window_start",
+            "deliveries",
+            new_record.cast("int").alias("records"),
+            (new_record & F.col("rejected")).cast("int").alias("rejected"),
+            (new_record & (F.col("delay") > LATE_AFTER_SECONDS)).cast("int").alias("late_records"),
+            F.floor("delay").cast("bigint").alias("max_delay_seconds"),
+        )
+        self.hours.add(terms, batch_id)
+
 
 class TrendingAlerts:
     """Keeps one alert per video, for its earliest record that reaches the trending threshold.
@@ -199,39 +201,31 @@ class TrendingAlerts:
         self, records: DataFrame, staging: DataFrame, now: datetime, interval: str | None = None
     ) -> StreamingQuery:
         """Starts or resumes the stream."""
-        baseline = self.baseline.read() or self.baseline.replace(_baseline(staging, now))
+        baseline = self.baseline.read() or self._save_baseline(staging, now)
         threshold = baseline["threshold"].first().view_threshold
         reaching = accepted(records).where(reaches(threshold))
-        fresh = reaching.join(baseline["trending"], "video_id", "left_anti").select(
-            "video_id", "channel_handle", "view_count", *EXTRACTION_ORDER
-        )
-        alerts = (
-            first_per_key(fresh, ["video_id"], EXTRACTION_ORDER)
+        sightings = reaching.select("video_id", "channel_handle", "view_count", *EXTRACTION_ORDER)
+        earliest = (
+            first_per_key(sightings, ["video_id"], EXTRACTION_ORDER)
             .withColumnRenamed("extracted_at", "reached_at")
             .withColumn("view_threshold", F.lit(threshold).cast(THRESHOLD))
         )
-        return start_stream(alerts, "update", self.alerts.upsert, self.progress, interval)
+
+        def raise_alerts(changed: DataFrame, batch_id: int) -> None:
+            self.alerts.upsert(absent_from(changed, baseline["trending"], "video_id"), batch_id)
+
+        return start_stream(earliest, raise_alerts, self.progress, interval)
 
     def read(self) -> DataFrame:
         """The alerts as of the last batch."""
         return self.alerts.read()
 
-
-def _contributions(videos: DataFrame, sign: int) -> DataFrame:
-    """What each video adds to, or takes from, the sums of its category."""
-    return with_engagement(with_category(videos)).select(
-        "content_category",
-        F.lit(sign).alias("videos"),
-        (F.col("view_count") * sign).alias("total_views"),
-        F.when(F.isnotnull("engagement_rate"), sign).alias("rated_videos"),
-        (hundredths("engagement_rate") * sign).alias("engagement_hundredths"),
-    )
-
-
-def _baseline(staging: DataFrame, now: datetime) -> dict[str, DataFrame]:
-    threshold = view_threshold(staging, now)
-    stored = F.lit(threshold).cast(THRESHOLD).alias("view_threshold")
-    return {
-        "threshold": staging.sparkSession.range(1, numPartitions=1).select(stored),
-        "trending": staging.where(reaches(threshold)).select("video_id"),
-    }
+    def _save_baseline(self, staging: DataFrame, now: datetime) -> dict[str, DataFrame]:
+        threshold = view_threshold(staging, now)
+        stored = F.lit(threshold).cast(THRESHOLD).alias("view_threshold")
+        return self.baseline.replace(
+            {
+                "threshold": staging.sparkSession.range(1, numPartitions=1).select(stored),
+                "trending": staging.where(reaches(threshold)).select("video_id"),
+            }
+        )

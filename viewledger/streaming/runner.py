@@ -13,7 +13,6 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def start_stream(
     rows: DataFrame,
-    output_mode: str,
     write_batch: Callable[[DataFrame, int], object],
     progress: str,
     interval: str | None = None,
@@ -21,14 +20,15 @@ def start_stream(
     """Starts the stream, or resumes it from the offsets and state saved in the folder `progress`.
 
     With an `interval` such as "1 minute" it keeps running; without, it ends once it has caught
-    up. After a stop, the last batch may be given to `write_batch` again.
+    up. `write_batch` gets the new or changed rows of each batch, and after a stop it may get the
+    last batch again.
 
     No stream here forgets a key, so state goes to RocksDB rather than the executors' heaps,
     unless the session names a state store of its own.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
-        rows.writeStream.outputMode(output_mode)
+        rows.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", progress)
         .trigger(**trigger)
