@@ -55,6 +55,7 @@ BAD_DATES = [
     *[" 2024-07-30", "2024-07-30\n", "2024-07-30T10:00:00+0200", "0000-01-01", "", None],
 ]
 TAGS = [None, [], ["Cats", " cats ", "CATS"], ["dogs", None, "", " "], ["Été", "\tcats", "dogs"]]
+KEYWORDS = ["$", "tv", "PLAIN", "ain", "%_[", "crème", "ВЫПУСК", "🎬", "x money", " ", "", None]
 NO_ANSWERS = [
     (None, None),
     (None, '{"items": []}'),
@@ -69,8 +70,12 @@ def generate(seed: int) -> dict[str, list[dict]]:
     """The rows of all input tables."""
     random = Random(seed)
     runs = [
-        {"run_id": n, "channel_handle": random.choice(HANDLES), "started_at": random.choice(MOMENTS)}
-        for n in range(70)
+        {
+            "run_id": run_id,
+            "channel_handle": random.choice(HANDLES),
+            "started_at": random.choice(MOMENTS),
+        }
+        for run_id in range(70)
     ]
     return {
         "staging_videos": _videos(random),
@@ -164,12 +169,11 @@ def _file(random: Random, file_id: int) -> dict:
 
 
 def _title_rule(random: Random, rule_id: int) -> dict:
-    keywords = ["$", "tv", "PLAIN", "ain", "%_[", "crème", "ВЫПУСК", "🎬", "x money", " ", "", None]
     return {
         "rule_id": rule_id,
         "priority": random.choice([-1, 1, 1, 2, None]),
         "label": f"Label {rule_id % 7}",
-        "keyword": random.choice(keywords),
+        "keyword": random.choice(KEYWORDS),
         "whole_title": random.choice([True, False, False, None]),
     }
 
@@ -228,7 +232,8 @@ class _Service:
     def _videos(self, ids: list[str]) -> None:
         faults = [
             *[{key: None} for key in ("id", "snippet", "contentDetails", "statistics")],
-            *[{"statistics": value} for value in ({}, [], "{}", {"viewCount": 5, "likeCount": None})],
+            *[{"statistics": value} for value in ({}, [], "{}")],
+            {"statistics": {"viewCount": 5, "likeCount": None}},
             {"snippet": {"title": "", "publishedAt": "soon"}},
             {"snippet": {"title": 'Two\nlines, "quoted" 🎬', "publishedAt": "2024-01-01"}},
             {"snippet": {"title": "No date", "tags": ["a", None]}},

@@ -53,7 +53,7 @@ def test_loading_and_expiring_records(spark, run, sample_dir, tmp_path, capsys):
     records = ("--records", input_path(sample_dir, "video_records"))
     warehouse, store = tmp_path / "warehouse", tmp_path / "store"
     assert run("load-records", *records, "--warehouse", warehouse, "--refresh", *AT_NOON) == 0
-    assert not Warehouse(spark, str(warehouse)).core.read().isEmpty()
+    assert not Warehouse(spark, str(warehouse)).read_core().isEmpty()
 
     assert run("archive-records", *records, "--store", store) == 0
     assert run("expire", "records", "--store", store, *AT_NOON) == 0

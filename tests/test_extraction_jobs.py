@@ -18,11 +18,11 @@ from viewledger.jobs.retention import FileStore
 
 def responses(spark, items_by_run):
     """The responses of runs that each list the videos a and b, and are then given these items."""
-    rows = []
+    rows, details = [], {"contentDetails": {"relatedPlaylists": {"uploads": "p"}}}
     for run_id, items in items_by_run.items():
         bodies = {
             ("search", "Café"): {"items": [{"id": {"channelId": "c"}}]},
-            ("channels", "c"): {"items": [{"contentDetails": {"relatedPlaylists": {"uploads": "p"}}}]},
+            ("channels", "c"): {"items": [details]},
             ("playlistItems", "p"): page("ab"),
             ("videos", "a,b"): items and {"items": items},
         }

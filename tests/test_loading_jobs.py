@@ -22,13 +22,14 @@ from tests.building import (
     write_inputs,
 )
 from viewledger.jobs import load, staging
-from viewledger.jobs.core import AuditedCore, upsert_core
+from viewledger.jobs.core import AuditedCore, extend_core, rebuild_core, upsert_core
 from viewledger.jobs.dashboard import publish_dashboard
 from viewledger.jobs.layout import MonthlyCore
 from viewledger.jobs.retention import FileStore, RecordStore
 from viewledger.operators import records
 from viewledger.operators.enrich import with_analytics
 from viewledger.operators.merge import KeyViolation
+from viewledger.plans.defaults import starting_warehouse
 from viewledger.plans.extracts import read_extract_files
 from viewledger.schemas import CORE_VIDEOS, EXTRACT_FILES, STAGING_VIDEOS, VIDEO_RECORDS
 from viewledger.sources.tables import Table, TableSet, read_table
@@ -63,7 +64,8 @@ def test_files_load_whole_or_not_at_all_and_only_once(spark, warehouse):
 
 
 def test_unreadable_files_are_reported(spark, tmp_path, caplog):
-    data_dir, report = write_inputs(tmp_path / "data", extract_files=FILES), str(tmp_path / "report")
+    data_dir = write_inputs(tmp_path / "data", extract_files=FILES)
+    report = str(tmp_path / "report")
     assert read_extract_files(spark, data_dir, report).count() == 6
     assert rows_of(read_table(spark, report, EXTRACT_FILES), "file_id") == [(3,)]
     assert "1 extract files are unreadable" in caplog.text
@@ -81,15 +83,33 @@ def test_a_load_stopped_before_a_write_takes_effect_is_completed_by_a_rerun(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(getattr(warehouse, stopped_table), "_publish", stop)
         load.load_warehouse(files, warehouse, NOW)
-    assert warehouse.core.read().isEmpty()
+    assert warehouse.read_core().isEmpty()
 
     report = load.load_warehouse(files, warehouse, NOW)
-    assert rows_of(warehouse.core.read(), "video_id", "view_count") == [("a", 1), ("b", 5)]
+    assert rows_of(warehouse.read_core(), "video_id", "view_count") == [("a", 1), ("b", 5)]
     assert warehouse.rejected_files.read().count() == 2
     assert mapping(report, "check_name", "outcome")["overall"] == "fail"
     assert rows_of(warehouse.quality_report.read()) == rows_of(report)
 
 
+def test_extending_core_equals_rebuilding_it_and_spares_settled_rows(spark, tmp_path):
+    staged = [video(f"v{n}", view_count=10 * n) for n in range(100)]
+    data_dir = write_inputs(tmp_path, staging_videos=staged, core_videos=[video("a"), video("b")])
+    extended, rebuilt = (starting_warehouse(spark, data_dir, str(tmp_path / n)) for n in "er")
+
+    def add(**views):
+        rows = [video(name, view_count=count) for name, count in views.items()]
+        for warehouse, update in [(extended, extend_core), (rebuilt, rebuild_core)]:
+            warehouse.staging.append(frame(spark, rows, warehouse.staging.schema))
+            update(warehouse, NOW)
+        assert rows_of(extended.read_core()) == rows_of(rebuilt.read_core())
+        return {name for name in extended.core.read().inputFiles() if "=settled" in name}
+
+    settled = add()
+    assert settled < add(a=5000, c=5000, d=5000)
+    assert settled.isdisjoint(add(**{f"ignored{n}": 0 for n in range(2000)}))
+
+
 @pytest.mark.parametrize(
     ("job", "views"), [(staging.load_records, 1), (staging.refresh_from_records, 2)]
 )
@@ -98,8 +118,8 @@ def test_record_loads_quarantine_and_can_be_rerun(spark, warehouse, job, views):
     for _ in range(2):
         job(frame(spark, rows * 2, VIDEO_RECORDS), warehouse)
     assert rows_of(warehouse.staging.read(), "video_id", "view_count") == [("a", views)]
-    quarantined = warehouse.rejected_records.read()
-    assert rows_of(quarantined, "record_id", "views", "reject_reason") == [(3, "1,204", "bad_count")]
+    rejected = warehouse.rejected_records.read()
+    assert rows_of(rejected, "record_id", "views", "reject_reason") == [(3, "1,204", "bad_count")]
 
 
 def test_a_late_record_does_not_undo_an_earlier_refresh(spark, warehouse):

@@ -20,7 +20,8 @@ def comparisons(request):
         query, statement = QUERIES[name]
         assert_matches_sql(query(session, data_dir), data_dir, statement)
 
-    selected = [test.callspec.params for test in request.session.items if test.parent is request.node]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.parent is request.node]
     with ThreadPoolExecutor(6) as pool:
         yield {
             (case["data"], case["name"]): pool.submit(

@@ -115,7 +115,7 @@ def test_landed_files_keep_core_current_across_a_stop(spark, tmp_path, monkeypat
 
     (landing / "1.json").write_text(json.dumps(envelope(raw("a", views="10")), indent=4))
     catch_up()
-    assert mapping(warehouse.core.read(), "video_id", "is_trending") == {"a": True}
+    assert mapping(warehouse.read_core(), "video_id", "is_trending") == {"a": True}
 
     (landing / "2.json").write_text(json.dumps([raw("a", views="999"), raw("b", views="20")]))
     os.utime(landing / "2.json", (0, NOW.timestamp()))
@@ -123,10 +123,10 @@ def test_landed_files_keep_core_current_across_a_stop(spark, tmp_path, monkeypat
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_at_publication(patch, warehouse.core, published=False)
         catch_up()
-    assert (warehouse.staging.read().count(), warehouse.core.read().count()) == (2, 1)
+    assert (warehouse.staging.read().count(), warehouse.read_core().count()) == (2, 1)
 
     catch_up()
-    core = warehouse.core.read()
+    core = warehouse.read_core()
     assert rows_of(core, "video_id", "view_count", "is_trending") == [
         ("a", 10, False),
         ("b", 20, True),

@@ -200,7 +200,7 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 def _scan(spark: SparkSession, args: Namespace) -> None:
     """Run the quality checks on staging and core."""
     warehouse = _existing_warehouse(spark, args)
-    tables = warehouse.core.read(), warehouse.staging.read()
+    tables = warehouse.read_core(), warehouse.staging.read()
     _conclude(quality.scan(*tables, warehouse.quality_report, _now(args)))
 
 
@@ -211,7 +211,7 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Extract, run the quality checks and expire old extract files."""
     settings = nightly.NightlySettings(args.output, args.store, _now(args), args.keep_days)
     warehouse = _existing_warehouse(spark, args)
-    tables = warehouse.core.read(), warehouse.staging.read()
+    tables = warehouse.read_core(), warehouse.staging.read()
     _show(nightly.run_nightly(*_runs_and_responses(spark, args), *tables, settings))
 
 
@@ -221,7 +221,7 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write every dashboard report as a table."""
     tables = dashboard.publish_dashboard(
-        _existing_warehouse(spark, args).core.read(),
+        _existing_warehouse(spark, args).read_core(),
         TableSet(spark, args.output),
         _now(args),
         args.first_day,
@@ -237,7 +237,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     """Copy core into a relational database, replacing the table's rows."""
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     database = Database(args.url, {name: value for name, value in login.items() if value})
-    database.publish(_existing_warehouse(spark, args).core.read(), args.table, "video_id")
+    database.publish(_existing_warehouse(spark, args).read_core(), args.table, "video_id")
 
 
 @_command("archive-files", "--extracts", "--stored-as", "--store")
@@ -259,6 +259,12 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
     _show(store(spark, args.store).expire(_now(args), args.keep_days).orderBy(1))
 
 
+@_command("compact", "--warehouse")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the many small files that a stream leaves in the warehouse."""
+    _existing_warehouse(spark, args).compact()
+
+
 @_command("superseded", "path")
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a table that are no longer in use."""

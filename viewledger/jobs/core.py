@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +14,60 @@ from pyspark.sql.types import ArrayType
 from viewledger import schemas
 from viewledger.functions.times import timestamp
 from viewledger.operators import constraints
-from viewledger.operators.enrich import enrich, with_audit_measures
-from viewledger.operators.merge import overlay, require_unique, upsert
+from viewledger.operators.enrich import with_audit_measures, with_row_analytics
+from viewledger.operators.merge import keys_only_in, require_unique, upsert
+from viewledger.operators.trending import reaches, view_threshold
 from viewledger.session import run_together
 from viewledger.sources.tables import Table
-from viewledger.sources.warehouse import Warehouse
+from viewledger.sources.warehouse import ZONE, ZONED_VIDEOS, Warehouse
 
 DATA_COLUMNS = schemas.STAGING_COLUMNS[1:]
 
+# Core's zones. Borderline videos have views within this share of the trending threshold. Videos
+# that staging lacks are in neither zone, but in the null partition.
+SETTLED = "settled"
+BORDERLINE = "borderline"
+BORDERLINE_MARGIN = 0.2
 
-def rebuild_core(warehouse: Warehouse, now: datetime, strict: bool = False) -> None:
-    """Enriches all of staging and upserts it into core. Videos that staging lacks stay.
 
-    Every row is rewritten, because a new video can move the threshold and with it any flag.
+def rebuild_core(warehouse: Warehouse, now: datetime, strict: bool = False) -> None:
+    """Enriches all of staging and upserts it into core. Videos that staging lacks stay."""
+    staging, core = warehouse.staging.read(), warehouse.core.read()
+    enriched = _flagged(_enriched(staging, now, strict), view_threshold(staging, now))
+    unstaged = (
+        core.join(keys_only_in(core, staging, "video_id"), "video_id", "left_semi")
+        .withColumn(ZONE, F.lit(None))
+        .fillna({"is_trending": False})
+    )
+    warehouse.core.replace(enriched.unionByName(unstaged))
+
+
+def extend_core(warehouse: Warehouse, now: datetime) -> None:
+    """Brings core up to date after videos were added to staging, without rewriting all of it.
+
+    New videos move the threshold, and with it the flags of old ones. But a small move only
+    affects the borderline zone, so the other zones are rewritten only if they hold an outdated
+    row. Unlike after `rebuild_core`, videos that were loaded before keep their `loaded_at`.
     """
-    existing = warehouse.core.read().fillna({"is_trending": False})
-    enriched = enrich(warehouse.staging.read(), now, strict)
-    warehouse.core.replace(overlay(existing, enriched, "video_id"))
+    table, staging = warehouse.core, warehouse.staging.read()
+    loaded = table.read_partitions([SETTLED, BORDERLINE])
+    if loaded.isEmpty():
+        rebuild_core(warehouse, now)
+        return
+    threshold = view_threshold(staging, now)
+    new_keys = keys_only_in(staging, loaded, "video_id")
+    added = _enriched(staging.join(new_keys, "video_id", "left_semi"), now)
+
+    unstaged = table.read_partitions([None])
+    overwritten = unstaged.join(new_keys, "video_id", "left_semi")
+    misflagged = loaded.where(F.col("is_trending") != reaches(threshold))
+    outdated = table.partitions_of(misflagged.unionByName(overwritten))
+
+    carried = table.read_partitions([zone for zone in outdated if zone])
+    rows = _flagged(added, threshold).unionByName(_flagged(carried, threshold))
+    if None in outdated:
+        rows = rows.unionByName(unstaged.join(new_keys, "video_id", "left_anti"))
+    table.replace_partitions(outdated, rows)
 
 
 def upsert_core(
@@ -82,3 +120,16 @@ class AuditedCore:
             partial(self.videos.replace, with_audit_measures(merged, now)),
         )
         return audited
+
+
+def _enriched(staged: DataFrame, now: datetime, strict: bool = False) -> DataFrame:
+    return with_row_analytics(staged, strict).withColumn("loaded_at", timestamp(now))
+
+
+def _flagged(videos: DataFrame, threshold: Decimal | None) -> DataFrame:
+    """Core rows with `is_trending` and their zone set for `threshold`."""
+    centre = float(threshold or 0)
+    near = F.abs(F.col("view_count") - centre) <= abs(centre) * BORDERLINE_MARGIN
+    zone = F.when(near, BORDERLINE).otherwise(SETTLED)
+    flagged = videos.withColumns({"is_trending": reaches(threshold), ZONE: zone})
+    return flagged.select(*ZONED_VIDEOS.names)

@@ -29,7 +29,7 @@ def load_warehouse(
     warehouse.create()
     load_files(files, warehouse, refresh)
     rebuild_core(warehouse, now, strict)
-    return scan(warehouse.core.read(), warehouse.staging.read(), warehouse.quality_report, now)
+    return scan(warehouse.read_core(), warehouse.staging.read(), warehouse.quality_report, now)
 
 
 def build_warehouse(

@@ -94,6 +94,6 @@ def _expire(store: Table, condition: Column, *figures: Column) -> DataFrame:
     affected = dict(days.where(F.col("expired") > 0).select(day, "kept").collect())
     if affected:
         trimmed = [date for date, kept in affected.items() if kept]
-        store.replace_partitions(affected, rows.where(F.col(day).isin(trimmed) & ~expired))
+        store.replace_partitions(affected, store.read_partitions(trimmed).where(~expired))
         store.reclaim(spare_versions=0)
     return days

@@ -23,8 +23,8 @@ FEATURES = {
     "log_seconds": "duration_seconds",
 }
 
-# Steps of the grid along each feature, which bound it to 49**3 cells.
-GRID_STEPS = 48
+# Steps of the grid along each feature, which bound it to 33**3 cells.
+GRID_STEPS = 32
 # K-means stops once no centre moves further than this, in standard deviations.
 TOLERANCE = 0.02
 MAX_PASSES = 20
@@ -91,8 +91,10 @@ def _group_means(
 
 def _nearest(axes: list[_Axis], centres: np.ndarray) -> Column:
     """The index of the nearest centre."""
-    distances = ", ".join(
-        " + ".join(f"pow({axis.scaled()} - {at}D, 2)" for axis, at in zip(axes, centre, strict=True))
-        for centre in centres.tolist()
-    )
+
+    def distance(centre: list[float]) -> str:
+        along = zip(axes, centre, strict=True)
+        return " + ".join(f"pow({axis.scaled()} - {position}D, 2)" for axis, position in along)
+
+    distances = ", ".join(map(distance, centres.tolist()))
     return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")

@@ -97,8 +97,9 @@ def evaluate(rows: DataFrame, tallies: Sequence[Column]) -> DataFrame:
     """One row per `tally`, from one aggregate: `check_name`, `value` and `outcome`."""
     fails, warns = F.col("failing") > 0, F.col("warning") > 0
     value = F.coalesce("metric", F.when(fails, F.col("failing")), "warning")
-    outcome = grade(fails, warns)
-    return as_rows(rows, tallies).select("check_name", value.alias("value"), outcome.alias("outcome"))
+    return as_rows(rows, tallies).select(
+        "check_name", value.alias("value"), grade(fails, warns).alias("outcome")
+    )
 
 
 def scan(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

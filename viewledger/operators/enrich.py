@@ -46,9 +46,14 @@ def with_scores(videos: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def with_row_analytics(videos: DataFrame, strict: bool = False) -> DataFrame:
+    """Adds the six analytic columns that depend on nothing but their own row."""
+    return with_scores(with_length(with_category(videos)), strict)
+
+
 def with_analytics(videos: DataFrame, now: datetime, strict: bool = False) -> DataFrame:
     """Adds all seven analytic columns. Once the threshold is known, this needs no shuffle."""
-    return with_scores(with_length(with_category(with_trending(videos, now))), strict)
+    return with_row_analytics(with_trending(videos, now), strict)
 
 
 def enrich(staging: DataFrame, now: datetime, strict: bool = False) -> DataFrame:

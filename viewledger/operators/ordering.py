@@ -1,8 +1,8 @@
 """Window functions over a whole table, or over groups of any size.
 
 Rows that are too many for one task are sorted into slices: consecutive ranges of similar size.
-Each slice is processed on its own, and one summary row per slice carries over what the next
-slice needs to know. Groups that aren't hot use a plain window.
+Each slice is processed on its own, and a broadcast summary of each slice carries over what the
+next one needs to know. Groups that aren't hot use a plain window.
 """
 
 from __future__ import annotations

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from viewledger.operators.ordering import sum_before
+from viewledger.operators.skew import HotKeys
 
 # A band spans about half a percent of its values, and 64-bit integers fall into 16,129 of them.
 BANDS_PER_DOUBLING = 128
@@ -85,12 +86,13 @@ def percentile_of_counts(
 
 
 def with_count_below(counts: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """Adds `below`, the summed `count` of all smaller values in the group.
+    """Adds `below` and `tied`: the summed `count` of the group's smaller and equal values.
 
-    `counts` has one row per group and non-null value.
+    Each row stands for `count` equal, non-null values, and few rows of a group share a value.
     """
     banded = _banded(counts, by, column)
-    return _with_below(banded, _band_offsets(banded), column).select(*counts.columns, "below")
+    ranked = _with_below(banded, _band_offsets(banded), column)
+    return ranked.select(*counts.columns, "below", "tied")
 
 
 def _rank(percent: int) -> Column:
@@ -133,6 +135,8 @@ def _band_offsets(banded: DataFrame) -> DataFrame:
 
 
 def _with_below(banded: DataFrame, bands: DataFrame, column: str) -> DataFrame:
-    inside_band = sum_before("count", Window.partitionBy("_group", "_band").orderBy(column))
+    band = Window.partitionBy("_group", "_band").orderBy(column)
+    up_to = F.sum("count").over(band.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    tied = F.sum("count").over(band.rangeBetween(Window.currentRow, Window.currentRow))
     joined = banded.join(bands, ["_group", "_band"])
-    return joined.withColumn("below", F.col("offset") + inside_band)
+    return joined.withColumns({"below": F.col("offset") + up_to - tied, "tied": tied})

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.aggregates import hundredths
+from viewledger.operators.ordering import sum_before
 from viewledger.operators.percentiles import with_count_below
 from viewledger.operators.rows import top_per_key
 from viewledger.sources.scratch import checkpointed
@@ -33,59 +34,73 @@ def sample_points(videos: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) ->
 def correlate_views_and_engagement(videos: DataFrame) -> DataFrame:
     """Pearson's and Spearman's correlation of ln(views) and engagement, per category and 'all'.
 
-    Both are exact. Equal points are merged into weighted ones, and ranks come from counting the
-    smaller values, so no category is ever sorted in one task.
+    Both are exact. Views are ranked by counting, so no category is ever sorted in one task. They
+    are then summed per value of engagement, which leaves under 200,000 rows a category to rank.
     """
-    distinct_points = (
-        videos.where(F.col("view_count") > 0)
-        .groupBy(_CATEGORY, "view_count", hundredths("engagement_rate").alias("engagement"))
-        .agg(F.count("*").alias("weight"))
+    weight = F.col("count")
+    levels = (
+        _with_centred_views(_weighted_points(videos))
+        .groupBy(_CATEGORY, "engagement")
+        .agg(
+            F.sum(weight).alias("count"),
+            F.min("view_count").alias("least_views"),
+            F.max("view_count").alias("most_views"),
+            *(_sums(F.col(name), weight).alias(name) for name in ("log_views", "view_rank")),
+        )
     )
-    points = (
-        checkpointed(distinct_points)
-        .where(F.isnotnull("engagement"))
-        .withColumn(_CATEGORY, F.explode(F.array(_CATEGORY, F.lit("all"))))
+    category = Window.partitionBy(_CATEGORY)
+    size, engagement = F.sum(weight).over(category), F.col("engagement").cast("double")
+    below = sum_before(weight, category.orderBy("engagement"))
+    centred = levels.withColumns(
+        {
+            "deviation": engagement - F.sum(weight * engagement).over(category) / size,
+            "engagement_rank": _centred_rank(below, weight, size),
+        }
     )
-    weight, log_views = F.col("weight"), F.log("view_count")
-    engagement = F.col("engagement").cast("double")
-    means = points.groupBy(_CATEGORY).agg(
-        ((F.sum(weight) + 1) / 2).alias("mean_rank"),
-        (F.sum(weight * log_views) / F.sum(weight)).alias("mean_log_views"),
-        (F.sum(weight * engagement) / F.sum(weight)).alias("mean_engagement"),
-    )
-    # Engagement has under 200,000 possible values. That bounds its broadcast ranks, and the
-    # points that share a view count.
-    ranked = (
-        points.join(_mean_ranks(points, "view_count"), [_CATEGORY, "view_count"])
-        .join(F.broadcast(_mean_ranks(points, "engagement")), [_CATEGORY, "engagement"])
-        .join(F.broadcast(means), _CATEGORY)
-    )
-    both_vary = (F.min("view_count") < F.max("view_count")) & (
-        F.min("engagement") < F.max("engagement")
-    )
-    mean_rank = F.col("mean_rank")
-    pearson = _correlation(
-        log_views - F.col("mean_log_views"), engagement - F.col("mean_engagement"), weight
-    )
-    spearman = _correlation(
-        F.col("view_count_rank") - mean_rank, F.col("engagement_rank") - mean_rank, weight
-    )
-    return ranked.groupBy(_CATEGORY).agg(
+    both_vary = (F.min("least_views") < F.max("most_views")) & (F.count("*") > 1)
+    pearson = _correlation(F.col("log_views"), F.col("deviation"), weight)
+    spearman = _correlation(F.col("view_rank"), F.col("engagement_rank"), weight)
+    return centred.groupBy(_CATEGORY).agg(
         F.sum(weight).alias("videos"),
         F.when(both_vary, pearson).alias("pearson"),
         F.when(both_vary, spearman).alias("spearman"),
     )
 
 
-def _mean_ranks(points: DataFrame, column: str) -> DataFrame:
-    """The rank of each value within its category; tied values share the mean of their ranks."""
-    counts = points.groupBy(_CATEGORY, column).agg(F.sum("weight").alias("count"))
-    rank = F.col("below") + (F.col("count") + 1) / 2
-    ranked = with_count_below(counts, [_CATEGORY], column)
-    return ranked.select(_CATEGORY, column, rank.alias(f"{column}_rank"))
+def _weighted_points(videos: DataFrame) -> DataFrame:
+    """Each distinct point with its `count`, once for its category and once for 'all'."""
+    points = videos.where(F.col("view_count") > 0).groupBy(
+        _CATEGORY, "view_count", hundredths("engagement_rate").alias("engagement")
+    )
+    rated = checkpointed(points.count()).where(F.isnotnull("engagement"))
+    return rated.withColumn(_CATEGORY, F.explode(F.array(_CATEGORY, F.lit("all"))))
+
+
+def _with_centred_views(points: DataFrame) -> DataFrame:
+    """Adds `log_views` and `view_rank`, each less its mean in the category."""
+    log_views, size = F.log("view_count"), F.sum("count")
+    categories = points.groupBy(_CATEGORY).agg(
+        size.alias("size"), (F.sum(F.col("count") * log_views) / size).alias("mean")
+    )
+    ranked = with_count_below(points, [_CATEGORY], "view_count")
+    return ranked.join(F.broadcast(categories), _CATEGORY).withColumns(
+        {
+            "log_views": log_views - F.col("mean"),
+            "view_rank": _centred_rank(F.col("below"), F.col("tied"), F.col("size")),
+        }
+    )
+
+
+def _centred_rank(below: Column, tied: Column, size: Column) -> Column:
+    """The mean rank of `tied` equal values, less the mean of all `size` ranks."""
+    return below + (tied - size) / 2
+
+
+def _sums(x: Column, weight: Column) -> Column:
+    return F.struct(F.sum(weight * x).alias("plain"), F.sum(weight * x * x).alias("squared"))
 
 
-def _correlation(x: Column, y: Column, weight: Column) -> Column:
-    """The correlation of two weighted variables that are already centred on their means."""
-    spread = F.sqrt(F.sum(weight * x * x) * F.sum(weight * y * y))
-    return F.try_divide(F.sum(weight * x * y), spread)
+def _correlation(x_sums: Column, y: Column, weight: Column) -> Column:
+    """The correlation of centred x and y, from the `_sums` of x for each value of y."""
+    spread = F.sqrt(F.sum(x_sums["squared"]) * F.sum(weight * y * y))
+    return F.try_divide(F.sum(x_sums["plain"] * y), spread)

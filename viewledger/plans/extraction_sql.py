@@ -30,7 +30,8 @@ resolved AS (
                 WHEN details_id IS NULL THEN 'details_failed'
                 WHEN playlist_id IS NULL THEN 'no_details' END AS error
     FROM searched s
-    LEFT JOIN answers a ON a.run_id = s.run_id AND endpoint = 'channels' AND request_key = channel_id
+    LEFT JOIN answers a ON a.run_id = s.run_id AND endpoint = 'channels'
+                       AND request_key = channel_id
 )"""
 
 _PAGE_COLUMNS = """run_id, request_key AS playlist_id, page_no, page_token,

@@ -55,7 +55,7 @@ def warehouse_load_job(
     """Core after the daily load of the extract files."""
     warehouse = starting_warehouse(spark, data_dir, output)
     load.load_warehouse(read_input(spark, data_dir, "extract_files"), warehouse, now)
-    return warehouse.core.read()
+    return warehouse.read_core()
 
 
 def warehouse_refresh_job(
@@ -64,7 +64,7 @@ def warehouse_refresh_job(
     """Core after a daily load in which the latest record of a video wins rather than the first."""
     warehouse = starting_warehouse(spark, data_dir, output)
     load.load_warehouse(read_input(spark, data_dir, "extract_files"), warehouse, now, refresh=True)
-    return warehouse.core.read()
+    return warehouse.read_core()
 
 
 def incremental_load_stream(
@@ -78,7 +78,7 @@ def incremental_load_stream(
     warehouse = starting_warehouse(spark, data_dir, output)
     files = read_input(spark, data_dir, "extract_files")
     load_backlog(files, warehouse, new_folder(spark, "backlog"), now, batches)
-    return warehouse.core.read()
+    return warehouse.read_core()
 
 
 def api_to_core_job(
@@ -88,7 +88,7 @@ def api_to_core_job(
     warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
     runs = read_input(spark, data_dir, "extract_runs")
     load.build_warehouse(runs, read_input(spark, data_dir, "api_responses"), warehouse, now)
-    return warehouse.core.read()
+    return warehouse.read_core()
 
 
 def daily_master_job(

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,9 @@ from viewledger.schemas import TEXT, struct
 from viewledger.session import run_together
 from viewledger.sources.filesystem import Folder
 
+# A date or a plain word; both name their folder without any escaping.
+PartitionValue = date | str | None
+
 SPARE_VERSIONS = 3
 
 _POINTERS = "_versions"
@@ -58,7 +61,7 @@ class Publication:
 
         They can be removed while no job is writing and no earlier reader is still at work.
         """
-        loads = [name for name in self._folder.names() if name.startswith(f"{_LOAD}=")]
+        loads = [name for name in self._folder.names() if _is_load(name)]
         return [self._folder.resolve(name) for name in self._unused(loads, set(self.folders()))]
 
     def reclaim(self, spare_versions: int = SPARE_VERSIONS) -> None:
@@ -95,7 +98,7 @@ class Publication:
 
 
 class Table(Publication):
-    """A Parquet or JSON-lines table with a declared schema, optionally partitioned by a date."""
+    """A Parquet or JSON-lines table with a declared schema, optionally partitioned."""
 
     def __init__(
         self,
@@ -113,10 +116,9 @@ class Table(Publication):
     def create(self, adopt: str | None = None) -> Table:
         """Creates the table if it is absent: empty, or made up of the files at `adopt`.
 
-        Adopted files are read where they lie and never changed. Columns they lack are null.
+        Adopted files are read where they lie and never changed. Columns they lack are null, and
+        they count as the null partition.
         """
-        if adopt and self.partition_by:
-            raise ValueError("a partitioned table cannot adopt files")
         if not self.exists():
             self._publish([Folder(self.spark, adopt).path] if adopt else [])
         return self
@@ -125,6 +127,16 @@ class Table(Publication):
         """The rows as they are now. Later writes don't change what the result yields."""
         return self._scan(self.folders(), self.schema, self.file_format)
 
+    def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
+        """The rows in the partitions of `values`."""
+        column = F.col(self.partition_by)
+        wanted = column.isin([value for value in values if value is not None])
+        return self.read().where(wanted | column.isNull() if None in values else wanted)
+
+    def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
+        """The partitions that `rows` belong to."""
+        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+
     def read_lines(self) -> DataFrame:
         """A JSON table's rows as the text that is in its files, in the column `value`."""
         return self._scan(self.folders(), struct(value=TEXT), "text")
@@ -148,18 +160,18 @@ class Table(Publication):
         noted = struct(self.schema, **{name: rows.schema[name].dataType for name in notes})
         return self._scan([load], noted, self.file_format)
 
-    def replace_partitions(self, days: Collection[date | None], rows: DataFrame) -> DataFrame:
-        """Swaps the partitions of `days` for `rows`, and returns those as written.
+    def replace_partitions(self, values: Collection[PartitionValue], rows: DataFrame) -> DataFrame:
+        """Swaps the partitions of `values` for `rows`, and returns those as written.
 
         No other partition is read or written.
         """
-        dropped = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in days}
+        dropped = {_NULL_PARTITION if value is None else str(value) for value in values}
         partitions = [
             partition
             for name in self.folders()
             for partition in ([name] if "/" in name else self._partitions(name))
         ]
-        kept = [name for name in partitions if name.split("/")[-1] not in dropped]
+        kept = [name for name in partitions if _partition_value(name) not in dropped]
         load = self._write(rows)
         self._publish([*kept, load])
         return self._scan([load], self.schema, self.file_format)
@@ -171,10 +183,9 @@ class Table(Publication):
         """
         if not self.folders():
             return self.replace(rows)
-        days = [day for (day,) in keys.select(self.partition_by).distinct().collect()]
-        same_days = self.read().where(F.col(self.partition_by).isin(days))
-        others = same_days.join(keys, keys.columns, "left_anti")
-        return self.replace_partitions(days, others.unionByName(rows.select(*self.schema.names)))
+        values = self.partitions_of(keys)
+        others = self.read_partitions(values).join(keys, keys.columns, "left_anti")
+        return self.replace_partitions(values, others.unionByName(rows.select(*self.schema.names)))
 
     def _write(self, rows: DataFrame, notes: Sequence[str] = ()) -> str:
         load = self._new_load()
@@ -187,10 +198,11 @@ class Table(Publication):
     def _scan(self, folders: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(file_format).schema(schema)
-        if self.partition_by:
-            reader = reader.option("basePath", self.path)
-        return reader.load([self._folder.resolve(name) for name in folders]).select(*schema.names)
+        load = partial(self.spark.read.load, format=file_format, schema=schema)
+        scans = [load(name) for name in folders if not _is_load(name)]
+        if own := [self._folder.resolve(name) for name in folders if _is_load(name)]:
+            scans.append(load(own, basePath=self.path))
+        return reduce(DataFrame.union, (scan.select(*schema.names) for scan in scans))
 
 
 class TableSet(Publication):
@@ -223,5 +235,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return table.read() if table.exists() else spark.read.schema(schema).parquet(path)
 
 
+def _is_load(name: str) -> bool:
+    return name.startswith(f"{_LOAD}=")
+
+
+def _partition_value(name: str) -> str:
+    return name.rpartition("=")[2] if _is_load(name) else _NULL_PARTITION
+
+
 def _pointer(version: int) -> str:
     return f"{_POINTERS}/{version:08d}.json"

@@ -12,6 +12,10 @@ from viewledger.sources.tables import Table
 SOURCE = struct(source_time=TIMESTAMP, source_file_id=BIGINT, source_record_id=BIGINT)
 STAGED_VIDEOS = struct(schemas.STAGING_VIDEOS, SOURCE)
 
+# Core is partitioned by how likely a row is to change, so that an update can leave most alone.
+ZONE = "zone"
+ZONED_VIDEOS = struct(schemas.ENRICHED_VIDEOS, zone=TEXT)
+
 
 class Warehouse:
     """Staging, core, the quarantine of what could not be loaded, and the last quality report."""
@@ -20,7 +24,7 @@ class Warehouse:
         self.spark = spark
         self.location = location
         self.staging = Table(spark, f"{location}/staging/videos", STAGED_VIDEOS)
-        self.core = Table(spark, f"{location}/core/videos", schemas.ENRICHED_VIDEOS)
+        self.core = Table(spark, f"{location}/core/videos", ZONED_VIDEOS, ZONE)
         self.rejected_files = Table(
             spark, f"{location}/quarantine/files", struct(schemas.EXTRACT_FILES, reject_reason=TEXT)
         )
@@ -37,14 +41,24 @@ class Warehouse:
         self.core.create(adopt=core)
         return self
 
+    def read_core(self) -> DataFrame:
+        """The enriched videos as they are now."""
+        return self.core.read().drop(ZONE)
+
+    def compact(self) -> None:
+        """Rewrites the tables that frequent loads have left in many small pieces."""
+        for table in (self.staging, self.core, self.rejected_files, self.rejected_records):
+            if len(table.folders()) > 1:
+                table.replace(table.read())
+
     def register_views(self) -> None:
         """Makes the tables, as they are now, available to `spark.sql`."""
         views = {
-            "staging_videos": self.staging,
-            "core_videos": self.core,
-            "rejected_files": self.rejected_files,
-            "rejected_records": self.rejected_records,
-            "quality_report": self.quality_report,
+            "staging_videos": self.staging.read(),
+            "core_videos": self.read_core(),
+            "rejected_files": self.rejected_files.read(),
+            "rejected_records": self.rejected_records.read(),
+            "quality_report": self.quality_report.read(),
         }
-        for name, table in views.items():
-            table.read().createOrReplaceTempView(name)
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.functions.times import timestamp, utc_now
-from viewledger.jobs.core import rebuild_core
+from viewledger.jobs.core import extend_core
 from viewledger.jobs.staging import load_files
 from viewledger.schemas import EXTRACT_FILES
 from viewledger.sources.warehouse import Warehouse
@@ -28,13 +28,13 @@ def start_loading(
 
     The stream has no state of its own. Staging remembers every video for ever, where a watermark
     would admit it again after a while. A replayed batch therefore adds no rows, but still
-    rebuilds core. Without a fixed `now`, each batch takes the time from the clock.
+    brings core up to date. Without a fixed `now`, each batch takes the time from the clock.
     """
     warehouse.create()
 
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
         load_files(batch, warehouse)
-        rebuild_core(warehouse, now or utc_now())
+        extend_core(warehouse, now or utc_now())
         warehouse.core.reclaim()
 
     return start_stream(files, load_batch, progress, interval)
