@@ -9,11 +9,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.building import DAY, NOW, extract_file, frame, item, mapping, page, record, rows_of
+from tests.building import DAY, NOW, TICK, extract_file, frame, item, mapping, page, record, rows_of
 from viewledger import schemas
 from viewledger.jobs.extract import ExtractOutput, export_records, extract
 from viewledger.jobs.nightly import NightlySettings, run_nightly
-from viewledger.jobs.retention import FileStore
+from viewledger.jobs.retention import EnvelopeStore, FileStore
 
 
 def responses(spark, items_by_run):
@@ -99,6 +99,15 @@ def test_a_rerun_replaces_only_its_own_envelopes(spark, tmp_path):
     assert after[1:] == [before[3], before[4]]
 
 
+def test_old_envelopes_expire(spark, tmp_path):
+    started = runs(spark, (1, "Café", NOW - 7 * DAY), (2, "Café", NOW - 7 * DAY - TICK))
+    answers = responses(spark, dict.fromkeys([1, 2], [item("a")]))
+    output = ExtractOutput(spark, str(tmp_path))
+    extract(started, answers, output)
+    assert rows_of(EnvelopeStore(spark, str(tmp_path)).expire(NOW), "kept", "expired") == [(1, 1)]
+    assert rows_of(output.as_extract_files(), "file_id", "modified_at") == [(1, NOW - 7 * DAY)]
+
+
 def test_exported_records_keep_their_snippet_and_replace_the_output(spark, tmp_path):
     snippet = {"description": 'Two\n"lines"', "tags": ["x", None], "category_id": None}
     for video_id in ("old", "new"):

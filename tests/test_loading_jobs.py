@@ -63,11 +63,15 @@ def test_files_load_whole_or_not_at_all_and_only_once(spark, warehouse):
     ]
 
 
-def test_unreadable_files_are_reported(spark, tmp_path, caplog):
-    data_dir = write_inputs(tmp_path / "data", extract_files=FILES)
+@pytest.mark.parametrize("from_folder", [False, True])
+def test_unreadable_files_are_reported(spark, tmp_path, caplog, from_folder):
+    for file in FILES:
+        (tmp_path / file["file_name"]).write_text(file["content"])
+    folder = str(tmp_path / "*.json") if from_folder else None
+    data_dir = write_inputs(tmp_path / "data", extract_files=[] if from_folder else FILES)
     report = str(tmp_path / "report")
-    assert read_extract_files(spark, data_dir, report).count() == 6
-    assert rows_of(read_table(spark, report, EXTRACT_FILES), "file_id") == [(3,)]
+    assert read_extract_files(spark, data_dir, report, folder).count() == 6
+    assert rows_of(read_table(spark, report, EXTRACT_FILES), "file_name") == [("extract_3.json",)]
     assert "1 extract files are unreadable" in caplog.text
 
 
@@ -99,9 +103,9 @@ def test_extending_core_equals_rebuilding_it_and_spares_settled_rows(spark, tmp_
 
     def add(**views):
         rows = [video(name, view_count=count) for name, count in views.items()]
-        for warehouse, update in [(extended, extend_core), (rebuilt, rebuild_core)]:
-            warehouse.staging.append(frame(spark, rows, warehouse.staging.schema))
-            update(warehouse, NOW)
+        added = rebuilt.staging.append(frame(spark, rows, rebuilt.staging.schema))
+        rebuild_core(rebuilt, NOW)
+        extend_core(extended, extended.staging.append(added), NOW)
         assert rows_of(extended.read_core()) == rows_of(rebuilt.read_core())
         return {name for name in extended.core.read().inputFiles() if "=settled" in name}
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger import schemas
 from viewledger.functions.times import utc_now
 from viewledger.jobs import core, dashboard, extract, fetch, load, nightly, quality, staging
-from viewledger.jobs.retention import KEEP_DAYS, FileStore, RecordStore
+from viewledger.jobs.retention import KEEP_DAYS, EnvelopeStore, FileStore, RecordStore
 from viewledger.operators.playlists import MAX_VIDEOS
 from viewledger.operators.reports import with_display_headers
 from viewledger.operators.service_usage import DAILY_QUOTA
@@ -37,6 +37,7 @@ EXIT_CHECKS_FAILED = 3
 API_KEY_VARIABLE = "VIEWLEDGER_API_KEY"
 PASSWORD_VARIABLE = "VIEWLEDGER_DB_PASSWORD"
 
+STORES = {"files": FileStore, "records": RecordStore, "envelopes": EnvelopeStore}
 LIVE_TABLES = {
     "counts": records.LatestCounts,
     "categories": records.CategoryDashboard,
@@ -77,7 +78,7 @@ OPTIONS = {
     "--save": {"help": "new folder for the whole result; without it, the first rows are shown"},
     "--format": {"choices": ["parquet", "json", "csv"], "default": "parquet"},
     "live_table": {"choices": LIVE_TABLES},
-    "kind": {"choices": ["files", "records"]},
+    "kind": {"choices": STORES},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of %(choices)s"},
     "statement": {"help": "Spark SQL over staging_videos, core_videos and quality_report"},
     "path": {"help": "location of a table"},
@@ -255,8 +256,8 @@ def _archive_records(spark: SparkSession, args: Namespace) -> None:
 @_command("expire", "kind", "--store", "--keep-days", "--now")
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Take old raw data out of a store."""
-    store = FileStore if args.kind == "files" else RecordStore
-    _show(store(spark, args.store).expire(_now(args), args.keep_days).orderBy(1))
+    store = STORES[args.kind](spark, args.store)
+    _show(store.expire(_now(args), args.keep_days).orderBy(1))
 
 
 @_command("compact", "--warehouse")

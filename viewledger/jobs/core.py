@@ -16,6 +16,7 @@ from viewledger.functions.times import timestamp
 from viewledger.operators import constraints
 from viewledger.operators.enrich import with_audit_measures, with_row_analytics
 from viewledger.operators.merge import keys_only_in, require_unique, upsert
+from viewledger.operators.skew import broadcast_if_small
 from viewledger.operators.trending import reaches, view_threshold
 from viewledger.session import run_together
 from viewledger.sources.tables import Table
@@ -42,21 +43,22 @@ def rebuild_core(warehouse: Warehouse, now: datetime, strict: bool = False) -> N
     warehouse.core.replace(enriched.unionByName(unstaged))
 
 
-def extend_core(warehouse: Warehouse, now: datetime) -> None:
-    """Brings core up to date after videos were added to staging, without rewriting all of it.
+def extend_core(warehouse: Warehouse, added: DataFrame, now: datetime) -> None:
+    """Brings core up to date after videos were `added` to staging, without shuffling either.
 
     New videos move the threshold, and with it the flags of old ones. But a small move only
     affects the borderline zone, so the other zones are rewritten only if they hold an outdated
     row. Unlike after `rebuild_core`, videos that were loaded before keep their `loaded_at`.
+
+    If core lacks other videos too, as after a load that stopped halfway, it is rebuilt.
     """
     table, staging = warehouse.core, warehouse.staging.read()
     loaded = table.read_partitions([SETTLED, BORDERLINE])
-    if loaded.isEmpty():
+    if not 0 < loaded.count() == staging.count() - added.count():
         rebuild_core(warehouse, now)
         return
     threshold = view_threshold(staging, now)
-    new_keys = keys_only_in(staging, loaded, "video_id")
-    added = _enriched(staging.join(new_keys, "video_id", "left_semi"), now)
+    new_keys = broadcast_if_small(added.select("video_id"))
 
     unstaged = table.read_partitions([None])
     overwritten = unstaged.join(new_keys, "video_id", "left_semi")
@@ -64,7 +66,7 @@ def extend_core(warehouse: Warehouse, now: datetime) -> None:
     outdated = table.partitions_of(misflagged.unionByName(overwritten))
 
     carried = table.read_partitions([zone for zone in outdated if zone])
-    rows = _flagged(added, threshold).unionByName(_flagged(carried, threshold))
+    rows = _flagged(_enriched(added, now), threshold).unionByName(_flagged(carried, threshold))
     if None in outdated:
         rows = rows.unionByName(unstaged.join(new_keys, "video_id", "left_anti"))
     table.replace_partitions(outdated, rows)

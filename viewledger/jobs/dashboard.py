@@ -39,8 +39,7 @@ def publish_dashboard(
 
     The default range of all dates drops undated videos; None for either end keeps them. The
     health panel ignores the filters. All reports read the same files, those that `core` was made
-    from, and are published together. Each reads only its own few columns, which costs less than
-    caching core would.
+    from, and are published together. Each reads only its own few columns, so core isn't cached.
     """
     in_range = reports.published_between(core, first_day, last_day)
     shown = reports.in_categories(in_range, categories)

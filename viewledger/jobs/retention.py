@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.aggregates import total
 from viewledger.functions.times import timestamp
+from viewledger.jobs.extract import ExtractOutput
 from viewledger.schemas import BIGINT, DATE, EXTRACT_FILES, VIDEO_RECORDS, struct
 from viewledger.sources.scratch import checkpointed
 from viewledger.sources.tables import Table
@@ -44,7 +45,8 @@ class FileStore:
 
         Returns the files kept and expired, and the bytes freed, per date.
         """
-        expired = F.col("file_name").endswith(".json") & _older("modified_at", now, keep_days)
+        is_json = F.col("file_name").endswith(".json")
+        expired = is_json & _older(F.col("modified_at"), now, keep_days)
         freed = total(F.when(expired, F.col("size_bytes"))).alias("freed_bytes")
         return _expire(self.table, expired, freed).withColumnsRenamed(
             {"kept": "kept_files", "expired": "expired_files"}
@@ -69,17 +71,29 @@ class RecordStore:
 
         Returns the rows kept and expired per date, and the `action`: 'drop', 'trim' or 'keep'.
         """
-        days = _expire(self.table, _older("extracted_at", now, keep_days))
+        days = _expire(self.table, _older(F.col("extracted_at"), now, keep_days))
         action = F.when(F.col("kept") == 0, "drop").when(F.col("expired") == 0, "keep")
         return days.withColumn("action", action.otherwise("trim")).withColumnsRenamed(
             {"kept": "kept_rows", "expired": "expired_rows"}
         )
 
 
-def _older(column: str, now: datetime, keep_days: int) -> Column:
+class EnvelopeStore:
+    """The envelopes that extractions wrote to an output folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = ExtractOutput(spark, path).envelopes
+
+    def expire(self, now: datetime, keep_days: int = KEEP_DAYS) -> DataFrame:
+        """Expires the envelopes strictly older than `keep_days`, and counts them per date."""
+        started_at = F.col("extraction_date").cast("timestamp_ntz")
+        return _expire(self.table, _older(started_at, now, keep_days))
+
+
+def _older(moment: Column, now: datetime, keep_days: int) -> Column:
     if keep_days < 0:
         raise ValueError(f"the days to keep cannot be negative, got {keep_days}")
-    return F.col(column) < timestamp(now - timedelta(days=keep_days))
+    return moment < timestamp(now - timedelta(days=keep_days))
 
 
 def _expire(store: Table, condition: Column, *figures: Column) -> DataFrame:

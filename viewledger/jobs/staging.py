@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators import records as raw
 from viewledger.operators.extracts import LOAD_ORDER, loadable_records, vet_files
-from viewledger.operators.merge import upsert
+from viewledger.operators.merge import absent_from_large, upsert
 from viewledger.operators.rows import first_per_key, last_per_key
 from viewledger.schemas import STAGING_COLUMNS
 from viewledger.session import run_together
@@ -24,10 +24,11 @@ from viewledger.sources.warehouse import SOURCE, Warehouse
 _VALUES = STAGING_COLUMNS[1:]
 
 
-def load_files(files: DataFrame, warehouse: Warehouse, refresh: bool = False) -> None:
+def load_files(files: DataFrame, warehouse: Warehouse, refresh: bool = False) -> DataFrame:
     """Loads the videos of extract files, each file whole or not at all.
 
     Records are ordered by the time of their file, the file's id and their position in it.
+    Returns the rows written: the new videos or, with `refresh`, all of staging.
     """
     warehouse.staging.create()
     refused = F.isnotnull("reject_reason")
@@ -40,11 +41,12 @@ def load_files(files: DataFrame, warehouse: Warehouse, refresh: bool = False) ->
     choose, merge = (last_per_key, _refresh) if refresh else (first_per_key, _add)
     chosen = choose(loadable_records(vetted), ["video_id"], LOAD_ORDER)
     offers = _offers(chosen, source_time="modified_at", source_file_id="file_id")
-    run_together(
+    _, written = run_together(
         warehouse.spark,
         partial(warehouse.rejected_files.append_absent, vetted.where(refused), "file_id"),
         partial(merge, offers, warehouse),
     )
+    return written
 
 
 def load_records(records: DataFrame, warehouse: Warehouse) -> None:
@@ -80,8 +82,8 @@ def _offers(videos: DataFrame, **source: str) -> DataFrame:
     return videos.select(*STAGING_COLUMNS, *origin).toDF(*STAGING_COLUMNS, *SOURCE.names)
 
 
-def _add(offers: DataFrame, warehouse: Warehouse) -> None:
-    warehouse.staging.append_absent(offers, "video_id")
+def _add(offers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return warehouse.staging.append(absent_from_large(offers, warehouse.staging.read(), "video_id"))
 
 
 def _refresh(offers: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -12,6 +12,7 @@ from viewledger.jobs.extract import export_records
 from viewledger.jobs.retention import KEEP_DAYS, FileStore, RecordStore
 from viewledger.operators import channel_links, extracts, history, records
 from viewledger.plans.defaults import AS_OF
+from viewledger.sources.extract_folder import read_extract_folder
 from viewledger.sources.inputs import read_input
 from viewledger.sources.scratch import checkpointed, new_folder
 from viewledger.sources.tables import Table
@@ -19,9 +20,17 @@ from viewledger.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
-def read_extract_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every record of the extract files, as text. Unreadable files are listed at `output`."""
-    files = read_input(spark, data_dir, "extract_files")
+def read_extract_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Every record of the extract files, as text. Unreadable files are listed at `output`.
+
+    The files are those of the data folder's table or, if it is given, those in `folder`.
+    """
+    if folder:
+        files = read_extract_folder(spark, folder)
+    else:
+        files = read_input(spark, data_dir, "extract_files")
     parsed = checkpointed(extracts.parse_files(files).drop("content", "total_videos"))
     unreadable = extracts.unreadable_files(parsed)
     report = Table(spark, output or new_folder(spark, "unreadable-files"), unreadable.schema)

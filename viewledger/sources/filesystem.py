@@ -20,9 +20,13 @@ class Folder:
         """The full path of `name`, which may be a full path already."""
         return self._child(name).toString()
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder `name`."""
+        return self._fs.exists(self._child(name))
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in `subfolder`; none if it doesn't exist."""
-        if not self._fs.exists(self._child(subfolder)):
+        if not self.exists(subfolder):
             return []
         entries = self._fs.listStatus(self._child(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)

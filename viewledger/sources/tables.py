@@ -41,12 +41,17 @@ class Publication:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._seen_version = 0
         self._own_loads: set[str] = set()
 
     def version(self) -> int:
         """How often the content has been published; 0 if never."""
-        pointer = self._folder.last_name(f"{_POINTERS}/*.json")
-        return int(pointer.removesuffix(".json")) if pointer else 0
+        # A stream leaves a pointer per batch, so they are listed once and followed from there on.
+        if not self._seen_version and (last := self._folder.last_name(f"{_POINTERS}/*.json")):
+            self._seen_version = int(last.removesuffix(".json"))
+        while self._folder.exists(_pointer(self._seen_version + 1)):
+            self._seen_version += 1
+        return self._seen_version
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published."""
@@ -141,9 +146,9 @@ class Table(Publication):
         """A JSON table's rows as the text that is in its files, in the column `value`."""
         return self._scan(self.folders(), struct(value=TEXT), "text")
 
-    def append(self, rows: DataFrame) -> None:
-        """Adds `rows`, leaving the existing files alone."""
-        self._publish([*self.folders(), self._write(rows)])
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Adds `rows`, leaving the existing files alone, and returns them as written."""
+        return self._commit(rows, kept=self.folders())
 
     def append_absent(self, rows: DataFrame, key: str) -> None:
         """Adds those of `rows` whose `key` the table lacks, so doing it twice adds nothing more."""
@@ -155,10 +160,7 @@ class Table(Publication):
         `notes` are further columns that describe this write, such as what it did to each row.
         They are in the files and in the result, but not in the table.
         """
-        load = self._write(rows, notes)
-        self._publish([load])
-        noted = struct(self.schema, **{name: rows.schema[name].dataType for name in notes})
-        return self._scan([load], noted, self.file_format)
+        return self._commit(rows, kept=[], notes=notes)
 
     def replace_partitions(self, values: Collection[PartitionValue], rows: DataFrame) -> DataFrame:
         """Swaps the partitions of `values` for `rows`, and returns those as written.
@@ -172,9 +174,7 @@ class Table(Publication):
             for partition in ([name] if "/" in name else self._partitions(name))
         ]
         kept = [name for name in partitions if _partition_value(name) not in dropped]
-        load = self._write(rows)
-        self._publish([*kept, load])
-        return self._scan([load], self.schema, self.file_format)
+        return self._commit(rows, kept)
 
     def replace_matching(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Swaps the rows that match `keys`, which include the partition column, for `rows`.
@@ -187,13 +187,16 @@ class Table(Publication):
         others = self.read_partitions(values).join(keys, keys.columns, "left_anti")
         return self.replace_partitions(values, others.unionByName(rows.select(*self.schema.names)))
 
-    def _write(self, rows: DataFrame, notes: Sequence[str] = ()) -> str:
+    def _commit(self, rows: DataFrame, kept: Sequence[str], notes: Sequence[str] = ()) -> DataFrame:
+        """Writes `rows` as a new load, and publishes it together with the folders `kept`."""
         load = self._new_load()
-        writer = rows.select(*self.schema.names, *notes).write.format(self.file_format)
+        schema = struct(self.schema, **{name: rows.schema[name].dataType for name in notes})
+        writer = rows.selectExpr(*schema.names).write.format(self.file_format)
         if self.file_format == "json":
             writer = writer.option("ignoreNullFields", False)
         writer.save(self._folder.resolve(load), partitionBy=self.partition_by)
-        return load
+        self._publish([*kept, load])
+        return self._scan([load], schema, self.file_format)
 
     def _scan(self, folders: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
         if not folders:
@@ -202,7 +205,7 @@ class Table(Publication):
         scans = [load(name) for name in folders if not _is_load(name)]
         if own := [self._folder.resolve(name) for name in folders if _is_load(name)]:
             scans.append(load(own, basePath=self.path))
-        return reduce(DataFrame.union, (scan.select(*schema.names) for scan in scans))
+        return reduce(DataFrame.union, (scan.selectExpr(*schema.names) for scan in scans))
 
 
 class TableSet(Publication):

@@ -33,8 +33,7 @@ def start_loading(
     warehouse.create()
 
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
-        load_files(batch, warehouse)
-        extend_core(warehouse, now or utc_now())
+        extend_core(warehouse, load_files(batch, warehouse), now or utc_now())
         warehouse.core.reclaim()
 
     return start_stream(files, load_batch, progress, interval)

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -23,8 +22,8 @@ def start_stream(
     up. `write_batch` gets the new or changed rows of each batch, and after a stop it may get the
     last batch again.
 
-    No stream here forgets a key, so state goes to RocksDB rather than the executors' heaps,
-    unless the session names a state store of its own.
+    No stream here forgets a key, so state goes to RocksDB rather than the executors' heaps, in
+    one store per core. Settings of the session take precedence over both.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
@@ -33,11 +32,17 @@ def start_stream(
         .option("checkpointLocation", progress)
         .trigger(**trigger)
     )
-    conf = rows.sparkSession.conf
-    if conf.get(STATE_STORE_SETTING, None):
-        return writer.start()
-    conf.set(STATE_STORE_SETTING, ROCKSDB)
+    spark = rows.sparkSession
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    # A stream copies the session's settings as it starts.
     try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
         return writer.start()
     finally:
-        conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
