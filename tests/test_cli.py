@@ -8,13 +8,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import NOW, envelope, raw
+from tests.building import envelope, raw
 from viewledger import cli
 from viewledger.sources.database import embedded_database
 from viewledger.sources.inputs import input_path
 from viewledger.sources.warehouse import Warehouse
 
-AT_NOON = ("--now", NOW.isoformat())
+AT_NOON = ("--now", "2024-08-02T14:00:00+02:00")
 
 
 @pytest.fixture
@@ -42,6 +42,7 @@ def test_from_landed_files_to_reports(spark, run, tmp_path, capsys):
 
     land(landing, "2.json", raw("short"))
     assert run("load-stream", "--extracts", landing, *warehouse, *AT_NOON) == 0
+    assert run("compact", *warehouse) == 0
     assert run("scan", *warehouse, *AT_NOON) == cli.EXIT_CHECKS_FAILED
     assert run("audit", *warehouse, *AT_NOON) == 0
     database = embedded_database(spark, str(tmp_path / "database"))
@@ -62,6 +63,15 @@ def test_loading_and_expiring_records(spark, run, sample_dir, tmp_path, capsys):
     assert capsys.readouterr().out.split()[-1].endswith("extraction_date=2024-07-26")
 
 
+def test_the_nightly_run_signals_failed_checks(run, empty_dir, tmp_path):
+    warehouse = ("--warehouse", tmp_path / "warehouse")
+    runs = ("--runs", input_path(empty_dir, "extract_runs"))
+    responses = ("--responses", input_path(empty_dir, "api_responses"))
+    folders = ("--output", tmp_path / "output", "--store", tmp_path / "store")
+    assert run("init", *warehouse) == 0
+    assert run("nightly", *runs, *responses, *warehouse, *folders) == cli.EXIT_CHECKS_FAILED
+
+
 def test_a_named_query(run, sample_dir, capsys):
     assert run("query", "category_performance", "--data", sample_dir) == 0
     assert "Philanthropy" in capsys.readouterr().out

@@ -10,10 +10,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.building import DAY, NOW, TICK, extract_file, frame, item, mapping, page, record, rows_of
+from tests.comparison import assert_matches_sql
 from viewledger import schemas
 from viewledger.jobs.extract import ExtractOutput, export_records, extract
 from viewledger.jobs.nightly import NightlySettings, run_nightly
 from viewledger.jobs.retention import EnvelopeStore, FileStore
+from viewledger.plans.extracts import write_extract_envelopes
+from viewledger.plans.extracts_sql import WRITE_EXTRACT_ENVELOPES
 
 
 def responses(spark, items_by_run):
@@ -117,6 +120,13 @@ def test_exported_records_keep_their_snippet_and_replace_the_output(spark, tmp_p
     assert [(video["id"], video["snippet"]) for video in envelope["videos"]] == [("new", snippet)]
 
 
+def test_an_oversized_extract_is_written_in_parts(crowded_spark, awkward_dir, tmp_path):
+    listed = write_extract_envelopes(crowded_spark, awkward_dir, str(tmp_path), part_size=2)
+    assert_matches_sql(listed, awkward_dir, WRITE_EXTRACT_ENVELOPES)
+    assert max(row.total_videos for row in listed.collect()) > 2
+    assert {len(envelope["videos"]) for _, envelope in written_json(listed)} == {1, 2}
+
+
 def test_nightly_settings_report_all_their_faults():
     with pytest.raises(ValueError, match="output must.*keep_days cannot"):
         NightlySettings(output="", file_store="store", now=NOW, keep_days=-1)

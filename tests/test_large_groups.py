@@ -83,6 +83,14 @@ def test_hot_keys_are_those_over_the_limit(shuffled_events):
     assert {row.key for row in hot.collect()} == {None, "hot", "warm"}
 
 
+def test_by_default_a_hot_key_is_large_and_fills_a_partition(spark):
+    key = F.when(F.col("id") < 700_000, -1).when(F.col("id") < 850_000, -2).otherwise(F.col("id"))
+    rows = spark.range(2_000_000).select(key.alias("key"))
+    hot = rows.where(find_hot_keys(rows, ["key"]).contains_row())
+    assert rows_of(hot.distinct()) == [(-1,)]
+    assert not find_hot_keys(rows.limit(1000), ["key"])
+
+
 def test_positions_follow_one_order(shuffled_events, events):
     numbered = ordering.with_position(shuffled_events, ["key", "t"], "place")
     assert numbered.orderBy("place").collect() == [(*row, n) for n, row in enumerate(events, 1)]

@@ -53,7 +53,23 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     assert rows_of(table.read()) == [(1,)]
 
 
+def test_a_write_that_another_overtook_is_refused(spark, tmp_path, monkeypatch):
+    slow, fast = (Table(spark, str(tmp_path), NUMBERS) for _ in range(2))
+    publish = slow._publish
+
+    def publish_late(folders):
+        fast.append(frame(spark, [(2,)], NUMBERS))
+        publish(folders)
+
+    monkeypatch.setattr(slow, "_publish", publish_late)
+    with pytest.raises(FileExistsError):
+        slow.append(frame(spark, [(1,)], NUMBERS))
+    assert rows_of(slow.read(), "n") == [(2,)]
+
+
 def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Table(spark, str(tmp_path / "table"), NUMBERS).create(adopt=str(tmp_path / "given"))
     frame(spark, [(1,)], "n int").write.parquet(str(tmp_path / "given"))
     given = files_in(tmp_path / "given")
     table = Table(spark, str(tmp_path / "table"), NUMBERS).create(adopt=str(tmp_path / "given"))

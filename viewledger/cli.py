@@ -14,7 +14,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger import schemas
-from viewledger.functions.times import utc_now
+from viewledger.functions.categories import CATEGORIES
+from viewledger.functions.times import utc_now, utc_time
 from viewledger.jobs import core, dashboard, extract, fetch, load, nightly, quality, staging
 from viewledger.jobs.retention import KEEP_DAYS, EnvelopeStore, FileStore, RecordStore
 from viewledger.operators.playlists import MAX_VIDEOS
@@ -58,7 +59,7 @@ OPTIONS = {
         "default": "files",
         "help": "a folder of JSON files, a table with a row per file, or the output of `extract`",
     },
-    "--now": {"type": datetime.fromisoformat, "help": "UTC time of the run (default: the clock)"},
+    "--now": {"type": utc_time, "help": "ISO time of the run, in UTC by default; else the clock"},
     "--cap": {"type": int, "default": MAX_VIDEOS, "help": "most videos per extraction"},
     "--keep-days": {"type": int, "default": KEEP_DAYS, "help": "days for which raw data is kept"},
     "--strict": {"action": "store_true", "help": "stop at a ratio that doesn't fit its column"},
@@ -70,7 +71,7 @@ OPTIONS = {
     "--core": {"help": "an existing core table"},
     "--first-day": {"type": date.fromisoformat, "default": date.min, "help": "of publication"},
     "--last-day": {"type": date.fromisoformat, "default": date.max, "help": "of publication"},
-    "--categories": {"nargs": "*", "default": [], "help": "categories to show (default: all)"},
+    "--categories": {"nargs": "+", "choices": CATEGORIES, "default": [], "help": "default: all"},
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--user": {"help": f"database user; the password is read from ${PASSWORD_VARIABLE}"},
     "--table": {"default": "core_videos", "help": "database table to publish to"},
@@ -137,7 +138,7 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
     landed = fetch.response_table(spark, args.responses)
     runs = read_table(spark, args.runs, schemas.EXTRACT_RUNS)
     states = fetch.fetch_within_quota(runs, caller, landed, args.quota, cap=args.cap)
-    _show(states.groupBy("state").count())
+    _show(states.groupBy("state").agg({"*": "count", "failures": "sum", "units": "sum"}))
 
 
 @_command("extract", "--runs", "--responses", "--output", "--cap")
@@ -214,6 +215,7 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
     warehouse = _existing_warehouse(spark, args)
     tables = warehouse.read_core(), warehouse.staging.read()
     _show(nightly.run_nightly(*_runs_and_responses(spark, args), *tables, settings))
+    quality.require_passed(settings.quality_report(spark).read())
 
 
 @_command(

@@ -31,6 +31,7 @@ CATEGORY_RULES = (
     CategoryRule("Philanthropy", ("GIVING", "HELP", "CHARITY")),
 )
 DEFAULT_CATEGORY = "Entertainment"
+CATEGORIES = (*(rule.label for rule in CATEGORY_RULES), DEFAULT_CATEGORY)
 
 
 def content_category(

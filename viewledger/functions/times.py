@@ -17,6 +17,12 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def utc_time(text: str) -> datetime:
+    """An ISO 8601 time as zoneless UTC. One without a zone is taken to be UTC already."""
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def timestamp(moment: datetime) -> Column:
     """A literal for the zoneless UTC time `moment`."""
     if moment.tzinfo is not None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.times import month_start
 from viewledger.operators.reports import published_between
+from viewledger.operators.skew import shuffle_partitions
 from viewledger.schemas import DATE, ENRICHED_VIDEOS, TIMESTAMP, struct
 from viewledger.sources.tables import Table
 
@@ -30,11 +31,10 @@ class MonthlyCore:
     def write(self, videos: DataFrame) -> DataFrame:
         """Replaces the table with `videos` and returns them as written."""
         order = [MONTH, "content_category", "view_count", "video_id"]
-        tasks = int(videos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Ranges give a busy month many tasks, and a quiet one a single file.
         clustered = (
             videos.withColumn(MONTH, month_start(F.col("published_at")))
-            .repartitionByRange(tasks, *order)
+            .repartitionByRange(shuffle_partitions(videos), *order)
             .sortWithinPartitions(*order)
         )
         return self.table.replace(clustered)

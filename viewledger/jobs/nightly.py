@@ -42,6 +42,10 @@ class NightlySettings:
         if unmet := [text for text, met in requirements.items() if not met]:
             raise ValueError("; ".join(unmet))
 
+    def quality_report(self, spark: SparkSession) -> Table:
+        """The table that the scan's results go to."""
+        return Table(spark, f"{self.output}/quality_report", QUALITY_REPORT)
+
 
 def run_nightly(
     runs: DataFrame,
@@ -55,14 +59,15 @@ def run_nightly(
     It loads nothing into the warehouse. The clean-up runs even if an earlier stage raises.
     """
     spark = runs.sparkSession
+    # Raises now, rather than midway, if a cluster names no shared folder.
     shared_folder(spark)
     try:
         outcomes = extract(runs, responses, ExtractOutput(spark, settings.output), settings.cap)
-        report = Table(spark, f"{settings.output}/quality_report", QUALITY_REPORT)
-        checks = scan(core, staging, report, settings.now).where(F.col("check_name") != OVERALL)
+        report = scan(core, staging, settings.quality_report(spark), settings.now)
     finally:
         days = FileStore(spark, settings.file_store).expire(settings.now, settings.keep_days)
 
+    checks = report.where(F.col("check_name") != OVERALL)
     extracted = {**_outcome_counts(OUTCOMES), "videos": total("total_videos")}
     cleaned = {"kept": total("kept_files"), "expired": total("expired_files")}
     return (

@@ -7,6 +7,7 @@ Loading the same input again changes nothing.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,8 +20,11 @@ from viewledger.operators.rows import first_per_key, last_per_key
 from viewledger.schemas import STAGING_COLUMNS
 from viewledger.session import run_together
 from viewledger.sources.scratch import checkpointed
+from viewledger.sources.tables import Table
 from viewledger.sources.warehouse import SOURCE, Warehouse
 
+log = logging.getLogger(__name__)
+
 _VALUES = STAGING_COLUMNS[1:]
 
 
@@ -43,7 +47,7 @@ def load_files(files: DataFrame, warehouse: Warehouse, refresh: bool = False) ->
     offers = _offers(chosen, source_time="modified_at", source_file_id="file_id")
     _, written = run_together(
         warehouse.spark,
-        partial(warehouse.rejected_files.append_absent, vetted.where(refused), "file_id"),
+        partial(_quarantine, vetted.where(refused), warehouse.rejected_files, "file_id"),
         partial(merge, offers, warehouse),
     )
     return written
@@ -54,7 +58,9 @@ def load_records(records: DataFrame, warehouse: Warehouse) -> None:
     first = first_per_key(raw.accepted(records), ["video_id"], raw.ARRIVAL_ORDER)
     offers = _offers(first, source_time="extracted_at", source_record_id="record_id")
     run_together(
-        warehouse.spark, partial(_quarantine, records, warehouse), partial(_add, offers, warehouse)
+        warehouse.spark,
+        partial(_quarantine, raw.rejected(records), warehouse.rejected_records, "record_id"),
+        partial(_add, offers, warehouse),
     )
 
 
@@ -67,7 +73,7 @@ def refresh_from_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     offers = _offers(latest, source_time="extracted_at", source_record_id="record_id")
     _, refreshed = run_together(
         warehouse.spark,
-        partial(_quarantine, records, warehouse),
+        partial(_quarantine, raw.rejected(records), warehouse.rejected_records, "record_id"),
         partial(_refresh, offers, warehouse),
     )
     return refreshed
@@ -99,5 +105,6 @@ def _refresh(offers: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.staging.replace(merged, notes=["action"])
 
 
-def _quarantine(records: DataFrame, warehouse: Warehouse) -> None:
-    warehouse.rejected_records.append_absent(raw.rejected(records), "record_id")
+def _quarantine(rejected: DataFrame, quarantine: Table, key: str) -> None:
+    if count := quarantine.append_absent(rejected, key).count():
+        log.warning("%d new entries in the quarantine %s", count, quarantine.path)

@@ -62,8 +62,7 @@ def grouped_percentile(rows: DataFrame, hot: HotKeys, column: str, percent: int)
     values = rows.where(F.isnotnull(column)).select(*by, column)
     group = Window.partitionBy(*by)
     ranks = {"below": F.row_number().over(group.orderBy(column)) - 1, "n": F.count("*").over(group)}
-    ordinary = values.where(~hot.contains_row()) if hot else values
-    found = _interpolate(ordinary.withColumns(ranks), by, column, percent)
+    found = _interpolate(values.where(~hot.contains_row()).withColumns(ranks), by, column, percent)
     if not hot:
         return found
     counts = values.where(hot.contains_row()).groupBy(*by, column).count()

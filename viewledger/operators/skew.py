@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.aggregates import total
 
 HOT_ROWS_SETTING = "spark.viewledger.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+MIN_HOT_ROWS = 100_000
 
 # A key that isn't among this many largest holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
@@ -39,15 +39,26 @@ class HotKeys:
 
     def contains_row(self) -> Column:
         """Whether a row's key is hot; never null."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        hashes = ", ".join(map(str, self.hashes))
+        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({hashes})" if self else "false")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys with more than `spark.viewledger.hotKeyRows` rows. Scans the key columns now."""
-    limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return HotKeys(tuple(keys), tuple(row.key_hash for row in largest.collect()))
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys:
+    """The keys with more rows than `limit` or `spark.viewledger.hotKeyRows`. Scans the keys now.
+
+    Without either, a key is hot if it is large and would fill a shuffle partition alone.
+    """
+    limit = limit or int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, "0"))
+    sizes = rows.groupBy(F.xxhash64(*keys)).count()
+    large = sizes.where(F.col("count") > (limit or MIN_HOT_ROWS))
+    found = large.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    fair_share = rows.count() / shuffle_partitions(rows) if found and not limit else 0
+    return HotKeys(tuple(keys), tuple(key_hash for key_hash, size in found if size > fair_share))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of `rows` is spread over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -72,8 +83,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: str
     added = [name for name in lookup.columns if name not in hot.columns]
     row_salt = lookup_salt = F.lit(0)
     if hot:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fan_out = F.when(hot.contains_row(), salts).otherwise(1)
+        fan_out = F.when(hot.contains_row(), shuffle_partitions(rows)).otherwise(1)
         row_salt = F.pmod(F.hash(spread_by), fan_out)
         lookup_salt = F.explode(F.sequence(F.lit(0), fan_out - 1))
     left = rows.withColumn("_salt", row_salt).alias("rows")

@@ -99,7 +99,8 @@ class Publication:
         return [f"{load}/{name}" for name in self._folder.names(load) if "=" in name]
 
     def _publish(self, folders: Sequence[str]) -> None:
-        self._folder.create_text(_pointer(self.version() + 1), json.dumps(folders, indent=1))
+        """Raises FileExistsError if someone else has published since this write began."""
+        self._folder.create_text(_pointer(self._seen_version + 1), json.dumps(folders, indent=1))
 
 
 class Table(Publication):
@@ -124,8 +125,11 @@ class Table(Publication):
         Adopted files are read where they lie and never changed. Columns they lack are null, and
         they count as the null partition.
         """
-        if not self.exists():
-            self._publish([Folder(self.spark, adopt).path] if adopt else [])
+        if self.exists():
+            return self
+        if adopt and not Folder(self.spark, adopt).exists("."):
+            raise FileNotFoundError(f"there is nothing to adopt at {adopt}")
+        self._publish([Folder(self.spark, adopt).path] if adopt else [])
         return self
 
     def read(self) -> DataFrame:
@@ -150,9 +154,9 @@ class Table(Publication):
         """Adds `rows`, leaving the existing files alone, and returns them as written."""
         return self._commit(rows, kept=self.folders())
 
-    def append_absent(self, rows: DataFrame, key: str) -> None:
-        """Adds those of `rows` whose `key` the table lacks, so doing it twice adds nothing more."""
-        self.append(rows.join(self.read().select(key), key, "left_anti"))
+    def append_absent(self, rows: DataFrame, key: str) -> DataFrame:
+        """Appends those of `rows` whose `key` the table lacks; doing it twice adds nothing more."""
+        return self.append(rows.join(self.read().select(key), key, "left_anti"))
 
     def replace(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
         """Makes `rows` the whole table and returns them as written.
