@@ -97,9 +97,11 @@ def test_positions_follow_one_order(shuffled_events, events):
 
 
 def test_running_totals_and_neighbours_cross_slices(shuffled_events, events):
+    def compute(rows, groups):
+        return groups.with_neighbours(groups.with_running_total(rows, F.col("n"), "total"), ["t"])
+
     hot = find_hot_keys(shuffled_events, ["key"])
-    totals = ordering.with_running_total(shuffled_events, hot, "t", F.col("n"), "total")
-    found = ordering.with_neighbours(totals, hot, "t", ["t"])
+    found = ordering.over_groups(shuffled_events, hot, "t", compute)
     expected = []
     for key, group in groupby(events, lambda row: row[0]):
         _, times, amounts = zip(*group)

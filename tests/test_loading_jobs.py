@@ -114,13 +114,11 @@ def test_extending_core_equals_rebuilding_it_and_spares_settled_rows(spark, tmp_
     assert settled.isdisjoint(add(**{f"ignored{n}": 0 for n in range(2000)}))
 
 
-@pytest.mark.parametrize(
-    ("job", "views"), [(staging.load_records, 1), (staging.refresh_from_records, 2)]
-)
-def test_record_loads_quarantine_and_can_be_rerun(spark, warehouse, job, views):
+@pytest.mark.parametrize(("refresh", "views"), [(False, 1), (True, 2)])
+def test_record_loads_quarantine_and_can_be_rerun(spark, warehouse, refresh, views):
     rows = [record(1, "a", views="1"), record(2, "a", views="2"), record(3, "a", views="1,204")]
     for _ in range(2):
-        job(frame(spark, rows * 2, VIDEO_RECORDS), warehouse)
+        staging.load_records(frame(spark, rows * 2, VIDEO_RECORDS), warehouse, refresh)
     assert rows_of(warehouse.staging.read(), "video_id", "view_count") == [("a", views)]
     rejected = warehouse.rejected_records.read()
     assert rows_of(rejected, "record_id", "views", "reject_reason") == [(3, "1,204", "bad_count")]
@@ -129,7 +127,7 @@ def test_record_loads_quarantine_and_can_be_rerun(spark, warehouse, job, views):
 def test_a_late_record_does_not_undo_an_earlier_refresh(spark, warehouse):
     for record_id, views, action in [(5, 5, "inserted"), (4, 5, "kept"), (6, 6, "updated")]:
         arrived = frame(spark, [record(record_id, "a", views=str(record_id))], VIDEO_RECORDS)
-        refreshed = staging.refresh_from_records(arrived, warehouse)
+        refreshed = staging.load_records(arrived, warehouse, refresh=True)
         assert rows_of(refreshed, "view_count", "action") == [(views, action)]
 
 

@@ -160,8 +160,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _load_records(spark: SparkSession, args: Namespace) -> None:
     """Load raw records into staging and core."""
     warehouse = Warehouse(spark, args.warehouse).create()
-    merge = staging.refresh_from_records if args.refresh else staging.load_records
-    merge(read_table(spark, args.records, schemas.VIDEO_RECORDS), warehouse)
+    delivered = read_table(spark, args.records, schemas.VIDEO_RECORDS)
+    staging.load_records(delivered, warehouse, args.refresh)
     core.rebuild_core(warehouse, _now(args), args.strict)
 
 

@@ -13,9 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators import records as raw
 from viewledger.operators.extracts import LOAD_ORDER, loadable_records, vet_files
 from viewledger.operators.merge import absent_from_large, upsert
+from viewledger.operators.records import sift
 from viewledger.operators.rows import first_per_key, last_per_key
 from viewledger.schemas import STAGING_COLUMNS
 from viewledger.session import run_together
@@ -25,8 +25,6 @@ from viewledger.sources.warehouse import SOURCE, Warehouse
 
 log = logging.getLogger(__name__)
 
-_VALUES = STAGING_COLUMNS[1:]
-
 
 def load_files(files: DataFrame, warehouse: Warehouse, refresh: bool = False) -> DataFrame:
     """Loads the videos of extract files, each file whole or not at all.
@@ -42,41 +40,31 @@ def load_files(files: DataFrame, warehouse: Warehouse, refresh: bool = False) ->
         .withColumn("content", F.when(refused, F.col("content")))
         .select(*warehouse.rejected_files.schema.names, "channel_handle", "videos")
     )
-    choose, merge = (last_per_key, _refresh) if refresh else (first_per_key, _add)
-    chosen = choose(loadable_records(vetted), ["video_id"], LOAD_ORDER)
+    choose = last_per_key if refresh else first_per_key
+    chosen = checkpointed(choose(loadable_records(vetted), ["video_id"], LOAD_ORDER))
     offers = _offers(chosen, source_time="modified_at", source_file_id="file_id")
     _, written = run_together(
         warehouse.spark,
         partial(_quarantine, vetted.where(refused), warehouse.rejected_files, "file_id"),
-        partial(merge, offers, warehouse),
+        partial(_refresh if refresh else _add, offers, warehouse),
     )
     return written
 
 
-def load_records(records: DataFrame, warehouse: Warehouse) -> None:
-    """Adds the unseen videos of raw records. The first accepted record to arrive wins."""
-    first = first_per_key(raw.accepted(records), ["video_id"], raw.ARRIVAL_ORDER)
-    offers = _offers(first, source_time="extracted_at", source_record_id="record_id")
-    run_together(
-        warehouse.spark,
-        partial(_quarantine, raw.rejected(records), warehouse.rejected_records, "record_id"),
-        partial(_add, offers, warehouse),
-    )
-
+def load_records(records: DataFrame, warehouse: Warehouse, refresh: bool = False) -> DataFrame:
+    """Loads the videos of raw records. A rejected record neither loads nor blocks another.
 
-def refresh_from_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Gives each video the values of its most recently extracted record.
-
-    Returns staging with each row's `action`: 'inserted', 'updated', 'unchanged' or 'kept'.
+    Returns the rows written: the new videos or, with `refresh`, all of staging with each row's
+    `action`, which is 'inserted', 'updated', 'unchanged' or 'kept'.
     """
-    latest = raw.latest_per_video(raw.accepted(records), _VALUES)
-    offers = _offers(latest, source_time="extracted_at", source_record_id="record_id")
-    _, refreshed = run_together(
+    chosen, rejected = sift(records, latest=refresh)
+    offers = _offers(chosen, source_time="extracted_at", source_record_id="record_id")
+    _, written = run_together(
         warehouse.spark,
-        partial(_quarantine, raw.rejected(records), warehouse.rejected_records, "record_id"),
-        partial(_refresh, offers, warehouse),
+        partial(_quarantine, rejected, warehouse.rejected_records, "record_id"),
+        partial(_refresh if refresh else _add, offers, warehouse),
     )
-    return refreshed
+    return written
 
 
 def _offers(videos: DataFrame, **source: str) -> DataFrame:
@@ -99,7 +87,7 @@ def _refresh(offers: DataFrame, warehouse: Warehouse) -> DataFrame:
         offers,
         "video_id",
         overwrite=offers.columns[1:],
-        compare=_VALUES,
+        compare=STAGING_COLUMNS[1:],
         version=SOURCE.names,
     )
     return warehouse.staging.replace(merged, notes=["action"])

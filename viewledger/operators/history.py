@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.operators.ordering import with_neighbours, with_running_total
+from viewledger.operators.ordering import Groups, over_groups
 from viewledger.operators.records import EXTRACTION_ORDER, accepted, either_spelling
 from viewledger.operators.rows import last_per_key
 from viewledger.operators.skew import find_hot_keys
@@ -21,20 +21,21 @@ def version_history(records: DataFrame) -> DataFrame:
     A version is valid from its first sighting until the next version's; `valid_to` is null for
     the current one. Of several records with the same time, the last to arrive counts.
     """
+    keyed = records.withColumn("video_id", either_spelling("video_id"))
+    return over_groups(keyed, find_hot_keys(keyed, ["video_id"]), "extracted_at", _versions)
+
+
+def _versions(records: DataFrame, videos: Groups) -> DataFrame:
     typed = accepted(records).select(
         "video_id", *EXTRACTION_ORDER, F.struct(*VERSIONED_COLUMNS).alias("state")
     )
     sightings = last_per_key(typed, ["video_id", "extracted_at"], ["record_id"]).drop("record_id")
-    hot = find_hot_keys(records.select(either_spelling("video_id").alias("video_id")), ["video_id"])
-
-    linked = with_neighbours(sightings, hot, "extracted_at", ["state", "extracted_at"]).select(
+    linked = videos.with_neighbours(sightings, ["state", "extracted_at"]).select(
         *sightings.columns,
         (~F.col("state").eqNullSafe(F.col("previous.state"))).alias("changed"),
         F.col("next.extracted_at").alias("next_seen_at"),
     )
-    numbered = with_running_total(
-        linked, hot, "extracted_at", F.col("changed").cast("int"), "version_no"
-    )
+    numbered = videos.with_running_total(linked, F.col("changed").cast("int"), "version_no")
     versions = (
         numbered.select("*", "state.*")
         .groupBy("video_id", "version_no", *VERSIONED_COLUMNS)

@@ -7,7 +7,8 @@ next one needs to know. Groups that aren't hot use a plain window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,91 +17,101 @@ from viewledger.operators.skew import HotKeys
 from viewledger.sources.scratch import checkpointed
 
 _SLICE = "_slice"
+_GROUP = "_group"
 
 
-def sum_before(amount: Column | str, window: WindowSpec) -> Column:
-    """The sum of `amount` over the earlier rows of an ordered window; 0 on its first row."""
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+@dataclass(frozen=True)
+class Groups:
+    """Window functions over the groups of `keys`, within which `order` has no ties."""
 
+    keys: Sequence[str]
+    order: str
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Sorts the whole table by `order`, which must have no ties, and numbers it from 1."""
-    ranged = _in_slices(rows, order).sortWithinPartitions(*order)
-    sliced = checkpointed(ranged.withColumn("_row", F.monotonically_increasing_id()))
-    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min("_row").alias("first"))
-    shift = sum_before("size", Window.orderBy(_SLICE)) - F.col("first") + 1
-    shifts = sizes.select(_SLICE, shift.alias("_shift"))
-    position = F.col("_row") + F.col("_shift")
-    return sliced.join(F.broadcast(shifts), _SLICE).select(*rows.columns, position.alias(name))
+    def with_neighbours(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Adds structs `previous` and `next`: the `columns` of the group's adjacent rows."""
+        values, window = F.struct(*columns), self._window()
+        return rows.withColumns(
+            {"previous": F.lag(values).over(window), "next": F.lead(values).over(window)}
+        )
 
+    def with_running_total(self, rows: DataFrame, amount: Column, name: str) -> DataFrame:
+        """Adds the sum of `amount`, which is never null, over the group's rows up to this one."""
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn(name, F.sum(amount).over(so_far))
 
-def with_neighbours(rows: DataFrame, hot: HotKeys, order: str, columns: Sequence[str]) -> DataFrame:
-    """Adds structs `previous` and `next`: the `columns` of the adjacent rows of the same group.
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(self.order)
 
-    Groups are those of `hot.columns`, and `order` must have no ties within a group.
-    """
-    values = F.struct(*columns)
 
-    def within(frame: DataFrame, *groups: str) -> DataFrame:
-        window = Window.partitionBy(*groups).orderBy(order)
-        return frame.withColumns(
-            {"previous": F.lag(values).over(window), "next": F.lead(values).over(window)}
+class _HotGroups(Groups):
+    """The same functions for a bounded number of groups that each span many tasks."""
+
+    def with_neighbours(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        sliced, pieces = self._slice(rows)
+        edge = F.struct(_GROUP, F.struct(*columns).alias("values"))
+        rank, by_slice = F.struct(_GROUP, self.order), Window.orderBy(_SLICE)
+        adjacent = sliced.groupBy(_SLICE).agg(
+            F.lag(F.max_by(edge, rank)).over(by_slice).alias("_previous"),
+            F.lead(F.min_by(edge, rank)).over(by_slice).alias("_next"),
         )
+        joined = pieces.with_neighbours(sliced, columns).join(F.broadcast(adjacent), _SLICE)
 
-    if not hot:
-        return within(rows, *hot.columns)
-    cold, sliced = _split(rows, hot, order)
-    edge = F.struct("_group", values.alias("values"))
-    rank = F.struct("_group", order)
-    edges = sliced.groupBy(_SLICE).agg(
-        F.min_by(edge, rank).alias("head"), F.max_by(edge, rank).alias("tail")
-    )
-    by_slice = Window.orderBy(_SLICE)
-    adjacent = edges.select(
-        _SLICE,
-        F.lag("tail").over(by_slice).alias("_previous"),
-        F.lead("head").over(by_slice).alias("_next"),
-    )
-    joined = within(sliced, _SLICE, "_group").join(F.broadcast(adjacent), _SLICE)
-    completed = [
-        F.coalesce(
-            side, F.when(F.col(f"_{side}._group") == F.col("_group"), F.col(f"_{side}.values"))
-        ).alias(side)
-        for side in ("previous", "next")
-    ]
-    return within(cold, *hot.columns).unionByName(joined.select(*rows.columns, *completed))
-
-
-def with_running_total(
-    rows: DataFrame, hot: HotKeys, order: str, amount: Column, name: str
-) -> DataFrame:
-    """Adds the sum of `amount`, which is never null, over the group's rows up to this one.
+        def completed(side: str) -> Column:
+            beyond = F.col(f"_{side}")
+            same_group = beyond[_GROUP] == F.col(_GROUP)
+            return F.coalesce(side, F.when(same_group, beyond["values"])).alias(side)
 
-    Groups are those of `hot.columns`, and `order` must have no ties within a group.
-    """
+        return joined.select(*rows.columns, completed("previous"), completed("next"))
 
-    def within(*groups: str) -> Column:
-        window = Window.partitionBy(*groups).orderBy(order)
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    def with_running_total(self, rows: DataFrame, amount: Column, name: str) -> DataFrame:
+        sliced, pieces = self._slice(rows)
+        # One row per group, and one more for each slice boundary that cuts through a group.
+        sums = sliced.groupBy(_SLICE, _GROUP).agg(F.sum(amount).alias("amount"))
+        carry = sum_before("amount", Window.partitionBy(_GROUP).orderBy(_SLICE))
+        carried = F.broadcast(sums.select(_SLICE, _GROUP, carry.alias("_carry")))
+        joined = pieces.with_running_total(sliced, amount, name).join(carried, [_SLICE, _GROUP])
+        return joined.select(*rows.columns, (F.col(name) + F.col("_carry")).alias(name))
 
+    def _slice(self, rows: DataFrame) -> tuple[DataFrame, Groups]:
+        """The rows in slices, and the pieces that the slices cut the groups into."""
+        grouped = rows.withColumn(_GROUP, F.struct(*self.keys))
+        sliced = checkpointed(_in_slices(grouped, [*self.keys, self.order]))
+        return sliced, Groups([_SLICE, _GROUP], self.order)
+
+
+def over_groups(
+    rows: DataFrame, hot: HotKeys, order: str, compute: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    """Runs `compute` on the ordinary groups of `hot.columns`, and apart from them on hot ones."""
+    ordinary = compute(rows.where(~hot.contains_row()), Groups(hot.columns, order))
     if not hot:
-        return rows.withColumn(name, within(*hot.columns))
-    cold, sliced = _split(rows, hot, order)
-    # One row per hot key, and one more for each slice boundary that cuts through a key.
-    pieces = sliced.groupBy(_SLICE, "_group").agg(F.sum(amount).alias("amount"))
-    carry = sum_before("amount", Window.partitionBy("_group").orderBy(_SLICE))
-    carried = pieces.select(_SLICE, "_group", carry.alias("_carry"))
-    totalled = sliced.join(F.broadcast(carried), [_SLICE, "_group"]).select(
-        *rows.columns, (within(_SLICE, "_group") + F.col("_carry")).alias(name)
+        return ordinary
+    large = compute(rows.where(hot.contains_row()), _HotGroups(hot.columns, order))
+    return ordinary.unionByName(large)
+
+
+def with_position_in_group(rows: DataFrame, hot: HotKeys, order: str, name: str) -> DataFrame:
+    """Numbers the rows of each group of `hot.columns` from 1, by `order`, which has no ties."""
+    return over_groups(
+        rows, hot, order, lambda part, groups: groups.with_running_total(part, F.lit(1), name)
     )
-    return cold.withColumn(name, within(*hot.columns)).unionByName(totalled)
 
 
-def _split(rows: DataFrame, hot: HotKeys, order: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary groups, and those of hot groups in slices."""
-    hot_rows = rows.where(hot.contains_row()).withColumn("_group", F.struct(*hot.columns))
-    return rows.where(~hot.contains_row()), checkpointed(_in_slices(hot_rows, ["_group", order]))
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sorts the whole table by `order`, which has no ties, and numbers it from 1."""
+    ranged = _in_slices(rows, order).sortWithinPartitions(*order)
+    sliced = checkpointed(ranged.withColumn("_row", F.monotonically_increasing_id()))
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min("_row").alias("first"))
+    shift = sum_before("size", Window.orderBy(_SLICE)) - F.col("first") + 1
+    shifts = sizes.select(_SLICE, shift.alias("_shift"))
+    position = F.col("_row") + F.col("_shift")
+    return sliced.join(F.broadcast(shifts), _SLICE).select(*rows.columns, position.alias(name))
+
+
+def sum_before(amount: Column | str, window: WindowSpec) -> Column:
+    """The sum of `amount` over the earlier rows of an ordered window; 0 on its first row."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
 def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

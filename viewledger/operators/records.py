@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.parsing import parse_count, parse_timestamp
-from viewledger.operators.rows import last_per_key, with_computed
+from viewledger.operators.rows import first_per_key, last_per_key, with_computed
 from viewledger.schemas import COUNT_COLUMNS, STAGING_COLUMNS
+from viewledger.sources.scratch import checkpointed
 
 # Staging columns that records may also spell more briefly. The short spelling takes precedence.
 SHORT_SPELLINGS = {
@@ -74,7 +75,10 @@ def normalize(records: DataFrame, keep: Sequence[str] = (), strict: bool = False
     This needs no shuffle and works on streams too. With `strict`, a bad record stops the job.
     """
     # Kept columns are picked first, or Spark would read the whole struct of a nested one.
-    marked = _with_verdict(records.withColumn("kept", F.struct(*keep)))
+    picked = records.withColumn("kept", F.struct(*keep))
+    marked = with_computed(picked, "typed", typed_record(F.col)).withColumn(
+        "reject_reason", reject_reason(F.col("typed"))
+    )
     if strict:
         message = F.format_string("record %d is rejected: %s", "record_id", "reject_reason")
         marked = marked.where(F.isnull(F.assert_true(F.isnull("reject_reason"), message)))
@@ -88,10 +92,22 @@ def accepted(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return normalize(records, keep).where(F.isnull("reject_reason")).drop("reject_reason")
 
 
-def rejected(records: DataFrame) -> DataFrame:
-    """Each rejected record once, with its `reject_reason` and its raw text for repair."""
-    marked = _with_verdict(records).drop("typed")
-    return once_each(marked.where(F.isnotnull("reject_reason")))
+def sift(records: DataFrame, latest: bool) -> tuple[DataFrame, DataFrame]:
+    """One typed row per video, and each rejected record once with its raw text. Computed now.
+
+    A video's row is its first accepted record to arrive or, with `latest`, its most recently
+    extracted one. Both results come from a single scan and a single shuffle.
+    """
+    is_rejected = F.isnotnull("reject_reason")
+    marked = normalize(records.withColumn("raw", F.struct("*")), keep=["raw"]).withColumns(
+        {
+            "rejected_id": F.when(is_rejected, F.col("record_id")),
+            "raw": F.when(is_rejected, F.col("raw")),
+        }
+    )
+    choose, order = (last_per_key, EXTRACTION_ORDER) if latest else (first_per_key, ARRIVAL_ORDER)
+    reduced = checkpointed(choose(marked, ["video_id", "rejected_id"], order))
+    return reduced.where(~is_rejected), reduced.where(is_rejected).select("raw.*", "reject_reason")
 
 
 def once_each(records: DataFrame) -> DataFrame:
@@ -103,8 +119,3 @@ def latest_per_video(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `columns` of each video's most recently extracted row among the `accepted` ones."""
     narrow = typed.select("video_id", *EXTRACTION_ORDER, *columns)
     return last_per_key(narrow, ["video_id"], EXTRACTION_ORDER)
-
-
-def _with_verdict(records: DataFrame) -> DataFrame:
-    typed = with_computed(records, "typed", typed_record(F.col))
-    return typed.withColumn("reject_reason", reject_reason(F.col("typed")))

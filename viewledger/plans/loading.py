@@ -46,7 +46,7 @@ def staging_refresh_latest(
     """Staging after each video has taken the values of its most recently extracted record."""
     warehouse = starting_warehouse(spark, data_dir, output)
     records = read_input(spark, data_dir, "video_records")
-    return staging.refresh_from_records(records, warehouse).select(*STAGING_COLUMNS, "action")
+    return staging.load_records(records, warehouse, refresh=True).select(*STAGING_COLUMNS, "action")
 
 
 def warehouse_load_job(
