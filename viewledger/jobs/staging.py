@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.extracts import LOAD_ORDER, loadable_records, vet_files
-from viewledger.operators.merge import absent_from_large, upsert
+from viewledger.operators.merge import absent_from_large, upsert_into_large
 from viewledger.operators.records import sift
 from viewledger.operators.rows import first_per_key, last_per_key
 from viewledger.schemas import STAGING_COLUMNS
@@ -82,7 +82,7 @@ def _add(offers: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _refresh(offers: DataFrame, warehouse: Warehouse) -> DataFrame:
     """A row from a newer source stays, so a late arrival cannot undo an earlier run's update."""
-    merged = upsert(
+    merged = upsert_into_large(
         warehouse.staging.read(),
         offers,
         "video_id",

@@ -89,17 +89,20 @@ def as_rows(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
 
 def tally(name: str, failing: Column, warning: Column, metric: Column | None = None) -> Column:
     """A check's counts of violations at each level, and the metric that it measured, if any."""
-    fields = {"check_name": name, "failing": failing, "warning": warning, "metric": metric}
-    return F.named_struct(*map(F.lit, chain.from_iterable(fields.items())))
+    return F.struct(
+        F.lit(name).alias("check_name"),
+        failing.alias("failing"),
+        warning.alias("warning"),
+        F.lit(metric).alias("metric"),
+    )
 
 
 def evaluate(rows: DataFrame, tallies: Sequence[Column]) -> DataFrame:
     """One row per `tally`, from one aggregate: `check_name`, `value` and `outcome`."""
     fails, warns = F.col("failing") > 0, F.col("warning") > 0
     value = F.coalesce("metric", F.when(fails, F.col("failing")), "warning")
-    return as_rows(rows, tallies).select(
-        "check_name", value.alias("value"), grade(fails, warns).alias("outcome")
-    )
+    counted = as_rows(rows, tallies)
+    return counted.select("check_name", value.alias("value"), grade(fails, warns).alias("outcome"))
 
 
 def scan(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

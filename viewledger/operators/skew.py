@@ -21,7 +21,7 @@ MIN_HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
 BROADCAST_BYTES_SETTING = "spark.viewledger.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)

@@ -83,6 +83,7 @@ def _with_centred_views(points: DataFrame) -> DataFrame:
         size.alias("size"), (F.sum(F.col("count") * log_views) / size).alias("mean")
     )
     ranked = with_count_below(points, [_CATEGORY], "view_count")
+    # The broadcast has one row per keyword rule, and two more.
     return ranked.join(F.broadcast(categories), _CATEGORY).withColumns(
         {
             "log_views": log_views - F.col("mean"),
