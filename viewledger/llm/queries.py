@@ -7,20 +7,34 @@ ids and cleaned texts, are reported by their digests, so that two runs are cheap
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.llm import byte_bpe, packing, sharding, token_store
+from viewledger.llm import (
+    byte_bpe,
+    embedding_dedup,
+    jaccard_join,
+    language_id,
+    packing,
+    pii,
+    sharding,
+    substring_dedup,
+    token_store,
+    vector_search,
+)
+from viewledger.llm.pii_examples import starter_examples
 from viewledger.llm.tokenizing import ID_TYPE, vocabulary_file
 from viewledger.sources.inputs import input_path
 from viewledger.sources.scratch import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+MULTILINGUAL_PIECES = "byte_bpe_multi_50k.tiktoken"
 
 SHARDS = 8
 PACKED_END_ID = 0
 STORED_END_ID = 2
+QUERY_ID_STEP = 100
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +42,71 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, "documents"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `embeddings`."""
+    return spark.read.parquet(input_path(data_dir, "embeddings"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.98 or more."""
+    return embedding_dedup.near_duplicates(read_embeddings(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all vectors for each one whose id is divisible by 100."""
+    vectors = read_embeddings(spark, data_dir)
+    return vector_search.top_k(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors)
+
+
+def document_languages(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's predicted language, and whether it was held out from training."""
+    documents = read_documents(spark, data_dir)
+    identified = language_id.identify(documents, language_model(documents, tokenizer_dir))
+    return identified.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def language_model(
+    documents: DataFrame, tokenizer_dir: str | None = None
+) -> language_id.LanguageModel:
+    """A model learned from the two thirds of the documents that aren't held out."""
+    vocabulary = vocabulary_file(MULTILINGUAL_PIECES, tokenizer_dir)
+    return language_id.train(documents.where(~_is_held_out()), vocabulary)
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, a similarity of 0.75 or more."""
+    return jaccard_join.near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    cut = substring_dedup.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
+    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
+    digest = F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the patterns' finds, and all spans."""
+
+    def listed(spans: str) -> Column:
+        entries = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span.kind == kind)).cast("long")
+
+    found = pii.find(read_documents(spark, data_dir), pii.train(starter_examples(spark)))
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.PATTERN_KINDS),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of eight, its slot there, and its shard once there is a ninth.
 
@@ -83,3 +162,8 @@ def token_store_round_trip(
     token_store.write_store(read_documents(spark, data_dir), output, tokenizer, STORED_END_ID)
     stored = token_store.read_store(spark, output)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _is_held_out() -> Column:
+    """A third of the ids, by their checksum. A row without an id isn't held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
