@@ -44,22 +44,26 @@ class LanguageModel:
     probabilities: np.ndarray
 
     def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text, and its posterior if all are equally common."""
+        """The likeliest language of each text, and its posterior if all are equally common.
+
+        A model with uniform probabilities competes too, for all languages that weren't learned.
+        """
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         words = Words(texts)
         distinct, places = self._memo.look_up(words.spelled())
-        by_language = distinct.flatten().to_numpy().reshape(-1, len(self.languages)).T
+        by_language = distinct.flatten().to_numpy().reshape(-1, len(self.languages) + 1).T
         rows = row_numbers(words.bounds)
         totals = np.array([np.bincount(rows, one[places], len(texts)) for one in by_language])
         posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        best = np.array(self.languages, object)[totals.argmax(axis=0)]
+        best = np.array(self.languages, object)[totals[:-1].argmax(axis=0)]
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
 
     @cached_property
     def _memo(self) -> WordMemo:
-        trie, probabilities = self.trie, self.probabilities
+        trie = self.trie
+        probabilities = [*self.probabilities, np.full(trie.size, 1 / trie.size, np.float32)]
 
         def score(words: pa.Array) -> pa.Array:
             scores = [np.empty((0, len(probabilities)))]
@@ -98,8 +102,9 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Adds `lang_pred` and its `score` from 0 to 1, judged by the whole `text` and nothing else.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows
-    no language. A tie goes to the first language by name. Every row gives one row, and the added
-    columns replace any of the same name. Nothing is shuffled.
+    no language. One in an unknown script gets a learned language with a score near 0. A tie goes
+    to the first language by name. Every row gives one row, and the added columns replace any of the
+    same name. Nothing is shuffled.
     """
     fresh = LanguageModel(model.trie, model.languages, model.probabilities)
     shared = documents.sparkSession.sparkContext.broadcast(fresh)
