@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.skew import find_hot_keys, lookup_join
+from viewledger.operators.skew import HotKeys, find_hot_keys, lookup_join
 from viewledger.sources.scratch import checkpointed
 
 # Chains with no more links than this are walked inside a single row.
@@ -42,9 +42,12 @@ def least_connected_node(edges: DataFrame) -> DataFrame:
     `edges` has the columns `node` and `other`. Roots themselves get no row. This is the
     alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    edges = _descending(edges)
+    edges = checkpointed(_descending(edges))
     while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
+        both_ways = edges.union(edges.select("other", "node"))
+        # The large star gives no node more lesser neighbours than it had, so one search serves both.
+        hot = find_hot_keys(both_ways, ["node"])
+        edges = checkpointed(_small_star(_large_star(both_ways, hot), hot))
     return edges.withColumnRenamed("other", "root")
 
 
@@ -83,25 +86,25 @@ def _descending(edges: DataFrame) -> DataFrame:
     """Each edge once, from its greater to its lesser end."""
     proper = edges.where(F.col("node") != F.col("other"))
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    return checkpointed(proper.select(*ends).distinct())
+    return proper.select(*ends).distinct()
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+def _with_least_neighbour(edges: DataFrame, hot: HotKeys) -> DataFrame:
     least = edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-    return lookup_join(edges, least, find_hot_keys(edges, ["node"]), spread_by="other")
+    return lookup_join(edges, least, hot, spread_by="other")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(both_ways: DataFrame, hot: HotKeys) -> DataFrame:
     """Ties each node's greater neighbours to the least node around it."""
-    both_ways = edges.union(edges.select("other", "node"))
-    greater = _with_least_neighbour(both_ways).where(F.col("other") > F.col("node"))
-    return _descending(greater.select(F.col("least").alias("node"), "other"))
+    greater = _with_least_neighbour(both_ways, hot).where(F.col("other") > F.col("node"))
+    return greater.select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Ties each node and its lesser neighbours to the least of them."""
     ends = F.explode(F.array("node", "other")).alias("node")
-    return _descending(_with_least_neighbour(edges).select(ends, F.col("least").alias("other")))
+    tied = _with_least_neighbour(edges, hot).select(ends, F.col("least").alias("other"))
+    return _descending(tied)
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -44,12 +45,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Creates a small file that appears whole or not at all. Never replaces a file."""
         draft, target = self._child(f"{name}.{uuid4().hex}.draft"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
@@ -65,3 +66,11 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(self.path, name)
+
+
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task's Python reaches what Hadoop calls `path`."""
+    scheme, separator, rest = path.partition(":/")
+    if not separator or scheme == "file":
+        return LocalFileSystem(), f"/{rest.lstrip('/')}" if separator else path
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{rest}")

@@ -100,7 +100,8 @@ class Publication:
 
     def _publish(self, folders: Sequence[str]) -> None:
         """Raises FileExistsError if someone else has published since this write began."""
-        self._folder.create_text(_pointer(self._seen_version + 1), json.dumps(folders, indent=1))
+        content = json.dumps(folders, indent=1).encode()
+        self._folder.create_file(_pointer(self._seen_version + 1), content)
 
 
 class Table(Publication):
