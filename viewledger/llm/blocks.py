@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from viewledger.llm.arrays import factorize, from_binary, run_bounds, to_binary
 from viewledger.operators.skew import shuffle_partitions
+from viewledger.sources.shipping import ship_library
 
 BLOCK_BYTES = 6 << 20
 
@@ -37,6 +38,7 @@ class Blocks:
     """
 
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
+        ship_library(rows.sparkSession)
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
         needed = math.ceil((rows.agg(F.sum(size)).first()[0] or 1) / block_bytes)
         self._tasks = min(needed, shuffle_partitions(rows))

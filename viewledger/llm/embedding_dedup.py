@@ -22,6 +22,7 @@ from viewledger.llm.vectors import is_finite, matrix_of
 from viewledger.operators.graphs import least_connected_node
 from viewledger.operators.skew import broadcast_if_small, find_hot_keys, lookup_join
 from viewledger.sources.scratch import checkpointed
+from viewledger.sources.shipping import ship_library
 
 THRESHOLD = 0.98
 
@@ -49,6 +50,7 @@ def near_duplicates(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold must lie between -1 and 1")
+    ship_library(embeddings.sparkSession)
     vector = F.col("embedding").cast("array<double>")
     comparable = is_finite(vector) & F.exists(vector, lambda x: x != 0) & F.isnotnull("label")
     content = F.struct(F.xxhash64("label", vector), F.xxhash64(vector, "label"))

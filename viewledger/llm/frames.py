@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from viewledger.llm.arrays import bounds_of, row_slices
 from viewledger.sources.filesystem import Folder
 from viewledger.sources.scratch import new_folder
+from viewledger.sources.shipping import ship_library
 
 # Vectorised code needs many times the size of its input, so it gets this much at a time.
 SLICE_BYTES = 2 << 20
@@ -44,6 +45,7 @@ def with_computed(
 
     Only `source` leaves the JVM. Added columns replace any of the same name.
     """
+    ship_library(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 

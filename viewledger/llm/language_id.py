@@ -23,6 +23,7 @@ from viewledger.llm.frames import valid_text, with_computed
 from viewledger.llm.tokenizing import read_vocabulary
 from viewledger.llm.unigram_lattice import Lattice, PieceTrie
 from viewledger.llm.words import WordMemo, Words
+from viewledger.sources.shipping import ship_library
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 1000
@@ -83,6 +84,7 @@ def train(
     `vocabulary_file` has a piece in base64 at the start of each line, as rank files do. Rows with a
     null language or without a letter teach nothing. Each language is fitted in a task of its own.
     """
+    ship_library(labelled.sparkSession)
     lines = read_vocabulary(vocabulary_file).splitlines()
     trie = PieceTrie([b64decode(line.split()[0]) for line in lines if line])
     shared_trie = labelled.sparkSession.sparkContext.broadcast(trie)

@@ -20,6 +20,7 @@ from viewledger.llm.arrays import bounds_of, row_numbers, to_binary
 from viewledger.llm.frames import byte_slices, other_columns, valid_text
 from viewledger.llm.tokenizing import TextEncoder
 from viewledger.sources.scratch import checkpointed
+from viewledger.sources.shipping import ship_library
 
 CAPACITY = 2048
 
@@ -60,6 +61,7 @@ def pack(
     groups get the same mix of lengths. Equal lengths keep their order. A piece whose `length` is
     null, below 1 or above `capacity` gets no place: both columns are null.
     """
+    ship_library(pieces.sparkSession)
     carried = F.struct(*other_columns(pieces, ["sequence_id", "offset"])).alias("piece")
     numbered = checkpointed(pieces.select(carried, F.monotonically_increasing_id().alias("turn")))
     groups = max(1, math.ceil(numbered.count() / group_pieces))

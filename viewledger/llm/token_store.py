@@ -21,7 +21,6 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from viewledger.llm.elias_fano import EliasFano
 from viewledger.llm.frames import SLICE_BYTES, byte_slices, valid_text
 from viewledger.llm.tokenizing import ID_TYPE, TextEncoder
 from viewledger.operators.ordering import sum_before
-from viewledger.sources.filesystem import Folder
+from viewledger.sources.filesystem import Folder, arrow_location
 
 SHARD_TOKENS = 1 << 27
 
@@ -109,7 +108,7 @@ class Shard:
 
     def __init__(self, folder: str, entry: Mapping):
         self._entry, self._id_type = entry, np.dtype(f"<u{entry['id_bytes']}")
-        self._files, shards = _shard_folder(folder)
+        self._files, shards = arrow_location(f"{folder}/shards")
         self._path = f"{shards}/{entry['name']}"
         with self._files.open_input_file(f"{self._path}.index") as index:
             if index.read(len(_SIGNATURE)) != _SIGNATURE:
@@ -173,7 +172,7 @@ class _Run(NamedTuple):
 
 def _write_shard(folder: str, runs: Iterator[_Run], id_type: np.dtype, shard_tokens: int) -> dict:
     """Writes runs until the shard is full, and returns the columns of its row in the manifest."""
-    (files, shards), name = _shard_folder(folder), uuid4().hex
+    (files, shards), name = arrow_location(f"{folder}/shards"), uuid4().hex
     files.create_dir(shards)
     named, lengths, tokens = [], [], 0
     with files.open_output_stream(f"{shards}/{name}.ids") as out:
@@ -196,11 +195,3 @@ def _write_shard(folder: str, runs: Iterator[_Run], id_type: np.dtype, shard_tok
         "first_doc_id": pa.array(doc_ids[:1].tolist() or [None], pa.int64()),
         "last_doc_id": pa.array(doc_ids[-1:].tolist() or [None], pa.int64()),
     }
-
-
-def _shard_folder(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a folder that is named as Hadoop names it."""
-    scheme, separator, path = folder.partition(":")
-    if not separator or scheme == "file":
-        return LocalFileSystem(), f"{path or folder}/shards"
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}/shards")

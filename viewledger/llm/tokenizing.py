@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from viewledger.llm.arrays import ArrowColumn
 from viewledger.llm.words import WordMemo, spaced_words
+from viewledger.sources.shipping import ship_library
 
 ID_TYPE = np.dtype("<u4")
 
@@ -61,6 +62,7 @@ class TextEncoder:
 
     def shared(self, spark: SparkSession) -> Broadcast:
         """One copy for each Python worker, which remembers words from one task to the next."""
+        ship_library(spark)
         return spark.sparkContext.broadcast(self)
 
     @cached_property

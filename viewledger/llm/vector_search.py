@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from viewledger.llm.kd_tree import NO_SCORE, KdTree
 from viewledger.llm.vectors import is_finite, matrix_of
 from viewledger.sources.scratch import checkpointed
+from viewledger.sources.shipping import ship_library
 
 TOP_K = 10
 SCALE = 1024
@@ -50,6 +51,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    ship_library(queries.sparkSession)
     points = _usable(candidates, scale)
     asked = checkpointed(_usable(queries, scale).withColumn("query", F.monotonically_increasing_id()))
     shards, blocks = _parts(candidates, shard_values), _parts(asked, shard_values)
