@@ -133,3 +133,33 @@ def page(ids: Iterable[str | None], next_token: str | None = None) -> dict:
         "items": [{"contentDetails": {"videoId": video_id}} for video_id in ids],
         "nextPageToken": next_token,
     }
+
+
+def response(response_id: int, endpoint: str, key: str | None, body: object, **changes) -> dict:
+    """A row of api_responses. It is a failure if `body` is None; higher ids are fetched later."""
+    return {
+        "response_id": response_id,
+        "run_id": 1,
+        "endpoint": endpoint,
+        "request_key": key,
+        "page_no": 1,
+        "fetched_at": NOW + response_id * TICK,
+        "status": 503 if body is None else 200,
+        "body": body if isinstance(body, str | None) else json.dumps(body),
+        **changes,
+    }
+
+
+def search_hit(channel_id: str) -> dict:
+    """The body of a search that finds a channel."""
+    return {"items": [{"id": {"channelId": channel_id}}]}
+
+
+def channel_details(playlist_id: str) -> dict:
+    """The body of a channel's details."""
+    return {"items": [{"contentDetails": {"relatedPlaylists": {"uploads": playlist_id}}}]}
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Overwrites files, of which there must be some, so that reading any of them would fail."""
+    assert [file.write_text("spoiled for the test") for file in files]

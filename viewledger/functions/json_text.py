@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from viewledger.schemas import BOOLEAN, TEXT, struct
+from viewledger.schemas import TEXT, struct
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -17,51 +18,77 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# Drawn anew by every process, so that no content can imitate the frame that it is read in.
+FRAME_MARKER = f"frame_{uuid4().hex}"
+
+# The numbers that Spark would spell differently: with a fraction, with an exponent, and minus zero.
+_RESPELLED_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)|-0"
+
 
 def parse_document(text: Column, schema: DataType) -> Column:
     """`text` read with `schema`, or null unless the whole of it is one JSON value of that kind.
 
-    `from_json` alone would not do. It stops at the end of the first value, so the text is set in
-    a frame whose closing marker is reached only if nothing else follows the value. It also drops
-    a whole array for one element of the wrong type, so such rare documents are read again as a
-    variant, where a mismatch nulls only the value concerned.
+    `from_json` alone would not do. It stops at the end of the first value, so the text is read as
+    the first element of an array, whose second must turn out to be a marker. It also drops a whole
+    array of objects for one element that is none, so such rare documents are read again with the
+    elements as text, and each is then parsed on its own. That array is `schema` or one of its
+    fields, and the first value in `schema` is text.
     """
-    frame = struct(documents=ArrayType(schema), end_of_frame=BOOLEAN)
-    framed = F.concat(F.lit('{"documents":['), text, F.lit('],"end_of_frame":true}'))
+    marker, path = _marker_document(schema)
+    framed = F.concat(F.lit(f'{{"{FRAME_MARKER}":['), text, F.lit(f",{json.dumps(marker)}]}}"))
 
-    def only_document(parsed: Column) -> Column:
-        whole = parsed["end_of_frame"] & (F.array_size(parsed["documents"]) == 1)
-        return F.when(whole, F.get(parsed["documents"], 0))
+    def read(document: DataType) -> Column:
+        frame = struct(**{FRAME_MARKER: ArrayType(document)}, malformed=TEXT)
+        return F.from_json(framed, frame, _STANDARD_JSON)
 
-    as_declared = F.from_json(framed, struct(frame, malformed=TEXT), _STANDARD_JSON)
-    tolerant = F.try_variant_get(F.try_parse_json(framed), "$", frame.simpleString())
-    second_try = _let(tolerant, only_document)
-    return _let(
-        as_declared,
-        lambda parsed: F.when(parsed["malformed"].isNull(), only_document(parsed)).otherwise(
-            second_try
-        ),
-    )
+    def sound_documents(frame: Column) -> Column:
+        return F.when(frame["malformed"].isNull(), frame[FRAME_MARKER])
 
+    def only_document(documents: Column) -> Column:
+        found = F.get(documents, 1)
+        for step in path:
+            found = F.get(found, 0) if step is None else found[step]
+        return F.when((F.array_size(documents) == 2) & (found == FRAME_MARKER), F.get(documents, 0))
 
-def opens_array(text: Column) -> Column:
-    """Whether the first character of `text` after JSON white space is `[`."""
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
+    opening = "[" if isinstance(schema, ArrayType) else "{"
+    as_text = F.when(opens_with(text, opening), _let(read(TEXT), sound_documents))
+    second_try = F.transform(as_text, lambda document: _parse_leniently(document, schema))
+    return _let(F.coalesce(_let(read(schema), sound_documents), second_try), only_document)
 
 
-def text_at(value: Column, key: str) -> Column:
-    """The member `key` of a variant as text; null if absent, JSON null or not in an object."""
-    return F.try_variant_get(value, f"$.{key}", "string")
+def with_numbers_as_written(text: Column, keys: Iterable[str]) -> Column:
+    """JSON `text` in which the numbers under `keys` keep their spelling when read as text."""
+    member = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_RESPELLED_NUMBER})'
+    return F.regexp_replace(text, member, '$1"$2"')
+
+
+def with_objects_told_apart(text: Column, keys: Iterable[str]) -> Column:
+    """JSON `text` in which a value under `keys`, read as text, starts with `{` only if it is one.
+
+    A string there that starts with a brace gets a space in front.
+    """
+    opening = rf'("(?:{"|".join(keys)})"\s*+:\s*+")'
+    may_deceive = text.contains('"{') | text.contains(r'"\u007')
+    return F.when(may_deceive, F.regexp_replace(text, opening, "$1 ")).otherwise(text)
+
+
+def as_object(text: Column, known: StructType) -> Column:
+    """The text of a JSON object as a variant; null for any other value.
+
+    A variant cannot hold a key twice. Such an object keeps the last value of each `known` member.
+    """
+    deduplicated = F.parse_json(F.to_json(F.from_json(text, known, _STANDARD_JSON)))
+    return F.when(text.startswith("{"), F.coalesce(F.try_parse_json(text), deduplicated))
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object; false for null."""
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+def opens_with(text: Column, bracket: str) -> Column:
+    """Whether the first character of `text` after JSON white space is `bracket`."""
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
 
 
-def as_integer(value: Column) -> Column:
-    """A variant that is a JSON integer; null for `"5"`, `5.0` and anything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def text_at(value: Column, key: str) -> Column:
+    """The member `key` of a variant as text; null if absent, JSON null or not in an object."""
+    return F.try_variant_get(value, f"$.{key}", "string")
 
 
 def nested_literal(value: list | dict, schema: DataType | str) -> Column:
@@ -69,6 +96,48 @@ def nested_literal(value: list | dict, schema: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def _marker_document(schema: DataType) -> tuple[object, list[str | None]]:
+    """A document with the marker as its first value, and the keys (None: an array) leading there."""
+    if isinstance(schema, ArrayType):
+        inner, path = _marker_document(schema.elementType)
+        return [inner], [None, *path]
+    if isinstance(schema, StructType):
+        inner, path = _marker_document(schema[0].dataType)
+        return {schema[0].name: inner}, [schema[0].name, *path]
+    return FRAME_MARKER, []
+
+
+def _with_text_elements(schema: DataType) -> DataType:
+    if isinstance(schema, StructType):
+        return struct(**{field.name: _with_text_elements(field.dataType) for field in schema})
+    return ArrayType(TEXT) if isinstance(schema, ArrayType) else schema
+
+
+def _parse_leniently(text: Column, schema: DataType) -> Column:
+    """Reads sound JSON, as Spark has rewritten it, so that a mismatch nulls only its own value."""
+    flat = _with_text_elements(schema)
+    found = F.from_json(text, flat, _STANDARD_JSON)
+    # As text, a string that holds an object looks like one, unless it is given a leading space.
+    probe = F.from_json(F.replace(text, F.lit('"{'), F.lit('" {')), flat, _STANDARD_JSON)
+    return _let(found, lambda value: _parse_elements(value, probe, schema))
+
+
+def _parse_elements(found: Column, probe: Column, schema: DataType) -> Column:
+    """Parses the elements that were kept as text, where they are objects in `probe` too."""
+    if isinstance(schema, StructType):
+        for field in schema:
+            if isinstance(field.dataType, ArrayType):
+                parsed = _parse_elements(found[field.name], probe[field.name], field.dataType)
+                found = found.withField(field.name, parsed)
+        return found
+
+    def parse(element: Column, probed: Column) -> Column:
+        parsed = F.from_json(element, schema.elementType, _STANDARD_JSON)
+        return F.when(probed.startswith("{"), parsed)
+
+    return F.zip_with(found, probe, parse)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` evaluated once however often `use` refers to it."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -42,4 +42,4 @@ def build_warehouse(
     """Extracts `runs` to JSON in the warehouse, loads that, and returns the quality report."""
     output = ExtractOutput(warehouse.spark, f"{warehouse.location}/extracts")
     extract(runs, responses, output, cap)
-    return load_warehouse(output.as_extract_files(), warehouse, now)
+    return load_warehouse(output.as_extract_files(runs), warehouse, now)

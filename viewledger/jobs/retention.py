@@ -7,6 +7,7 @@ is listed by the store's `superseded`, for whoever keeps the storage to delete.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from viewledger.schemas import BIGINT, DATE, EXTRACT_FILES, VIDEO_RECORDS, struc
 from viewledger.sources.scratch import checkpointed
 from viewledger.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 KEEP_DAYS = 7
 
 
@@ -29,6 +32,10 @@ class FileStore:
         schema = struct(EXTRACT_FILES, size_bytes=BIGINT, modified_date=DATE)
         self.table = Table(spark, path, schema, partition_by="modified_date")
 
+    def seed(self, files: DataFrame) -> FileStore:
+        """Copies in `files` if the store is new. One that exists gets no expired file back."""
+        return self if self.table.exists() else self.add(files)
+
     def add(self, files: DataFrame) -> FileStore:
         """Copies in the files that the store lacks."""
         described = files.withColumns(
@@ -43,7 +50,7 @@ class FileStore:
     def expire(self, now: datetime, keep_days: int = KEEP_DAYS) -> DataFrame:
         """Expires the `.json` files that are strictly older than `keep_days`; other names stay.
 
-        Returns the files kept and expired, and the bytes freed, per date.
+        Returns the files kept and expired, and the bytes that left the store, per date.
         """
         is_json = F.col("file_name").endswith(".json")
         expired = is_json & _older(F.col("modified_at"), now, keep_days)
@@ -60,6 +67,10 @@ class RecordStore:
         schema = struct(VIDEO_RECORDS, extraction_date=DATE)
         self.table = Table(spark, path, schema, partition_by="extraction_date")
 
+    def seed(self, records: DataFrame) -> RecordStore:
+        """Copies in `records` if the store is new. One that exists gets no expired row back."""
+        return self if self.table.exists() else self.add(records)
+
     def add(self, records: DataFrame) -> RecordStore:
         """Copies in the rows of the records that the store lacks, repeats included."""
         dated = records.withColumn("extraction_date", F.to_date("extracted_at"))
@@ -110,4 +121,7 @@ def _expire(store: Table, condition: Column, *figures: Column) -> DataFrame:
         trimmed = [date for date, kept in affected.items() if kept]
         store.replace_partitions(affected, store.read_partitions(trimmed).where(~expired))
         store.reclaim(spare_versions=0)
+    if waiting := store.superseded():
+        message = "%d folders of earlier runs await removal; see `viewledger superseded %s`"
+        log.warning(message, len(waiting), store.path)
     return days

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from viewledger.functions.json_text import parse_document
 from viewledger.operators.rows import with_computed
+from viewledger.operators.skew import broadcast_if_small
 
 # The service's endpoints, in the order in which an extraction calls them.
 SEARCH = "search"
@@ -31,6 +32,16 @@ def usable_body(schema: StructType) -> Column:
     return F.when(F.col("status") == STATUS_OK, parse_document(F.col("body"), schema))
 
 
+def of_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """The responses of `runs`, so that no others get parsed. Measures the runs now.
+
+    The range of their ids reaches the scan, which thereby skips the row groups of other days.
+    """
+    lowest, highest = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    nearby = responses.where(F.col("run_id").between(lowest, highest))
+    return nearby.join(broadcast_if_small(runs.select("run_id")), "run_id", "left_semi")
+
+
 def answers(
     responses: DataFrame, endpoint: str, schema: StructType, call: Sequence[str] = CALL
 ) -> DataFrame:

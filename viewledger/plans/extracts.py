@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.jobs.extract import PART_SIZE, export_records
+from viewledger.jobs.extract import export_records
 from viewledger.jobs.retention import KEEP_DAYS, FileStore, RecordStore
 from viewledger.operators import channel_links, extracts, history, records
 from viewledger.plans.defaults import AS_OF
@@ -45,22 +45,20 @@ def validate_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_extract_envelopes(
-    spark: SparkSession, data_dir: str, output: str | None = None, part_size: int = PART_SIZE
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Writes the records as one JSON envelope per extract, and lists the ids and titles of each.
-
-    An extract that had to be written in parts is still listed as one row.
-    """
+    """Writes the records as one JSON envelope per extract, and lists the ids and titles of each."""
     raw = read_input(spark, data_dir, "video_records")
-    written = export_records(raw, output or new_folder(spark, "envelopes"), part_size)
+    written = export_records(raw, output or new_folder(spark, "envelopes"))
     ids = F.transform("videos", lambda video: records.either_spelling("video_id", video.getField))
-    part = F.struct("part_no", ids.alias("video_ids"), F.col("videos.title").alias("titles"))
-    listed = written.groupBy("extract_id", "channel_handle", "extraction_date").agg(
-        F.sum("total_videos").cast("int").alias("total_videos"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
+    return written.select(
+        "extract_id",
+        "channel_handle",
+        "extraction_date",
+        "total_videos",
+        ids.alias("video_ids"),
+        F.col("videos.title").alias("titles"),
     )
-    joined = {name: F.flatten(f"parts.{name}") for name in ("video_ids", "titles")}
-    return listed.withColumns(joined).drop("parts")
 
 
 def normalize_records(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -76,9 +74,9 @@ def extract_retention_job(
     now: datetime = AS_OF,
     keep_days: int = KEEP_DAYS,
 ) -> DataFrame:
-    """Copies the extract files into a store, expires the old ones and counts them by date."""
+    """Expires old extract files and counts them by date. A new store starts with all of them."""
     store = FileStore(spark, output or new_folder(spark, "file-store"))
-    return store.add(read_input(spark, data_dir, "extract_files")).expire(now, keep_days)
+    return store.seed(read_input(spark, data_dir, "extract_files")).expire(now, keep_days)
 
 
 def raw_record_retention(
@@ -88,9 +86,9 @@ def raw_record_retention(
     now: datetime = AS_OF,
     keep_days: int = KEEP_DAYS,
 ) -> DataFrame:
-    """Copies the raw records into a store, expires the old ones and counts them by date."""
+    """Expires old raw records and counts them by date. A new store starts with all of them."""
     store = RecordStore(spark, output or new_folder(spark, "record-store"))
-    return store.add(read_input(spark, data_dir, "video_records")).expire(now, keep_days)
+    return store.seed(read_input(spark, data_dir, "video_records")).expire(now, keep_days)
 
 
 def video_version_history(

@@ -31,6 +31,7 @@ TIMESTAMP = TimestampNTZType()
 ANY_JSON = VariantType()
 PERCENT = DecimalType(5, 2)
 FRACTION = DecimalType(5, 4)
+WIDE_INTEGER = DecimalType(38, 0)
 THRESHOLD = DecimalType(20, 1)
 
 
@@ -51,9 +52,18 @@ PLAYLIST_BODY = struct(
 )
 VIDEOS_BODY = struct(
     items=ArrayType(
-        struct(id=TEXT, snippet=ANY_JSON, contentDetails=struct(duration=TEXT), statistics=ANY_JSON)
+        struct(id=TEXT, snippet=TEXT, contentDetails=struct(duration=TEXT), statistics=TEXT)
     )
 )
+SNIPPET = struct(
+    title=TEXT,
+    publishedAt=TEXT,
+    channelId=TEXT,
+    description=TEXT,
+    tags=ArrayType(TEXT),
+    categoryId=TEXT,
+)
+STATISTICS = struct(viewCount=TEXT, likeCount=TEXT, commentCount=TEXT)
 VIDEO_IDS_BODY = struct(items=ArrayType(struct(id=TEXT)))
 ERROR_BODY = struct(error=struct(message=TEXT))
 

@@ -11,18 +11,19 @@ Nothing else is ever deleted: `superseded` lists the unused folders for whoever
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewledger.schemas import TEXT, struct
 from viewledger.session import run_together
 from viewledger.sources.filesystem import Folder
+from viewledger.sources.formats import read_options, write_options
 
 # A date or a plain word; both name their folder without any escaping.
 PartitionValue = date | str | None
@@ -105,7 +106,11 @@ class Publication:
 
 
 class Table(Publication):
-    """A Parquet or JSON-lines table with a declared schema, optionally partitioned."""
+    """A Parquet, JSON-lines or CSV table with a declared schema.
+
+    Its partitions by `partition_by` can be replaced one by one. `then_by` divides each of them
+    further, for readers to skip what they don't need.
+    """
 
     def __init__(
         self,
@@ -114,11 +119,13 @@ class Table(Publication):
         schema: StructType,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        then_by: str | None = None,
     ):
         super().__init__(spark, path)
         self.schema = schema
         self.partition_by = partition_by
         self.file_format = file_format
+        self._levels = [name for name in (partition_by, then_by) if name]
 
     def create(self, adopt: str | None = None) -> Table:
         """Creates the table if it is absent: empty, or made up of the files at `adopt`.
@@ -137,6 +144,15 @@ class Table(Publication):
         """The rows as they are now. Later writes don't change what the result yields."""
         return self._scan(self.folders(), self.schema, self.file_format)
 
+    def has_adopted_files(self) -> bool:
+        """Whether some rows still lie in adopted files, and so outside their partitions."""
+        return not all(map(_is_load, self.folders()))
+
+    def partition_folders(self) -> list[str]:
+        """The current folders, with each load divided into its partitions; oldest load first."""
+        pieces = ([name] if "/" in name else self._partitions(name) for name in self.folders())
+        return [name for names in pieces for name in names]
+
     def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
         """The rows in the partitions of `values`."""
         column = F.col(self.partition_by)
@@ -148,8 +164,9 @@ class Table(Publication):
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
     def read_lines(self) -> DataFrame:
-        """A JSON table's rows as the text that is in its files, in the column `value`."""
-        return self._scan(self.folders(), struct(value=TEXT), "text")
+        """A JSON table's rows as the text in its files, `value`, with their partition columns."""
+        levels = {name: self.schema[name].dataType for name in self._levels}
+        return self._scan(self.folders(), struct(value=TEXT, **levels), "text")
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Adds `rows`, leaving the existing files alone, and returns them as written."""
@@ -173,14 +190,15 @@ class Table(Publication):
         No other partition is read or written.
         """
         dropped = {_NULL_PARTITION if value is None else str(value) for value in values}
-        partitions = [
-            partition
-            for name in self.folders()
-            for partition in ([name] if "/" in name else self._partitions(name))
-        ]
-        kept = [name for name in partitions if _partition_value(name) not in dropped]
+        kept = [name for name in self.partition_folders() if _partition_value(name) not in dropped]
         return self._commit(rows, kept)
 
+    def merge_loads(self, spared: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Swaps all but the `spared` oldest folders for what `merge` makes of their rows."""
+        folders = self.folders()
+        rows = self._scan(folders[spared:], self.schema, self.file_format)
+        self._commit(merge(rows), kept=folders[:spared])
+
     def replace_matching(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Swaps the rows that match `keys`, which include the partition column, for `rows`.
 
@@ -196,17 +214,16 @@ class Table(Publication):
         """Writes `rows` as a new load, and publishes it together with the folders `kept`."""
         load = self._new_load()
         schema = struct(self.schema, **{name: rows.schema[name].dataType for name in notes})
-        writer = rows.selectExpr(*schema.names).write.format(self.file_format)
-        if self.file_format == "json":
-            writer = writer.option("ignoreNullFields", False)
-        writer.save(self._folder.resolve(load), partitionBy=self.partition_by)
+        writer = rows.selectExpr(*schema.names).write.options(**write_options(self.file_format))
+        writer.save(self._folder.resolve(load), self.file_format, partitionBy=self._levels)
         self._publish([*kept, load])
         return self._scan([load], schema, self.file_format)
 
     def _scan(self, folders: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        load = partial(self.spark.read.load, format=file_format, schema=schema)
+        options = read_options(file_format)
+        load = partial(self.spark.read.load, format=file_format, schema=schema, **options)
         scans = [load(name) for name in folders if not _is_load(name)]
         if own := [self._folder.resolve(name) for name in folders if _is_load(name)]:
             scans.append(load(own, basePath=self.path))
