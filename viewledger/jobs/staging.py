@@ -1,8 +1,8 @@
 """Loading staging, from extract files or from single records.
 
 By default the first write of a video wins, so its counts stay as first seen. A refresh lets the
-latest win instead. What cannot be loaded goes to the warehouse's quarantine with the reason.
-Loading the same input again changes nothing.
+most recently extracted win instead. What cannot be loaded goes to the warehouse's quarantine with
+the reason. Loading the same input again changes nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.extracts import LOAD_ORDER, loadable_records, vet_files
+from viewledger.operators.extracts import LOAD_ORDER, REFRESH_ORDER, loadable_records, vet_files
 from viewledger.operators.merge import absent_from_large, upsert_into_large
 from viewledger.operators.records import sift
 from viewledger.operators.rows import first_per_key, last_per_key
@@ -29,7 +29,8 @@ log = logging.getLogger(__name__)
 def load_files(files: DataFrame, warehouse: Warehouse, refresh: bool = False) -> DataFrame:
     """Loads the videos of extract files, each file whole or not at all.
 
-    Records are ordered by the time of their file, the file's id and their position in it.
+    Records are ordered by the arrival of their file or, with `refresh`, by its extraction, so that
+    a late file cannot bring old counts back; then by the file's id and their position in it.
     Returns the rows written: the new videos or, with `refresh`, all of staging.
     """
     warehouse.staging.create()
@@ -38,11 +39,11 @@ def load_files(files: DataFrame, warehouse: Warehouse, refresh: bool = False) ->
     vetted = checkpointed(
         vet_files(files)
         .withColumn("content", F.when(refused, F.col("content")))
-        .select(*warehouse.rejected_files.schema.names, "channel_handle", "videos")
+        .drop("layout", "total_videos", "faults")
     )
-    choose = last_per_key if refresh else first_per_key
-    chosen = checkpointed(choose(loadable_records(vetted), ["video_id"], LOAD_ORDER))
-    offers = _offers(chosen, source_time="modified_at", source_file_id="file_id")
+    choose, order = (last_per_key, REFRESH_ORDER) if refresh else (first_per_key, LOAD_ORDER)
+    chosen = checkpointed(choose(loadable_records(vetted), ["video_id"], order))
+    offers = _offers(chosen, source_time="extracted_at", source_file_id="file_id")
     _, written = run_together(
         warehouse.spark,
         partial(_quarantine, vetted.where(refused), warehouse.rejected_files, "file_id"),

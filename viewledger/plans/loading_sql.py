@@ -55,7 +55,9 @@ offered AS (
     SELECT {STAGING_COLUMNS} FROM file_records
     WHERE file_id NOT IN (SELECT file_id FROM file_records WHERE reject_reason IS NOT NULL)
     QUALIFY row_number() OVER (
-        PARTITION BY video_id ORDER BY modified_at DESC, file_id DESC, item_no DESC) = 1
+        PARTITION BY video_id
+        ORDER BY coalesce(TRY_CAST(extraction_date AS TIMESTAMP), modified_at) DESC,
+                 file_id DESC, item_no DESC) = 1
 ),
 staged AS (FROM offered UNION ALL FROM staging_videos ANTI JOIN offered USING (video_id))
 {_CORE_FROM_STAGED}"""
@@ -144,3 +146,8 @@ SELECT date_trunc('month', published_at)::DATE AS publication_month, count(*) AS
 FROM {enriched("core_videos")} GROUP BY 1"""
 
 CORE_DATABASE_ROUNDTRIP = "SELECT * FROM core_videos"
+
+CORE_CSV_EXPORT_JOB = f"SELECT {ENRICHED_COLUMNS}, loaded_at FROM {enriched('core_videos')}"
+
+CORE_DATE_LOOKUP_JOB = f"""
+FROM ({WAREHOUSE_LOAD_JOB}) WHERE published_at::DATE BETWEEN '2024-07-03' AND '2024-08-02'"""
