@@ -7,18 +7,18 @@ last, then the one with the least `rule_id`.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import ahocorasick
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from viewledger.functions.categories import DEFAULT_CATEGORY
+from viewledger.functions.json_text import nested_literal
+from viewledger.operators.rows import with_computed
 from viewledger.operators.skew import find_hot_keys, fits_broadcast, lookup_join
 
-# Rules too many to broadcast are joined to the titles on this many leading characters.
+# Up to this many rules are tried on every title. More are joined to the titles, on as many of
+# their leading characters as the anchor has.
+MAX_TRIED_RULES = 500
 ANCHOR_LENGTH = 6
 
 
@@ -26,7 +26,8 @@ def label_titles(videos: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per video: the winning `label` and `rule_id`, and the count of `matching_rules`."""
     usable = rules.where(F.col("keyword") != "").withColumn("keyword", F.upper("keyword"))
     titles = videos.select("video_id", F.upper("title").alias("title"))
-    match = _match_in_tasks if fits_broadcast(usable) else _match_by_join
+    few = usable.count() <= MAX_TRIED_RULES and fits_broadcast(usable)
+    match = _try_every_rule if few else _match_by_join
     return match(titles, usable).select(
         "video_id",
         F.coalesce("label", F.lit(DEFAULT_CATEGORY)).alias("label"),
@@ -40,46 +41,30 @@ def _precedence() -> Column:
     return F.struct(F.isnull("priority"), "priority", "rule_id", "label")
 
 
-def _match_in_tasks(titles: DataFrame, rules: DataFrame) -> DataFrame:
-    """Sends the rules to the titles, which aren't shuffled.
-
-    An Aho-Corasick automaton finds all keywords in one pass over a title. Spark's own functions
-    need a pass per keyword, which is already slower for a few dozen rules.
-    """
-    by_keyword = defaultdict(list)
-    for place, rule in enumerate(rules.coalesce(1).sortWithinPartitions(_precedence()).collect()):
-        by_keyword[rule.keyword].append((place, rule.label, rule.rule_id, rule.whole_title))
-    shared = titles.sparkSession.sparkContext.broadcast(by_keyword)
-    result = pa.struct({"label": pa.string(), "rule_id": pa.int64(), "matching_rules": pa.int32()})
-
-    @F.arrow_udf("label string, rule_id bigint, matching_rules int")
-    def best_rule(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = ahocorasick.Automaton()
-        for keyword in shared.value:
-            automaton.add_word(keyword, keyword)
-        automaton.make_automaton()
-
-        def match(title: str | None) -> tuple | None:
-            found = {word for _, word in automaton.iter(title)} if title and automaton else ()
-            hits = [
-                (place, label, rule_id)
-                for word in found
-                for place, label, rule_id, whole_title in shared.value[word]
-                if not whole_title or word == title
-            ]
-            return (*min(hits)[1:], len(hits)) if hits else None
+def _try_every_rule(titles: DataFrame, rules: DataFrame) -> DataFrame:
+    """Filters one array of the rules, in order of precedence, by each title. Nothing is shuffled."""
+    ordered = rules.coalesce(1).sortWithinPartitions(_precedence())
+    every_rule = nested_literal([rule.asDict() for rule in ordered.collect()], ArrayType(rules.schema))
+    hits = F.filter(every_rule, lambda rule: _matches(rule["keyword"], rule["whole_title"]))
+    winner = F.get("hits", 0)
+    return with_computed(titles, "hits", hits).select(
+        "video_id",
+        winner["label"].alias("label"),
+        winner["rule_id"].alias("rule_id"),
+        F.array_size("hits").alias("matching_rules"),
+    )
 
-        for batch in batches:
-            yield pa.array(map(match, batch.to_pylist()), result)
 
-    return titles.select("video_id", best_rule("title").alias("best")).select("video_id", "best.*")
+def _matches(keyword: Column, whole_title: Column) -> Column:
+    title = F.col("title")
+    return title.contains(keyword) & (~whole_title.eqNullSafe(True) | (title == keyword))
 
 
 def _match_by_join(titles: DataFrame, rules: DataFrame) -> DataFrame:
     """Finds each keyword through its leading characters, then tests it against the whole title."""
     anchored = rules.withColumn("anchor", F.substring("keyword", 1, ANCHOR_LENGTH))
     lengths = [length for (length,) in anchored.select(F.length("anchor")).distinct().collect()]
-    title, keyword = F.col("title"), F.col("keyword")
+    title = F.col("title")
     starts = F.sequence(F.lit(1), F.length(title))
     pieces = F.transform(
         F.lit(lengths).cast("array<int>"),
@@ -89,9 +74,8 @@ def _match_by_join(titles: DataFrame, rules: DataFrame) -> DataFrame:
         "anchor", F.explode(F.array_distinct(F.flatten(pieces)))
     )
     candidates = lookup_join(anchors, anchored, find_hot_keys(anchors, ["anchor"]), "video_id")
-    matches = F.when(F.col("whole_title"), title == keyword).otherwise(title.contains(keyword))
     winners = (
-        candidates.where(matches)
+        candidates.where(_matches(F.col("keyword"), F.col("whole_title")))
         .groupBy("video_id")
         .agg(F.min(_precedence()).alias("winner"), F.count("*").alias("matching_rules"))
         .select("video_id", "winner.label", "winner.rule_id", "matching_rules")

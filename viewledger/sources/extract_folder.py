@@ -7,35 +7,22 @@ A file's id is a hash of its path and time, so a file that is written anew count
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.times import timestamp
-from viewledger.sources.filesystem import Folder
 from viewledger.sources.inputs import file_stream
+from viewledger.sources.listing import list_files
 
 
 def read_extract_folder(spark: SparkSession, path: str) -> DataFrame:
     """All files in and below `path`, empty ones included, with the columns of `EXTRACT_FILES`."""
     texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    # Spark lists empty files but gives no row for them, and they must be reported all the same.
-    listed = spark.createDataFrame([(uri,) for uri in texts.inputFiles()], "uri string")
-    filled = (
-        spark.read.format("binaryFile")
-        .load(path, recursiveFileLookup=True)
-        .select(_path_of(F.col("_metadata.file_path")).alias("path"))
-    )
-    empty = listed.join(filled, _path_of(listed.uri) == filled.path, "left_anti")
-    folder = Folder(spark, path)
-    empty_files = spark.createDataFrame(
-        [(uri, folder.modified_millis(unquote(uri))) for (uri,) in empty.toLocalIterator()],
-        "uri string, millis bigint",
-    )
-    return _as_files(texts).unionByName(
-        empty_files.select(*_describe(F.col("uri"), F.col("millis")), F.lit("").alias("content"))
-    )
+    # Spark's readers give no row for an empty file, which must be reported all the same.
+    empty = list_files(spark, path).where(F.col("length") == 0)
+    described = empty.select(*_describe(F.col("path"), F.col("modified_millis")))
+    return _as_files(texts).unionByName(described.withColumn("content", F.lit("")))
 
 
 def stream_extract_folder(spark: SparkSession, path: str, batch_files: int = 100_000) -> DataFrame:
@@ -46,11 +33,11 @@ def stream_extract_folder(spark: SparkSession, path: str, batch_files: int = 100
 
 def _as_files(texts: DataFrame) -> DataFrame:
     uri, changed = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    return texts.select(*_describe(uri, F.unix_millis(changed)), F.col("value").alias("content"))
+    described = _describe(_path_of(uri), F.unix_millis(changed))
+    return texts.select(*described, F.col("value").alias("content"))
 
 
-def _describe(uri: Column, millis: Column) -> list[Column]:
-    path = _path_of(uri)
+def _describe(path: Column, millis: Column) -> list[Column]:
     modified_at = timestamp(datetime(1970, 1, 1)) + F.lit(timedelta(milliseconds=1)) * millis
     return [
         F.xxhash64(path, millis).alias("file_id"),
