@@ -8,6 +8,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -125,6 +126,7 @@ def test_a_landing_folder_gives_one_row_per_file(crowded_spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / "day=1" / name).write_text(content, encoding="utf-8")
         os.utime(tmp_path / "day=1" / name, (0, NOW.replace(tzinfo=UTC).timestamp()))
+    (tmp_path / "day=1" / "_SUCCESS").touch()
     files = read_extract_folder(crowded_spark, str(tmp_path))
     assert mapping(files, "file_name", "content") == contents
     assert list(mapping(files, "file_id", "modified_at").values()) == [NOW] * 3
@@ -164,15 +166,25 @@ def test_publishing_twice_leaves_each_video_once(spark, database):
     assert rows_of(database.read(spark, "twice")) == rows_of(videos)
 
 
-def test_rows_doubled_by_a_repeated_task_are_published_anew(spark, database, monkeypatch):
+def test_rows_doubled_by_a_repeated_task_are_published_anew(spark, database, monkeypatch, caplog):
     save, saves = DataFrameWriter.save, []
 
-    def save_doubling_once(writer, **options):
-        save(writer, mode="overwrite", **options)
-        if not saves:
+    def save_doubling_twice(writer, **options):
+        save(writer, **options)
+        if len(saves) < 2:
             save(writer, mode="append", **options)
         saves.append(options)
 
-    monkeypatch.setattr(DataFrameWriter, "save", save_doubling_once)
+    monkeypatch.setattr(DataFrameWriter, "save", save_doubling_twice)
     database.publish(frame(spark, [video("a")], CORE_VIDEOS), "doubled", "video_id")
-    assert (len(saves), database.read(spark, "doubled").count()) == (2, 1)
+    assert "holds 2 rows instead of 1" in caplog.text
+    assert database.read(spark, "doubled").count() == 1
+
+
+def test_a_failed_publication_leaves_the_old_rows(spark, database):
+    videos = frame(spark, [video("a")], CORE_VIDEOS)
+    database.publish(videos, "kept", "video_id")
+    # The database refuses this only when the rows are moved over, after the old ones were deleted.
+    with pytest.raises(Py4JJavaError):
+        database.publish(videos.withColumn("view_count", F.lit("many")), "kept", "video_id")
+    assert rows_of(database.read(spark, "kept")) == rows_of(videos)
