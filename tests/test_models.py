@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -127,5 +128,21 @@ def test_themes_are_the_subjects_and_not_the_stock_phrases(spark):
     assert [theme.videos for theme in themes] == [400] * 3
 
 
+def test_a_theme_of_words_rarer_than_thousands_of_others_is_found(spark):
+    # The titles are made up for the test: 2,197 filler words that all channels use.
+    fillers = ["".join(letters) for letters in product("abcdefghijklm", repeat=3)] * 80
+    subjects = [["soup", "noodle", "broth"], ["lathe", "anvil", "saw"], ["oboe", "tuba", "viola"]]
+    random = Random(0)
+    random.shuffle(fillers)
+    rows = []
+    for n in range(3000):
+        subject = subjects[2 if n % 100 < 4 else n % 2]
+        title = " ".join([*fillers[n::3000], random.choice(subject)])
+        rows.append(video(str(n), channel_handle=str(n % 100), title=title))
+    themes = discover_themes(frame(spark, rows, CORE_VIDEOS), themes=3, keywords=3).collect()
+    assert sorted(sorted(theme.keywords) for theme in themes) == sorted(map(sorted, subjects))
+    assert sorted(theme.videos for theme in themes) == [120, 1440, 1440]
+
+
 def test_a_single_channel_shows_no_themes(spark):
     assert discover_themes(frame(spark, [video("a")] * 5, CORE_VIDEOS)).collect() == []

@@ -7,6 +7,7 @@ grid, and k-means over all videos only has to confirm or nudge them.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from viewledger.models.clustering import find_centres
 from viewledger.sources.scratch import checkpointed
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 6
 FEATURES = {
     "log_views": "view_count",
@@ -68,6 +71,8 @@ def segment_videos(videos: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         before, centres = centres, _group_means(points, axes, _nearest(axes, centres))[0]
         if before.shape == centres.shape and np.abs(centres - before).max() <= TOLERANCE:
             break
+    else:
+        log.warning("the segments were still moving after %d passes", MAX_PASSES)
     return points.withColumn("segment", _nearest(axes, np.unique(centres, axis=0)))
 
 

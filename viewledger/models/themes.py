@@ -1,131 +1,86 @@
 """Finding themes in titles, to propose new categories.
 
 Titles are too short to tell subjects from stock phrases. But channels keep to their subjects,
-while filler words are spread over all of them. So words are placed by a correspondence analysis
-of how often each channel uses them, and the words that lie together form a theme. This needs no
-stop words and works in any language, but it does need titles from many channels.
+while filler words are spread over all of them. So words are placed by how often each channel uses
+them (see `word_space`), and the words that lie in one direction form a theme. This needs no stop
+words and works for any number of words in any language, but it does need many channels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.json_text import nested_literal
 from viewledger.functions.words import distinct_words
-from viewledger.models.clustering import find_centres, nearest
-from viewledger.operators.rows import top
+from viewledger.models.word_space import dot, place_words
+from viewledger.operators.rows import top_per_key
+from viewledger.operators.skew import find_hot_keys, lookup_join
+from viewledger.session import run_together
 from viewledger.sources.scratch import checkpointed
 
 THEMES = 12
 KEYWORDS = 10
 
-# Keywords are chosen among this many most frequent words, which bounds the model's matrix.
-VOCABULARY_SIZE = 2_000
-MIN_TITLES = 3
+_RESTARTS = 4
 
 
 def discover_themes(videos: DataFrame, themes: int = THEMES, keywords: int = KEYWORDS) -> DataFrame:
     """One row per theme, by size: a proposed name, its keywords and the videos it would take.
 
-    A video goes to the theme of the first keyword in its title. `share` is of all `videos`.
+    A video goes to the theme whose words weigh most in its title. All words of a theme count for
+    that; `keywords` only says how many are shown. `share` is of all `videos`.
     """
-    titled = videos.withColumn("words", distinct_words(F.col("title")))
-    usage = checkpointed(
-        titled.select("channel_handle", F.explode("words").alias("word"))
-        .groupBy("channel_handle", "word")
-        .count()
+    if themes < 2:
+        raise ValueError(f"there must be at least two themes to tell apart, not {themes}")
+    word = F.explode(distinct_words(F.col("title"))).alias("word")
+    uses = videos.select("video_id", "channel_handle", "view_count", word)
+    usage = checkpointed(uses.groupBy("channel_handle", "word").count())
+    weights = checkpointed(_theme_weights(place_words(usage, themes), themes))
+
+    shown = top_per_key(weights, ["theme"], [F.desc("weight"), "word"], keywords)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    named = shown.groupBy("theme").agg(in_order.alias("keywords"))
+    return named.join(_theme_sizes(uses, weights), "theme").select(
+        F.row_number().over(Window.orderBy(F.desc("videos"), "keywords")).alias("place"),
+        F.initcap(F.get("keywords", 0)).alias("proposed_category"),
+        "keywords",
+        "videos",
+        F.try_divide("videos", F.lit(videos.count())).alias("share"),
+        "avg_views",
     )
-    totals = usage.groupBy("word").agg(F.sum("count").alias("titles"))
-    recurring = totals.where(F.col("titles") >= MIN_TITLES)
-    vocabulary = checkpointed(top(recurring, [F.desc("titles"), "word"], VOCABULARY_SIZE))
-    words = [row.word for row in sorted(vocabulary.collect(), key=lambda row: row.place)]
-    profiles = (
-        usage.join(F.broadcast(vocabulary), "word")
-        .groupBy("channel_handle")
-        .agg(F.collect_list(F.struct("place", "count")).alias("profile"))
-    )
-    groups = _group_words(*_sum_profiles(profiles, len(words)), themes) if words else []
-    return _describe(titled, [[words[index] for index in group[:keywords]] for group in groups])
-
-
-def _sum_profiles(profiles: DataFrame, size: int) -> tuple[np.ndarray, int]:
-    """The sum of `outer(m, m) / sum(m)` over the channels' word counts m, and their number."""
 
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products, channels = np.zeros((size, size)), 0
-        for batch in batches:
-            channels += batch.num_rows
-            for profile in batch["profile"]:
-                places, counts = (field.to_numpy() for field in profile.values.flatten())
-                products[np.ix_(places - 1, places - 1)] += np.outer(counts, counts / counts.sum())
-        yield pa.record_batch(
-            {"word": np.arange(size), "products": list(products), "channels": [channels] * size}
-        )
-
-    partial = profiles.select("profile").mapInArrow(
-        partial_sum, "word bigint, products array<double>, channels bigint"
-    )
-    summed = partial.groupBy("word").agg(
-        Summarizer.sum(array_to_vector(F.col("products"))).alias("products"),
-        F.sum("channels").alias("channels"),
-    )
-    rows = sorted(summed.collect(), key=lambda row: row.word)
-    return np.array([row.products.toArray() for row in rows]), rows[0].channels
 
-
-def _group_words(products: np.ndarray, channels: int, themes: int) -> list[np.ndarray]:
-    """The indexes of each theme's words, the most telling first."""
-    shares = products.sum(axis=0) / products.sum()
-    expected = np.outer(shares, shares)
-    # Scaled so that a word which is spread at random has a variance of about 1. Rounding hides
-    # the order of the distributed sum.
-    covariance = np.round((products - products.sum() * expected) / np.sqrt(expected) / channels, 8)
-    variances = covariance.diagonal()
-    strengths, axes = np.linalg.eigh(covariance - np.diag(np.minimum(variances, 1)))
-    positions = axes[:, -themes:] * np.sqrt(np.maximum(strengths[-themes:], 0))
-    lengths = np.linalg.norm(positions, axis=1)
-
-    beyond_chance = 1 + 2 * np.sqrt(2 / channels)
-    telling = np.flatnonzero((variances > beyond_chance) & (lengths > 0))
-    if not len(telling):
-        return []
-    directions = positions[telling] / lengths[telling, None]
-    centres = find_centres(directions, lengths[telling] ** 2, themes)
-    members = nearest(directions, centres)[0]
-    groups = [(telling[members == index], centres[index]) for index in np.unique(members)]
-    return [group[np.argsort(-positions[group] @ centre)] for group, centre in groups]
-
-
-def _describe(titled: DataFrame, keyword_lists: list[list[str]]) -> DataFrame:
-    theme_of = {word: keywords for keywords in keyword_lists for word in keywords}
-    first_keyword = F.get(F.filter("words", lambda word: word.isin(list(theme_of))), 0)
-    by_keyword = titled.groupBy(first_keyword.alias("keyword")).agg(
-        F.count("*").alias("videos"),
-        F.sum("view_count").alias("views"),
-        F.count("view_count").alias("counted"),
-    )
-    keywords = F.try_element_at(nested_literal(theme_of, "map<string,array<string>>"), "keyword")
-    by_theme = by_keyword.groupBy(keywords.alias("keywords")).agg(
-        F.sum("videos").alias("videos"),
-        F.try_divide(F.sum("views"), F.sum("counted")).alias("avg_views"),
+def _theme_weights(placed: DataFrame, themes: int) -> DataFrame:
+    """Each `word` with its `theme`, by k-means on directions, and its `weight` along that theme."""
+    strong = placed.withColumn("strength", dot("position", "position")).where("strength > 0")
+    direction = F.transform("position", lambda value: value / F.sqrt("strength"))
+    # Sorted, the words give the same themes however the videos were partitioned.
+    words = checkpointed(strong.withColumn("features", array_to_vector(direction)).orderBy("word"))
+    if words.isEmpty():
+        return words.select("word", F.lit(0).alias("theme"), F.lit(0.0).alias("weight"))
+    k_means = partial(KMeans, k=themes, weightCol="strength", predictionCol="theme")
+    fits = (partial(k_means(seed=seed).fit, words) for seed in range(_RESTARTS))
+    best = min(run_together(words.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    centres = [centre.tolist() for centre in best.clusterCenters()]
+    centre = nested_literal(centres, "array<array<double>>")[F.col("theme")]
+    return best.transform(words).select("word", "theme", dot("position", centre).alias("weight"))
+
+
+def _theme_sizes(uses: DataFrame, weights: DataFrame) -> DataFrame:
+    weighed = lookup_join(uses, weights, find_hot_keys(uses, ["word"]), "video_id")
+    video = ["video_id", "view_count"]
+    scores = (
+        weighed.where(F.isnotnull("theme"))
+        .repartition("video_id")
+        .groupBy(*video, "theme")
+        .agg(F.sum("weight").alias("score"))
     )
-    share = F.col("videos") / F.sum("videos").over(Window.partitionBy())
-    return (
-        by_theme.withColumn("share", share)
-        .where(F.isnotnull("keywords"))
-        .select(
-            F.row_number().over(Window.orderBy(F.desc("videos"), "keywords")).alias("place"),
-            F.initcap(F.get("keywords", 0)).alias("proposed_category"),
-            "keywords",
-            "videos",
-            "share",
-            "avg_views",
-        )
+    chosen = scores.groupBy(*video).agg(F.max_by("theme", F.struct("score", "theme")).alias("theme"))
+    return chosen.groupBy("theme").agg(
+        F.count("*").alias("videos"), F.avg("view_count").alias("avg_views")
     )
