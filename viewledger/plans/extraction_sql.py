@@ -1,6 +1,6 @@
 """The queries on the service's responses in SQL."""
 
-from viewledger.plans.common_sql import readable
+from viewledger.plans.common_sql import readable, typed
 
 _RESPONSES = """
 responses AS (
@@ -103,6 +103,92 @@ LEFT JOIN listed USING (run_id, playlist_id)
 LEFT JOIN (SELECT run_id, list(id ORDER BY batch_no, item_no) AS ids FROM extracted GROUP BY 1)
     USING (run_id)"""
 
+EXTRACT_RETRY_JOB = f"""
+WITH RECURSIVE numbered AS (
+    SELECT *, coalesce(status = 200 AND json_type(doc) = 'OBJECT', false) AS usable,
+           row_number() OVER same_call AS first_request,
+           if(lead(response_id) OVER same_call IS NULL, 4, first_request) AS last_request
+    FROM (SELECT DISTINCT *, TRY_CAST(body AS JSON) AS doc FROM api_responses)
+    WINDOW same_call AS (
+        PARTITION BY run_id, endpoint, request_key, if(endpoint = 'playlistItems', page_no, 1)
+        ORDER BY response_id)
+),
+searched AS (
+    SELECT r.*, attempt, a.response_id AS search_id,
+           nullif(doc ->> '$.items[0].id.channelId', '') AS channel_id
+    FROM extract_runs r CROSS JOIN range(1, 5) t(attempt)
+    LEFT JOIN numbered a ON a.run_id = r.run_id AND endpoint = 'search' AND usable
+        AND request_key = nullif(channel_handle, '')
+        AND attempt BETWEEN first_request AND last_request
+),
+attempted AS (
+    SELECT s.*,
+           nullif(doc ->> '$.items[0].contentDetails.relatedPlaylists.uploads', '') AS playlist_id,
+           CASE WHEN coalesce(channel_handle, '') = '' THEN 'empty_name'
+                WHEN search_id IS NULL THEN 'search_failed'
+                WHEN channel_id IS NULL THEN 'not_found'
+                WHEN a.response_id IS NULL THEN 'details_failed'
+                WHEN playlist_id IS NULL THEN 'no_details' END AS error
+    FROM (SELECT *, row_number() OVER (PARTITION BY run_id, channel_id ORDER BY attempt) AS request
+          FROM searched) s
+    LEFT JOIN numbered a ON a.run_id = s.run_id AND endpoint = 'channels' AND usable
+        AND request_key = channel_id AND request BETWEEN first_request AND last_request
+),
+resolved AS (
+    SELECT *, list_filter(list(error) OVER (PARTITION BY run_id ORDER BY attempt),
+                          lambda one: one IS NOT NULL) AS errors
+    FROM attempted
+    QUALIFY attempt = min(if(error IS NULL, attempt, 4)) OVER (PARTITION BY run_id)
+),
+answers AS (FROM numbered WHERE usable AND first_request = 1),
+{_LISTED}, {_ITEMS},
+written AS (
+    SELECT run_id, list(id ORDER BY batch_no, item_no) AS ids
+    FROM resolved JOIN batches USING (run_id, playlist_id)
+    JOIN flattened USING (run_id, request_key) GROUP BY run_id
+)
+SELECT run_id, channel_handle,
+       if(error IS NULL, if(attempt = 1, 'succeeded', 'recovered'), 'failed') AS state,
+       attempt::INT AS attempts, errors,
+       coalesce(error, CASE WHEN coalesce(len(kept), 0) = 0 THEN 'no_videos'
+                            WHEN ids IS NULL THEN 'no_records' ELSE 'written' END) AS outcome,
+       coalesce(len(kept), 0)::INT AS ids_listed, coalesce(len(ids), 0)::INT AS total_videos,
+       coalesce(ids, []) AS video_ids
+FROM resolved LEFT JOIN listed USING (run_id, playlist_id) LEFT JOIN written USING (run_id)"""
+
+VIDEO_LINEAGE_JOB = f"""
+WITH RECURSIVE {EXTRACTED},
+offered AS MATERIALIZED {typed("extracted")},
+loadable AS (
+    FROM offered WHERE run_id NOT IN (SELECT run_id FROM offered WHERE reject_reason IS NOT NULL)
+),
+sources AS (
+    SELECT video_id, first(run_id ORDER BY started_at, run_id) AS source_run_id
+    FROM loadable GROUP BY video_id
+),
+asked AS (
+    SELECT run_id, channel_handle, playlist_id, unnest(kept) AS video_id,
+           (generate_subscripts(kept, 1) - 1) // 50 + 1 AS batch_no
+    FROM resolved JOIN listed USING (run_id, playlist_id)
+),
+answered AS (
+    SELECT run_id, video_id, list_contains(doc ->> '$.items[*].id', video_id) AS returned
+    FROM asked JOIN batches USING (run_id, playlist_id, batch_no)
+    JOIN (FROM answers WHERE endpoint = 'videos') USING (run_id, request_key)
+),
+fates(run_id, video_id, precedence, fate) AS (
+    SELECT source_run_id, video_id, 1, 'loaded' FROM sources
+    UNION ALL SELECT run_id, video_id, 2, 'duplicate' FROM loadable
+    UNION ALL SELECT run_id, video_id, 3, 'rejected' FROM offered WHERE reject_reason IS NOT NULL
+    UNION ALL SELECT run_id, video_id, 4, 'quarantined' FROM offered
+    UNION ALL SELECT run_id, video_id, 5, 'incomplete' FROM answered WHERE returned
+    UNION ALL SELECT run_id, video_id, 6, 'unreturned' FROM answered
+    UNION ALL SELECT run_id, video_id, 7, 'batch_failed' FROM asked
+)
+SELECT run_id, video_id, channel_handle, arg_min(fate, precedence) AS fate, source_run_id
+FROM asked JOIN fates USING (run_id, video_id) LEFT JOIN sources USING (video_id)
+GROUP BY ALL"""
+
 REPLAY_API_CALLS = f"""
 WITH RECURSIVE {_RESPONSES}, {_RESOLVED}, {_LISTED},
 runs AS (
@@ -169,18 +255,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY playlist_id ORDER BY video_id) A
       FROM new_ids)
 GROUP BY ALL"""
 
-
-def _with_sorted_keys(column: str) -> str:
-    member = f"to_json(k) || ':' || json_extract({column}, '/' || k)"
-    members = f"list_transform(list_sort(json_keys({column})), lambda k: {member})"
-    return f"'{{' || coalesce(array_to_string({members}, ','), '') || '}}' AS {column}"
-
-
-FLATTEN_VIDEO_ITEMS = f"""
-WITH {_RESPONSES}, {_ITEMS}
-SELECT * EXCLUDE (request_key)
-         REPLACE ({_with_sorted_keys("snippet")}, {_with_sorted_keys("statistics")})
-FROM flattened"""
+FLATTEN_VIDEO_ITEMS = f"WITH {_RESPONSES}, {_ITEMS} SELECT * EXCLUDE (request_key) FROM flattened"
 
 REJECTED_VIDEO_ITEMS = f"""
 WITH {_RESPONSES}, {_ITEMS}
