@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from viewledger.schemas import WIDE_INTEGER
+
 
 def total(column: Column | str) -> Column:
     """The sum of the non-null values; 0 if there are none."""
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def widened(column: str) -> Column:
+    """An integer column in a type whose sums don't overflow, whatever its values."""
+    return F.col(column).cast(WIDE_INTEGER)
+
+
 def hundredths(column: str) -> Column:
     """A two-place decimal as an integer, whose sums are exact and have room for any table."""
     return (F.col(column) * 100).cast("bigint")

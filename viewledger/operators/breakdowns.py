@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.aggregates import hundredths, mean_of_hundredths, mean_percent, total
+from viewledger.functions.aggregates import (
+    hundredths,
+    mean_of_hundredths,
+    mean_percent,
+    total,
+    widened,
+)
 from viewledger.functions.times import month_start
 from viewledger.operators.percentiles import grouped_percentile, with_count_below
 from viewledger.operators.reports import TOP_VIDEOS, by_views
@@ -19,9 +25,9 @@ ROLLUP_DIMENSIONS = ("publication_month", "content_category", "video_length_cate
 def channel_top_videos(videos: DataFrame, limit: int = TOP_VIDEOS) -> DataFrame:
     """Each channel's most viewed videos, with their share of all its views."""
     keyed = _with_channel_key(videos)
-    totals = keyed.groupBy("channel").agg(F.sum("view_count").alias("channel_views"))
+    totals = keyed.groupBy("channel").agg(F.sum(widened("view_count")).alias("channel_views"))
     listed = top_per_key(keyed, ["channel"], by_views(), limit).join(totals, "channel")
-    channel_views = F.col("channel_views")
+    channel_views = F.col("channel_views").cast("double")
     share = F.when(channel_views > 0, F.col("view_count") / channel_views)
     return listed.select(
         "video_id", "channel_handle", "place", "title", "view_count", share.alias("view_share")

@@ -14,16 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.functions.aggregates import hundredths, mean_of_hundredths, total
+from viewledger.functions.aggregates import hundredths, mean_of_hundredths, total, widened
 from viewledger.functions.times import hour_start, seconds_between
 from viewledger.operators.enrich import with_category, with_engagement
 from viewledger.operators.merge import absent_from
 from viewledger.operators.records import EXTRACTION_ORDER, accepted, normalize
 from viewledger.operators.rows import first_per_key
-from viewledger.operators.skew import broadcast_if_small
 from viewledger.operators.trending import reaches, view_threshold
-from viewledger.schemas import BIGINT, COUNT_COLUMNS, TEXT, THRESHOLD, TIMESTAMP, struct
-from viewledger.session import cached
+from viewledger.schemas import (
+    BIGINT,
+    COUNT_COLUMNS,
+    PERCENT,
+    TEXT,
+    THRESHOLD,
+    TIMESTAMP,
+    WIDE_INTEGER,
+    struct,
+)
+from viewledger.sources.scratch import checkpointed
 from viewledger.sources.tables import TableSet
 from viewledger.streaming.runner import start_stream
 from viewledger.streaming.sinks import KeyedTable, RunningTotals
@@ -49,6 +57,9 @@ ALERTS = struct(
     view_count=BIGINT,
     view_threshold=THRESHOLD,
 )
+_CATEGORISED = struct(
+    video_id=TEXT, content_category=TEXT, view_count=BIGINT, engagement_rate=PERCENT
+)
 
 
 def latest_counts(records: DataFrame) -> DataFrame:
@@ -92,39 +103,43 @@ class CategoryDashboard:
 
     def __init__(self, spark: SparkSession, location: str):
         self.progress = f"{location}/progress"
-        self.videos = KeyedTable(spark, f"{location}/videos", LATEST_COUNTS, "video_id")
+        self.videos = KeyedTable(spark, f"{location}/videos", _CATEGORISED, "video_id")
         self.sums = RunningTotals(
             spark,
             f"{location}/categories",
             struct(content_category=TEXT),
             dict.fromkeys(["videos", "total_views", "rated", "engagement_hundredths"], total),
+            WIDE_INTEGER,
         )
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Starts or resumes the stream."""
-        return start_stream(latest_counts(records), self._apply, self.progress, interval)
+        videos = with_engagement(with_category(latest_counts(records))).select(*_CATEGORISED.names)
+        return start_stream(videos, self._apply, self.progress, interval)
 
     def read(self) -> DataFrame:
-        """The figures as of the last batch."""
-        mean = mean_of_hundredths(F.col("engagement_hundredths"), F.col("rated"))
+        """The figures as of the last batch. Views that add up to more than 64 bits are null."""
+        mean = mean_of_hundredths(F.col("engagement_hundredths").cast("double"), F.col("rated"))
         occupied = self.sums.read().where(F.col("videos") > 0)
         return occupied.select(
-            "content_category", "videos", "total_views", mean.alias("avg_engagement")
+            "content_category",
+            *(F.col(name).try_cast(BIGINT).alias(name) for name in ("videos", "total_views")),
+            mean.alias("avg_engagement"),
         )
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         # The sums go first, because they need the videos' old rows.
-        with cached(changed):
-            before = self.videos.read(keys=broadcast_if_small(changed.select("video_id")))
-            self.sums.add(self._terms(changed, 1).unionByName(self._terms(before, -1)), batch_id)
-            self.videos.upsert(changed, batch_id)
+        changed = checkpointed(changed)
+        before = self.videos.look_up(changed)
+        self.sums.add(self._terms(changed, 1).unionByName(self._terms(before, -1)), batch_id)
+        self.videos.upsert(changed, batch_id)
 
     @staticmethod
     def _terms(videos: DataFrame, sign: int) -> DataFrame:
-        return with_engagement(with_category(videos)).select(
+        return videos.select(
             "content_category",
             F.lit(sign).alias("videos"),
-            (F.col("view_count") * sign).alias("total_views"),
+            (widened("view_count") * sign).alias("total_views"),
             F.when(F.isnotnull("engagement_rate"), sign).alias("rated"),
             (hundredths("engagement_rate") * sign).alias("engagement_hundredths"),
         )

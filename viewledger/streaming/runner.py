@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The number of state stores is fixed at the first start, when a cluster may have hardly any cores.
+MIN_CLUSTER_STORES = 200
+
 
 def start_stream(
     rows: DataFrame,
@@ -23,7 +26,8 @@ def start_stream(
     last batch again.
 
     No stream here forgets a key, so state goes to RocksDB rather than the executors' heaps, in
-    one store per core. Settings of the session take precedence over both.
+    one store per core, and on a cluster at least `MIN_CLUSTER_STORES`. Settings of the session take
+    precedence over both.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
@@ -33,9 +37,10 @@ def start_stream(
         .trigger(**trigger)
     )
     spark = rows.sparkSession
+    least = 1 if spark.sparkContext.master.startswith("local") else MIN_CLUSTER_STORES
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, least)),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     # A stream copies the session's settings as it starts.

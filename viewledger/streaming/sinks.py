@@ -6,39 +6,54 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from viewledger.operators.rows import last_per_key
+from viewledger.operators.skew import broadcast_if_small
 from viewledger.schemas import BIGINT, struct
 from viewledger.sources.tables import Table
 
+# Up to this many wanted keys are collected and handed to the scan, which then skips by them.
+MAX_PUSHED_KEYS = 1_000
+
 
 class KeyedTable:
     """One row per key. Batches append the rows they change, and a read takes the latest of each.
 
-    Once `compact_after` batches have piled up, they are merged.
+    Every `fan_in` batches are merged into one load, every `fan_in` of those into one, and so on.
+    A row is thus rewritten only a logarithmic number of times. Merged loads are sorted by key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, compact_after: int = 16
+        self, spark: SparkSession, path: str, schema: StructType, key: str, fan_in: int = 8
     ):
         self.table = Table(spark, path, struct(schema, batch_id=BIGINT))
         self.columns = schema.names
         self.key = key
-        self.compact_after = compact_after
+        self.fan_in = fan_in
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or only those whose key is in `keys`."""
-        rows = self.table.read()
-        if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._latest(self.table.read()).select(*self.columns)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of `keys`. For a few keys, only the pages that may hold them are read."""
+        keys, rows = keys.select(self.key), self.table.read()
+        if len(few := keys.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+            rows = rows.where(F.col(self.key).isin([key for (key,) in few]))
+        else:
+            rows = rows.join(broadcast_if_small(keys), self.key, "left_semi")
         return self._latest(rows).select(*self.columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Records `rows`, which have one row per key, as the changes of a batch."""
         self.table.append(_of_batch(rows, batch_id))
-        if len(self.table.folders()) >= self.compact_after:
-            self.table.replace(self._latest(self.table.read()))
+        # There is a load for each unit in the digits of the number of batches, in base `fan_in`.
+        loads, batches = 0, batch_id + 1
+        while batches:
+            loads, batches = loads + batches % self.fan_in, batches // self.fan_in
+        if len(self.table.folders()) > loads:
+            self.table.merge_loads(loads - 1, lambda some: self._latest(some).orderBy(self.key))
         self.table.reclaim()
 
     def _latest(self, rows: DataFrame) -> DataFrame:
@@ -57,11 +72,13 @@ class RunningTotals:
         path: str,
         key: StructType,
         figures: Mapping[str, Callable[[str], Column]],
+        kind: DataType = BIGINT,
     ):
-        schema = struct(key, **dict.fromkeys(figures, BIGINT), batch_id=BIGINT)
+        schema = struct(key, **dict.fromkeys(figures, kind), batch_id=BIGINT)
         self.table = Table(spark, path, schema)
         self.key = key.names
         self.figures = figures
+        self.kind = kind
 
     def read(self) -> DataFrame:
         """The figures as of the last batch."""
@@ -73,7 +90,7 @@ class RunningTotals:
             # A stream saves its state only as the batch is computed, so that cannot be skipped.
             terms.write.format("noop").mode("append").save()
             return
-        merged = (merge(name).cast(BIGINT).alias(name) for name, merge in self.figures.items())
+        merged = (merge(name).cast(self.kind).alias(name) for name, merge in self.figures.items())
         totals = terms.unionByName(self.read()).groupBy(*self.key).agg(*merged)
         self.table.replace(_of_batch(totals, batch_id))
         self.table.reclaim()
