@@ -33,24 +33,15 @@ def exact_percentile(rows: DataFrame, column: str, percent: int) -> Decimal | No
     Every pass scans one column and collects a histogram of bounded size. Two or three passes do
     for any realistic count, and six for the whole 64-bit range.
     """
-    value = F.col(column)
-    cells = _histogram(rows.where(value.isNotNull()), column, _band(value))
-    if not cells:
-        return None
-    rank, remainder = divmod((sum(cell.size for cell in cells) - 1) * percent, 100)
-    while True:
-        ends = list(accumulate(cell.size for cell in cells))
-        index = bisect_right(ends, rank)
-        size, low, high = cells[index]
-        if rank == ends[index] - 1:
-            following = cells[index + 1].low if remainder else high
-            return high + Decimal((following - high) * remainder) / 100
-        if low == high:
-            return Decimal(low)
-        rank -= ends[index] - size
-        shift = max((high - low).bit_length() - BITS_PER_PASS, 0)
-        inside = rows.where(value.between(low, high))
-        cells = _histogram(inside, column, F.shiftright(value - low, shift))
+    return counted_percentile(rows, column, percent)[1]
+
+
+def counted_percentile(rows: DataFrame, column: str, percent: int) -> tuple[int, Decimal | None]:
+    """The number of values in `column`, which the first pass tells, and `exact_percentile`."""
+    cells = _histogram(rows.where(F.isnotnull(column)), column, _band(F.col(column)))
+    count = sum(cell.size for cell in cells)
+    position = divmod((count - 1) * percent, 100)
+    return count, _narrow_down(rows, column, cells, *position) if cells else None
 
 
 def grouped_percentile(rows: DataFrame, hot: HotKeys, column: str, percent: int) -> DataFrame:
@@ -94,6 +85,24 @@ def with_count_below(counts: DataFrame, by: Sequence[str], column: str) -> DataF
     return ranked.select(*counts.columns, "below", "tied")
 
 
+def _narrow_down(rows: DataFrame, column: str, cells: list[Row], rank: int, remainder: int) -> Decimal:
+    """The value `remainder` percent of the way from that at `rank` to the next."""
+    value = F.col(column)
+    while True:
+        ends = list(accumulate(cell.size for cell in cells))
+        index = bisect_right(ends, rank)
+        size, low, high = cells[index]
+        if rank == ends[index] - 1:
+            following = cells[index + 1].low if remainder else high
+            return high + Decimal((following - high) * remainder) / 100
+        if low == high:
+            return Decimal(low)
+        rank -= ends[index] - size
+        shift = max((high - low).bit_length() - BITS_PER_PASS, 0)
+        inside = rows.where(value.between(low, high))
+        cells = _histogram(inside, column, F.shiftright(value - low, shift))
+
+
 def _rank(percent: int) -> Column:
     """The whole part of the percentile's position among `n` values."""
     return F.expr(f"(n - 1) * {percent:d} div 100")

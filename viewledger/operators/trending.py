@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from viewledger.functions.aggregates import total
 from viewledger.functions.json_text import nested_literal
 from viewledger.functions.times import midnight
 from viewledger.operators.percentiles import (
+    counted_percentile,
     exact_percentile,
     grouped_percentile,
     percentile_of_counts,
@@ -30,8 +32,8 @@ from viewledger.sources.scratch import checkpointed
 TRENDING_PERCENT = 90
 WINDOW_DAYS = 30
 
-# Bounds the thresholds that one backfill collects and broadcasts.
-MAX_BACKFILL_DAYS = 1_000
+# A backfill works through this many days at a time, whose thresholds it collects and broadcasts.
+BACKFILL_DAYS_PER_SCAN = 1_000
 
 
 def is_recent(now: datetime, window_days: int = WINDOW_DAYS) -> Column:
@@ -55,13 +57,23 @@ def reaches(threshold: Decimal | None) -> Column:
     return views.isNotNull() & (views >= math.ceil(threshold))
 
 
+def reaches_only_one(first: Decimal | None, second: Decimal | None) -> Column:
+    """Whether a video's flag differs under two thresholds, as a range that a scan can prune by."""
+    given = [threshold for threshold in (first, second) if threshold is not None]
+    if len(given) < 2:
+        return reaches(min(given, default=None))
+    return reaches(min(given)) & (F.col("view_count") < math.ceil(max(given)))
+
+
 def threshold_summary(
     videos: DataFrame, now: datetime, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
     """One row: the number of videos that set the threshold, and the threshold."""
-    return videos.where(is_recent(now, window_days)).agg(
-        F.count("view_count").alias("window_videos"),
-        F.lit(view_threshold(videos, now, window_days)).cast(THRESHOLD).alias("view_threshold"),
+    recent = videos.where(is_recent(now, window_days))
+    count, threshold = counted_percentile(recent, "view_count", TRENDING_PERCENT)
+    return videos.sparkSession.range(1, numPartitions=1).select(
+        F.lit(count).cast("bigint").alias("window_videos"),
+        F.lit(threshold).cast(THRESHOLD).alias("view_threshold"),
     )
 
 
@@ -89,12 +101,20 @@ def backfill_thresholds(
     """The threshold and the number of trending videos on each day from `first_day` until `now`.
 
     A day knows the videos published up to the time of day of `now`, with their stored views.
-    All days are computed together, from one scan of the table.
+    One scan of the table serves `BACKFILL_DAYS_PER_SCAN` days.
     """
+    if first_day > now.date():
+        raise ValueError(f"a backfill cannot start on {first_day}, which is after now")
+    later = range(BACKFILL_DAYS_PER_SCAN, (now.date() - first_day).days + 1, BACKFILL_DAYS_PER_SCAN)
+    starts = [first_day, *(first_day + timedelta(days) for days in later)]
+    ends = [datetime.combine(start - timedelta(1), now.time()) for start in starts[1:]] + [now]
+    parts = (_backfill(videos, start, end, window_days) for start, end in zip(starts, ends))
+    return reduce(DataFrame.union, parts)
+
+
+def _backfill(videos: DataFrame, first_day: date, now: datetime, window_days: int) -> DataFrame:
     last_day = now.date()
     day_count = (last_day - first_day).days + 1
-    if not 0 < day_count <= MAX_BACKFILL_DAYS:
-        raise ValueError(f"a backfill covers 1 to {MAX_BACKFILL_DAYS} days, not {day_count}")
     spans = checkpointed(_day_spans(videos, first_day, now, window_days))
 
     in_window = spans.where(F.col("known_from") <= F.col("recent_until"))
