@@ -8,15 +8,32 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.building import DAY, NOW, TICK, extract_file, frame, item, mapping, page, record, rows_of
-from tests.comparison import assert_matches_sql
+from tests.building import (
+    DAY,
+    NOW,
+    TICK,
+    channel_details,
+    extract_file,
+    frame,
+    item,
+    mapping,
+    page,
+    record,
+    response,
+    rows_of,
+    search_hit,
+    write_inputs,
+)
 from viewledger import schemas
 from viewledger.jobs.extract import ExtractOutput, export_records, extract
+from viewledger.jobs.lineage import write_lineage
 from viewledger.jobs.nightly import NightlySettings, run_nightly
 from viewledger.jobs.retention import EnvelopeStore, FileStore
-from viewledger.plans.extracts import write_extract_envelopes
-from viewledger.plans.extracts_sql import WRITE_EXTRACT_ENVELOPES
+from viewledger.jobs.retry import RetryOutput, extract_with_retries
+from viewledger.plans import extracts, loading
+from viewledger.sources.service import RecordedSequence
 
 
 def responses(spark, items_by_run):
@@ -120,23 +137,127 @@ def test_exported_records_keep_their_snippet_and_replace_the_output(spark, tmp_p
     assert [(video["id"], video["snippet"]) for video in envelope["videos"]] == [("new", snippet)]
 
 
-def test_an_oversized_extract_is_written_in_parts(crowded_spark, awkward_dir, tmp_path):
-    listed = write_extract_envelopes(crowded_spark, awkward_dir, str(tmp_path), part_size=2)
-    assert_matches_sql(listed, awkward_dir, WRITE_EXTRACT_ENVELOPES)
-    assert max(row.total_videos for row in listed.collect()) > 2
-    assert {len(envelope["videos"]) for _, envelope in written_json(listed)} == {1, 2}
+def test_a_large_extract_is_still_one_envelope(spark, tmp_path):
+    rows = [record(1, f"v{n}", item_no=n) | {"record_id": n} for n in range(20_001)]
+    written = export_records(frame(spark, rows, schemas.VIDEO_RECORDS), str(tmp_path))
+    [(_, envelope)] = written_json(written)
+    assert envelope["total_videos"] == 20_001
+    assert [video["id"] for video in envelope["videos"]] == [row["id"] for row in rows]
+
+
+def test_the_bodies_of_other_runs_are_never_looked_at(spark, tmp_path):
+    answers = responses(spark, dict.fromkeys([1, 2, 3, 4], [item("a")]))
+    answers.write.parquet(str(tmp_path / "responses"))
+    trap = F.when(F.col("run_id").isin(1, 3), F.col("body")).otherwise(F.raise_error("looked at"))
+    trapped = spark.read.parquet(str(tmp_path / "responses")).withColumn("body", trap)
+    wanted = runs(spark, (1, "Café", NOW), (3, "Café", NOW))
+    outcomes = extract(wanted, trapped, ExtractOutput(spark, str(tmp_path)))
+    assert mapping(outcomes, "run_id", "outcome") == {1: "written", 3: "written"}
+
+
+def test_failed_attempts_are_retried_and_only_failed_runs_start_again(spark, tmp_path):
+    sound = [
+        ("search", "Café", search_hit("c")),
+        ("channels", "c", channel_details("p")),
+        ("playlistItems", "p", page("a")),
+        ("videos", "a", {"items": [item("a")]}),
+    ]
+    outages = {1: [], 2: [("search", "Café", None), ("channels", "c", None)], 3: [("videos", "a", None)]}
+
+    def service(calls_by_run):
+        calls = [(run_id, call) for run_id, of_run in calls_by_run.items() for call in of_run]
+        rows = [response(n, *call, run_id=run_id) for n, (run_id, call) in enumerate(calls)]
+        return RecordedSequence(frame(spark, rows * 2, schemas.API_RESPONSES), max_requests=4)
+
+    started, output = runs(spark, *((n, "Café", NOW) for n in (1, 2, 3, 4))), RetryOutput(spark, str(tmp_path))
+    states = extract_with_retries(started, service({n: bad + sound for n, bad in outages.items()}), output)
+    expected = [
+        (1, "succeeded", 1, [], "written"),
+        (2, "recovered", 3, ["search_failed", "details_failed"], "written"),
+        (3, "succeeded", 1, [], "no_records"),
+        (4, "failed", 4, ["search_failed"] * 4, "search_failed"),
+    ]
+    assert rows_of(states, "run_id", "state", "attempts", "errors", "outcome") == expected
+    retried = [(2, 1), (2, 2), (4, 1), (4, 2), (4, 3)]
+    notices = rows_of(output.notices.read(), "run_id", "attempt", "notice")
+    assert notices == [*((*one, "retry") for one in retried), (4, 4, "failure")]
+
+    states = extract_with_retries(started, service({4: sound}), output)
+    expected[3] = (4, "succeeded", 1, [], "written")
+    assert rows_of(states, "run_id", "state", "attempts", "errors", "outcome") == expected
+    assert rows_of(output.envelopes.read(), "run_id") == [(1,), (2,), (4,)]
+
+
+def test_waits_between_attempts_double_up_to_half_an_hour(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("viewledger.jobs.retry._finish", lambda *_: None)
+    silent, waits = RecordedSequence(frame(spark, [], schemas.API_RESPONSES), 5), []
+    output = RetryOutput(spark, str(tmp_path))
+    extract_with_retries(runs(spark, (1, "Café", NOW)), silent, output, 4, sleep=waits.append)
+    assert waits == [300, 600, 1200, 1800]
+
+
+def test_lineage_names_the_stage_at_which_each_video_was_lost(spark, tmp_path):
+    uncountable = item("e", statistics={"viewCount": "many"})
+    listings = {
+        1: ("abca", [item("a"), item("b", snippet=None)]),
+        2: ("a", [item("a")]),
+        3: ("ae", [item("a"), uncountable]),
+        4: ("af", None),
+    }
+    rows = []
+    for run_id, (ids, items) in listings.items():
+        calls = [
+            ("search", "Café", search_hit("c")),
+            ("channels", "c", channel_details("p")),
+            ("playlistItems", "p", page(ids)),
+            ("videos", ",".join(ids), items and {"items": items}),
+        ]
+        rows += [response(10 * run_id + n, *call, run_id=run_id) for n, call in enumerate(calls)]
+    started = runs(spark, *((n, "Café", NOW - (n == 3) * DAY) for n in listings))
+    lineage = write_lineage(started, frame(spark, rows, schemas.API_RESPONSES), str(tmp_path))
+    assert rows_of(lineage.drop("channel_handle")) == [
+        (1, "a", "loaded", 1),
+        (1, "b", "incomplete", None),
+        (1, "c", "unreturned", None),
+        (2, "a", "duplicate", 1),
+        (3, "a", "quarantined", 1),
+        (3, "e", "rejected", None),
+        (4, "a", "batch_failed", 1),
+        (4, "f", "batch_failed", None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("query", "expired", "store"),
+    [
+        (extracts.extract_retention_job, "sum(expired_files)", "."),
+        (extracts.raw_record_retention, "sum(expired_rows)", "."),
+        (loading.daily_master_job, "sum(value) FILTER (WHERE item = 'expired')", "file_store"),
+    ],
+)
+def test_expired_data_leaves_the_disk_and_never_comes_back(spark, tmp_path, query, expired, store):
+    times = list(enumerate([NOW - 9 * DAY, NOW - 7 * DAY - TICK, NOW - 7 * DAY]))
+    data_dir = write_inputs(
+        tmp_path / "data",
+        extract_files=[extract_file(n, [], modified_at=time) for n, time in times],
+        video_records=[record(n, "a", extracted_at=time) for n, time in times],
+    )
+    for count in (2, 0):
+        result = query(spark, data_dir, str(tmp_path / "output"))
+        assert result.selectExpr(expired).first()[0] == count
+        assert spark.read.parquet(str(tmp_path / "output" / store)).count() == 1
 
 
 def test_nightly_settings_report_all_their_faults():
     with pytest.raises(ValueError, match="output must.*keep_days cannot"):
-        NightlySettings(output="", file_store="store", now=NOW, keep_days=-1)
+        NightlySettings(output="", now=NOW, keep_days=-1)
 
 
 def test_the_nightly_clean_up_follows_a_failed_stage(spark, tmp_path):
-    settings = NightlySettings(str(tmp_path / "output"), str(tmp_path / "store"), NOW)
+    settings = NightlySettings(str(tmp_path / "output"), NOW)
     files = [extract_file(1, [], modified_at=NOW - 10 * DAY), extract_file(2, [])]
-    store = FileStore(spark, settings.file_store).add(frame(spark, files, schemas.EXTRACT_FILES))
+    store = FileStore(spark, f"{tmp_path}/store").add(frame(spark, files, schemas.EXTRACT_FILES))
     unfit = spark.range(1)
     with pytest.raises(PySparkException):
-        run_nightly(unfit, unfit, unfit, unfit, settings)
+        run_nightly(unfit, unfit, unfit, unfit, store, settings)
     assert mapping(store.table.read(), "file_id", "content") == {2: "[]"}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import date
 
 import pytest
@@ -18,17 +19,20 @@ from tests.building import (
     raw,
     record,
     rows_of,
+    spoil,
     video,
     write_inputs,
 )
 from viewledger.jobs import load, staging
 from viewledger.jobs.core import AuditedCore, extend_core, rebuild_core, upsert_core
 from viewledger.jobs.dashboard import publish_dashboard
+from viewledger.jobs.export import export_csv
 from viewledger.jobs.layout import MonthlyCore
 from viewledger.jobs.retention import FileStore, RecordStore
 from viewledger.operators import records
 from viewledger.operators.enrich import with_analytics
 from viewledger.operators.merge import KeyViolation
+from viewledger.operators.reports import published_between
 from viewledger.plans.defaults import starting_warehouse
 from viewledger.plans.extracts import read_extract_files
 from viewledger.schemas import CORE_VIDEOS, EXTRACT_FILES, STAGING_VIDEOS, VIDEO_RECORDS
@@ -131,6 +135,63 @@ def test_a_late_record_does_not_undo_an_earlier_refresh(spark, warehouse):
         assert rows_of(refreshed, "view_count", "action") == [(views, action)]
 
 
+def extracted(file_id, days_ago):
+    """A file in which the video has as many views as the extraction is days old."""
+    when = (NOW - days_ago * DAY).isoformat()
+    content = envelope(raw("a", views=str(days_ago))) | {"extraction_date": when}
+    return extract_file(file_id, content)
+
+
+@pytest.mark.parametrize("loads", [[[1, 2]], [[1], [2]], [[2], [1]]])
+def test_a_late_file_of_an_older_extraction_loses(spark, warehouse, loads):
+    files = {1: extracted(1, days_ago=2), 2: extracted(2, days_ago=5)}
+    for numbers in loads:
+        arrived = frame(spark, map(files.get, numbers), EXTRACT_FILES)
+        staging.load_files(arrived, warehouse, refresh=True)
+    assert rows_of(warehouse.staging.read(), "view_count", "source_time") == [(2, NOW - 2 * DAY)]
+
+
+def test_files_and_records_are_ranked_by_the_same_clock(spark, warehouse):
+    newer = record(1, "a", views="3", extracted_at=NOW - 3 * DAY)
+    staging.load_records(frame(spark, [newer], VIDEO_RECORDS), warehouse, refresh=True)
+    undated = extract_file(3, [raw("a", views="0")])
+    for file, views in [(extracted(1, days_ago=4), 3), (extracted(2, days_ago=2), 2), (undated, 0)]:
+        staging.load_files(frame(spark, [file], EXTRACT_FILES), warehouse, refresh=True)
+        assert rows_of(warehouse.staging.read(), "view_count") == [(views,)]
+
+
+def test_a_lookup_finds_a_video_under_its_new_date_and_reads_only_its_months(spark, tmp_path):
+    june, july = NOW - 40 * DAY, NOW - 10 * DAY
+    before = {"moved in": june, "moved out": july, "dated": None, "undated": july, "unstaged": july}
+    after = {"moved in": july, "moved out": june, "dated": july, "undated": None}
+    stored, staged = ([video(n, published_at=at) for n, at in d.items()] for d in (before, after))
+    data_dir = write_inputs(tmp_path / "data", staging_videos=staged, core_videos=stored)
+    warehouse = starting_warehouse(spark, data_dir, str(tmp_path))
+
+    def found(first_day, last_day):
+        return {row.video_id for row in warehouse.read_core(first_day, last_day).collect()}
+
+    assert found(july.date(), july.date()) == {"moved out", "undated", "unstaged"}
+    rebuild_core(warehouse, NOW)
+    assert warehouse.read_core().count() == 5
+    spoil(f for f in tmp_path.glob("core/**/*.parquet") if not f.parent.name.endswith("2024-07-01"))
+    assert found(july.date(), july.date()) == {"moved in", "dated", "unstaged"}
+    assert found(date(2024, 7, 31), date(2024, 7, 1)) == set()
+
+
+def test_a_csv_export_loses_no_character(spark, tmp_path):
+    titles = [None, "", "null", '"', '""', " a, b ", "\\", '\\"', "#x", "a\nb\r\nc\r", "\r", "\t", "🎬"]
+    titles += ["\ufeff", '\x00"\x00', "\\N"]
+    rows = [video(f"{title}", title=title, published_at=NOW + TICK) for title in titles]
+    core = with_analytics(frame(spark, rows, CORE_VIDEOS), NOW).coalesce(1)
+    for _ in range(2):
+        exported = export_csv(core, str(tmp_path))
+    assert rows_of(exported) == rows_of(core, *exported.columns)
+    with open(max(tmp_path.glob("*/*.csv")), newline="", encoding="utf-8") as file:
+        by_python = [(row["title"], row["published_at"]) for row in csv.DictReader(file)]
+    assert by_python == [(title or "", "2024-08-02T12:00:00.000001") for title in titles]
+
+
 def test_strict_typing_stops_at_a_bad_record(spark):
     rows = [record(1, "a"), record(2, "b", published_at="soon")]
     assert records.normalize(frame(spark, rows[:1], VIDEO_RECORDS), strict=True).count() == 1
@@ -199,16 +260,18 @@ def test_a_date_range_of_the_monthly_layout_touches_only_its_months(spark, enric
 
 
 @pytest.mark.parametrize(
-    ("filters", "shown"),
+    ("last_day", "categories", "shown"),
     [
-        ({}, ["august", "july", "june"]),
-        ({"first_day": None}, ["august", "july", "june", "undated"]),
-        ({"last_day": date(2024, 7, 31), "categories": ["Challenge"]}, ["june"]),
+        (date.max, [], ["august", "july", "june"]),
+        (None, [], ["august", "july", "june", "undated"]),
+        (date(2024, 7, 31), ["Challenge"], ["june"]),
     ],
 )
-def test_dashboard_filters_spare_the_health_panel(spark, enriched, tmp_path, filters, shown):
-    output = TableSet(spark, str(tmp_path))
-    publish_dashboard(enriched, output, NOW, **filters)
+def test_dashboard_filters_spare_the_health_panel(
+    spark, enriched, tmp_path, last_day, categories, shown
+):
+    output, in_range = TableSet(spark, str(tmp_path)), published_between(enriched, date.min, last_day)
+    publish_dashboard(enriched, in_range, output, NOW, categories)
     tables = output.read()
     assert rows_of(tables["performance_points"], "video_id") == [(name,) for name in shown]
     assert rows_of(tables["trending_videos"], "views_text") == [("5,000",)] * ("august" in shown)

@@ -9,14 +9,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from tests.building import NOW, envelope, frame, mapping, raw, rows_of
+from tests.building import (
+    NOW,
+    envelope,
+    extract_file,
+    frame,
+    mapping,
+    raw,
+    record,
+    rows_of,
+    write_inputs,
+)
 from tests.comparison import assert_matches_sql
-from viewledger.plans import streams_sql
+from viewledger.plans import loading, streams, streams_sql
 from viewledger.schemas import INT, TEXT, struct
 from viewledger.sources.extract_folder import stream_extract_folder
 from viewledger.sources.inputs import input_path, read_input, stream_input
 from viewledger.sources.warehouse import Warehouse
-from viewledger.streaming import records
+from viewledger.streaming import load, records
 from viewledger.streaming.load import start_loading
 from viewledger.streaming.sinks import KeyedTable
 
@@ -96,13 +106,52 @@ def test_a_stream_of_a_missing_table_is_refused(spark, tmp_path):
         stream_input(spark, str(tmp_path), "video_records")
 
 
-def test_a_keyed_table_compacts_and_shrugs_off_a_replay(spark, tmp_path):
+def test_a_keyed_table_merges_only_its_newest_loads_and_shrugs_off_a_replay(spark, tmp_path):
     schema = struct(key=TEXT, n=INT)
-    table = KeyedTable(spark, str(tmp_path), schema, "key", compact_after=3)
-    for batch_id, keys in [(0, "ab"), (1, "bc"), (2, "c"), (2, "c")]:
+    table, loads = KeyedTable(spark, str(tmp_path), schema, "key", fan_in=3), []
+    for batch_id, keys in [(0, "ab"), (1, "bc"), (2, "c"), (2, "c"), (3, "d"), (4, "a"), (5, "d")]:
         table.upsert(frame(spark, [(key, batch_id) for key in keys], schema), batch_id)
-    assert rows_of(table.read()) == [("a", 0), ("b", 1), ("c", 2)]
-    assert len(table.table.folders()) == 2
+        loads.append(table.table.folders())
+    assert rows_of(table.read()) == [("a", 4), ("b", 1), ("c", 2), ("d", 5)]
+    assert list(map(len, loads)) == [1, 2, 1, 1, 2, 3, 2]
+    assert loads[-1][:1] == loads[3]
+
+
+@pytest.mark.parametrize("unknown", [0, 2000])
+def test_a_few_keys_are_looked_up_in_the_scan_and_many_by_a_join(spark, tmp_path, capsys, unknown):
+    schema = struct(key=TEXT, n=INT)
+    table = KeyedTable(spark, str(tmp_path), schema, "key")
+    table.upsert(frame(spark, [("a", 1), ("b", 2), ("c", 3)], schema), 0)
+    found = table.look_up(frame(spark, zip(["a", "c", *map(str, range(unknown))]), "key string"))
+    assert rows_of(found) == [("a", 1), ("c", 3)]
+    found.explain()
+    assert ("PushedFilters: [In(key" in capsys.readouterr().out) == (not unknown)
+
+
+def test_views_beyond_64_bits_do_not_stop_the_category_stream(spark, tmp_path):
+    rows = [record(n, name, views=str(2**62)) for n, name in enumerate("ab")]
+    live = streams.stream_category_dashboard(spark, write_inputs(tmp_path, video_records=rows))
+    assert rows_of(live) == [("Entertainment", 2, None, 0.0)]
+
+
+def test_a_restarted_backlog_reads_no_finished_file_again(spark, tmp_path, monkeypatch):
+    load_files, parsed = load.load_files, []
+
+    def noting(batch, warehouse):
+        parsed.append(rows_of(batch, "file_id"))
+        if len(parsed) == 2:
+            raise InterruptedError
+        return load_files(batch, warehouse)
+
+    monkeypatch.setattr(load, "load_files", noting)
+    files = [extract_file(n, [raw("a", views=str(n)), raw(f"v{n}")]) for n in (1, 2, 3)]
+    data_dir, output = write_inputs(tmp_path / "data", extract_files=files), str(tmp_path / "w")
+    with pytest.raises(StreamingQueryException):
+        loading.incremental_load_stream(spark, data_dir, output)
+    for _ in range(2):
+        core = loading.incremental_load_stream(spark, data_dir, output)
+    assert parsed == [[(1,)], [(2,)], [(2,)], [(3,)]]
+    assert mapping(core, "video_id", "view_count") == {"a": 1, "v1": 1000, "v2": 1000, "v3": 1000}
 
 
 def test_landed_files_keep_core_current_across_a_stop(spark, tmp_path, monkeypatch):

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 import os
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -17,7 +18,10 @@ from viewledger import schemas
 from viewledger.functions.categories import CATEGORIES
 from viewledger.functions.times import utc_now, utc_time
 from viewledger.jobs import core, dashboard, extract, fetch, load, nightly, quality, staging
+from viewledger.jobs.export import export_csv
+from viewledger.jobs.lineage import write_lineage
 from viewledger.jobs.retention import KEEP_DAYS, EnvelopeStore, FileStore, RecordStore
+from viewledger.jobs.retry import RETRIES, RetryOutput, extract_with_retries
 from viewledger.operators.playlists import MAX_VIDEOS
 from viewledger.operators.reports import with_display_headers
 from viewledger.operators.service_usage import DAILY_QUOTA
@@ -27,6 +31,7 @@ from viewledger.sources.client import Client, HttpTransport
 from viewledger.sources.database import Database
 from viewledger.sources.extract_folder import read_extract_folder, stream_extract_folder
 from viewledger.sources.inputs import file_stream
+from viewledger.sources.service import CONNECTIONS, LiveService
 from viewledger.sources.tables import Publication, TableSet, read_table
 from viewledger.sources.warehouse import Warehouse
 from viewledger.streaming import records
@@ -61,6 +66,7 @@ OPTIONS = {
     },
     "--now": {"type": utc_time, "help": "ISO time of the run, in UTC by default; else the clock"},
     "--cap": {"type": int, "default": MAX_VIDEOS, "help": "most videos per extraction"},
+    "--retries": {"type": int, "default": RETRIES, "help": "further attempts at a failed run"},
     "--keep-days": {"type": int, "default": KEEP_DAYS, "help": "days for which raw data is kept"},
     "--strict": {"action": "store_true", "help": "stop at a ratio that doesn't fit its column"},
     "--refresh": {"action": "store_true", "help": "let newer records update staged videos"},
@@ -93,8 +99,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Runs one command and returns its exit code."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "fetch" and not os.environ.get(API_KEY_VARIABLE):
-        parser.error(f"fetch needs the service's key in ${API_KEY_VARIABLE}")
+    if "base_url" in args and not os.environ.get(API_KEY_VARIABLE):
+        parser.error(f"{args.command} needs the service's key in ${API_KEY_VARIABLE}")
     if args.command == "watch" and args.live_table == "alerts" and not args.staging:
         parser.error("alerts need --staging, from which they take the threshold")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -134,10 +140,9 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 @_command("fetch", "--runs", "--responses", "--base-url", "--quota", "--cap")
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Call the live service for the runs, within the quota, and land its responses."""
-    caller = Client(HttpTransport(args.base_url, os.environ[API_KEY_VARIABLE]))
     landed = fetch.response_table(spark, args.responses)
     runs = read_table(spark, args.runs, schemas.EXTRACT_RUNS)
-    states = fetch.fetch_within_quota(runs, caller, landed, args.quota, cap=args.cap)
+    states = fetch.fetch_within_quota(runs, _caller(args), landed, args.quota, cap=args.cap)
     _show(states.groupBy("state").agg({"*": "count", "failures": "sum", "units": "sum"}))
 
 
@@ -149,6 +154,22 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
     _show(outcomes.groupBy("outcome").count())
 
 
+@_command("extract-live", "--runs", "--base-url", "--output", "--retries", "--cap")
+def _extract_live(spark: SparkSession, args: Namespace) -> None:
+    """Extract straight from the live service, retrying the runs that fail. No quota is kept."""
+    runs = read_table(spark, args.runs, schemas.EXTRACT_RUNS)
+    service, output = LiveService(_caller(args), CONNECTIONS), RetryOutput(spark, args.output)
+    states = extract_with_retries(runs, service, output, args.retries, args.cap, time.sleep)
+    _show(states.groupBy("state", "outcome").count())
+
+
+@_command("lineage", "--runs", "--responses", "--output", "--cap")
+def _lineage(spark: SparkSession, args: Namespace) -> None:
+    """Write which run supplied each listed video, or where the video was lost."""
+    lineage = write_lineage(*_runs_and_responses(spark, args), args.output, args.cap)
+    _show(lineage.groupBy("fate").count())
+
+
 @_command("load", "--extracts", "--stored-as", "--warehouse", "--refresh", "--now", "--strict")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load extracts into staging and core, then check both."""
@@ -211,10 +232,11 @@ def _scan(spark: SparkSession, args: Namespace) -> None:
 )
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Extract, run the quality checks and expire old extract files."""
-    settings = nightly.NightlySettings(args.output, args.store, _now(args), args.keep_days)
+    settings = nightly.NightlySettings(args.output, _now(args), args.keep_days)
     warehouse = _existing_warehouse(spark, args)
     tables = warehouse.read_core(), warehouse.staging.read()
-    _show(nightly.run_nightly(*_runs_and_responses(spark, args), *tables, settings))
+    store = FileStore(spark, args.store)
+    _show(nightly.run_nightly(*_runs_and_responses(spark, args), *tables, store, settings))
     quality.require_passed(settings.quality_report(spark).read())
 
 
@@ -223,18 +245,25 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
 )
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write every dashboard report as a table."""
-    tables = dashboard.publish_dashboard(
-        _existing_warehouse(spark, args).read_core(),
-        TableSet(spark, args.output),
-        _now(args),
-        args.first_day,
-        args.last_day,
-        args.categories,
-    )
+    videos = _existing_warehouse(spark, args).core_snapshot(args.first_day, args.last_day)
+    output = TableSet(spark, args.output)
+    tables = dashboard.publish_dashboard(*videos, output, _now(args), args.categories)
     _show(tables["headline_metrics"])
     _show(with_display_headers(tables["top_by_views"].orderBy("place")))
 
 
+@_command("lookup", "--warehouse", "--first-day", "--last-day", "--save", "--format")
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """List the videos published in a range of days, reading only its months."""
+    _deliver(_existing_warehouse(spark, args).read_core(args.first_day, args.last_day), args)
+
+
+@_command("export-csv", "--warehouse", "--output")
+def _export_csv(spark: SparkSession, args: Namespace) -> None:
+    """Write core as CSV files, replacing an earlier export."""
+    export_csv(_existing_warehouse(spark, args).read_core(), args.output)
+
+
 @_command("publish", "--warehouse", "--url", "--user", "--table")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Copy core into a relational database, replacing the table's rows."""
@@ -257,7 +286,7 @@ def _archive_records(spark: SparkSession, args: Namespace) -> None:
 
 @_command("expire", "kind", "--store", "--keep-days", "--now")
 def _expire(spark: SparkSession, args: Namespace) -> None:
-    """Take old raw data out of a store."""
+    """Take old raw data out of a store. Its folders then await removal: see `superseded`."""
     store = STORES[args.kind](spark, args.store)
     _show(store.expire(_now(args), args.keep_days).orderBy(1))
 
@@ -292,6 +321,10 @@ def _now(args: Namespace) -> datetime:
     return args.now or utc_now()
 
 
+def _caller(args: Namespace) -> Client:
+    return Client(HttpTransport(args.base_url, os.environ[API_KEY_VARIABLE]))
+
+
 def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     warehouse = Warehouse(spark, args.warehouse)
     if not warehouse.core.exists():
@@ -301,7 +334,7 @@ def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 def _runs_and_responses(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     runs = read_table(spark, args.runs, schemas.EXTRACT_RUNS)
-    return runs, read_table(spark, args.responses, schemas.API_RESPONSES)
+    return runs, fetch.read_responses(runs, args.responses)
 
 
 def _extracts(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 
@@ -16,60 +17,71 @@ from viewledger.functions.times import timestamp
 from viewledger.operators import constraints
 from viewledger.operators.enrich import with_audit_measures, with_row_analytics
 from viewledger.operators.merge import keys_only_in, require_unique, upsert
+from viewledger.operators.months import MONTH, months_between
 from viewledger.operators.skew import broadcast_if_small
-from viewledger.operators.trending import reaches, view_threshold
+from viewledger.operators.trending import WINDOW_DAYS, reaches, reaches_only_one, view_threshold
 from viewledger.session import run_together
+from viewledger.sources.filesystem import Folder
 from viewledger.sources.tables import Table
 from viewledger.sources.warehouse import ZONE, ZONED_VIDEOS, Warehouse
 
 DATA_COLUMNS = schemas.STAGING_COLUMNS[1:]
 
-# Core's zones. Borderline videos have views within this share of the trending threshold. Videos
-# that staging lacks are in neither zone, but in the null partition.
+# The zones of a core that is kept by a stream. Borderline videos have views within this share of
+# the trending threshold. Videos that staging lacks are in neither zone, but in the null partition.
 SETTLED = "settled"
 BORDERLINE = "borderline"
 BORDERLINE_MARGIN = 0.2
 
 
 def rebuild_core(warehouse: Warehouse, now: datetime, strict: bool = False) -> None:
-    """Enriches all of staging and upserts it into core. Videos that staging lacks stay."""
-    staging, core = warehouse.staging.read(), warehouse.core.read()
-    enriched = _flagged(_enriched(staging, now, strict), view_threshold(staging, now))
-    unstaged = (
-        core.join(keys_only_in(core, staging, "video_id"), "video_id", "left_semi")
-        .withColumn(ZONE, F.lit(None))
-        .fillna({"is_trending": False})
-    )
-    warehouse.core.replace(enriched.unionByName(unstaged))
+    """Enriches all of staging and upserts it into core. Videos that staging lacks stay.
+
+    Since the next daily load rewrites them all anyway, the rows aren't divided into zones.
+    """
+    threshold = view_threshold(warehouse.staging.read(), now)
+    videos = _upserted(warehouse, threshold, now, strict)
+    warehouse.write_core(videos.withColumn(ZONE, F.lit(SETTLED)))
 
 
 def extend_core(warehouse: Warehouse, added: DataFrame, now: datetime) -> None:
-    """Brings core up to date after videos were `added` to staging, without shuffling either.
+    """Brings core up to date after one write has `added` videos to staging.
 
-    New videos move the threshold, and with it the flags of old ones. But a small move only
-    affects the borderline zone, so the other zones are rewritten only if they hold an outdated
-    row. Unlike after `rebuild_core`, videos that were loaded before keep their `loaded_at`.
+    It reads the views of the recent months for the new threshold, and looks for videos between the
+    old threshold and the new, whose flags change. A small move only affects the borderline zone;
+    the other zones are rewritten only if they hold an outdated row. Unlike after `rebuild_core`,
+    videos that were loaded before keep their `loaded_at`.
 
-    If core lacks other videos too, as after a load that stopped halfway, it is rebuilt.
+    If anything else has written to either table, or a batch stopped halfway, core is rebuilt.
     """
-    table, staging = warehouse.core, warehouse.staging.read()
-    loaded = table.read_partitions([SETTLED, BORDERLINE])
-    if not 0 < loaded.count() == staging.count() - added.count():
-        rebuild_core(warehouse, now)
+    table, basis = warehouse.core, _Basis(warehouse)
+    last = basis.read()
+    if not last or last["staging_version"] != warehouse.staging.version() - 1:
+        threshold = view_threshold(warehouse.staging.read(), now)
+        warehouse.write_core(_upserted(warehouse, threshold, now))
+        basis.record(threshold)
         return
-    threshold = view_threshold(staging, now)
-    new_keys = broadcast_if_small(added.select("video_id"))
 
-    unstaged = table.read_partitions([None])
-    overwritten = unstaged.join(new_keys, "video_id", "left_semi")
-    misflagged = loaded.where(F.col("is_trending") != reaches(threshold))
-    outdated = table.partitions_of(misflagged.unionByName(overwritten))
+    core = table.read()
+    loaded, unstaged = core.where(F.isnotnull(ZONE)), core.where(F.isnull(ZONE)).drop(MONTH)
+    recent_months = months_between(now.date() - timedelta(WINDOW_DAYS), date.max)
+    recent = loaded.where(recent_months).unionByName(added, allowMissingColumns=True)
+    threshold, new_keys = run_together(
+        warehouse.spark,
+        partial(view_threshold, recent, now),
+        partial(broadcast_if_small, added.select("video_id")),
+    )
+    old_threshold = last["threshold"] and Decimal(last["threshold"])
+    misflagged = loaded.where(reaches_only_one(old_threshold, threshold)).select(ZONE)
+    overwritten = unstaged.join(new_keys, "video_id", "left_semi").select(ZONE)
+    outdated = table.partitions_of(misflagged.union(overwritten))
 
-    carried = table.read_partitions([zone for zone in outdated if zone])
+    carried = loaded.where(F.col(ZONE).isin([zone for zone in outdated if zone]))
     rows = _flagged(_enriched(added, now), threshold).unionByName(_flagged(carried, threshold))
     if None in outdated:
         rows = rows.unionByName(unstaged.join(new_keys, "video_id", "left_anti"))
-    table.replace_partitions(outdated, rows)
+    warehouse.write_core(rows, outdated)
+    basis.record(threshold)
 
 
 def upsert_core(
@@ -124,6 +136,40 @@ class AuditedCore:
         return audited
 
 
+class _Basis:
+    """A note beside a version of core: the version of staging and the threshold that it shows."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._folder = Folder(warehouse.spark, f"{warehouse.location}/core/basis")
+
+    def read(self) -> dict | None:
+        """The note on the current version, if a stream wrote that."""
+        name = self._name()
+        return json.loads(self._folder.read_text(name)) if self._folder.exists(name) else None
+
+    def record(self, threshold: Decimal | None) -> None:
+        """Notes that the current core shows the current staging under `threshold`."""
+        note = {"staging_version": self._warehouse.staging.version(), "threshold": threshold}
+        self._folder.create_file(self._name(), json.dumps(note, default=str).encode())
+
+    def _name(self) -> str:
+        return f"{self._warehouse.core.version():08d}.json"
+
+
+def _upserted(
+    warehouse: Warehouse, threshold: Decimal | None, now: datetime, strict: bool = False
+) -> DataFrame:
+    """All of staging, enriched, and the rows of core that staging lacks."""
+    staging, core = warehouse.staging.read(), warehouse.read_core()
+    unstaged = (
+        core.join(keys_only_in(core, staging, "video_id"), "video_id", "left_semi")
+        .withColumn(ZONE, F.lit(None))
+        .fillna({"is_trending": False})
+    )
+    return _flagged(_enriched(staging, now, strict), threshold).unionByName(unstaged)
+
+
 def _enriched(staged: DataFrame, now: datetime, strict: bool = False) -> DataFrame:
     return with_row_analytics(staged, strict).withColumn("loaded_at", timestamp(now))
 

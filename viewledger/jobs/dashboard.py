@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from viewledger.operators import reports
+from viewledger.operators.summaries import DAY, summarise
+from viewledger.sources.scratch import checkpointed
 from viewledger.sources.tables import TableSet
 
 # The reports that `as_figures` lists, each with the column that names its rows, if any.
@@ -29,28 +31,28 @@ HEALTH_FIGURES = ("total_records", "issues", "completeness")
 
 def publish_dashboard(
     core: DataFrame,
+    in_range: DataFrame,
     output: TableSet,
     now: datetime,
-    first_day: date | None = date.min,
-    last_day: date | None = date.max,
     categories: Collection[str] = (),
 ) -> dict[str, DataFrame]:
-    """Writes each report on the enriched `core` as its own table, and returns them by name.
+    """Writes each report as its own table, publishes them together and returns them by name.
 
-    The default range of all dates drops undated videos; None for either end keeps them. The
-    health panel ignores the filters. All reports read the same files, those that `core` was made
-    from, and are published together. Each reads only its own few columns, so core isn't cached.
+    `in_range` are the videos of the enriched `core` that pass the date filter. The health panel
+    ignores the filters. All other figures come from one scan, into a summary whose size depends
+    only on the number of days; each of the three lists reads its own few columns.
     """
-    in_range = reports.published_between(core, first_day, last_day)
     shown = reports.in_categories(in_range, categories)
+    cells = summarise(shown, DAY, "content_category", "video_length_category", "is_trending")
+    summary = checkpointed(cells).coalesce(1)
     return output.replace(
         {
-            "headline_metrics": reports.headline_metrics(shown),
-            "daily_timeline": reports.daily_timeline(shown),
-            "category_distribution": reports.category_distribution(shown),
-            "category_performance": reports.category_performance(shown),
-            "length_performance": reports.length_performance(shown),
-            "trending_summary": reports.trending_summary(shown),
+            "headline_metrics": reports.headline_metrics(summary),
+            "daily_timeline": reports.daily_timeline(summary),
+            "category_distribution": reports.category_distribution(summary),
+            "category_performance": reports.category_performance(summary),
+            "length_performance": reports.length_performance(summary),
+            "trending_summary": reports.trending_summary(summary),
             "performance_points": reports.performance_points(shown),
             "trending_videos": reports.trending_list(shown),
             "top_by_views": reports.format_most_viewed(reports.most_viewed(shown)),

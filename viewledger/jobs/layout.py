@@ -10,16 +10,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from viewledger.functions.times import month_start
+from viewledger.operators.months import MONTH, clustered_by_month, months_between
 from viewledger.operators.reports import published_between
-from viewledger.operators.skew import shuffle_partitions
 from viewledger.schemas import DATE, ENRICHED_VIDEOS, TIMESTAMP, struct
 from viewledger.sources.tables import Table
 
-MONTH = "publication_month"
-
 
 class MonthlyCore:
     """Enriched core videos in one partition per month; undated ones have their own."""
@@ -30,16 +26,10 @@ class MonthlyCore:
 
     def write(self, videos: DataFrame) -> DataFrame:
         """Replaces the table with `videos` and returns them as written."""
-        order = [MONTH, "content_category", "view_count", "video_id"]
-        # Ranges give a busy month many tasks, and a quiet one a single file.
-        clustered = (
-            videos.withColumn(MONTH, month_start(F.col("published_at")))
-            .repartitionByRange(shuffle_partitions(videos), *order)
-            .sortWithinPartitions(*order)
-        )
-        return self.table.replace(clustered)
+        order = ["content_category", "view_count", "video_id"]
+        return self.table.replace(clustered_by_month(videos, order))
 
     def read_between(self, first_day: date, last_day: date) -> DataFrame:
         """The videos published on or between the two days. Only their months are read."""
-        months = self.table.read().where(F.col(MONTH).between(first_day.replace(day=1), last_day))
+        months = self.table.read().where(months_between(first_day, last_day))
         return published_between(months, first_day, last_day)

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.aggregates import total
@@ -25,7 +25,6 @@ class NightlySettings:
     """The settings of a run. All that are wrong are reported at once, before any work."""
 
     output: str
-    file_store: str
     now: datetime
     keep_days: int = KEEP_DAYS
     cap: int = MAX_VIDEOS
@@ -33,7 +32,6 @@ class NightlySettings:
     def __post_init__(self) -> None:
         requirements = {
             "output must name a folder": bool(self.output),
-            "file_store must name a folder": bool(self.file_store),
             "now must be a time without zone": isinstance(self.now, datetime)
             and self.now.tzinfo is None,
             "cap must be at least 1": self.cap >= 1,
@@ -52,6 +50,7 @@ def run_nightly(
     responses: DataFrame,
     core: DataFrame,
     staging: DataFrame,
+    file_store: FileStore,
     settings: NightlySettings,
 ) -> DataFrame:
     """Runs the three stages in order and returns their summary: `stage`, `item`, `value`.
@@ -65,7 +64,7 @@ def run_nightly(
         outcomes = extract(runs, responses, ExtractOutput(spark, settings.output), settings.cap)
         report = scan(core, staging, settings.quality_report(spark), settings.now)
     finally:
-        days = FileStore(spark, settings.file_store).expire(settings.now, settings.keep_days)
+        days = file_store.expire(settings.now, settings.keep_days)
 
     checks = report.where(F.col("check_name") != OVERALL)
     extracted = {**_outcome_counts(OUTCOMES), "videos": total("total_videos")}

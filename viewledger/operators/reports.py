@@ -1,7 +1,8 @@
 """The dashboard's filters, figures and lists.
 
-Each function takes core videos that already have the analytic columns it uses. Windows without
-a partition run only over aggregated rows: categories, length buckets or months.
+Each function takes core videos that already have the analytic columns it uses; those built on
+`summarise` also take a summary of them. Windows without a partition run only over aggregated rows:
+categories, length buckets or months.
 """
 
 from __future__ import annotations
@@ -9,15 +10,16 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.functions.aggregates import mean_percent, total
+from viewledger.functions.aggregates import mean_percent
 from viewledger.functions.durations import duration_class
 from viewledger.functions.formatting import count_text, percent_text
 from viewledger.functions.times import midnight, month_start, seconds_between, timestamp
 from viewledger.operators.ordering import with_position
 from viewledger.operators.rows import top
+from viewledger.operators.summaries import DAY, mean_engagement, mean_score, mean_views, summarise
 from viewledger.schemas import COUNT_COLUMNS, VIDEO_ID_LENGTH
 
 TOP_VIDEOS = 10
@@ -59,31 +61,23 @@ def filter_options(videos: DataFrame) -> DataFrame:
 
 def headline_metrics(videos: DataFrame) -> DataFrame:
     """One row: videos, views, mean engagement and trending videos."""
-    return videos.agg(
-        F.count("*").alias("total_videos"),
-        total("view_count").alias("total_views"),
-        _mean_engagement(),
-        F.count_if("is_trending").alias("trending_videos"),
+    return summarise(videos).select(
+        F.col("videos").alias("total_videos"), "total_views", mean_engagement(), "trending_videos"
     )
 
 
 def daily_timeline(videos: DataFrame) -> DataFrame:
     """Views, likes and comments by publication date. Undated videos are left out."""
-    dated = videos.where(F.isnotnull("published_at"))
-    return dated.groupBy(F.to_date("published_at").alias("published_date")).agg(
-        total("view_count").alias("total_views"),
-        total("like_count").alias("total_likes"),
-        total("comment_count").alias("total_comments"),
-    )
+    return _by(videos, DAY).select(DAY, "total_views", "total_likes", "total_comments")
 
 
 def monthly_trend(videos: DataFrame) -> DataFrame:
     """Means per publication month; `place` puts undated videos first, then the newest month."""
     months = videos.groupBy(month_start(F.col("published_at")).alias("publication_month")).agg(
         F.count("*").alias("video_count"),
-        _mean_views(),
+        F.avg("view_count").alias("avg_views"),
         F.avg("like_count").alias("avg_likes"),
-        _mean_engagement(),
+        mean_percent("engagement_rate").alias("avg_engagement"),
     )
     newest = Window.orderBy(F.desc_nulls_first("publication_month"))
     return months.withColumn("place", F.row_number().over(newest))
@@ -91,44 +85,41 @@ def monthly_trend(videos: DataFrame) -> DataFrame:
 
 def category_distribution(videos: DataFrame) -> DataFrame:
     """Videos per category, with its share and its `place` by size."""
-    counts = _by(videos, "content_category").agg(F.count("*").alias("videos"))
+    counts = _by(videos, "content_category").select("content_category", "videos")
     largest = Window.orderBy(F.desc("videos"), "content_category")
     return counts.select("*", _share(), F.row_number().over(largest).alias("place"))
 
 
 def category_performance(videos: DataFrame) -> DataFrame:
     """Mean views, engagement and score per category."""
-    return _by(videos, "content_category").agg(
-        _mean_views(), _mean_engagement(), mean_percent("performance_score").alias("avg_score")
+    return _by(videos, "content_category").select(
+        "content_category", mean_views(), mean_engagement(), mean_score()
     )
 
 
 def length_performance(videos: DataFrame) -> DataFrame:
     """Videos per length bucket, with its share, mean views and mean engagement."""
-    buckets = _by(videos, "video_length_category").agg(
-        F.count("*").alias("videos"), _mean_views(), _mean_engagement()
-    )
-    return buckets.select(
-        "video_length_category", "videos", _share(), "avg_views", "avg_engagement"
+    return _by(videos, "video_length_category").select(
+        "video_length_category", "videos", _share(), mean_views(), mean_engagement()
     )
 
 
 def duration_class_performance(videos: DataFrame) -> DataFrame:
     """Videos, mean views and mean engagement per `duration_class`."""
-    return videos.groupBy(duration_class(F.col("duration")).alias("duration_category")).agg(
-        F.count("*").alias("video_count"), _mean_views(), _mean_engagement()
+    classed = videos.withColumn("duration_category", duration_class(F.col("duration")))
+    return summarise(classed, "duration_category").select(
+        "duration_category", F.col("videos").alias("video_count"), mean_views(), mean_engagement()
     )
 
 
 def trending_summary(videos: DataFrame) -> DataFrame:
     """One row about the trending videos, or none. Tied top categories go by alphabet."""
-    summary = videos.where("is_trending").agg(
-        F.count("*").alias("trending_videos"),
-        _mean_views(),
-        _mean_engagement(),
-        F.mode("content_category", deterministic=True).alias("top_category"),
+    categories = summarise(videos.where("is_trending"), "content_category")
+    largest = Window.orderBy(F.isnull("content_category"), F.desc("videos"), "content_category")
+    led = categories.withColumn("top_category", F.first("content_category").over(largest))
+    return summarise(led, "top_category").select(
+        "trending_videos", mean_views(), mean_engagement(), "top_category"
     )
-    return summary.where(F.col("trending_videos") > 0)
 
 
 def health_status(videos: DataFrame, now: datetime) -> DataFrame:
@@ -223,17 +214,9 @@ def with_display_headers(formatted: DataFrame) -> DataFrame:
     return formatted.select(*shown).withColumnsRenamed(DISPLAY_HEADERS)
 
 
-def _by(videos: DataFrame, label: str) -> GroupedData:
-    """Groups by an analytic column. Core rows that were never enriched have none, and no group."""
-    return videos.where(F.isnotnull(label)).groupBy(label)
-
-
-def _mean_views() -> Column:
-    return F.avg("view_count").alias("avg_views")
-
-
-def _mean_engagement() -> Column:
-    return mean_percent("engagement_rate").alias("avg_engagement")
+def _by(videos: DataFrame, key: str) -> DataFrame:
+    """A summary by `key`, without the videos that have none: undated or never enriched ones."""
+    return summarise(videos, key).where(F.isnotnull(key))
 
 
 def _share() -> Column:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.aggregates import total
 from viewledger.jobs import core, load, staging
-from viewledger.jobs.layout import MONTH, MonthlyCore
+from viewledger.jobs.export import export_csv
+from viewledger.jobs.layout import MonthlyCore
 from viewledger.jobs.nightly import NightlySettings, run_nightly
 from viewledger.jobs.retention import FileStore
 from viewledger.operators import constraints, merge
 from viewledger.operators.enrich import with_analytics
+from viewledger.operators.months import MONTH
 from viewledger.plans.defaults import AS_OF, starting_warehouse
 from viewledger.schemas import CORE_VIDEOS, STAGING_COLUMNS
 from viewledger.sources.database import Database, embedded_database
@@ -61,12 +63,27 @@ def warehouse_load_job(
 def warehouse_refresh_job(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Core after a daily load in which the latest record of a video wins rather than the first."""
+    """Core after a daily load in which the most recently extracted record of a video wins."""
     warehouse = starting_warehouse(spark, data_dir, output)
     load.load_warehouse(read_input(spark, data_dir, "extract_files"), warehouse, now, refresh=True)
     return warehouse.read_core()
 
 
+def core_date_lookup_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    now: datetime = AS_OF,
+    first_day: date = AS_OF.date() - timedelta(days=30),
+    last_day: date = AS_OF.date(),
+) -> DataFrame:
+    """The videos of a range of publication days, from just their months of the loaded core."""
+    warehouse = starting_warehouse(spark, data_dir, output)
+    warehouse.compact()
+    load.load_warehouse(read_input(spark, data_dir, "extract_files"), warehouse, now)
+    return warehouse.read_core(first_day, last_day)
+
+
 def incremental_load_stream(
     spark: SparkSession,
     data_dir: str,
@@ -76,8 +93,7 @@ def incremental_load_stream(
 ) -> DataFrame:
     """Core after the extract files have been streamed in; the same as after the daily load."""
     warehouse = starting_warehouse(spark, data_dir, output)
-    files = read_input(spark, data_dir, "extract_files")
-    load_backlog(files, warehouse, new_folder(spark, "backlog"), now, batches)
+    load_backlog(read_input(spark, data_dir, "extract_files"), warehouse, now, batches)
     return warehouse.read_core()
 
 
@@ -96,13 +112,14 @@ def daily_master_job(
 ) -> DataFrame:
     """The summary of a nightly run: extraction, quality scan and clean-up."""
     folder = output or new_folder(spark, "nightly")
-    settings = NightlySettings(output=folder, file_store=f"{folder}/file_store", now=now)
-    FileStore(spark, settings.file_store).add(read_input(spark, data_dir, "extract_files"))
+    settings = NightlySettings(folder, now)
+    files = read_input(spark, data_dir, "extract_files")
     return run_nightly(
         read_input(spark, data_dir, "extract_runs"),
         read_input(spark, data_dir, "api_responses"),
         read_input(spark, data_dir, "core_videos"),
         read_input(spark, data_dir, "staging_videos"),
+        FileStore(spark, f"{folder}/file_store").seed(files),
         settings,
     )
 
@@ -158,6 +175,14 @@ def core_monthly_layout(
     )
 
 
+def core_csv_export_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Enriched core as read back from the CSV files that it was exported to."""
+    enriched = with_analytics(read_input(spark, data_dir, "core_videos"), now)
+    return export_csv(enriched, output or new_folder(spark, "core-csv"))
+
+
 def core_database_roundtrip(
     spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "core_videos"
 ) -> DataFrame:

@@ -34,15 +34,10 @@ def dashboard_report_job(
     categories: Collection[str] = (),
 ) -> DataFrame:
     """Writes every report behind the date and category filters, and lists their figures."""
-    tables = dashboard.publish_dashboard(
-        with_analytics(_core(spark, data_dir), now),
-        TableSet(spark, output or new_folder(spark, "dashboard")),
-        now,
-        first_day,
-        last_day,
-        categories,
-    )
-    return dashboard.as_figures(tables)
+    core = with_analytics(_core(spark, data_dir), now)
+    in_range = reports.published_between(core, first_day, last_day)
+    tables = TableSet(spark, output or new_folder(spark, "dashboard"))
+    return dashboard.as_figures(dashboard.publish_dashboard(core, in_range, tables, now, categories))
 
 
 def dashboard_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

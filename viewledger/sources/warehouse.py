@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 
 from viewledger import schemas
-from viewledger.schemas import BIGINT, TEXT, TIMESTAMP, struct
+from viewledger.operators.months import MONTH, clustered_by_month, months_between
+from viewledger.operators.reports import published_between
+from viewledger.schemas import BIGINT, DATE, TEXT, TIMESTAMP, struct
 from viewledger.sources.tables import Table
 
 # A staged video names the extract file or the single record that it came from, and its time.
 SOURCE = struct(source_time=TIMESTAMP, source_file_id=BIGINT, source_record_id=BIGINT)
 STAGED_VIDEOS = struct(schemas.STAGING_VIDEOS, SOURCE)
 
-# Core is partitioned by how likely a row is to change, so that an update can leave most alone.
+# Core is partitioned by how likely a row is to change, so that an update can leave most alone,
+# and then by publication month, so that a range of dates reads only its months.
 ZONE = "zone"
 ZONED_VIDEOS = struct(schemas.ENRICHED_VIDEOS, zone=TEXT)
 
@@ -24,7 +30,8 @@ class Warehouse:
         self.spark = spark
         self.location = location
         self.staging = Table(spark, f"{location}/staging/videos", STAGED_VIDEOS)
-        self.core = Table(spark, f"{location}/core/videos", ZONED_VIDEOS, ZONE)
+        stored_core = struct(ZONED_VIDEOS, publication_month=DATE)
+        self.core = Table(spark, f"{location}/core/videos", stored_core, ZONE, then_by=MONTH)
         self.rejected_files = Table(
             spark, f"{location}/quarantine/files", struct(schemas.EXTRACT_FILES, reject_reason=TEXT)
         )
@@ -41,15 +48,38 @@ class Warehouse:
         self.core.create(adopt=core)
         return self
 
-    def read_core(self) -> DataFrame:
-        """The enriched videos as they are now."""
-        return self.core.read().drop(ZONE)
+    def read_core(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The enriched videos as they are now: all, or those published on or between two days."""
+        return self.core_snapshot(first_day, last_day)[1]
+
+    def core_snapshot(
+        self, first_day: date | None, last_day: date | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """All of core, and the part that `read_core` gives for these days, from one version."""
+        can_prune = first_day and last_day and not self.core.has_adopted_files()
+        whole = self.core.read()
+        months = whole.where(months_between(first_day, last_day)) if can_prune else whole
+        in_range = published_between(months, first_day, last_day)
+        return whole.drop(ZONE, MONTH), in_range.drop(ZONE, MONTH)
+
+    def write_core(self, videos: DataFrame, zones: Collection[str | None] | None = None) -> None:
+        """Makes `videos`, with the columns of `ZONED_VIDEOS`, all of core or just these `zones`."""
+        clustered = clustered_by_month(videos, outer=[ZONE], inner=["view_count", "video_id"])
+        if zones is None:
+            self.core.replace(clustered)
+        else:
+            self.core.replace_partitions(zones, clustered)
 
     def compact(self) -> None:
-        """Rewrites the tables that frequent loads have left in many small pieces."""
-        for table in (self.staging, self.core, self.rejected_files, self.rejected_records):
+        """Rewrites the tables that frequent loads have left in many small pieces.
+
+        A core that still consists of adopted files is laid out by month.
+        """
+        for table in (self.staging, self.rejected_files, self.rejected_records):
             if len(table.folders()) > 1:
                 table.replace(table.read())
+        if len(self.core.folders()) > 1 or self.core.has_adopted_files():
+            self.write_core(self.core.read())
 
     def register_views(self) -> None:
         """Makes the tables, as they are now, available to `spark.sql`."""

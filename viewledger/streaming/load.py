@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from viewledger.functions.times import timestamp, utc_now
 from viewledger.jobs.core import extend_core
 from viewledger.jobs.staging import load_files
-from viewledger.schemas import EXTRACT_FILES
+from viewledger.operators.merge import keys_only_in
+from viewledger.schemas import EXTRACT_FILES, TEXT, struct
+from viewledger.sources.inputs import file_stream
+from viewledger.sources.tables import Table
 from viewledger.sources.warehouse import Warehouse
 from viewledger.streaming.runner import start_stream
 
@@ -39,20 +41,21 @@ def start_loading(
     return start_stream(files, load_batch, progress, interval)
 
 
-def load_backlog(
-    files: DataFrame, warehouse: Warehouse, folder: str, now: datetime, batches: int = 3
-) -> None:
+def load_backlog(files: DataFrame, warehouse: Warehouse, now: datetime, batches: int = 3) -> None:
     """Streams a table of extract files into the warehouse in `batches`, oldest files first.
 
-    Each batch lands in the new `folder` only once the one before is loaded, since a file stream
-    would not keep their order. The stream resumes from its saved progress every time.
+    The files that haven't landed in the warehouse yet do so in one write, a folder for each batch.
+    Since a file stream would not keep their order, the folders are streamed one after the other.
+    Their progress is saved beside them, so a restart parses no finished file again.
     """
-    landing, arrival = f"{folder}/landing", F.col("modified_at")
-    fractions = [index / batches for index in range(1, batches)]
-    cuts = files.agg(F.percentile_approx(arrival, fractions)).first()[0] if fractions else None
-    for after, until in pairwise([None, *sorted(set(cuts or [])), None]):
-        batch = files if after is None else files.where(arrival > timestamp(after))
-        batch = batch if until is None else batch.where(arrival <= timestamp(until))
-        batch.write.mode("append").parquet(landing)
-        arrivals = files.sparkSession.readStream.schema(EXTRACT_FILES).parquet(landing)
-        start_loading(arrivals, warehouse, f"{folder}/progress", now).awaitTermination()
+    spark, folder = files.sparkSession, f"{warehouse.location}/backlog"
+    landing = Table(spark, f"{folder}/landing", struct(EXTRACT_FILES, batch=TEXT), "batch")
+    if landing.exists():
+        files = files.join(keys_only_in(files, landing.read(), "file_id"), "file_id", "left_semi")
+    fractions = [(index + 1) / batches for index in range(batches)]
+    if ends := files.agg(F.percentile_approx("modified_at", fractions)).first()[0]:
+        number = sum((F.col("modified_at") > timestamp(end)).cast("int") for end in ends)
+        landing.append(files.withColumn("batch", F.format_string("no%06d", number)))
+    for name in landing.partition_folders():
+        arrivals = file_stream(spark).schema(EXTRACT_FILES).parquet(f"{landing.path}/{name}")
+        start_loading(arrivals, warehouse, f"{folder}/progress/{name}", now).awaitTermination()
