@@ -162,15 +162,17 @@ def test_failed_attempts_are_retried_and_only_failed_runs_start_again(spark, tmp
         ("playlistItems", "p", page("a")),
         ("videos", "a", {"items": [item("a")]}),
     ]
-    outages = {1: [], 2: [("search", "Café", None), ("channels", "c", None)], 3: [("videos", "a", None)]}
+    unanswered = [(endpoint, key, None) for endpoint, key, _ in sound]
+    recorded = {1: sound, 2: unanswered[:2] + sound, 3: unanswered[3:] + sound}
 
     def service(calls_by_run):
         calls = [(run_id, call) for run_id, of_run in calls_by_run.items() for call in of_run]
         rows = [response(n, *call, run_id=run_id) for n, (run_id, call) in enumerate(calls)]
         return RecordedSequence(frame(spark, rows * 2, schemas.API_RESPONSES), max_requests=4)
 
-    started, output = runs(spark, *((n, "Café", NOW) for n in (1, 2, 3, 4))), RetryOutput(spark, str(tmp_path))
-    states = extract_with_retries(started, service({n: bad + sound for n, bad in outages.items()}), output)
+    started = runs(spark, *((n, "Café", NOW) for n in (1, 2, 3, 4)))
+    output = RetryOutput(spark, str(tmp_path))
+    states = extract_with_retries(started, service(recorded), output)
     expected = [
         (1, "succeeded", 1, [], "written"),
         (2, "recovered", 3, ["search_failed", "details_failed"], "written"),

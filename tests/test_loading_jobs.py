@@ -180,8 +180,8 @@ def test_a_lookup_finds_a_video_under_its_new_date_and_reads_only_its_months(spa
 
 
 def test_a_csv_export_loses_no_character(spark, tmp_path):
-    titles = [None, "", "null", '"', '""', " a, b ", "\\", '\\"', "#x", "a\nb\r\nc\r", "\r", "\t", "🎬"]
-    titles += ["\ufeff", '\x00"\x00', "\\N"]
+    titles = [None, "", "null", '"', '""', " a, b ", "\\", '\\"', "#x", "a\nb\r\nc\r", "\r", "\t"]
+    titles += ["🎬", "﻿", '\x00"\x00', "\\N"]
     rows = [video(f"{title}", title=title, published_at=NOW + TICK) for title in titles]
     core = with_analytics(frame(spark, rows, CORE_VIDEOS), NOW).coalesce(1)
     for _ in range(2):
@@ -270,7 +270,8 @@ def test_a_date_range_of_the_monthly_layout_touches_only_its_months(spark, enric
 def test_dashboard_filters_spare_the_health_panel(
     spark, enriched, tmp_path, last_day, categories, shown
 ):
-    output, in_range = TableSet(spark, str(tmp_path)), published_between(enriched, date.min, last_day)
+    output = TableSet(spark, str(tmp_path))
+    in_range = published_between(enriched, date.min, last_day)
     publish_dashboard(enriched, in_range, output, NOW, categories)
     tables = output.read()
     assert rows_of(tables["performance_points"], "video_id") == [(name,) for name in shown]

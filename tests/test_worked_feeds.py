@@ -87,8 +87,10 @@ def test_a_new_video_is_planned_once_under_its_least_playlist(run):
         response(2, "playlistItems", "q", page(["v01", "w"])),
         response(3, "playlistItems", "r", page(["v00"])),
     ]
-    plan = run(extraction.incremental_fetch_plan, api_responses=answers, staging_videos=[video("v00")])
-    assert rows_of(plan) == [("p", 1, 50, ",".join(ids[1:51])), ("p", 2, 1, "v51"), ("q", 1, 1, "w")]
+    staged = [video("v00")]
+    plan = run(extraction.incremental_fetch_plan, api_responses=answers, staging_videos=staged)
+    full_batch = ",".join(ids[1:51])
+    assert rows_of(plan) == [("p", 1, 50, full_batch), ("p", 2, 1, "v51"), ("q", 1, 1, "w")]
 
 
 def test_a_file_gets_the_first_status_that_applies(run):
@@ -178,5 +180,6 @@ def test_a_channel_is_stale_only_beyond_a_full_day(run):
         for n, (handle, age) in enumerate([*ages, ("c", 2 * DAY + TICK)])
     ]
     freshness = run(quality.channel_freshness, video_records=rows)
-    assert mapping(freshness, "channel_handle", "outcome") == {"a": "pass", "b": "warn", "c": "fail"}
+    outcomes = mapping(freshness, "channel_handle", "outcome")
+    assert outcomes == {"a": "pass", "b": "warn", "c": "fail"}
     assert rows_of(freshness)[0] == ("a", 4, NOW - DAY, 3, 4, 3, "pass")

@@ -1,7 +1,8 @@
 """The reports on six videos, with every figure worked out by hand.
 
 The videos hold nulls, a tie in views and engagement, and the boundaries of the trending window and
-of the length buckets. Three lie in the window, with 0, 1,000 and 1,000 views: the threshold is 1,000.
+of the length buckets. Three lie in the window, with 0, 1,000 and 1,000 views, so the threshold is
+1,000.
 """
 
 from __future__ import annotations
@@ -163,10 +164,11 @@ def test_shares_of_views_that_add_up_beyond_64_bits(spark, tmp_path):
 
 def test_reconciliation_takes_null_for_a_value(spark, tmp_path):
     same = video("same", title=None)
+    reloaded = same | {"loaded_at": None}
     data_dir = write_inputs(
         tmp_path,
         staging_videos=[same, video("a", title=None, view_count=990), video("b"), video("c")],
-        core_videos=[same | {"loaded_at": None}, video("a"), video("B"), video("c", view_count=None)],
+        core_videos=[reloaded, video("a"), video("B"), video("c", view_count=None)],
     )
     assert rows_of(loading.staging_core_reconciliation(spark, data_dir)) == [
         ("B", "only_core", [], None),

@@ -97,7 +97,7 @@ def nested_literal(value: list | dict, schema: DataType | str) -> Column:
 
 
 def _marker_document(schema: DataType) -> tuple[object, list[str | None]]:
-    """A document with the marker as its first value, and the keys (None: an array) leading there."""
+    """A document whose first value is the marker, and the keys (None: an array) leading there."""
     if isinstance(schema, ArrayType):
         inner, path = _marker_document(schema.elementType)
         return [inner], [None, *path]

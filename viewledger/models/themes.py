@@ -80,7 +80,8 @@ def _theme_sizes(uses: DataFrame, weights: DataFrame) -> DataFrame:
         .groupBy(*video, "theme")
         .agg(F.sum("weight").alias("score"))
     )
-    chosen = scores.groupBy(*video).agg(F.max_by("theme", F.struct("score", "theme")).alias("theme"))
+    best = F.max_by("theme", F.struct("score", "theme"))
+    chosen = scores.groupBy(*video).agg(best.alias("theme"))
     return chosen.groupBy("theme").agg(
         F.count("*").alias("videos"), F.avg("view_count").alias("avg_views")
     )

@@ -1,6 +1,6 @@
 """Placing words by how channels use them: a correspondence analysis that never leaves Spark.
 
-With `m` the titles of a channel that have a word, let `B = m / sqrt(channel's total * word's total)`.
+If a channel has a word in `m` titles, let `B = m / sqrt(channel's total * word's total)`.
 Words are placed along the leading eigenvectors of `B'B`, less what chance explains. That matrix is
 never formed. Subspace iteration only multiplies by `B` and its transpose, which are joins, and the
 driver sees nothing larger than the products of the few basis vectors with each other.
@@ -65,7 +65,9 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 def _cells(usage: DataFrame, hot_words: HotKeys, hot_channels: HotKeys) -> DataFrame:
     """The entries of `B`, as `weight`, for the words that recur."""
-    by_word = usage.groupBy("word").agg(F.sum("count").alias("of_word"), F.count("*").alias("users"))
+    by_word = usage.groupBy("word").agg(
+        F.sum("count").alias("of_word"), F.count("*").alias("users")
+    )
     recurring = lookup_join(usage, by_word, hot_words, "channel_handle").where(
         F.col("users") >= MIN_CHANNELS
     )
@@ -76,7 +78,9 @@ def _cells(usage: DataFrame, hot_words: HotKeys, hot_channels: HotKeys) -> DataF
     )
 
 
-def _multiplied(cells: DataFrame, vectors: DataFrame, hot: HotKeys, by: str, width: int) -> DataFrame:
+def _multiplied(
+    cells: DataFrame, vectors: DataFrame, hot: HotKeys, by: str, width: int
+) -> DataFrame:
     """For each value of `by`, the weighted sum of the vectors at the other end of its cells."""
     joined = lookup_join(cells, vectors.select(*hot.columns, "vector"), hot, by)
     sums = ", ".join(f"sum(weight * vector[{index}])" for index in range(width))

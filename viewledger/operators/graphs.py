@@ -45,7 +45,7 @@ def least_connected_node(edges: DataFrame) -> DataFrame:
     edges = checkpointed(_descending(edges))
     while not _are_stars(edges):
         both_ways = edges.union(edges.select("other", "node"))
-        # The large star gives no node more lesser neighbours than it had, so one search serves both.
+        # The large star gives no node more lesser neighbours, so one search serves both steps.
         hot = find_hot_keys(both_ways, ["node"])
         edges = checkpointed(_small_star(_large_star(both_ways, hot), hot))
     return edges.withColumnRenamed("other", "root")

@@ -85,7 +85,9 @@ def with_count_below(counts: DataFrame, by: Sequence[str], column: str) -> DataF
     return ranked.select(*counts.columns, "below", "tied")
 
 
-def _narrow_down(rows: DataFrame, column: str, cells: list[Row], rank: int, remainder: int) -> Decimal:
+def _narrow_down(
+    rows: DataFrame, column: str, cells: list[Row], rank: int, remainder: int
+) -> Decimal:
     """The value `remainder` percent of the way from that at `rank` to the next."""
     value = F.col(column)
     while True:

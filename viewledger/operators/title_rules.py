@@ -42,9 +42,10 @@ def _precedence() -> Column:
 
 
 def _try_every_rule(titles: DataFrame, rules: DataFrame) -> DataFrame:
-    """Filters one array of the rules, in order of precedence, by each title. Nothing is shuffled."""
+    """Filters one array of the rules, in order of precedence, by each title. Shuffles nothing."""
     ordered = rules.coalesce(1).sortWithinPartitions(_precedence())
-    every_rule = nested_literal([rule.asDict() for rule in ordered.collect()], ArrayType(rules.schema))
+    listed = [rule.asDict() for rule in ordered.collect()]
+    every_rule = nested_literal(listed, ArrayType(rules.schema))
     hits = F.filter(every_rule, lambda rule: _matches(rule["keyword"], rule["whole_title"]))
     winner = F.get("hits", 0)
     return with_computed(titles, "hits", hits).select(

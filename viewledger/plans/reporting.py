@@ -37,7 +37,8 @@ def dashboard_report_job(
     core = with_analytics(_core(spark, data_dir), now)
     in_range = reports.published_between(core, first_day, last_day)
     tables = TableSet(spark, output or new_folder(spark, "dashboard"))
-    return dashboard.as_figures(dashboard.publish_dashboard(core, in_range, tables, now, categories))
+    published = dashboard.publish_dashboard(core, in_range, tables, now, categories)
+    return dashboard.as_figures(published)
 
 
 def dashboard_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -37,7 +37,7 @@ class KeyedTable:
         return self._latest(self.table.read()).select(*self.columns)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows of `keys`. For a few keys, only the pages that may hold them are read."""
+        """The current rows of `keys`. For a few, only the pages that may hold them are read."""
         keys, rows = keys.select(self.key), self.table.read()
         if len(few := keys.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
             rows = rows.where(F.col(self.key).isin([key for (key,) in few]))
