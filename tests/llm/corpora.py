@@ -47,7 +47,7 @@ def edited(random: Random, words: list[str], edits: int) -> list[str]:
 def odd_documents() -> list[Document]:
     """The odd texts, a very long one, repeated rows, repeated ids, and extreme and null ids."""
     long_text = " ".join(random_words(Random(0), 60_000))
-    repeats = [(50, "the same row"), (50, "the same row"), (50, "the same id"), (51, "the same row")]
+    repeats = [*[(50, "the same row")] * 2, (50, "the same id"), (51, "the same row")]
     extremes = [(-(2**63), "lowest"), (2**63 - 1, "highest"), (None, "no id"), (None, None)]
     return [*enumerate([*ODD_TEXTS, long_text]), *repeats, *extremes]
 

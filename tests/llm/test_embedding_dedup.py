@@ -62,7 +62,8 @@ def test_odd_rows(spark):
     ]
     expected = [(1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True), *[(3, 1, 3, True)] * 2]
     expected += [(4, 1, 4, True), (5, 1, 4, False), *((n, 0, n, True) for n, _, _ in lonely)]
-    assert rows_of(near_duplicates(frame(spark, rows + lonely, EMBEDDINGS))) == in_any_order(expected)
+    found = near_duplicates(frame(spark, rows + lonely, EMBEDDINGS))
+    assert rows_of(found) == in_any_order(expected)
     assert near_duplicates(frame(spark, [], EMBEDDINGS)).collect() == []
 
 
@@ -70,7 +71,8 @@ def test_a_cosine_exactly_at_the_threshold_links():
     basis = np.linalg.qr(np.random.default_rng(0).normal(size=(2, 2))).Q
     rotated = RotatedVectors(np.array([[1.0, 0.0], [3.0, 4.0]]), basis)
     for threshold, count in [(0.6, 1), (math.nextafter(0.6, 1), 0)]:
-        assert sum(found.sum() for *_, found in rotated.links(np.arange(2), None, threshold)) == count
+        tiles = rotated.links(np.arange(2), None, threshold)
+        assert sum(linked.sum() for *_, linked in tiles) == count
 
 
 def test_the_first_axis_has_the_most_energy(spark):

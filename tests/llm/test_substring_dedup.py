@@ -32,9 +32,10 @@ def by_brute_force(rows: list[corpora.Document], length: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("min_words", "anchor_words", "block_bytes"), [(13, 5, 50_000), (4, 4, 1 << 22), (50, 2, 200_000)]
+    ("min_words", "anchor_words", "block_bytes"),
+    [(13, 5, 50_000), (4, 4, 1 << 22), (50, 2, 200_000)],
 )
-def test_every_repeat_is_found_and_nothing_else(crowded_spark, min_words, anchor_words, block_bytes):
+def test_exactly_the_repeats_are_cut(crowded_spark, min_words, anchor_words, block_bytes):
     rows = corpora.overlapping_documents(seed=min_words)
     result = remove_repeats(documents(crowded_spark, rows), min_words, anchor_words, block_bytes)
     found = [
@@ -52,7 +53,7 @@ def test_a_very_long_copy_loses_all_but_its_own_word(spark):
 
 
 def test_the_rest_keeps_its_layout_and_other_columns(spark):
-    rows = [(1, "a b c"), (2, " Über\n\na  b\tc\nend\n"), (3, None), (4, "a b c"), (5, "x y z x y z")]
+    rows = list(enumerate(["a b c", " Über\n\na  b\tc\nend\n", None, "a b c", "x y z x y z"], 1))
     extra = corpora.with_extra_columns(documents(spark, rows), "block", "row", "n_words")
     cut = remove_repeats(extra, min_words=3, anchor_words=2)
     assert cut.columns == ["doc_id", "block", "row", "text", "n_words", "n_removed", "repeats"]

@@ -22,7 +22,8 @@ def best_of(query_id: int, query: list[int], points: list[tuple], k: int) -> lis
 
 
 @pytest.mark.parametrize(
-    ("count", "dimensions", "largest"), [(1, 2, 9), (9, 2, 9), (500, 3, 2), (500, 40, 999), (99, 4, 10**9)]
+    ("count", "dimensions", "largest"),
+    [(1, 2, 9), (9, 2, 9), (500, 3, 2), (500, 40, 999), (99, 4, 10**9)],
 )
 def test_the_tree_finds_the_best_points_with_ties_to_the_smaller_id(count, dimensions, largest):
     random = np.random.default_rng(count)

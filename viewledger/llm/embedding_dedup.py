@@ -118,7 +118,7 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
 
 
 def _points(usable: DataFrame, bases: Broadcast, slab_width: float) -> DataFrame:
-    """One numbered `point` for all `copies` of a labelled vector, with their least id and `slab`."""
+    """One `point` for all `copies` of a labelled vector, with their least id and its `slab`."""
 
     def with_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +127,7 @@ def _points(usable: DataFrame, bases: Broadcast, slab_width: float) -> DataFrame
                 directions = unit_vectors(matrix_of(alike["embedding"]).astype(np.float64))
                 basis = bases.value.get(size)
                 leading = directions[:, 0] if basis is None else directions @ basis[:, 0]
-                yield alike.append_column("slab", pa.array((leading // slab_width).astype(np.int64)))
+                yield alike.append_column("slab", pa.array(leading // slab_width, pa.int64()))
 
     distinct = usable.groupBy("content", "label", "dimensions", "embedding").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")

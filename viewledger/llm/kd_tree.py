@@ -40,7 +40,7 @@ class KdTree:
                 half = len(inside) // 2
                 order = np.argpartition(inside[:, np.argmax(upper - lower)], half)
                 members = self._members.pop(node)[order]
-                self._members[2 * node], self._members[2 * node + 1] = members[:half], members[half:]
+                self._members[2 * node], self._members[2 * node + 1] = np.split(members, [half])
 
     def search(
         self, queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, k: int

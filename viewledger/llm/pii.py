@@ -13,7 +13,7 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.frames import valid_text, with_computed
@@ -30,12 +30,14 @@ def train(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanTagger:
     `labelled` has `text` and its `spans` (`kind`, `start`, `end`). Null texts and incomplete spans
     are left out, and null spans are none. Without examples, the tagger finds nothing.
     """
-    examples = labelled.where(F.isnotnull("text")).select(valid_text().alias("text"), "spans")
+    def is_complete(span: Column) -> Column:
+        return span.kind.isNotNull() & (span.start < span.end)
+
+    examples = labelled.where(F.isnotnull("text")).select(
+        valid_text().alias("text"), F.filter("spans", is_complete).alias("spans")
+    )
     rows = examples.orderBy(F.xxhash64("text", "spans")).take(max_examples)
-    spans = [
-        [Span(one.kind, one.start, one.end) for one in row.spans or [] if one and None not in tuple(one)]
-        for row in rows
-    ]
+    spans = [[Span(one.kind, one.start, one.end) for one in row.spans or []] for row in rows]
     return SpanTagger.fit([row.text for row in rows], spans)
 
 

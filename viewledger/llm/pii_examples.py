@@ -46,7 +46,7 @@ _PHRASES = [
     (None, ["{}", "{}."], ["9", "99", "999", "9,999", "99999", "999999999", "$99.99", "99%"]),
     (None, ["{}", "Version {}."], ["9.9", "9.99.9", "a9.9", "Aaaaaa-9.9", "AA-999", "xxxxxxx"]),
     (None, ["{}", "| {} |"], ["99 999 99", "9999 9999", "99 Aaaaa Aaaaa", "9999 Aaaa", "aaaa = 9"]),
-    (None, ["{}", 'value = "{}"'], ["aaaaa://aaa.aaaaa.aaa/aaaa", "aaaa_aaaa.aa", "aaa-aaaa", "Aaa"]),
+    (None, ["{}", 'value = "{}"'], ["aaaaa://aaa.aaaa.aaa/aaa", "aaa_aaaa.aa", "aaa-aaaa", "Aaa"]),
     (None, ["{cue} {}", "{cue}, {}", "the {cue} of {}"], ["aaaa", "aa aaa Aaaaa", "aaa. Aaaa"]),
 ]
 _MARKS = ["", "", "", "", "", "", ",", ".", "!", ";"]
@@ -67,7 +67,8 @@ def _sentence(random: Random) -> dict:
         cues = {cue: _spelling(random, cue) for cue in CUE_WORDS}
         cues["cue"] = random.choice(list(cues.values()))
         before, after = (part.format(**cues) for part in random.choice(phrases).split("{}"))
-        value = cues["street"].join(_fill(random, m) for m in random.choice(masks).split("{street}"))
+        parts = random.choice(masks).split("{street}")
+        value = cues["street"].join(_fill(random, part) for part in parts)
         text += before
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value))._asdict())

@@ -86,7 +86,8 @@ class SpanTagger:
         spans: list[list[Span]] = [[] for _ in range(len(texts))]
         for first, last in zip(np.flatnonzero(breaks[:-1]), np.flatnonzero(breaks[1:])):
             row = rows[first]
-            at = [words.text_bounds[row], shaped.core(tagged[first])[0], shaped.core(tagged[last])[1]]
+            (begin, _), (_, stop) = shaped.core(tagged[first]), shaped.core(tagged[last])
+            at = [words.text_bounds[row], begin, stop]
             origin, start, end = (at - np.searchsorted(continuations, at)).tolist()
             spans[row].append(Span(self.kinds[kinds[first]], start - origin, end - origin))
         return spans
@@ -96,7 +97,8 @@ class SpanTagger:
         seen_labels, seen_moves = chains.observations(labels, len(self.transitions))
         squares = [np.full_like(values, 1e-8) for values in parameters]
         for _ in range(_STEPS):
-            expected, moves = chains.expectations(stretches.emissions(self.weights), self.transitions)
+            emissions = stretches.emissions(self.weights)
+            expected, moves = chains.expectations(emissions, self.transitions)
             gradients = stretches.feature_sums(seen_labels - expected), seen_moves - moves
             for values, gradient, square in zip(parameters, gradients, squares):
                 gradient -= _PENALTY * values

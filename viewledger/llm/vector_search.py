@@ -53,7 +53,8 @@ def top_k(
         raise ValueError("k must be at least 1")
     ship_library(queries.sparkSession)
     points = _usable(candidates, scale)
-    asked = checkpointed(_usable(queries, scale).withColumn("query", F.monotonically_increasing_id()))
+    numbered = _usable(queries, scale).withColumn("query", F.monotonically_increasing_id())
+    asked = checkpointed(numbered)
     shards, blocks = _parts(candidates, shard_values), _parts(asked, shard_values)
     points = points.withColumn("shard", _dealt(shards, "vec_id", "embedding"))
     asked = asked.withColumn("home", _dealt(shards, "query"))
@@ -113,7 +114,8 @@ def _hits(queries: pa.Table, points: pa.Table, k: int, scale: float) -> pa.Table
         return np.floor(matrix_of(rows["embedding"]).astype(np.float64) * scale).astype(np.int64)
 
     tree = KdTree(quantised(points), points["vec_id"].to_numpy())
-    query_ids, floors = queries["vec_id"].to_numpy(), queries["floor"].fill_null(NO_SCORE).to_numpy()
+    query_ids = queries["vec_id"].to_numpy()
+    floors = queries["floor"].fill_null(NO_SCORE).to_numpy()
     scores, ids = tree.search(quantised(queries), query_ids, floors, k)
     found = scores != NO_SCORE
     rows, _ = np.nonzero(found)
