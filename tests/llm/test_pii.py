@@ -99,6 +99,8 @@ def test_personal_data_is_masked_and_ordinary_text_is_not(spark, tagger):
         "Under the General Public License, version 3. See New York in 1999 for $12.50.",
         "Call me when the train has left. The name of the road is long.",
         "Release 2.14.1 came out on 2021-03-04 | Table | 17 | A. Smith",
+        "How To Read A Very Long Heading " * 50,
+        " ".join(map(str, range(1950, 2020))),
     ]
     expected = masked | dict(zip(clean, clean))
     found = pii.redact(frame(spark, zip(expected, expected), "before string, text string"), tagger)

@@ -24,7 +24,7 @@ _ALPHABETS = {
     "X": digits + "ABCDEF",
     "w": digits + ascii_letters,
 }
-_NAMES = ["Aaaaaa", "Aaaa Aaaaaaa", "Aaaaa A. Aaaaa", "Aaa Aaaaa-Aaaaa"]
+_NAMES = ["Aaaaaa", "Aaaa Aaaaaaa", "Aaaaa A. Aaaaa", "Aaa Aaaaa-Aaaaa", "Aaaa AaAaaaa"]
 _DATES = ["99/99/9999", "9999-99-99", "99.99.9999"]
 
 # The kind of a value (None: not personal), the phrases it stands in, and its masks.
@@ -33,7 +33,8 @@ _PHRASES = [
     ("address", ["{}"], ["99 Aaaaa {street}", "9999 Aaaa Aaaaaa {street}", "999 Aaaa {street}"]),
     ("email", ["{}"], ["aaaa@aaaaa.aaa", "aaa.aaaaa@aaaa.aa", "aaaaa.99@aaaa9.aaaaaaa.aaa"]),
     ("ip", ["{}"], ["99.999.9.99", "999.999.99.999", "999.99.999.9", "9.9.99.9"]),
-    ("card", ["{}"], ["9" * 16, "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"]),
+    ("card", ["{}"], ["9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"]),
+    ("card", ["{}"], ["9" * length for length in (16, 17, 18, 19)]),
     ("phone", ["{}"], ["(999) 999-9999", "999-999-9999", "+9 (999) 999-9999", "+99 99 9999 9999"]),
     ("phone", ["{phone}: {}", "{phone} {}"], ["999 999 9999", "99999 999999", "999-9999"]),
     ("id", ["{}", "{id}: {}"], ["999-99-9999", "AA" + "9" * 20]),
@@ -47,12 +48,16 @@ _PHRASES = [
     (None, ["{}", "Version {}."], ["9.9", "9.99.9", "a9.9", "Aaaaaa-9.9", "AA-999", "xxxxxxx"]),
     (None, ["{}", "| {} |"], ["99 999 99", "9999 9999", "99 Aaaaa Aaaaa", "9999 Aaaa", "aaaa = 9"]),
     (None, ["{}", 'value = "{}"'], ["aaaaa://aaa.aaaa.aaa/aaa", "aaa_aaaa.aa", "aaa-aaaa", "Aaa"]),
+    # Headings in title case and rows of figures, lest length alone make a span.
+    (None, ["{}", "7 {}"], [" ".join(["Aaaaa"] * count) for count in (6, 12, 40)]),
+    (None, ["{}"], [" ".join([mask] * 20) for mask in ("A", "A.", "Aa.", "Aa,", "Aa-Aa", "AaAa")]),
+    (None, ["{}"], [" ".join(["9" * length] * 20) for length in range(1, 7)]),
     (None, ["{cue} {}", "{cue}, {}", "the {cue} of {}"], ["aaaa", "aa aaa Aaaaa", "aaa. Aaaa"]),
 ]
 _MARKS = ["", "", "", "", "", "", ",", ".", "!", ";"]
 
 
-def starter_examples(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, count: int = 2500, seed: int = 0) -> DataFrame:
     """`count` sentences as `text`, with the `spans` of made-up personal data in them."""
     random = Random(seed)
     rows = [_sentence(random) for _ in range(count)]
@@ -61,7 +66,7 @@ def starter_examples(spark: SparkSession, count: int = 1500, seed: int = 0) -> D
 
 
 def _sentence(random: Random) -> dict:
-    text, spans = _filler(random, least=0), []
+    text, spans = _filler(random), []
     for _ in range(2):
         kind, phrases, masks = random.choice(_PHRASES)
         cues = {cue: _spelling(random, cue) for cue in CUE_WORDS}
@@ -72,7 +77,9 @@ def _sentence(random: Random) -> dict:
         text += before
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value))._asdict())
-        text += f"{value}{after}{random.choice(_MARKS)} {_filler(random, least=1)}"
+        text += f"{value}{after}{random.choice(_MARKS)} "
+        # Only a word in lower case can tell where a name ends.
+        text += _fill(random, "aaaa ") * (kind == "name") + _filler(random)
     return {"text": text, "spans": spans}
 
 
@@ -81,9 +88,9 @@ def _spelling(random: Random, cue: str) -> str:
     return word.capitalize() if cue in ("title", "street") or random.random() < 0.5 else word
 
 
-def _filler(random: Random, least: int) -> str:
-    masks = ["aaaa"] * least + random.choices(["aaaaa", "Aaaaa", "AAAA"], [6, 2, 1], k=3)
-    chosen = masks[: random.randint(least, len(masks))]
+def _filler(random: Random) -> str:
+    count = random.choice([0, 1, 1, 2, 2, 3, 3, 4])
+    chosen = random.choices(["aaaaa", "Aaaaa", "AAAA", "A"], [6, 3, 1, 1], k=count)
     return "".join(f"{_fill(random, mask)}{random.choice(_MARKS)} " for mask in chosen)
 
 

@@ -2,11 +2,12 @@
 
 Label 0 is outside any span; kind `k` has the labels `2k + 1`, which begins a span, and `2k + 2`,
 which continues one. A label is scored by the features of the word and of two words on each side.
+A word that resembles none that training saw in a span is outside without being scored, which holds
+for most words and leaves only short chains to decode.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,8 +22,11 @@ from viewledger.llm.words import Words
 
 _NEIGHBOURS = np.arange(-2, 3)
 
-# An outline seen this often, and never in a span, is taken to be outside without being scored.
-_CERTAIN_AFTER = 200
+_IMPOSSIBLE = -1e4
+
+# In training, tagging an ordinary word gets this head start, which the weights have to overcome
+# (Gimpel and Smith, "Softmax-Margin CRFs", 2010). Real text has far fewer spans than examples have.
+_MARGIN = 3.0
 
 _STEPS, _LEARNING_RATE, _PENALTY = 80, 0.5, 0.1
 
@@ -40,7 +44,7 @@ class SpanTagger:
     """`weights[neighbour, feature, label]` score words; feature 0 stands for any unknown one."""
 
     kinds: list[str]
-    always_outside: set[str]
+    seen_inside: set[str]
     features: dict[tuple[int, str], int]
     weights: np.ndarray
     transitions: np.ndarray
@@ -52,15 +56,13 @@ class SpanTagger:
         shaped = ShapedWords(words)
         kinds = sorted({span.kind for of_text in spans for span in of_text})
         labels, label_count = _labels(words, texts, spans, kinds), 2 * len(kinds) + 1
-        outlines = np.array([shape.outline for shape in shaped.shapes], object)[shaped.places]
-        common = {outline for outline, n in Counter(outlines).items() if n >= _CERTAIN_AFTER}
         features = sorted({feature for shape in shaped.shapes for feature in enumerate(shape)})
         tagger = cls(
             kinds,
-            always_outside=common - set(outlines[labels > 0]),
+            seen_inside={shaped.shapes[place].family for place in shaped.places[labels > 0]},
             features={feature: number for number, feature in enumerate(features, 1)},
             weights=np.zeros((len(_NEIGHBOURS), len(features) + 1, label_count)),
-            transitions=np.zeros((label_count, label_count)),
+            transitions=np.where(_allowed_moves(label_count), 0.0, _IMPOSSIBLE),
         )
         stretches = _Stretches(tagger, words, shaped)
         tagger._optimise(stretches, labels[stretches.words])
@@ -95,9 +97,10 @@ class SpanTagger:
     def _optimise(self, stretches: _Stretches, labels: np.ndarray) -> None:
         chains, parameters = stretches.chains, (self.weights, self.transitions)
         seen_labels, seen_moves = chains.observations(labels, len(self.transitions))
+        head_start = _MARGIN * np.outer(labels == 0, np.arange(len(self.transitions)) > 0)
         squares = [np.full_like(values, 1e-8) for values in parameters]
         for _ in range(_STEPS):
-            emissions = stretches.emissions(self.weights)
+            emissions = stretches.emissions(self.weights) + head_start
             expected, moves = chains.expectations(emissions, self.transitions)
             gradients = stretches.feature_sums(seen_labels - expected), seen_moves - moves
             for values, gradient, square in zip(parameters, gradients, squares):
@@ -111,7 +114,7 @@ class _Stretches:
     """The `words` that may lie in a span. Each run of them is a chain of its own."""
 
     def __init__(self, tagger: SpanTagger, words: Words, shaped: ShapedWords):
-        is_open = [shape.outline not in tagger.always_outside for shape in shaped.shapes]
+        is_open = [shape.family in tagger.seen_inside for shape in shaped.shapes]
         self.words = np.flatnonzero(np.array(is_open, bool)[shaped.places])
         self.rows = np.searchsorted(words.bounds, self.words, "right") - 1
         self.chains = Chains(run_bounds(self.words + self.rows - np.arange(len(self.words))))
@@ -138,6 +141,13 @@ class _Stretches:
         return sums
 
 
+def _allowed_moves(label_count: int) -> np.ndarray:
+    """Whether one label may follow another: a span continues only after a word of its kind."""
+    labels = np.arange(label_count)
+    kinds, continues = (labels + 1) // 2, (labels > 0) & (labels % 2 == 0)
+    return ~continues | (kinds[:, None] == kinds)
+
+
 def _labels(
     words: Words, texts: Sequence[str], spans: Sequence[Sequence[Span]], kinds: list[str]
 ) -> np.ndarray:

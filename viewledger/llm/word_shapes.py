@@ -49,6 +49,11 @@ class Shape(NamedTuple):
     closing_mark: str
     cue: str
 
+    @property
+    def family(self) -> str:
+        """The coarsest description: the make-up of a word with digits or `@`, else its outline."""
+        return self.make_up or self.outline
+
 
 class ShapedWords:
     """The `shapes` that occur among `words`; word `i` has `shapes[places[i]]`."""
