@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from viewledger.llm.arrays import bounds_of, row_numbers, to_binary
 from viewledger.llm.frames import byte_slices, other_columns, valid_text
@@ -28,7 +27,7 @@ CAPACITY = 2048
 GROUP_PIECES = 100_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_PLACES = "sequence_id long, offset long"
+_PLACES = "turn long, sequence_id long, offset long"
 
 
 def cut_pieces(
@@ -58,29 +57,27 @@ def pack(
     """Adds each piece's `sequence_id` and its `offset` there, replacing columns of those names.
 
     Pieces are dealt in turn into groups of about `group_pieces`, whatever they hold, so that all
-    groups get the same mix of lengths. Equal lengths keep their order. A piece whose `length` is
-    null, below 1 or above `capacity` gets no place: both columns are null.
+    groups get the same mix of lengths. A task packs a group by its lengths alone, so other columns
+    may be of any size. Equal lengths keep their order. A piece whose `length` is null, below 1 or
+    above `capacity` gets no place: both columns are null.
     """
     ship_library(pieces.sparkSession)
     carried = F.struct(*other_columns(pieces, ["sequence_id", "offset"])).alias("piece")
     numbered = checkpointed(pieces.select(carried, F.monotonically_increasing_id().alias("turn")))
     groups = max(1, math.ceil(numbered.count() / group_pieces))
-    schema = StructType([numbered.schema["piece"], *StructType.fromDDL(_PLACES)])
 
     def pack_group(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("size", "descending"), ("turn", "ascending")])
-        sizes = rows["size"].to_numpy()
-        sequences, offsets = best_fit(sizes, capacity)
+        rows = rows.sort_by([("length", "descending"), ("turn", "ascending")])
+        sequences, offsets = best_fit(rows["length"].to_numpy(), capacity)
         sequence_ids = sequences * groups + rows["group"][0].as_py()
-        places = [pa.array(values, mask=sizes == 0) for values in (sequence_ids, offsets)]
-        return pa.table([rows["piece"], *places], schema.names)
+        return pa.table({"turn": rows["turn"], "sequence_id": sequence_ids, "offset": offsets})
 
-    length = F.col("piece.length")
-    size = F.when(length.between(1, capacity), length).otherwise(0).cast("long")
+    # Each partition, whose number is in the high bits, begins its round at another group.
     group = F.pmod(F.col("turn") + F.hash(F.shiftright("turn", 33)), F.lit(groups))
-    dealt = numbered.withColumns({"size": size, "group": group})
-    packed = dealt.groupBy("group").applyInArrow(pack_group, schema)
-    return packed.select("piece.*", "sequence_id", "offset")
+    dealt = numbered.select("turn", "piece.length", group.alias("group"))
+    fitting = dealt.where(F.col("length").between(1, capacity))
+    places = fitting.groupBy("group").applyInArrow(pack_group, _PLACES)
+    return numbered.join(places, "turn", "left").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -129,14 +129,14 @@ def best_fit_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
+    return packing.pack(token_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids"))
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of `documents`, with a checksum in place of their ids."""
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `documents` that are to be packed, with their `ids` and a checksum of these."""
     tokenizer = vocabulary_file(WORD_TOKENIZER, tokenizer_dir)
     pieces = packing.cut_pieces(documents, tokenizer, PACKED_END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def byte_bpe_round_trip(
