@@ -63,6 +63,13 @@ def test_the_rest_keeps_its_layout_and_other_columns(spark):
     ]
 
 
+def test_columns_of_any_type_are_carried_along(crowded_spark):
+    others = ["timestamp'2024-03-10 01:30' AS t", "map('a', array(1.5)) AS m", "NULL AS `a.b`"]
+    rows = documents(crowded_spark, [(1, "text")]).selectExpr("*", *others)
+    carried = ["t", "m", "`a.b`"]
+    assert rows_of(remove_repeats(rows), *carried) == rows_of(rows, *carried)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_tables_without_words(spark, rows):
     assert rows_of(remove_repeats(documents(spark, rows)), "doc_id", "text") == rows

@@ -33,8 +33,8 @@ _ROW_OVERHEAD_BYTES = 32
 class Blocks:
     """Rows with `doc_id` and `text`, dealt into `count` blocks. Measures the texts now.
 
-    Copies of a text and rows that share an id are spread like any others. The rows are shuffled
-    once, however many passes a plan makes over them.
+    Copies of a text and rows that share an id are spread like any others; only rows equal in both
+    stay together. The rows are shuffled once, however many passes a plan makes over them.
     """
 
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.cosine_tiles import RotatedVectors, link_radius, merge_groups, unit_vectors
@@ -145,7 +145,7 @@ def _meetings(points: DataFrame, block_values: int) -> DataFrame:
     parts_of = F.map_from_entries(F.collect_list("size")).alias("parts_of")
     nearby = checkpointed(beside.groupBy(*_SLAB).agg(parts_of))
 
-    def blocks_of(slab):
+    def blocks_of(slab: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.col("parts_of")[slab] - 1)
         return F.transform(numbers, lambda part: F.struct(slab.alias("slab"), part.alias("part")))
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewledger.llm.arrays import bounds_of, row_numbers, run_bounds, to_binary
@@ -58,6 +59,7 @@ def remove_repeats(
         F.col("doc_id").cast("long"),
         valid_text().alias("text"),
     )
+    schema = StructType([rows.schema["row"], *added])
     blocks = Blocks(rows, block_bytes)
     occurrences = Census(blocks.count, np.add, np.uint8)
     first_holders = Census(blocks.count, np.minimum, np.int64)
@@ -79,15 +81,15 @@ def remove_repeats(
         found = extend(block, answers.filter(pc.field("on_anchors")))
         on_extensions = answers.filter(~pc.field("on_anchors"))
         matches = found.held_earlier(first_holders.combined(found.first_holders, on_extensions))
-        return _cut(block, found.words, *_maximal_repeats(found.words, matches, min_words))
+        repeats = _maximal_repeats(found.words, matches, min_words)
+        return _cut(block, found.words, *repeats).cast(to_arrow_schema(schema))
 
     seeds = blocks.answer(blocks.map(report_anchors, REPORTS), occurrences)
     holders = blocks.answer(blocks.map_with(seeds, report_extensions, REPORTS), first_holders)
     both = seeds.withColumn("on_anchors", F.lit(True)).unionByName(
         holders.withColumn("on_anchors", F.lit(False))
     )
-    cut = blocks.map_with(both, cut_matches, StructType([rows.schema["row"], *added]))
-    return cut.select("row.*", *added.names)
+    return blocks.map_with(both, cut_matches, schema).select("row.*", *added.names)
 
 
 def winnow(hashes: np.ndarray, span: int) -> np.ndarray:

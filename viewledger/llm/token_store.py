@@ -31,6 +31,7 @@ from viewledger.llm.frames import SLICE_BYTES, byte_slices, valid_text
 from viewledger.llm.tokenizing import ID_TYPE, TextEncoder
 from viewledger.operators.ordering import sum_before
 from viewledger.sources.filesystem import Folder, arrow_location
+from viewledger.sources.shipping import ship_library
 
 SHARD_TOKENS = 1 << 27
 
@@ -92,6 +93,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's `doc_id`, `start` (ids before it), `n_tokens` and 32-bit `ids`."""
+    ship_library(spark)
     location, manifest = Folder(spark, folder).path, read_manifest(spark, folder)
 
     def read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
