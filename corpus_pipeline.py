@@ -14,7 +14,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.llm import jaccard_join, language_id, pii, queries, substring_dedup
+from viewledger.llm import jaccard_join, language_id, packing, pii, queries, substring_dedup
 from viewledger.llm.frames import other_columns, scratch_table
 from viewledger.llm.pii_examples import starter_examples
 from viewledger.session import build_session
@@ -56,8 +56,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places the pieces of all documents in sequences of 2,048 tokens. A null text is empty."""
-    return queries.packing_plan(docs)
+    """The token `ids` of every piece, with its place in a sequence of 2,048. Null texts are empty.
+
+    `packing.assemble_sequences` turns the result into one row per sequence.
+    """
+    return packing.pack(queries.token_pieces(docs))
 
 
 STAGES = [
@@ -73,14 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to the documents in `sf_dir`, and returns the packed pieces.
 
     What a stage keeps is written to the shared folder as Parquet and read back by the next, so a
-    lost executor costs part of one stage. These tables are removed at the end.
+    lost executor costs part of one stage. Each table is removed once the next one is complete.
     """
     docs = queries.read_documents(spark, sf_dir)
     *cleaning, (_, pack) = STAGES
-    with ExitStack() as tables:
+    with ExitStack() as latest:
         for name, stage in cleaning:
-            docs = tables.enter_context(scratch_table(stage(spark, docs, sf_dir), name))
-        # Packing checkpoints its pieces, so its result no longer depends on the tables.
+            with latest.pop_all():
+                docs = latest.enter_context(scratch_table(stage(spark, docs, sf_dir), name))
+        # Packing checkpoints its pieces, so its result no longer depends on the last table.
         return pack(spark, docs, sf_dir)
 
 
