@@ -1,9 +1,10 @@
 """An exact Jaccard self-join on word shingles, by adaptive prefix filtering.
 
 If two sets, ordered alike, share `n` tokens, the first `k` of these lie within the first
-`size - n + k` tokens of both. A longer prefix therefore lets the join ask for more matches before
-it verifies a pair. Each document chooses its own `k` by estimated cost, as in Wang, Li and Feng,
-"Can We Beat the Prefix Filtering?" (2012), and a pair is held to the smaller of its two.
+`size - n + k` tokens of both. The prefixes for `k = 1` are joined to find candidates. Each document
+then lengthens its prefix to a `k` of its own, chosen by estimated cost, and a candidate is verified
+only if it shares the smaller `k` of the two. This follows Wang, Li and Feng, "Can We Beat the
+Prefix Filtering?" (2012).
 
 A document's set is its distinct shingles of `shingle_words` words, after lower-casing A to Z; words
 are runs of anything but ASCII white space. A shorter text is one shingle, and a null or blank one
@@ -23,7 +24,12 @@ from viewledger.llm.blocks import BLOCK_BYTES
 from viewledger.llm.frames import release_shuffles, scratch_table
 from viewledger.llm.shingle_sets import ordered_sets
 from viewledger.operators.graphs import least_connected_node
-from viewledger.operators.skew import find_hot_keys, lookup_join
+from viewledger.operators.skew import (
+    broadcast_if_small,
+    find_hot_keys,
+    fits_broadcast,
+    lookup_join,
+)
 from viewledger.sources.scratch import checkpointed
 
 THRESHOLD = 0.75
@@ -53,11 +59,12 @@ def near_duplicate_groups(
     limit = _as_fraction(threshold)
     with scratch_table(ordered_sets(documents, shingle_words, limit, block_bytes), "sets") as sets:
         open_sets = sets.where(F.isnotnull("shared"))
-        roots = _roots(_verified(_pairs_with_leaders(open_sets, limit), open_sets, limit))
-        candidates = _candidates(_with_component(open_sets, roots), limit)
+        distinct, copies = _fold_copies(open_sets)
+        led = _verified(_pairs_with_leaders(open_sets, distinct, limit), open_sets, limit)
+        roots = _roots(led.union(copies))
+        candidates = _candidates(open_sets, _with_component(distinct, roots), limit)
         if not candidates.isEmpty():
-            links = _verified(candidates, open_sets, limit).select("doc_id", "other_id")
-            roots = _roots(links.union(roots))
+            roots = _roots(_links(candidates, open_sets, limit).drop("jaccard").union(roots))
         sizes = sets.select("doc_id", F.col("size").alias("n_shingles"))
         return checkpointed(_with_component(sizes, roots))
 
@@ -75,17 +82,10 @@ def similar_pairs(
     """
     limit = _as_fraction(threshold)
     with scratch_table(ordered_sets(documents, shingle_words, limit, block_bytes), "sets") as sets:
-        # A set with a shingle of its own equals no other.
-        own = F.when(F.size("shared") < F.col("size"), F.col("set_id"))
-        content = F.struct(F.xxhash64("shared"), F.hash("shared"), own).alias("content")
-        open_sets = sets.where(F.isnotnull("shared")).select("*", content)
-        first = F.min(F.struct("doc_id", "set_id")).alias("first")
-        firsts = checkpointed(open_sets.groupBy("content").agg(first))
-        members = lookup_join(open_sets, firsts, find_hot_keys(open_sets, ["content"]), "set_id")
-        distinct = members.where(F.col("set_id") == F.col("first.set_id"))
-        candidates = _candidates(distinct.withColumn("component_id", F.col("set_id")), limit)
-        copies = members.select("first.doc_id", "doc_id", F.lit(1.0))
-        links = _verified(candidates, open_sets, limit).union(copies)
+        open_sets = sets.where(F.isnotnull("shared"))
+        distinct, copies = _fold_copies(open_sets)
+        apart = distinct.withColumn("component_id", F.col("set_id"))
+        links = _links(_candidates(open_sets, apart, limit), open_sets, limit).union(copies)
         return checkpointed(links.where(F.col("doc_id") != F.col("other_id")).distinct())
 
 
@@ -98,7 +98,8 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     release_shuffles(documents.sparkSession)
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    longest_first = Window.partitionBy("doc_id").orderBy(F.octet_length("row.text").desc(), "row.text")
+    text = F.col("row.text")
+    longest_first = Window.partitionBy("doc_id").orderBy(F.octet_length(text).desc(), text)
     once = rows.withColumn("turn", F.row_number().over(longest_first)).where("turn = 1")
     kept = once.join(keepers, "doc_id", "left_semi").select("row.*")
     return kept.union(documents.where(F.isnull("doc_id")))
@@ -122,35 +123,43 @@ def _prefix(limit: Fraction, matches: Column | int) -> Column:
     return F.slice("shared", 1, length.cast("int"))
 
 
-def _pairs_with_leaders(sets: DataFrame, limit: Fraction) -> DataFrame:
-    """Pairs each set with the most central holders of the first and last token of its prefix."""
+def _fold_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids of the first of all equal sets, and the links from these to the others."""
+    ids = sets.select("set_id", "doc_id", "content")
+    firsts = ids.groupBy("content").agg(F.min(F.struct("doc_id", "set_id")).alias("first"))
+    hot = find_hot_keys(ids, ["content"], HOT_SET_ROWS)
+    members = checkpointed(lookup_join(ids, firsts, hot, "set_id").drop("content"))
+    is_first = F.col("set_id") == F.col("first.set_id")
+    copies = members.where(~is_first).select("first.doc_id", "doc_id", F.lit(1.0))
+    return members.where(is_first).select("set_id", "doc_id"), copies
+
+
+def _pairs_with_leaders(sets: DataFrame, chosen: DataFrame, limit: Fraction) -> DataFrame:
+    """Pairs each `chosen` set with the most central holders of the two ends of its prefix."""
     prefixes = sets.select("set_id", "centrality", _prefix(limit, 1).alias("prefix"))
     holders = prefixes.withColumn("token", F.explode("prefix")).groupBy("token")
     # Copies are equally central; a trace of their id makes all tokens prefer the same one.
     preference = F.col("centrality") + F.hash("set_id") / 2.0**48
     leaders = holders.agg(F.max_by("set_id", preference).alias("leader"))
     ends = F.array(F.element_at("prefix", 1), F.element_at("prefix", -1))
-    probes = checkpointed(prefixes.select("set_id", F.explode(ends).alias("token")))
+    probes = prefixes.select("set_id", F.explode(ends).alias("token"))
+    probes = checkpointed(probes.join(chosen, "set_id", "left_semi"))
     led = lookup_join(probes, leaders, find_hot_keys(probes, ["token"], HOT_SET_ROWS), "set_id")
     pairs = led.select(F.col("set_id").alias("left"), F.col("leader").alias("right"))
     return checkpointed(pairs.where(F.col("left") != F.col("right")).distinct())
 
 
-def _contested_entries(sets: DataFrame, limit: Fraction) -> DataFrame:
+def _contested_entries(sets: DataFrame, components: DataFrame, limit: Fraction) -> DataFrame:
     """A row for each prefix token that is in the prefixes of more than one component.
 
     `in_majority` marks the component with most holders of the token; `slices` is how many parts
     its holders are joined in.
     """
-    prefixes = sets.select(
-        "set_id",
-        "component_id",
-        "size",
-        "matches",
-        (F.col("size") - F.size("shared")).alias("own"),
-        _prefix(limit, F.col("matches")).alias("prefix"),
+    shared = F.size("shared").cast("long").alias("n_shared")
+    prefixes = sets.select("set_id", "size", shared, _prefix(limit, 1).alias("prefix"))
+    entries = prefixes.join(components, "set_id").select(
+        "set_id", "component_id", "size", "n_shared", F.posexplode("prefix").alias("place", "token")
     )
-    entries = prefixes.select("*", F.posexplode("prefix").alias("place", "token")).drop("prefix")
     by_token = entries.groupBy("token", "component_id").count().groupBy("token")
     tokens = by_token.agg(
         F.count("*").alias("components"),
@@ -158,25 +167,25 @@ def _contested_entries(sets: DataFrame, limit: Fraction) -> DataFrame:
         F.ceil(F.sum("count") / SLICE_ROWS).alias("slices"),
     )
     # Stored, the tokens are one side of a plain shuffle join, whose large partitions Spark splits.
-    contested = entries.join(checkpointed(tokens.where("components > 1")), "token")
+    mixed = checkpointed(tokens.where("components > 1"))
+    contested = entries.join(broadcast_if_small(mixed), "token")
     return checkpointed(
         contested.select(
-            *("token", "slices", "set_id", "component_id", "size", "matches"),
-            (F.col("own") + F.col("place")).alias("position"),
+            *("token", "slices", "set_id", "component_id", "size"),
+            (F.col("n_shared") - F.col("place")).alias("remaining"),
             (F.col("component_id") == F.col("majority")).alias("in_majority"),
         )
     )
 
 
-def _candidates(sets: DataFrame, limit: Fraction) -> DataFrame:
-    """The pairs of sets in different components whose prefixes share enough tokens."""
-    entries = _contested_entries(sets, limit)
-    pair_share = limit / (1 + limit)
+def _candidates(sets: DataFrame, components: DataFrame, limit: Fraction) -> DataFrame:
+    """The pairs in different `components` that share a token with enough others behind it."""
+    entries, pair_share = _contested_entries(sets, components, limit), limit / (1 + limit)
     # The smaller set of a pair must share more of itself, so less of its prefix counts.
-    early = F.col("position") < F.col("size") - _share(2 * F.col("size"), pair_share) + F.col("matches")
+    early = entries.where(F.col("remaining") >= _share(2 * F.col("size"), pair_share))
     # `meets_majority` is part of the key, so that the majority never meets itself.
     sides = F.when(F.col("in_majority"), F.lit([False])).otherwise(F.lit([False, True]))
-    smaller = entries.where(early).select(
+    smaller = early.select(
         "*",
         F.pmod(F.xxhash64("set_id"), F.col("slices")).alias("slice"),
         F.explode(sides).alias("meets_majority"),
@@ -187,41 +196,53 @@ def _candidates(sets: DataFrame, limit: Fraction) -> DataFrame:
         F.col("in_majority").alias("meets_majority"),
     )
     met = larger.alias("a").join(smaller.alias("b"), ["token", "slice", "meets_majority"])
-
     overlap = _share(F.col("a.size") + F.col("b.size"), pair_share)
-    required = F.least("a.matches", "b.matches")
     matching = met.where(
         (F.col("a.component_id") != F.col("b.component_id"))
         & (F.struct("a.size", "a.set_id") > F.struct("b.size", "b.set_id"))
-        & (overlap <= F.col("b.size"))
-        & (F.col("a.position") < F.col("a.size") - overlap + required)
-        & (F.col("b.position") < F.col("b.size") - overlap + required)
+        & (F.least("a.remaining", "b.remaining") >= overlap)
     )
-    pair = F.col("a.set_id").alias("left"), F.col("b.set_id").alias("right")
-    counted = matching.groupBy(*pair).agg((F.count("*") >= F.min(required)).alias("enough"))
-    return checkpointed(counted.where("enough").select("left", "right"))
+    return checkpointed(matching.select("a.set_id", "b.set_id").toDF("left", "right").distinct())
+
+
+def _links(candidates: DataFrame, sets: DataFrame, limit: Fraction) -> DataFrame:
+    """Verifies those candidates whose lengthened prefixes share as many tokens as both ask for."""
+    prefix = _prefix(limit, F.col("matches")).alias("prefix")
+    paired = _side_by_side(candidates, sets.select("set_id", "matches", prefix))
+    matches = F.size(F.array_intersect("a.prefix", "b.prefix"))
+    promising = paired.where(matches >= F.least("a.matches", "b.matches"))
+    return _verified(checkpointed(promising.select("left", "right")), sets, limit)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, limit: Fraction) -> DataFrame:
-    """The links among `pairs`, which hold the set ids `left` and `right`."""
+    """The links among `pairs`, found by intersecting their whole sets."""
     release_shuffles(pairs.sparkSession)
-    joined = pairs
-    for side, other in (("left", "right"), ("right", "left")):
-        content = F.struct("doc_id", "size", "shared").alias(f"{side}_set")
-        hot = find_hot_keys(pairs, [side], HOT_SET_ROWS)
-        joined = lookup_join(joined, sets.select(F.col("set_id").alias(side), content), hot, other)
-    measured = joined.select(
-        F.least("left_set.doc_id", "right_set.doc_id").alias("doc_id"),
-        F.greatest("left_set.doc_id", "right_set.doc_id").alias("other_id"),
-        (F.col("left_set.size") + F.col("right_set.size")).alias("sizes"),
-        F.size(F.array_intersect("left_set.shared", "right_set.shared")).alias("common"),
+    measured = _side_by_side(pairs, sets.select("set_id", "doc_id", "size", "shared")).select(
+        F.least("a.doc_id", "b.doc_id").alias("doc_id"),
+        F.greatest("a.doc_id", "b.doc_id").alias("other_id"),
+        (F.col("a.size") + F.col("b.size")).alias("sizes"),
+        F.size(F.array_intersect("a.shared", "b.shared")).alias("common"),
     )
     common, union = F.col("common").cast("long"), F.col("sizes") - F.col("common")
     links = checkpointed(measured).where(common * limit.denominator >= union * limit.numerator)
-    release_shuffles(pairs.sparkSession)
     return links.select("doc_id", "other_id", (common / union).alias("jaccard"))
 
 
+def _side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds the sets whose ids are `left` and `right` as the structs `a` and `b`.
+
+    If few sets are wanted, the others aren't shuffled.
+    """
+    wanted = pairs.select(F.explode(F.array("left", "right")).alias("set_id"))
+    if fits_broadcast(wanted):
+        sets = sets.join(F.broadcast(wanted), "set_id", "left_semi")
+    joined = pairs
+    for side, other, name in (("left", "right", "a"), ("right", "left", "b")):
+        keyed = sets.select(F.col("set_id").alias(side), F.struct("*").alias(name))
+        joined = lookup_join(joined, keyed, find_hot_keys(pairs, [side], HOT_SET_ROWS), other)
+    return joined
+
+
 def _roots(links: DataFrame) -> DataFrame:
     edges = links.select(F.col("doc_id").alias("node"), F.col("other_id").alias("other"))
     return least_connected_node(edges).toDF("doc_id", "root")

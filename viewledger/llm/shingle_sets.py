@@ -16,9 +16,6 @@ from viewledger.llm.words import Words, sequence_fingerprints
 
 MAX_MATCHES = 8
 
-# What verifying a candidate costs for each of its shingles, if one row of the prefix join costs 1.
-VERIFY_COST = 0.1
-
 _SETS = "doc_id long, size long, shared array<long>, matches long, centrality double"
 
 
@@ -30,8 +27,9 @@ def ordered_sets(
     `shared` holds the 64-bit fingerprints of the shingles that other documents have too, rarest
     first by their counts in the whole corpus. A document's own shingles would come before these,
     and as they can't match, only their number is kept. `shared` is null if it is too short to reach
-    the threshold, which settles most documents. `matches` is the outcome of `required_matches`,
-    and `centrality` is highest for the most typical member of a group of similar documents.
+    the threshold, which settles most documents. Equal sets have equal `content`. `matches` is the
+    outcome of `required_matches`, and `centrality` is highest for the most typical member of a
+    group of similar documents.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     blocks = Blocks(texts, block_bytes)
@@ -46,7 +44,11 @@ def ordered_sets(
         return sets.ordered(holders.combined(sets.counts, answers), threshold)
 
     sets = blocks.map_with(blocks.answer(blocks.map(report, REPORTS), holders), order, _SETS)
-    return sets.withColumn("set_id", F.monotonically_increasing_id())
+    numbered = sets.withColumn("set_id", F.monotonically_increasing_id())
+    # A set with a shingle of its own equals no other.
+    own = F.when(F.array_size("shared") < F.col("size"), F.col("set_id")).alias("own")
+    hashes = F.xxhash64("shared").alias("high"), F.hash("shared").alias("low")
+    return numbered.withColumn("content", F.struct(*hashes, own))
 
 
 def required_matches(
@@ -54,19 +56,20 @@ def required_matches(
 ) -> np.ndarray:
     """For each set, the number of shared prefix tokens to ask of a candidate.
 
-    Each one more lengthens the prefix by a token, whose other holders all become rows of the join,
-    but a candidate then takes up one more of these rows, which bounds how many there can be. The
-    number with the least estimated cost of joining and verifying is chosen. `counts` are those of
-    the sets' shared tokens, in order; `overlaps` are the tokens that any partner has to share.
+    Each one more lengthens the prefix that is compared with every candidate by a token. But a
+    candidate then has to be among the other holders of that many prefix tokens, which bounds how
+    many remain to be verified in full. The number with the least estimated cost is chosen. `counts`
+    are those of the sets' shared tokens, in order; `overlaps` are what any partner has to share.
     """
     options = np.minimum(np.arange(1, MAX_MATCHES + 1), np.maximum(overlaps, 1)[:, None])
     prefix_ends = np.clip(
         (bounds[1:] - overlaps)[:, None] + options, bounds[:-1, None], bounds[1:, None]
     )
     other_holders = bounds_of(counts.astype(np.int64) - 1)
-    join_rows = other_holders[prefix_ends] - other_holders[bounds[:-1, None]]
-    candidates = np.minimum.accumulate(join_rows / options, axis=1)
-    return np.argmin(join_rows + candidates * sizes[:, None] * VERIFY_COST, axis=1) + 1
+    in_prefix = other_holders[prefix_ends] - other_holders[bounds[:-1, None]]
+    candidates = np.minimum.accumulate(in_prefix / options, axis=1)
+    filtering = candidates[:, :1] * ((sizes - overlaps)[:, None] + options)
+    return np.argmin(filtering + candidates * sizes[:, None], axis=1) + 1
 
 
 class _BlockSets:
