@@ -18,6 +18,7 @@ from tests.building import (
     raw,
     record,
     rows_of,
+    video,
     write_inputs,
 )
 from tests.comparison import assert_matches_sql
@@ -154,6 +155,11 @@ def test_a_restarted_backlog_reads_no_finished_file_again(spark, tmp_path, monke
     assert mapping(core, "video_id", "view_count") == {"a": 1, "v1": 1000, "v2": 1000, "v3": 1000}
 
 
+def test_an_empty_backlog_still_brings_core_up_to_date(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, staging_videos=[video("a")])
+    assert rows_of(loading.incremental_load_stream(spark, data_dir), "video_id") == [("a",)]
+
+
 def test_landed_files_keep_core_current_across_a_stop(spark, tmp_path, monkeypatch):
     landing, warehouse = tmp_path / "landing", Warehouse(spark, str(tmp_path / "warehouse"))
     landing.mkdir()

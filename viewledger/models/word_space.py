@@ -2,8 +2,8 @@
 
 If a channel has a word in `m` titles, let `B = m / sqrt(channel's total * word's total)`.
 Words are placed along the leading eigenvectors of `B'B`, less what chance explains. That matrix is
-never formed. Subspace iteration only multiplies by `B` and its transpose, which are joins, and the
-driver sees nothing larger than the products of the few basis vectors with each other.
+never formed. Subspace iteration only multiplies by `B` and its transpose, which are joins, and
+nothing is collected but the products of the few basis vectors with each other.
 """
 
 from __future__ import annotations

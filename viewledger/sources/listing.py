@@ -1,4 +1,4 @@
-"""Listing the files in and below a folder, in tasks rather than on the driver."""
+"""Listing the files in and below a folder, in tasks, so that no list of them is collected."""
 
 from __future__ import annotations
 

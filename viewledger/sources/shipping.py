@@ -1,4 +1,4 @@
-"""Making the library importable in the executors' Python, wherever the driver found it."""
+"""Making the library importable in the executors' Python, wherever this process found it."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.functions.times import timestamp, utc_now
-from viewledger.jobs.core import extend_core
+from viewledger.jobs.core import extend_core, rebuild_core
 from viewledger.jobs.staging import load_files
 from viewledger.operators.merge import keys_only_in
 from viewledger.schemas import EXTRACT_FILES, TEXT, struct
@@ -46,7 +46,8 @@ def load_backlog(files: DataFrame, warehouse: Warehouse, now: datetime, batches:
 
     The files that haven't landed in the warehouse yet do so in one write, a folder for each batch.
     Since a file stream would not keep their order, the folders are streamed one after the other.
-    Their progress is saved beside them, so a restart parses no finished file again.
+    Their progress is saved beside them, so a restart parses no finished file again. Without any
+    file, core is still brought up to date with staging.
     """
     spark, folder = files.sparkSession, f"{warehouse.location}/backlog"
     landing = Table(spark, f"{folder}/landing", struct(EXTRACT_FILES, batch=TEXT), "batch")
@@ -56,6 +57,8 @@ def load_backlog(files: DataFrame, warehouse: Warehouse, now: datetime, batches:
     if ends := files.agg(F.percentile_approx("modified_at", fractions)).first()[0]:
         number = sum((F.col("modified_at") > timestamp(end)).cast("int") for end in ends)
         landing.append(files.withColumn("batch", F.format_string("no%06d", number)))
+    elif not landing.exists():
+        rebuild_core(warehouse.create(), now)
     for name in landing.partition_folders():
         arrivals = file_stream(spark).schema(EXTRACT_FILES).parquet(f"{landing.path}/{name}")
         start_loading(arrivals, warehouse, f"{folder}/progress/{name}", now).awaitTermination()
