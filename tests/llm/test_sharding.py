@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
+from statistics import variance
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,13 @@ def test_a_heavier_shard_draws_rows_only_into_the_subtrees_above_it(spark):
         assert old == new or into_region or into_rack or into_shard
 
 
+def test_thousands_of_shards_all_get_their_share(spark):
+    layout = even_layout(2000, rack_shards=10, region_racks=20)
+    counts = moves(spark, layout, even_layout(1))
+    # Counts that only chance makes differ have a variance equal to their mean.
+    assert len(counts) == 2000 and variance(counts.values()) < 1.1 * KEYS / 2000
+
+
 def test_slots_are_gapless_and_in_key_order_even_under_a_hot_key(crowded_spark):
     rows = odd_documents() + [(7, "hot")] * 200 + [(number, "") for number in range(100, 500)]
     extra = with_extra_columns(documents(crowded_spark, rows), "Shard", "key", "_slice", "row")

@@ -4,11 +4,12 @@ At each level, every child draws `-ln(u) / weight` from a hash `u` of the key an
 the lowest draw wins (the "straw" choice of Weil et al., "CRUSH", 2006, with exponential draws).
 A child wins in proportion to its weight, and its draw depends on no sibling. When a weight
 changes, rows therefore move only into or out of the subtrees above it, never between two others.
-All of it is column expressions.
+All of it is one column expression, whose size doesn't depend on the number of shards.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -17,10 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.json_text import nested_literal
 from viewledger.llm.frames import other_columns
 from viewledger.operators.ordering import with_position
 
 _LEVELS = ("region", "rack", "number")
+_SUBTREES = "array<struct<name string, weight double, below {}>>"
+_TREE = _SUBTREES.format(_SUBTREES.format(_SUBTREES.format("int")))
 _FRACTION_BITS = 52
 
 
@@ -59,7 +63,15 @@ def shard_of(key: Column, layout: Sequence[Shard]) -> Column:
     in_use = [shard for shard in layout if shard.weight > 0]
     if not in_use:
         raise ValueError("at least one shard needs a weight above 0")
-    return _descend(F.xxhash64(key), in_use, path=())
+
+    def descend(key_hash: Column) -> Column:
+        node = nested_literal(_below(in_use, path=()), _TREE)
+        for _ in _LEVELS:
+            node = _below_winner(key_hash, node)
+        return node
+
+    # As the element of an array, the key is hashed once however many draws use it.
+    return F.transform(F.array(F.xxhash64(key)), descend)[0]
 
 
 def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id") -> DataFrame:
@@ -82,22 +94,27 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     return numbered.join(firsts, "shard").select("row.*", "shard", slot.alias("slot"))
 
 
-def _descend(key_hash: Column, shards: Sequence[Shard], path: tuple[str, ...]) -> Column:
-    """Draws among the children of the node at `path`, and goes on in the winner alone."""
-    if len(shards) == 1:
-        return F.lit(shards[0].number)
+def _below(shards: Sequence[Shard], path: tuple) -> list[dict] | int:
+    """The subtrees of the node at `path` or, at a leaf, the number of its shard."""
+    if len(path) == len(_LEVELS):
+        return shards[0].number
     children = defaultdict(list)
     for shard in shards:
-        children[(*path, str(getattr(shard, _LEVELS[len(path)])))].append(shard)
-    paths = sorted(children)
-    weights = [math.fsum(shard.weight for shard in children[child]) for child in paths]
-    draws = F.array(*(_draw(key_hash, *child) for child in zip(paths, weights)))
-    winner = F.array_position(draws, F.array_min(draws)).cast("int")
-    below = [_descend(key_hash, children[child], child) for child in paths]
-    # Unlike an array, `elt` evaluates only the operand that it picks.
-    return F.elt(winner, *(number.cast("string") for number in below)).cast("int")
-
-
-def _draw(key_hash: Column, path: tuple[str, ...], weight: float) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(key_hash, *map(F.lit, path)), 64 - _FRACTION_BITS)
-    return -F.log((bits + 0.5) / float(1 << _FRACTION_BITS)) / weight
+        children[(*path, getattr(shard, _LEVELS[len(path)]))].append(shard)
+    return [
+        {
+            "name": json.dumps(child),
+            "weight": math.fsum(shard.weight for shard in inside),
+            "below": _below(inside, child),
+        }
+        for child, inside in children.items()
+    ]
+
+
+def _below_winner(key_hash: Column, subtrees: Column) -> Column:
+    def drawn(subtree: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(key_hash, subtree["name"]), 64 - _FRACTION_BITS)
+        draw = -F.log((bits + 0.5) / float(1 << _FRACTION_BITS)) / subtree["weight"]
+        return F.struct(draw.alias("draw"), subtree["below"].alias("below"))
+
+    return F.array_min(F.transform(subtrees, drawn))["below"]
