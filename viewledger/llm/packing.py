@@ -72,7 +72,7 @@ def pack(
         sequence_ids = sequences * groups + rows["group"][0].as_py()
         return pa.table({"turn": rows["turn"], "sequence_id": sequence_ids, "offset": offsets})
 
-    # Each partition, whose number is in the high bits, begins its round at another group.
+    # Each partition, whose number is in the high bits, begins dealing at another group.
     group = F.pmod(F.col("turn") + F.hash(F.shiftright("turn", 33)), F.lit(groups))
     dealt = numbered.select("turn", "piece.length", group.alias("group"))
     fitting = dealt.where(F.col("length").between(1, capacity))

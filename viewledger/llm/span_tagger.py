@@ -135,8 +135,9 @@ class _Stretches:
     def feature_sums(self, values: np.ndarray) -> np.ndarray:
         """The transpose of `emissions`: adds each word's values to the weights that scored it."""
         sums = np.zeros((len(_NEIGHBOURS), self._feature_count, values.shape[1]))
+        columns = np.ascontiguousarray(values.T)
         for of_neighbour, shapes in zip(sums, self._shapes):
-            by_shape = [np.bincount(shapes, column, len(self._features)) for column in values.T]
+            by_shape = [np.bincount(shapes, column, len(self._features)) for column in columns]
             np.add.at(of_neighbour, self._features, np.column_stack(by_shape)[:, None])
         return sums
 
