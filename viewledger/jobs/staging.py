@@ -13,13 +13,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.extracts import LOAD_ORDER, REFRESH_ORDER, loadable_records, vet_files
+from viewledger.operators.extracts import sift_files
 from viewledger.operators.merge import absent_from_large, upsert_into_large
 from viewledger.operators.records import sift
-from viewledger.operators.rows import first_per_key, last_per_key
 from viewledger.schemas import STAGING_COLUMNS
 from viewledger.session import run_together
-from viewledger.sources.scratch import checkpointed
 from viewledger.sources.tables import Table
 from viewledger.sources.warehouse import SOURCE, Warehouse
 
@@ -34,19 +32,11 @@ def load_files(files: DataFrame, warehouse: Warehouse, refresh: bool = False) ->
     Returns the rows written: the new videos or, with `refresh`, all of staging.
     """
     warehouse.staging.create()
-    refused = F.isnotnull("reject_reason")
-    # Files are parsed once, and only the text of the refused ones is kept beyond that.
-    vetted = checkpointed(
-        vet_files(files)
-        .withColumn("content", F.when(refused, F.col("content")))
-        .drop("layout", "total_videos", "faults")
-    )
-    choose, order = (last_per_key, REFRESH_ORDER) if refresh else (first_per_key, LOAD_ORDER)
-    chosen = checkpointed(choose(loadable_records(vetted), ["video_id"], order))
+    chosen, refused = sift_files(files, latest=refresh)
     offers = _offers(chosen, source_time="extracted_at", source_file_id="file_id")
     _, written = run_together(
         warehouse.spark,
-        partial(_quarantine, vetted.where(refused), warehouse.rejected_files, "file_id"),
+        partial(_quarantine, refused, warehouse.rejected_files, "file_id"),
         partial(_refresh if refresh else _add, offers, warehouse),
     )
     return written
