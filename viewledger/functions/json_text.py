@@ -81,6 +81,11 @@ def as_object(text: Column, known: StructType) -> Column:
     return F.when(text.startswith("{"), F.coalesce(F.try_parse_json(text), deduplicated))
 
 
+def tidied(text: Column) -> Column:
+    """JSON `text` with sorted keys and no needless escapes; unchanged if it repeats a key."""
+    return F.coalesce(F.to_json(F.try_parse_json(text)), text)
+
+
 def opens_with(text: Column, bracket: str) -> Column:
     """Whether the first character of `text` after JSON white space is `bracket`."""
     return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)

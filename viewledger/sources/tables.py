@@ -163,10 +163,10 @@ class Table(Publication):
         """The partitions that `rows` belong to."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
-    def read_lines(self) -> DataFrame:
-        """A JSON table's rows as the text in its files, `value`, with their partition columns."""
-        levels = {name: self.schema[name].dataType for name in self._levels}
-        return self._scan(self.folders(), struct(value=TEXT, **levels), "text")
+    def read_lines(self, values: Collection[PartitionValue] | None = None) -> DataFrame:
+        """A JSON table's rows as the text in its files, `value`: all, or of some partitions."""
+        folders = self.folders() if values is None else self._folders_with(values)
+        return self._scan(folders, struct(value=TEXT), "text")
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Adds `rows`, leaving the existing files alone, and returns them as written."""
@@ -189,8 +189,8 @@ class Table(Publication):
 
         No other partition is read or written.
         """
-        dropped = {_NULL_PARTITION if value is None else str(value) for value in values}
-        kept = [name for name in self.partition_folders() if _partition_value(name) not in dropped]
+        dropped = set(self._folders_with(values))
+        kept = [name for name in self.partition_folders() if name not in dropped]
         return self._commit(rows, kept)
 
     def merge_loads(self, spared: int, merge: Callable[[DataFrame], DataFrame]) -> None:
@@ -210,6 +210,10 @@ class Table(Publication):
         others = self.read_partitions(values).join(keys, keys.columns, "left_anti")
         return self.replace_partitions(values, others.unionByName(rows.select(*self.schema.names)))
 
+    def _folders_with(self, values: Collection[PartitionValue]) -> list[str]:
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in values}
+        return [name for name in self.partition_folders() if _partition_value(name) in wanted]
+
     def _commit(self, rows: DataFrame, kept: Sequence[str], notes: Sequence[str] = ()) -> DataFrame:
         """Writes `rows` as a new load, and publishes it together with the folders `kept`."""
         load = self._new_load()
