@@ -33,6 +33,7 @@ MAX_LANGUAGES = 500
 
 _PASSES = 4
 _UNIFORM_SHARE = 0.01
+_SPACE_SHARE = 0.2
 _WORDS_PER_LATTICE = 20_000
 
 
@@ -47,7 +48,7 @@ class LanguageModel:
     def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest language of each text, and its posterior if all are equally common.
 
-        A model with uniform probabilities competes too, for all languages that weren't learned.
+        A background model competes too, for all the languages that weren't learned.
         """
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
@@ -56,7 +57,8 @@ class LanguageModel:
         by_language = distinct.flatten().to_numpy().reshape(-1, len(self.languages) + 1).T
         rows = row_numbers(words.bounds)
         totals = np.array([np.bincount(rows, one[places], len(texts)) for one in by_language])
-        posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+        odds = np.exp(totals - totals.max(axis=0))
+        posterior = odds[:-1].max(axis=0) / odds.sum(axis=0)
         best = np.array(self.languages, object)[totals[:-1].argmax(axis=0)]
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
@@ -64,7 +66,7 @@ class LanguageModel:
     @cached_property
     def _memo(self) -> WordMemo:
         trie = self.trie
-        probabilities = [*self.probabilities, np.full(trie.size, 1 / trie.size, np.float32)]
+        probabilities = [*self.probabilities, _background(trie)]
 
         def score(words: pa.Array) -> pa.Array:
             scores = [np.empty((0, len(probabilities)))]
@@ -139,6 +141,13 @@ def _piece_probabilities(trie: PieceTrie, texts: pa.ChunkedArray) -> np.ndarray:
     return probabilities.astype(np.float32)
 
 
+def _background(trie: PieceTrie) -> np.ndarray:
+    """Probabilities that know nothing of a language but that its words begin with a space."""
+    probabilities = np.full(trie.size, (1 - _SPACE_SHARE) / trie.size, np.float32)
+    probabilities[trie.piece_of_byte(ord(" "))] += _SPACE_SHARE
+    return probabilities
+
+
 def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[Lattice]:
     """Lattices of the words' letters in lower case, with a space wherever letters begin."""
     spaced = pc.binary_join_element_wise("", pc.utf8_lower(words.cast(pa.string())), " ")

@@ -38,6 +38,10 @@ class PieceTrie:
         self.piece_at = np.full(len(nodes), -1, np.int32)
         self.piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
 
+    def piece_of_byte(self, byte: int) -> int:
+        """The number of the piece that is this byte alone."""
+        return int(self.piece_at[1 + byte])
+
     def step(self, nodes: np.ndarray, next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the walks at `nodes` can go on with their byte, and the nodes these reach."""
         slots = nodes * 4 + (next_bytes >> 6)
@@ -70,7 +74,8 @@ class Lattice:
         reaching = np.bincount(lengths, minlength=1)[::-1].cumsum()[::-1]
         first_points = bounds_of(reaching)
 
-        self._word_count, self._owners, self._point_count = len(words), owners[order], reaching.sum()
+        self._word_count, self._point_count = len(words), reaching.sum()
+        self._owners = owners[order]
         self._last_points = first_points[lengths] + np.arange(len(lengths))
         self._layers: list[_Layer] = []
         parts = origins = nodes = np.empty(0, np.int32)
