@@ -15,14 +15,16 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.json_text import nested_literal
 from viewledger.llm.arrays import factorize, row_numbers
 from viewledger.llm.frames import valid_text, with_computed
 from viewledger.llm.tokenizing import read_vocabulary
 from viewledger.llm.unigram_lattice import Lattice, PieceTrie
 from viewledger.llm.words import WordMemo, Words
+from viewledger.operators.rows import top_per_key
 from viewledger.sources.shipping import ship_library
 
 UNDETERMINED = "und"
@@ -117,17 +119,21 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """Each language's `size` distinct texts with the least hashes. Only those are shuffled."""
+    """Each language's `size` distinct texts with the least hashes.
+
+    A count tells how far these reach, so that few others are shuffled.
+    """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    hashed = usable.select("lang", valid_text().alias("text"), F.xxhash64("text").alias("draw"))
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    least = hashed.select("lang", "draw").distinct().withColumn("rank", rank).where(f"rank <= {size}")
-    limits = least.groupBy("lang").agg(F.max("draw")).take(MAX_LANGUAGES + 1)
-    if len(limits) > MAX_LANGUAGES:
+    draw = F.xxhash64("text") / 2.0**64 + 0.5
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct(draw)).take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} different values of lang")
-    limit_of = F.create_map(*(F.lit(value) for row in limits for value in row))
-    drawn = hashed.where(F.col("draw") <= limit_of.cast("map<string, long>")[F.col("lang")])
-    return drawn.select("lang", "text").distinct().repartition(max(len(limits), 1) * 2, "lang")
+    shares = {lang: (1.5 * size + 50) / count for lang, count in counts}
+    drawn = usable.where(draw <= nested_literal(shares, "map<string, double>")[F.col("lang")])
+    distinct = drawn.select("lang", valid_text().alias("text")).distinct()
+    # With the number of tasks fixed, Spark doesn't merge the languages into one for being small.
+    spread = distinct.repartition(2 * len(counts) + 1, "lang")
+    return top_per_key(spread, ["lang"], [draw], size)
 
 
 def _piece_probabilities(trie: PieceTrie, texts: pa.ChunkedArray) -> np.ndarray:
