@@ -23,7 +23,10 @@ from viewledger.llm.arrays import factorize, from_binary, run_bounds, to_binary
 from viewledger.operators.skew import shuffle_partitions
 from viewledger.sources.shipping import ship_library
 
-BLOCK_BYTES = 6 << 20
+# The text in a block, of which a task needs some twenty times as much. A block reports to as many
+# buckets as there are blocks, so its rows stay full if it grows with the corpus's square root.
+MIN_BLOCK_BYTES = 6 << 20
+MAX_BLOCK_BYTES = 64 << 20
 
 REPORTS = "block int, bucket int, tags binary, values binary"
 _ANSWERS = "block int, bucket int, changes binary"
@@ -37,10 +40,12 @@ class Blocks:
     stay together. The rows are shuffled once, however many passes a plan makes over them.
     """
 
-    def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, rows: DataFrame, block_bytes: int | None = None):
         ship_library(rows.sparkSession)
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
-        needed = math.ceil((rows.agg(F.sum(size)).first()[0] or 1) / block_bytes)
+        total = rows.agg(F.sum(size)).first()[0] or 1
+        fitting = min(max(10 * math.isqrt(total), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+        needed = math.ceil(total / (block_bytes or fitting))
         self._tasks = min(needed, shuffle_partitions(rows))
         self.count = math.ceil(needed / self._tasks) * self._tasks
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
@@ -116,7 +121,7 @@ class Census:
 
 
 def short_tags(fingerprints: np.ndarray) -> np.ndarray:
-    """Four-byte tags. Some three in ten thousand coincide in a bucket, so counts may be too high.
+    """Four-byte tags. Up to a few in a thousand coincide in a bucket, so counts may be too high.
 
     They are never too low, and all blocks are told the same count.
     """

@@ -20,7 +20,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.llm.blocks import BLOCK_BYTES
 from viewledger.llm.frames import release_shuffles, scratch_table
 from viewledger.llm.shingle_sets import ordered_sets
 from viewledger.operators.graphs import least_connected_node
@@ -46,7 +45,7 @@ def near_duplicate_groups(
     documents: DataFrame,
     threshold: float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Each row's `doc_id`, `n_shingles` and `component_id`: the least id that links reach.
 
@@ -73,7 +72,7 @@ def similar_pairs(
     documents: DataFrame,
     threshold: float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Every link, as `doc_id`, the greater `other_id` and their `jaccard` similarity.
 

@@ -25,7 +25,7 @@ _SPANS = "array<struct<kind string, start long, end long>>"
 
 
 def train(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanTagger:
-    """Fits a tagger, on the driver, to at most `max_examples` sentences, chosen by their hash.
+    """Fits a tagger, in this process, to at most `max_examples` sentences, chosen by their hash.
 
     `labelled` has `text` and its `spans` (`kind`, `start`, `end`). Null texts and incomplete spans
     are left out, and null spans are none. Without examples, the tagger finds nothing.

@@ -20,7 +20,7 @@ _SETS = "doc_id long, size long, shared array<long>, matches long, centrality do
 
 
 def ordered_sets(
-    documents: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int
+    documents: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int | None
 ) -> DataFrame:
     """One row per document, with the `size` of its set and a `set_id` that no other row has.
 

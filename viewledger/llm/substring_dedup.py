@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewledger.llm.arrays import bounds_of, row_numbers, run_bounds, to_binary
-from viewledger.llm.blocks import BLOCK_BYTES, REPORTS, Blocks, Census, short_tags
+from viewledger.llm.blocks import REPORTS, Blocks, Census, short_tags
 from viewledger.llm.frames import other_columns, valid_text
 from viewledger.llm.words import STEP, Words, scrambled, sequence_fingerprints
 
@@ -38,7 +38,7 @@ def remove_repeats(
     documents: DataFrame,
     min_words: int = MIN_WORDS,
     anchor_words: int = ANCHOR_WORDS,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Cuts from `text` each run of `min_words` that a document with a smaller `doc_id` has too.
 
