@@ -15,6 +15,7 @@ if their Jaccard similarity is at least `threshold`, in exact arithmetic. Column
 
 from __future__ import annotations
 
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,12 +24,7 @@ from pyspark.sql import functions as F
 from viewledger.llm.frames import release_shuffles, scratch_table
 from viewledger.llm.shingle_sets import ordered_sets
 from viewledger.operators.graphs import least_connected_node
-from viewledger.operators.skew import (
-    broadcast_if_small,
-    find_hot_keys,
-    fits_broadcast,
-    lookup_join,
-)
+from viewledger.operators.skew import find_hot_keys, lookup_join
 from viewledger.sources.scratch import checkpointed
 
 THRESHOLD = 0.75
@@ -166,8 +162,7 @@ def _contested_entries(sets: DataFrame, components: DataFrame, limit: Fraction)
         F.ceil(F.sum("count") / SLICE_ROWS).alias("slices"),
     )
     # Stored, the tokens are one side of a plain shuffle join, whose large partitions Spark splits.
-    mixed = checkpointed(tokens.where("components > 1"))
-    contested = entries.join(broadcast_if_small(mixed), "token")
+    contested = entries.join(checkpointed(tokens.where("components > 1")), "token")
     return checkpointed(
         contested.select(
             *("token", "slices", "set_id", "component_id", "size"),
@@ -224,21 +219,18 @@ def _verified(pairs: DataFrame, sets: DataFrame, limit: Fraction) -> DataFrame:
     )
     common, union = F.col("common").cast("long"), F.col("sizes") - F.col("common")
     links = checkpointed(measured).where(common * limit.denominator >= union * limit.numerator)
+    release_shuffles(pairs.sparkSession)
     return links.select("doc_id", "other_id", (common / union).alias("jaccard"))
 
 
 def _side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds the sets whose ids are `left` and `right` as the structs `a` and `b`.
-
-    If few sets are wanted, the others aren't shuffled.
-    """
-    wanted = pairs.select(F.explode(F.array("left", "right")).alias("set_id"))
-    if fits_broadcast(wanted):
-        sets = sets.join(F.broadcast(wanted), "set_id", "left_semi")
-    joined = pairs
+    """Adds the sets whose ids are `left` and `right` as the structs `a` and `b`."""
+    ends = pairs.select(F.explode(F.array("left", "right")).alias("set_id"))
+    hot = find_hot_keys(ends, ["set_id"], HOT_SET_ROWS)
+    wanted, joined = sets.join(ends.distinct(), "set_id", "left_semi"), pairs
     for side, other, name in (("left", "right", "a"), ("right", "left", "b")):
-        keyed = sets.select(F.col("set_id").alias(side), F.struct("*").alias(name))
-        joined = lookup_join(joined, keyed, find_hot_keys(pairs, [side], HOT_SET_ROWS), other)
+        keyed = wanted.select(F.col("set_id").alias(side), F.struct("*").alias(name))
+        joined = lookup_join(joined, keyed, replace(hot, columns=(side,)), other)
     return joined
 
 
