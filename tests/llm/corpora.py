@@ -20,7 +20,7 @@ ODD_TEXTS = [
     "word",
     "  Two\twords \n",
     "It's 1984:  a Café,\n\n\tcafé and ΟΔΟΣ İstanbul",
-    "no   break   wide　 spaces\x85  and \x1c separators\x00",
+    "no   break   wide　 spaces\x85  and \x1c separators\x00 \x01\x00 ",
     "日本語のテキスト 🙂🙃 👨‍👩‍👧",
     "before <|endoftext|> after<|startoftext|>",
     "x" * 3000,

@@ -17,7 +17,7 @@ from viewledger.llm.arrays import row_slices
 from viewledger.llm.tokenizing import TextEncoder
 from viewledger.llm.words import WordMemo, Words, sequence_fingerprints
 
-TRICKY = st.text(" \n\t\r\x0b\x1c\x85    　ab'sÉ́Σ1.🙂", max_size=12)
+TRICKY = st.text("\x00\x01 \n\t\r\x0b\x1c\x85    　ab'sÉ́Σ1.🙂", max_size=12)
 TEXTS = st.lists(st.none() | TRICKY | st.text(max_size=8), max_size=6)
 
 

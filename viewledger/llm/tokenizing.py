@@ -7,14 +7,15 @@ In DataFrames, ids are one binary value per row, of little-endian unsigned 32-bi
 from __future__ import annotations
 
 import os
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from viewledger.llm.arrays import ArrowColumn
 from viewledger.llm.words import WordMemo, spaced_words
@@ -25,7 +26,11 @@ ID_TYPE = np.dtype("<u4")
 # Vocabularies are sent to every executor, so larger files are refused.
 MAX_VOCABULARY_BYTES = 64 << 20
 
-_WORDS_PER_CALL = 4096
+# New words are encoded many at a time, which halves their cost, with a token of this text between
+# them. No word can hold it, since a word ends where white space begins.
+_SEPARATOR = "\x00 \x01"
+_WORDS_PER_CALL = 128
+
 _PROBE = "It's 1984:  a Café,\n\n\tone line\nof the   end. \n"
 
 
@@ -67,13 +72,8 @@ class TextEncoder:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        """The library's tokenizer, on one thread: Spark runs a task on every core already."""
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = self._plain_specials
-        return tokenizer
+        """The library's tokenizer."""
+        return self._load()
 
     def encode(
         self, texts: ArrowColumn, end_id: int | None = None
@@ -90,14 +90,27 @@ class TextEncoder:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        tokenizer = self.tokenizer
-        return WordMemo(lambda words: _encode_words(tokenizer, words))
+        separating = self._load()
+        separating.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        return WordMemo(partial(_encode_words, separating))
+
+    def _load(self) -> Tokenizer:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._plain_specials
+        return tokenizer
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    parts = [pa.array([], pa.list_(pa.uint32()))]
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False)
-        encodings = tokenizer.encode_batch_fast(some.tolist(), add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-    return pa.concat_arrays(parts)
+def _encode_words(separating: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word. The library encodes what lies between added tokens on its own."""
+    parts = [np.empty(0, ID_TYPE)]
+    for some in batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+        text = _SEPARATOR.join([*some, ""])
+        [encoding] = separating.encode_batch_fast([text], add_special_tokens=False)
+        parts.append(np.array(encoding.ids, ID_TYPE))
+    ids = np.concatenate(parts)
+    ends = np.flatnonzero(ids == separating.token_to_id(_SEPARATOR))
+    return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
