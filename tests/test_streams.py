@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -187,3 +188,6 @@ def test_landed_files_keep_core_current_across_a_stop(spark, tmp_path, monkeypat
         ("b", 20, True),
     ]
     assert rows_of(warehouse.rejected_files.read(), "file_name") == [("3.json",)]
+    for _ in range(2):
+        assert rows_of(warehouse.read_core(date(2024, 7, 30), date(2024, 7, 30))) == rows_of(core)
+        warehouse.compact()

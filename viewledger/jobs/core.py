@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
-from datetime import date, datetime, timedelta
+from datetime import datetime
 from decimal import Decimal
 from functools import partial
 
@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from viewledger import schemas
-from viewledger.functions.times import timestamp
+from viewledger.functions.times import month_start, timestamp
 from viewledger.operators import constraints
 from viewledger.operators.enrich import with_audit_measures, with_row_analytics
 from viewledger.operators.merge import keys_only_in, require_unique, upsert
-from viewledger.operators.months import MONTH, months_between
+from viewledger.operators.months import MONTH
 from viewledger.operators.skew import broadcast_if_small
-from viewledger.operators.trending import WINDOW_DAYS, reaches, reaches_only_one, view_threshold
+from viewledger.operators.trending import reaches, reaches_only_one, view_threshold
 from viewledger.session import run_together
 from viewledger.sources.filesystem import Folder
 from viewledger.sources.tables import Table
@@ -35,19 +35,15 @@ BORDERLINE_MARGIN = 0.2
 
 
 def rebuild_core(warehouse: Warehouse, now: datetime, strict: bool = False) -> None:
-    """Enriches all of staging and upserts it into core. Videos that staging lacks stay.
-
-    Since the next daily load rewrites them all anyway, the rows aren't divided into zones.
-    """
+    """Enriches all of staging and upserts it into core. Videos that staging lacks stay."""
     threshold = view_threshold(warehouse.staging.read(), now)
-    videos = _upserted(warehouse, threshold, now, strict)
-    warehouse.write_core(videos.withColumn(ZONE, F.lit(SETTLED)))
+    warehouse.write_core(_upserted(warehouse, threshold, now, strict))
 
 
 def extend_core(warehouse: Warehouse, added: DataFrame, now: datetime) -> None:
     """Brings core up to date after one write has `added` videos to staging.
 
-    It reads the views of the recent months for the new threshold, and looks for videos between the
+    It reads the views of the recent videos for the new threshold, and looks for videos between the
     old threshold and the new, whose flags change. A small move only affects the borderline zone;
     the other zones are rewritten only if they hold an outdated row. Unlike after `rebuild_core`,
     videos that were loaded before keep their `loaded_at`.
@@ -58,17 +54,16 @@ def extend_core(warehouse: Warehouse, added: DataFrame, now: datetime) -> None:
     last = basis.read()
     if not last or last["staging_version"] != warehouse.staging.version() - 1:
         threshold = view_threshold(warehouse.staging.read(), now)
-        warehouse.write_core(_upserted(warehouse, threshold, now))
+        table.replace(_undivided(_upserted(warehouse, threshold, now)))
         basis.record(threshold)
         return
 
     core = table.read()
     loaded, unstaged = core.where(F.isnotnull(ZONE)), core.where(F.isnull(ZONE)).drop(MONTH)
-    recent_months = months_between(now.date() - timedelta(WINDOW_DAYS), date.max)
-    recent = loaded.where(recent_months).unionByName(added, allowMissingColumns=True)
+    staged = loaded.unionByName(added, allowMissingColumns=True)
     threshold, new_keys = run_together(
         warehouse.spark,
-        partial(view_threshold, recent, now),
+        partial(view_threshold, staged, now),
         partial(broadcast_if_small, added.select("video_id")),
     )
     old_threshold = last["threshold"] and Decimal(last["threshold"])
@@ -80,7 +75,7 @@ def extend_core(warehouse: Warehouse, added: DataFrame, now: datetime) -> None:
     rows = _flagged(_enriched(added, now), threshold).unionByName(_flagged(carried, threshold))
     if None in outdated:
         rows = rows.unionByName(unstaged.join(new_keys, "video_id", "left_anti"))
-    warehouse.write_core(rows, outdated)
+    table.replace_partitions(outdated, _undivided(rows))
     basis.record(threshold)
 
 
@@ -170,6 +165,12 @@ def _upserted(
     return _flagged(_enriched(staging, now, strict), threshold).unionByName(unstaged)
 
 
+def _undivided(videos: DataFrame) -> DataFrame:
+    """Rows for the stream's zones: not shuffled, but sorted for scans to skip by date and views."""
+    order = [ZONE, MONTH, month_start(F.col("published_at")), "view_count"]
+    return videos.withColumn(MONTH, F.lit(None).cast("date")).sortWithinPartitions(*order)
+
+
 def _enriched(staged: DataFrame, now: datetime, strict: bool = False) -> DataFrame:
     return with_row_analytics(staged, strict).withColumn("loaded_at", timestamp(now))
 

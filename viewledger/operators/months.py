@@ -14,18 +14,16 @@ from viewledger.operators.skew import shuffle_partitions
 MONTH = "publication_month"
 
 
-def clustered_by_month(
-    videos: DataFrame, inner: Sequence[str], outer: Sequence[str] = ()
-) -> DataFrame:
-    """Adds `MONTH`, null for undated videos, and sorts for a write partitioned by `outer` and it.
+def clustered_by_month(videos: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Adds `MONTH`, null for undated videos, and sorts for a write that is partitioned by it.
 
-    Ranges give a busy month many tasks, and a quiet one a single file. Within a month, the order
-    of the `inner` columns lets Parquet's statistics skip most row groups.
+    Ranges give a busy month many tasks, and a quiet one a single file. Within a month, `order`
+    lets Parquet's statistics skip most row groups.
     """
     return (
         videos.withColumn(MONTH, month_start(F.col("published_at")))
-        .repartitionByRange(shuffle_partitions(videos), MONTH, *inner)
-        .sortWithinPartitions(*outer, MONTH, *inner)
+        .repartitionByRange(shuffle_partitions(videos), MONTH, *order)
+        .sortWithinPartitions(MONTH, *order)
     )
 
 

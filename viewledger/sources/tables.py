@@ -144,10 +144,6 @@ class Table(Publication):
         """The rows as they are now. Later writes don't change what the result yields."""
         return self._scan(self.folders(), self.schema, self.file_format)
 
-    def has_adopted_files(self) -> bool:
-        """Whether some rows still lie in adopted files, and so outside their partitions."""
-        return not all(map(_is_load, self.folders()))
-
     def partition_folders(self) -> list[str]:
         """The current folders, with each load divided into its partitions; oldest load first."""
         pieces = ([name] if "/" in name else self._partitions(name) for name in self.folders())

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewledger import schemas
 from viewledger.operators.months import MONTH, clustered_by_month, months_between
@@ -17,9 +17,11 @@ from viewledger.sources.tables import Table
 SOURCE = struct(source_time=TIMESTAMP, source_file_id=BIGINT, source_record_id=BIGINT)
 STAGED_VIDEOS = struct(schemas.STAGING_VIDEOS, SOURCE)
 
-# Core is partitioned by how likely a row is to change, so that an update can leave most alone,
-# and then by publication month, so that a range of dates reads only its months.
+# Core is partitioned into zones. A whole load writes the monthly zone, which is divided by month of
+# publication, so that a range of dates reads only its months. A stream, whose small batches would
+# shatter over all months, writes zones of its own, which aren't divided.
 ZONE = "zone"
+MONTHLY = "monthly"
 ZONED_VIDEOS = struct(schemas.ENRICHED_VIDEOS, zone=TEXT)
 
 
@@ -56,30 +58,25 @@ class Warehouse:
         self, first_day: date | None, last_day: date | None
     ) -> tuple[DataFrame, DataFrame]:
         """All of core, and the part that `read_core` gives for these days, from one version."""
-        can_prune = first_day and last_day and not self.core.has_adopted_files()
-        whole = self.core.read()
-        months = whole.where(months_between(first_day, last_day)) if can_prune else whole
+        whole = months = self.core.read()
+        if first_day and last_day:
+            is_divided = F.col(ZONE).eqNullSafe(MONTHLY)
+            months = whole.where(~is_divided | months_between(first_day, last_day))
         in_range = published_between(months, first_day, last_day)
         return whole.drop(ZONE, MONTH), in_range.drop(ZONE, MONTH)
 
-    def write_core(self, videos: DataFrame, zones: Collection[str | None] | None = None) -> None:
-        """Makes `videos`, with the columns of `ZONED_VIDEOS`, all of core or just these `zones`."""
-        clustered = clustered_by_month(videos, outer=[ZONE], inner=["view_count", "video_id"])
-        if zones is None:
-            self.core.replace(clustered)
-        else:
-            self.core.replace_partitions(zones, clustered)
+    def write_core(self, videos: DataFrame) -> None:
+        """Makes the enriched `videos` all of core, laid out by month."""
+        clustered = clustered_by_month(videos, ["view_count", "video_id"])
+        self.core.replace(clustered.withColumn(ZONE, F.lit(MONTHLY)))
 
     def compact(self) -> None:
-        """Rewrites the tables that frequent loads have left in many small pieces.
-
-        A core that still consists of adopted files is laid out by month.
-        """
+        """Merges the pieces that frequent loads have left, and lays all of core out by month."""
         for table in (self.staging, self.rejected_files, self.rejected_records):
             if len(table.folders()) > 1:
                 table.replace(table.read())
-        if len(self.core.folders()) > 1 or self.core.has_adopted_files():
-            self.write_core(self.core.read())
+        if any(not name.endswith(f"/{ZONE}={MONTHLY}") for name in self.core.partition_folders()):
+            self.write_core(self.read_core())
 
     def register_views(self) -> None:
         """Makes the tables, as they are now, available to `spark.sql`."""
