@@ -75,6 +75,12 @@ def test_a_large_group_is_connected_without_verifying_its_pairs(spark, monkeypat
     assert sum(verified) < 5 * len(texts)
 
 
+def test_repeats_of_a_row_share_a_group_across_blocks(spark):
+    rows = [(1, "a b c d e f g h"), *[(2, "a b c d e f g")] * 200, *[(3, "x y")] * 200]
+    groups = jaccard_join.near_duplicate_groups(documents(spark, rows), block_bytes=2000)
+    assert rows_of(groups) == in_any_order([(1, 4, 1), *[(2, 3, 1), (3, 1, 3)] * 200])
+
+
 def test_a_prefix_grows_while_its_next_token_is_cheap():
     counts = np.array([[2] * 100, [2] * 28 + [10_000] * 72]).ravel()
     chosen = required_matches(counts, np.array([0, 100, 200]), np.full(2, 100), np.full(2, 75))

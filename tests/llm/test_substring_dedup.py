@@ -45,6 +45,15 @@ def test_exactly_the_repeats_are_cut(crowded_spark, min_words, anchor_words, blo
     assert in_any_order(found) == by_brute_force(rows, min_words)
 
 
+def test_repeats_of_a_row_are_judged_alike_in_every_block(spark):
+    passage = " ".join(corpora.random_words(Random(1), 20))
+    rows = [*[(1, passage)] * 100, *[(2, f"{passage} own")] * 100, *[(None, passage)] * 100]
+    extra = documents(spark, rows).selectExpr("*", "map('a', 1) AS lot")
+    cut = remove_repeats(extra, block_bytes=5000)
+    expected = [(1, 0, {"a": 1}), (2, 20, {"a": 1}), (None, 0, {"a": 1})] * 100
+    assert rows_of(cut, "doc_id", "n_removed", "lot") == in_any_order(expected)
+
+
 def test_a_very_long_copy_loses_all_but_its_own_word(spark):
     words = corpora.random_words(Random(2), 400_000)
     rows = [(1, " ".join(words)), (2, " ".join([*words[:399_000], "own", *words[399_000:]]))]

@@ -76,6 +76,15 @@ def test_full_shards_are_closed_and_any_document_can_be_looked_up(
     assert not shard.positions_of(64)
 
 
+def test_repeats_of_a_row_are_written_by_several_tasks(crowded_spark, tmp_path, word_tokenizer):
+    rows = documents(crowded_spark, [(3, "last"), *[(2, "again")] * 300, (1, "first")])
+    token_store.write_store(rows, str(tmp_path), word_tokenizer, 2, shard_tokens=10_000)
+    stored = token_store.read_store(crowded_spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == [1, *[2] * 300, 3]
+    manifest = token_store.read_manifest(crowded_spark, str(tmp_path)).collect()
+    assert max(entry.n_documents for entry in manifest) < 150
+
+
 def test_an_empty_store_can_be_read_but_not_overwritten(spark, tmp_path, word_tokenizer):
     token_store.write_store(documents(spark, []), str(tmp_path), word_tokenizer, 2)
     assert token_store.read_store(spark, str(tmp_path)).collect() == []

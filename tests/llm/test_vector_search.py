@@ -62,6 +62,13 @@ def test_any_number_of_shards_and_blocks_gives_the_same_lists(crowded_spark, sha
     assert rows_of(found) == in_any_order(expected)
 
 
+def test_repeats_of_a_candidate_take_their_ranks_from_many_shards(spark):
+    rows = [(1, [1.0, 0.0]), (2, [3.0, 0.0]), *[(3, [2.0, 0.0])] * 60, (4, [0.5, 0.0])]
+    table = with_extra_columns(frame(spark, rows, EMBEDDINGS), "lot")
+    found = top_k(table.where("vec_id = 1"), table, k=62, shard_values=20).orderBy("rank")
+    assert [row.vec_id for row in found.collect()] == [2, *[3] * 60, 4]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [1e30, 0.0], [1.0]]
     rows = [(1, [1.0, 0.0]), (2, [-0.0001, 5.0]), (2, [-0.0001, 5.0]), (3, [0.0, 0.0])]

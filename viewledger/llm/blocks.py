@@ -16,10 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewledger.llm.arrays import factorize, from_binary, run_bounds, to_binary
+from viewledger.llm.lots import Lots, part_by_lot
 from viewledger.operators.skew import shuffle_partitions
 from viewledger.sources.shipping import ship_library
 
@@ -30,26 +30,25 @@ MAX_BLOCK_BYTES = 64 << 20
 
 REPORTS = "block int, bucket int, tags binary, values binary"
 _ANSWERS = "block int, bucket int, changes binary"
-_ROW_OVERHEAD_BYTES = 32
 
 
 class Blocks:
     """Rows with `doc_id` and `text`, dealt into `count` blocks. Measures the texts now.
 
-    Copies of a text and rows that share an id are spread like any others; only rows equal in both
-    stay together. The rows are shuffled once, however many passes a plan makes over them.
+    Copies of a text, rows that share an id and many repeats of a row are spread like any others.
+    The rows are shuffled once, however many passes a plan makes over them.
     """
 
     def __init__(self, rows: DataFrame, block_bytes: int | None = None):
         ship_library(rows.sparkSession)
-        size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
-        total = rows.agg(F.sum(size)).first()[0] or 1
-        fitting = min(max(10 * math.isqrt(total), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
-        needed = math.ceil(total / (block_bytes or fitting))
+        lots = Lots.of_documents(rows)
+        fitting = min(max(10 * math.isqrt(lots.total), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+        block_bytes = block_bytes or fitting
+        needed = max(math.ceil(lots.total / block_bytes), 1)
         self._tasks = min(needed, shuffle_partitions(rows))
         self.count = math.ceil(needed / self._tasks) * self._tasks
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
-        self._blocks = self._grouped(rows.withColumn("block", block), "block")
+        dealt = lots.drawn(block_bytes).withColumn("block", part_by_lot(self.count)).drop("lot")
+        self._blocks = self._grouped(dealt, "block")
 
     def map(self, work: Callable[[pa.Table], pa.Table], schema: str | StructType) -> DataFrame:
         """What `work` makes of each block."""

@@ -30,6 +30,7 @@ def train(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanTagger:
     `labelled` has `text` and its `spans` (`kind`, `start`, `end`). Null texts and incomplete spans
     are left out, and null spans are none. Without examples, the tagger finds nothing.
     """
+
     def is_complete(span: Column) -> Column:
         return span.kind.isNotNull() & (span.start < span.end)
 

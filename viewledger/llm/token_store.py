@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from viewledger.llm.arrays import bounds_of, row_slices, to_binary
 from viewledger.llm.elias_fano import EliasFano
 from viewledger.llm.frames import SLICE_BYTES, byte_slices, valid_text
+from viewledger.llm.lots import Lots
 from viewledger.llm.tokenizing import ID_TYPE, TextEncoder
 from viewledger.operators.ordering import sum_before
 from viewledger.sources.filesystem import Folder, arrow_location
@@ -52,10 +53,10 @@ def write_store(
 ) -> None:
     """Writes the ids of every whole text, each followed by `end_id`, in the order of `doc_id`.
 
-    A null or empty text is the end id alone. Rows with equal ids are all written, ordered by a
-    hash of their text, and rows without an id come last. No documents give an empty store. Other
-    columns are ignored. A shard is closed once it has `shard_tokens`. `folder` must hold no store
-    yet, and Arrow's file systems must reach it from every executor.
+    A null or empty text is the end id alone. Rows with equal ids are all written, ordered by lot so
+    that many of them span tasks, and rows without an id come last. No documents give an empty
+    store. Other columns are ignored. A shard is closed once it has `shard_tokens`. `folder` must
+    hold no store yet, and Arrow's file systems must reach it from every executor.
     """
     spark = documents.sparkSession
     target = Folder(spark, folder)
@@ -77,10 +78,10 @@ def write_store(
             place = {"task": [TaskContext.get().partitionId()], "number": [number]}
             yield pa.record_batch(entry | place)
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = ordered.withColumn("text", valid_text()).mapInArrow(write_task, _SHARDS)
+    order = [F.asc_nulls_last("doc_id"), "lot"]
+    lots = Lots.of_documents(documents.select(F.col("doc_id").cast("long"), "text"))
+    ordered = lots.drawn(shard_tokens).repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = ordered.select("doc_id", valid_text().alias("text")).mapInArrow(write_task, _SHARDS)
     start = sum_before("n_tokens", Window.orderBy("task", "number"))
     manifest = shards.withColumn("start", start).drop("task", "number")
     manifest.write.parquet(target.resolve("manifest"))

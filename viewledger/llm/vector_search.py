@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.llm.kd_tree import NO_SCORE, KdTree
+from viewledger.llm.lots import Lots, part_by_lot
 from viewledger.llm.vectors import is_finite, matrix_of
 from viewledger.sources.scratch import checkpointed
 from viewledger.sources.shipping import ship_library
@@ -52,11 +53,12 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_library(queries.sparkSession)
-    points = _usable(candidates, scale)
+    lots = Lots(_usable(candidates, scale), ["vec_id", "embedding"], F.array_size("embedding"))
     numbered = _usable(queries, scale).withColumn("query", F.monotonically_increasing_id())
     asked = checkpointed(numbered)
-    shards, blocks = _parts(candidates, shard_values), _parts(asked, shard_values)
-    points = points.withColumn("shard", _dealt(shards, "vec_id", "embedding"))
+    asked_values = asked.agg(F.sum(F.array_size("embedding"))).first()[0]
+    shards, blocks = _parts(lots.total, shard_values), _parts(asked_values, shard_values)
+    points = lots.drawn(shard_values).withColumn("shard", part_by_lot(shards)).drop("lot")
     asked = asked.withColumn("home", _dealt(shards, "query"))
 
     at_home = asked.withColumns({"shard": F.col("home"), "floor": F.lit(NO_SCORE)})
@@ -80,8 +82,8 @@ def _usable(rows: DataFrame, scale: float) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _parts(rows: DataFrame, values: int) -> int:
-    return math.ceil((rows.agg(F.sum(F.array_size("embedding"))).first()[0] or 1) / values)
+def _parts(values: int | None, part_values: int) -> int:
+    return math.ceil((values or 1) / part_values)
 
 
 def _dealt(parts: int, *keys: Column | str) -> Column:
