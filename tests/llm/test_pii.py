@@ -14,8 +14,10 @@ from hypothesis import strategies as st
 from tests.building import frame, rows_of
 from tests.llm.corpora import documents, in_any_order, odd_documents, with_extra_columns
 from viewledger.llm import pii
-from viewledger.llm.linear_chain import Chains
+from viewledger.llm.linear_chain import Chains, best_labels
 from viewledger.llm.pii_examples import starter_examples
+from viewledger.llm.word_shapes import ShapedWords
+from viewledger.llm.words import Words
 
 LABELLED = "text string, spans array<struct<kind string, start long, end long>>"
 FRAGMENTS = [*"@.+- (_a0", "255", "256", "1.2", ".7.", "a" * 16, "b.c", "4111", "1111 1111 1111"]
@@ -78,6 +80,15 @@ def test_viterbi_and_forward_backward_agree_with_listing_all_paths():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], moves)
 
 
+@pytest.mark.parametrize("outside_lead", [0, 2, 4, 50])
+def test_decoding_in_pieces_gives_the_best_path_through_all_tokens(outside_lead):
+    random, bounds = np.random.default_rng(outside_lead), np.array([0, 1, 3, 40, 5000, 9000])
+    emissions, transitions = random.normal(0, 2, (9000, 5)), random.normal(size=(5, 5))
+    emissions[:, 0] += outside_lead
+    whole = Chains(bounds).viterbi(emissions, transitions)
+    assert best_labels(bounds, emissions.__getitem__, transitions).tolist() == whole.tolist()
+
+
 def test_held_out_examples_are_tagged_exactly(spark, tagger):
     rows = starter_examples(spark, count=600, seed=1).collect()
     tagged = tagger.tag(pa.array([row.text for row in rows]))
@@ -100,6 +111,7 @@ def test_personal_data_is_masked_and_ordinary_text_is_not(spark, tagger):
         "Call me when the train has left. The name of the road is long.",
         "Release 2.14.1 came out on 2021-03-04 | Table | 17 | A. Smith",
         "How To Read A Very Long Heading " * 50,
+        "Extraordinarily Longwinded " * 200,
         " ".join(map(str, range(1950, 2020))),
     ]
     expected = masked | dict(zip(clean, clean))
@@ -107,6 +119,43 @@ def test_personal_data_is_masked_and_ordinary_text_is_not(spark, tagger):
     assert dict(found.collect()) == expected
 
 
+# The credentials and names are made up for the test.
+@pytest.mark.parametrize(
+    ("phrase", "value", "kind"),
+    [
+        ('use token = "{}" here', "0a1b" * 16, "secret"),
+        ("use api_key: {} here", "aB3x" * 10, "secret"),
+        ("use token: {} here", "demo_" + "aB3x" * 9, "secret"),
+        ("use token: {} here", "123e4567-e89b-12d3-a456-426614174000", "secret"),
+        ("Bearer {}", ".".join(["aB3x" * 15] * 3), "secret"),
+        ("ask Mrs. {} about it", "D'ARCY-Lee", "name"),
+        ("ask Prof. {} about it", "SMITH-JONES'S", "name"),
+    ],
+)
+def test_a_cue_announces_a_value_of_a_shape_that_training_never_saw(tagger, phrase, value, kind):
+    [shape] = ShapedWords(Words(pa.array([value]))).shapes
+    assert not set(enumerate(shape)) <= set(tagger.features)
+    start = phrase.index("{}")
+    found = tagger.tag(pa.array([phrase.format(value), f"it ends with {value} as before"]))
+    assert found == [[(kind, start, start + len(value))], []]
+
+
+def test_short_passwords_and_names_with_capitals_or_marks_are_masked(spark, tagger):
+    # The password and the names are made up for the test.
+    expected = {
+        "the password: hunter22 is old": "the password: [SECRET] is old",
+        "ask Mr. O'Brien about it": "ask Mr. [NAME] about it",
+        "Dr. SMITH": "Dr. [NAME]",
+        "The NASA report by O'Reilly is out": "The NASA report by O'Reilly is out",
+    }
+    found = pii.redact(frame(spark, zip(expected, expected), "before string, text string"), tagger)
+    assert dict(found.collect()) == expected
+
+
+def test_a_cue_does_not_reach_into_the_next_text(tagger):
+    assert tagger.tag(pa.array(["ask Dr.", None, "", "Smith"])) == [[]] * 4
+
+
 def test_the_tagger_adds_to_the_patterns_anywhere_in_a_text(spark, tagger):
     text = "é " * 200_000 + "ssn: 000-12-3456 and a@example.org"
     [row] = pii.find(documents(spark, [(1, text)]), tagger).collect()

@@ -6,8 +6,18 @@ between them. Label 0 stands before and after every chain.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
+from viewledger.llm.arrays import run_bounds
+
+# Tokens are scored this many at a time, so that their emissions stay in the processor's cache.
+_BLOCK_TOKENS = 4096
+
+# Widens a bound by more than the rounding of the sums that it is made of.
+_ROUNDING = 1e-3
+
 
 class Chains:
     """Chains of consecutive tokens with the given `bounds`, none empty.
@@ -65,5 +75,45 @@ class Chains:
         return counts
 
 
+def best_labels(
+    bounds: np.ndarray,
+    emissions: Callable[[slice | np.ndarray], np.ndarray],
+    transitions: np.ndarray,
+) -> np.ndarray:
+    """What `Chains(bounds).viterbi` gives, in fewer steps. `emissions` scores the tokens asked for.
+
+    All tokens are scored. Where the scores prove that every best path has label 0, a chain falls
+    into independent pieces, and these are decoded side by side.
+    """
+    labels = np.zeros(bounds[-1], np.int64)
+    if len(labels) and len(transitions) > 1:
+        tokens = _undecided(len(labels), emissions, transitions)
+        chains = np.searchsorted(bounds, tokens, "right")
+        pieces = Chains(run_bounds(tokens + chains - np.arange(len(tokens))))
+        labels[tokens] = pieces.viterbi(emissions(tokens).astype(np.float64), transitions)
+    return labels
+
+
+def _undecided(
+    count: int, emissions: Callable[[slice], np.ndarray], transitions: np.ndarray
+) -> np.ndarray:
+    """The tokens that a best path could give another label than 0.
+
+    On a best path, a whole run of other labels scores no less than zeros in its place. It gains at
+    most what each of its tokens gains by its best label and the best move there, plus the best move
+    back to 0. So a token has label 0 if that sum is negative for every run that holds it.
+    """
+    moves = transitions - transitions[0, 0]
+    entering, leaving = moves[:, 1:].max(axis=0), moves[1:, 0].max()
+    gains = np.zeros(count + 1)
+    for first in range(0, count, _BLOCK_TOKENS):
+        block = slice(first, first + _BLOCK_TOKENS)
+        scores = emissions(block).T.astype(np.float64, order="C")
+        gains[1:][block] = (scores[1:] + entering[:, None]).max(axis=0) - scores[0] + _ROUNDING
+    sums = gains.cumsum()
+    best_run = np.maximum.accumulate(sums[::-1])[-2::-1] - np.minimum.accumulate(sums)[:-1]
+    return np.flatnonzero(best_run + leaving >= 0)
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)

@@ -25,11 +25,18 @@ _ALPHABETS = {
     "w": digits + ascii_letters,
 }
 _NAMES = ["Aaaaaa", "Aaaa Aaaaaaa", "Aaaaa A. Aaaaa", "Aaa Aaaaa-Aaaaa", "Aaaa AaAaaaa"]
+_RARER_NAMES = ["AAAAA AAAAAA", "Aaaa AAAAAAA", "Aaaa A'Aaaaa", "AaAaaaaaa", "Aaaaaaaaa", "AAAAAA"]
+_KEYS = ["x" * 40, "X" * 32, "w" * 24, "w" * 12, "aaa_" + "w" * 20, "xxxxxxxx-xxxx-xxxxxxxx"]
+_PASSWORDS = ["Aaaaaa99", "aaaa999", "aa9aAa9aaa", "Aaaa-aaaa9"]
+_CODE = ["aaaa.aaaa(aaa)", "aaaAaaaAaaa", "AAA_AAAA_99", "/aaa/aaa9/aaaa.aa", "aaa99", "aaaa=99"]
+_FIGURES = ["99aa", "9.9a-99", "9a99999999", "99:99:99", "99-99", "9/99", "999,999,999", "9.99999"]
+_LEADS = ["99", "999", "9999", "Aaaa 9999", "99999", "9.9.", "::", "|", "-"]
 _DATES = ["99/99/9999", "9999-99-99", "99.99.9999"]
 
 # The kind of a value (None: not personal), the phrases it stands in, and its masks.
 _PHRASES = [
     ("name", ["{title}. {}", "{title} {}", "{name}: {}", "my name is {}"], _NAMES),
+    ("name", ["{title}. {}", "{title} {}", "{name}: {}"], _RARER_NAMES),
     ("address", ["{}"], ["99 Aaaaa {street}", "9999 Aaaa Aaaaaa {street}", "999 Aaaa {street}"]),
     ("email", ["{}"], ["aaaa@aaaaa.aaa", "aaa.aaaaa@aaaa.aa", "aaaaa.99@aaaa9.aaaaaaa.aaa"]),
     ("ip", ["{}"], ["99.999.9.99", "999.999.99.999", "999.99.999.9", "9.9.99.9"]),
@@ -40,7 +47,8 @@ _PHRASES = [
     ("id", ["{}", "{id}: {}"], ["999-99-9999", "AA" + "9" * 20]),
     ("id", ["{id} {}", "{id}: {}", "{id} no. {}"], ["A99999999", "999999999", "AA9999999"]),
     ("birth_date", ["{birth} {}", "{birth}: {}", "{birth} on {}"], _DATES),
-    ("secret", ['{secret} = "{}"', "{secret}: {}"], ["x" * 40, "X" * 32, "w" * 24, "Aaaaaa99"]),
+    ("secret", ['{secret} = "{}"', "{secret}: {}"], _KEYS),
+    ("secret", ['{secret} = "{}"', "{secret}: {}", "{secret} {}"], [*_KEYS, *_PASSWORDS * 2]),
     (None, ["{}", "the {}", "of {},", "{}."], [*_NAMES, "Aaa Aaaaaaa Aaaaaa Aaaaaaa", "A. Aaaa"]),
     (None, ["{}", "{}:", "{}."], ["Aaaa", "A", "AAA Aaaaaaa", "AAAAA AAAAAA AA", "AA AA-AA 9.9"]),
     (None, ["{}", "on {}", "({})"], [*_DATES, "9999", "9999-9999", "99:99", "99 Aaaaa 9999"]),
@@ -53,6 +61,15 @@ _PHRASES = [
     (None, ["{}"], [" ".join([mask] * 20) for mask in ("A", "A.", "Aa.", "Aa,", "Aa-Aa", "AaAa")]),
     (None, ["{}"], [" ".join(["9" * length] * 20) for length in range(1, 7)]),
     (None, ["{cue} {}", "{cue}, {}", "the {cue} of {}"], ["aaaa", "aa aaa Aaaaa", "aaa. Aaaa"]),
+    # Checksums, code and figures, lest an odd shape make a span without a cue.
+    (None, ["{}", 'value = "{}"', "sum: {}"], [*_KEYS, *_PASSWORDS]),
+    (None, ["{}", "({})", "{}:"], [*_CODE, *_FIGURES, *_RARER_NAMES]),
+    (None, ["{cue}: {}", "{cue} = {}", "{cue}. {}"], ["aaa", "aaaaaaaaaa", "aaa_aaaa", "-", "9"]),
+    # Numbers or marks before a heading, enumerations, years, and sentences that begin after a cue.
+    (None, ["{}"], [f"{lead} Aaaaa{' Aaaa' * more}" for lead in _LEADS for more in range(4)]),
+    (None, ["{}", "aaaa: {}"], ["(9) aaaaa", "(99) Aaaa", "9.9). 9.9", "Aaaa: A. Aaa", "9. Aaaa"]),
+    (None, ["{}", "(C) {}"], ["9999 Aaaa Aaaaaa Aaaaa", "9999, 9999, 9999, 9999", "999 Aaa Aaaa"]),
+    (None, ["{name}. {}", "{name} it. {}", "{name}, a {}"], ["Aaa aaaa", "Aaaaa,", "AaaAaaa", "A"]),
 ]
 _MARKS = ["", "", "", "", "", "", ",", ".", "!", ";"]
 

@@ -2,21 +2,19 @@
 
 Label 0 is outside any span; kind `k` has the labels `2k + 1`, which begins a span, and `2k + 2`,
 which continues one. A label is scored by the features of the word and of two words on each side.
-A word that resembles none that training saw in a span is outside without being scored, which holds
-for most words and leaves only short chains to decode.
+Every word is scored, so a cue can announce a value of a shape that training never saw.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from viewledger.llm.arrays import run_bounds
-from viewledger.llm.linear_chain import Chains
+from viewledger.llm.linear_chain import Chains, best_labels
 from viewledger.llm.word_shapes import Shape, ShapedWords
 from viewledger.llm.words import Words
 
@@ -30,6 +28,10 @@ _MARGIN = 3.0
 
 _STEPS, _LEARNING_RATE, _PENALTY = 80, 0.5, 0.1
 
+# Steps follow a running mean of the gradients, and shrink to nothing around their mean rate.
+# Otherwise the weights of the features that most words share would swing to the end.
+_MOMENTUM = 0.8
+
 
 class Span(NamedTuple):
     """A stretch of a text, in code points, end exclusive."""
@@ -44,14 +46,13 @@ class SpanTagger:
     """`weights[neighbour, feature, label]` score words; feature 0 stands for any unknown one."""
 
     kinds: list[str]
-    seen_inside: set[str]
     features: dict[tuple[int, str], int]
     weights: np.ndarray
     transitions: np.ndarray
 
     @classmethod
     def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> SpanTagger:
-        """Maximises the penalised conditional likelihood of the texts' `spans` by AdaGrad."""
+        """Maximises the penalised conditional likelihood of the texts' `spans` by Adam."""
         words = Words(pa.array(texts, pa.string()))
         shaped = ShapedWords(words)
         kinds = sorted({span.kind for of_text in spans for span in of_text})
@@ -59,26 +60,22 @@ class SpanTagger:
         features = sorted({feature for shape in shaped.shapes for feature in enumerate(shape)})
         tagger = cls(
             kinds,
-            seen_inside={shaped.shapes[place].family for place in shaped.places[labels > 0]},
             features={feature: number for number, feature in enumerate(features, 1)},
             weights=np.zeros((len(_NEIGHBOURS), len(features) + 1, label_count)),
             transitions=np.where(_allowed_moves(label_count), 0.0, _IMPOSSIBLE),
         )
-        stretches = _Stretches(tagger, words, shaped)
-        tagger._optimise(stretches, labels[stretches.words])
+        tagger._optimise(_Windows(tagger, words, shaped), labels)
         return tagger
 
     def tag(self, texts: pa.Array) -> list[list[Span]]:
         """The spans on the best path through each text."""
         words = Words(texts)
         shaped = ShapedWords(words)
-        stretches = _Stretches(self, words, shaped)
-        labels = stretches.chains.viterbi(
-            stretches.emissions(self.weights.astype(np.float32)),
-            self.transitions.astype(np.float32),
-        )
-        inside = np.flatnonzero(labels)
-        tagged, rows, labels = stretches.words[inside], stretches.rows[inside], labels[inside]
+        windows = _Windows(self, words, shaped)
+        emissions = windows.scorer(self.weights.astype(np.float32))
+        labels = best_labels(windows.bounds, emissions, self.transitions)
+        tagged = np.flatnonzero(labels)
+        rows, labels = np.searchsorted(words.bounds, tagged, "right") - 1, labels[tagged]
         kinds = (labels - 1) // 2
         breaks = np.ones(len(tagged) + 1, bool)
         apart = (np.diff(tagged) > 1) | (np.diff(rows) != 0) | (np.diff(kinds) != 0)
@@ -94,46 +91,48 @@ class SpanTagger:
             spans[row].append(Span(self.kinds[kinds[first]], start - origin, end - origin))
         return spans
 
-    def _optimise(self, stretches: _Stretches, labels: np.ndarray) -> None:
-        chains, parameters = stretches.chains, (self.weights, self.transitions)
+    def _optimise(self, windows: _Windows, labels: np.ndarray) -> None:
+        chains, parameters = Chains(windows.bounds), (self.weights, self.transitions)
         seen_labels, seen_moves = chains.observations(labels, len(self.transitions))
         head_start = _MARGIN * np.outer(labels == 0, np.arange(len(self.transitions)) > 0)
-        squares = [np.full_like(values, 1e-8) for values in parameters]
-        for _ in range(_STEPS):
-            emissions = stretches.emissions(self.weights) + head_start
+        squares = [np.zeros_like(values) for values in parameters]
+        means = [np.zeros_like(values) for values in parameters]
+        for rate in np.linspace(2 * _LEARNING_RATE, 0, _STEPS, endpoint=False):
+            emissions = windows.scorer(self.weights)(slice(None)) + head_start
             expected, moves = chains.expectations(emissions, self.transitions)
-            gradients = stretches.feature_sums(seen_labels - expected), seen_moves - moves
-            for values, gradient, square in zip(parameters, gradients, squares):
+            gradients = windows.feature_sums(seen_labels - expected), seen_moves - moves
+            for values, gradient, mean, square in zip(parameters, gradients, means, squares):
                 gradient -= _PENALTY * values
-                square += gradient**2
-                values += _LEARNING_RATE * gradient / np.sqrt(square)
+                mean += (1 - _MOMENTUM) * (gradient - mean)
+                square *= _MOMENTUM
+                square += gradient**2 + 1e-8
+                values += rate * mean / np.sqrt(square)
             self.weights[:, 0] = 0
 
 
-class _Stretches:
-    """The `words` that may lie in a span. Each run of them is a chain of its own."""
+class _Windows:
+    """Every word with its neighbours. Each text that has words is a chain, within `bounds`."""
 
     def __init__(self, tagger: SpanTagger, words: Words, shaped: ShapedWords):
-        is_open = [shape.family in tagger.seen_inside for shape in shaped.shapes]
-        self.words = np.flatnonzero(np.array(is_open, bool)[shaped.places])
-        self.rows = np.searchsorted(words.bounds, self.words, "right") - 1
-        self.chains = Chains(run_bounds(self.words + self.rows - np.arange(len(self.words))))
-
-        around = self.words + _NEIGHBOURS[:, None]
-        in_text = (around >= words.bounds[self.rows]) & (around < words.bounds[self.rows + 1])
-        beyond = len(shaped.shapes)
-        self._shapes = np.where(in_text, shaped.places.take(around, mode="clip"), beyond)
+        self.bounds = np.unique(words.bounds)
+        # Texts are set apart by a shape without features, so that no window reaches into another.
+        reach, beyond = _NEIGHBOURS[-1], len(shaped.shapes)
+        gaps = np.repeat(self.bounds, reach)
+        spaced = np.insert(shaped.places.astype(np.int32), gaps, beyond)
+        centres = np.flatnonzero(spaced != beyond)
+        self._shapes = [spaced[centres + neighbour] for neighbour in _NEIGHBOURS]
         known = [[tagger.features.get(one, 0) for one in enumerate(s)] for s in shaped.shapes]
         self._features = np.array([*known, [0] * len(Shape._fields)])
         self._feature_count = len(tagger.features) + 1
 
-    def emissions(self, weights: np.ndarray) -> np.ndarray:
-        """The score of each label for each word."""
-        by_shape = weights[:, self._features].sum(axis=2)
-        return sum(scores[shapes] for scores, shapes in zip(by_shape, self._shapes))
+    def scorer(self, weights: np.ndarray) -> Callable[[slice | np.ndarray], np.ndarray]:
+        """A function that gives the score of each label for the words it is asked about."""
+        by_shape = sum(weights[:, features] for features in self._features.T)
+        pairs = list(zip(by_shape, self._shapes))
+        return lambda words: sum(scores.take(shapes[words], axis=0) for scores, shapes in pairs)
 
     def feature_sums(self, values: np.ndarray) -> np.ndarray:
-        """The transpose of `emissions`: adds each word's values to the weights that scored it."""
+        """The transpose of scoring: adds each word's values to the weights that scored it."""
         sums = np.zeros((len(_NEIGHBOURS), self._feature_count, values.shape[1]))
         columns = np.ascontiguousarray(values.T)
         for of_neighbour, shapes in zip(sums, self._shapes):

@@ -41,18 +41,19 @@ _CORE = re.compile(r"(?:\+(?=9)|\((?=9+\)))?[Aa9](?:.*[Aa9])?")
 
 
 class Shape(NamedTuple):
-    """The features of a word. Its core is what is left without the marks at its ends."""
+    """The features of a word. Its core is what is left without the marks at its ends.
+
+    `initial`, `content` and `length` are coarse, so they also describe a word of a new outline.
+    """
 
     outline: str
     digit_groups: str
     make_up: str
     closing_mark: str
     cue: str
-
-    @property
-    def family(self) -> str:
-        """The coarsest description: the make-up of a word with digits or `@`, else its outline."""
-        return self.make_up or self.outline
+    initial: str
+    content: str
+    length: str
 
 
 class ShapedWords:
@@ -95,10 +96,14 @@ def _shape(pattern: bytes, cue: str) -> Shape:
     core, after = (found.group(), text[found.end() :]) if found else (text[:1], "")
     letter_runs = re.sub("AA+", "U", re.sub("a+", "a", core))
     classes = "".join(sorted(set(re.sub("[^Aa9@]", "-", core))))
+    is_plain = not set(core) & {"9", "@"}
     return Shape(
         outline=re.sub("9+", "9", letter_runs)[:7],
         digit_groups=letter_runs if len(letter_runs) <= 20 else "",
-        make_up=f"{classes}{len(core).bit_length()}" if set(core) & {"9", "@"} else "",
+        make_up="" if is_plain else f"{classes}{len(core).bit_length()}",
         closing_mark=after[:1] if after[:1] in ".,:" else "other",
         cue=cue,
+        initial=core[:1],
+        content="".join(sorted(set(core.lower()) & set("a9@"))),
+        length="" if is_plain else str(min(len(core) // 8, 3)),
     )
