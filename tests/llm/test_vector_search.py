@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.building import frame, rows_of
 from tests.llm.corpora import in_any_order, with_extra_columns
@@ -69,8 +70,30 @@ def test_repeats_of_a_candidate_take_their_ranks_from_many_shards(spark):
     assert [row.vec_id for row in found.collect()] == [2, *[3] * 60, 4]
 
 
+@pytest.mark.parametrize("shard_values", [4, 1 << 20])
+def test_very_large_vectors_are_scored_exactly(spark, shard_values):
+    vectors = [[1.0, 0.5], [2.0**22, 1.0], [0.25, 2.0**40], [-1.0, 2.0], [3.0, 0.0]]
+    rows = list(enumerate([*vectors, [-(2.0**99), 0.0]]))
+    points = [(n, [math.floor(1024 * x) for x in vector]) for n, vector in rows]
+    expected = [
+        (query_id, rank, *hit)
+        for query_id, query in points[:3]
+        for rank, hit in enumerate(best_of(query_id, query, points, 3), 1)
+    ]
+    table = frame(spark, rows, EMBEDDINGS)
+    found = top_k(table.where("vec_id < 3"), table, k=3, shard_values=shard_values)
+    assert rows_of(found) == in_any_order(expected)
+
+
+@pytest.mark.parametrize("component", [1e30, -1e30])
+def test_a_listed_score_beyond_64_bits_is_an_error(spark, component):
+    table = frame(spark, [(1, [1.0, 0.0]), (2, [component, 0.0])], EMBEDDINGS)
+    with pytest.raises(PySparkException, match="vectors 1 and 2 exceeds 64 bits"):
+        top_k(table.where("vec_id = 1"), table).collect()
+
+
 def test_odd_rows(spark):
-    unusable = [None, [], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [1e30, 0.0], [1.0]]
+    unusable = [None, [], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [1.0]]
     rows = [(1, [1.0, 0.0]), (2, [-0.0001, 5.0]), (2, [-0.0001, 5.0]), (3, [0.0, 0.0])]
     table = frame(spark, [*rows, (None, [1.0, 1.0]), *enumerate(unusable, 10)], EMBEDDINGS)
     expected = [(1, 1, 3, 0), (1, 2, 2, -1024), (1, 3, 2, -1024)]

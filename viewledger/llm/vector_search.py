@@ -7,6 +7,7 @@ blocks, so a task holds one shard and one block however large either table is.
 
 from __future__ import annotations
 
+import heapq
 import math
 
 import numpy as np
@@ -27,8 +28,10 @@ SCALE = 1024
 # The components in a shard or a block of queries: 16,384 vectors of 64 dimensions.
 SHARD_VALUES = 1 << 20
 
-# The product of two scaled vectors with smaller squared norms fits into 64 bits.
-_MAX_SQUARED_NORM = 9e18
+# The score of two scaled vectors fits into 64 bits if the product of their norms is smaller.
+_MAX_NORM_PRODUCT = 9e18
+
+_OVERFLOW = "the score of the vectors %d and %d exceeds 64 bits; use a smaller scale"
 
 _HITS = pa.schema({name: pa.int64() for name in ("query", "query_id", "vec_id", "score")})
 
@@ -46,15 +49,16 @@ def top_k(
     `floor(scale * x)`, so scores are exact integers. Ties go to the smaller id. A query meets the
     candidates of its own length, except those with its own id; it gets all if they are fewer.
 
-    A row takes no part if its id is null, or its vector is null, empty, has a component that is
-    null or not finite, or is so large that scores could exceed 64 bits. Repeated rows each count:
-    a repeated query gets its list twice, and a repeated candidate takes two ranks.
+    A row takes no part if its id is null, or its vector is null, empty, or has a component that is
+    null or not finite. If a score that belongs in a list exceeds 64 bits, the search fails and
+    names the pair. Repeated rows each count: a repeated query gets its list twice, and a repeated
+    candidate takes two ranks.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_library(queries.sparkSession)
-    lots = Lots(_usable(candidates, scale), ["vec_id", "embedding"], F.array_size("embedding"))
-    numbered = _usable(queries, scale).withColumn("query", F.monotonically_increasing_id())
+    lots = Lots(_usable(candidates), ["vec_id", "embedding"], F.array_size("embedding"))
+    numbered = _usable(queries).withColumn("query", F.monotonically_increasing_id())
     asked = checkpointed(numbered)
     asked_values = asked.agg(F.sum(F.array_size("embedding"))).first()[0]
     shards, blocks = _parts(lots.total, shard_values), _parts(asked_values, shard_values)
@@ -65,20 +69,18 @@ def top_k(
     hits = _search(at_home, points, math.ceil(blocks / shards), k, scale)
     if shards > 1:
         hits = checkpointed(hits)
-        kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
+        kth = F.when(F.count("score") == k, F.min("score")).alias("floor")
         bounded = asked.join(hits.groupBy("query").agg(kth), "query", "left")
         abroad = bounded.withColumn("shard", _each(shards)).where("shard != home")
         hits = hits.union(_search(abroad, points, blocks, k, scale))
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    overflow = F.raise_error(F.format_string(_OVERFLOW, "query_id", "vec_id"))
+    return ranked.select("query_id", "rank", "vec_id", F.coalesce("score", overflow).alias("score"))
 
 
-def _usable(rows: DataFrame, scale: float) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
-    squared_norm = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x) * scale**2
-    in_range = is_finite(vector) & (squared_norm < _MAX_SQUARED_NORM)
-    usable = rows.where(F.isnotnull("vec_id") & in_range)
+def _usable(rows: DataFrame) -> DataFrame:
+    usable = rows.where(F.isnotnull("vec_id") & is_finite(F.col("embedding").cast("array<double>")))
     return usable.select(F.col("vec_id").cast("long"), "embedding")
 
 
@@ -111,9 +113,48 @@ def _search(queries: DataFrame, points: DataFrame, blocks: int, k: int, scale: f
     return met.applyInArrow(search_shard, ", ".join(f"{name} long" for name in _HITS.names))
 
 
+def _scaled(rows: pa.Table, scale: float) -> np.ndarray:
+    return np.floor(matrix_of(rows["embedding"]).astype(np.float64) * scale)
+
+
 def _hits(queries: pa.Table, points: pa.Table, k: int, scale: float) -> pa.Table:
+    """Each query's best points: from the tree where no score can overflow, else one by one."""
+    asked, held = (np.linalg.norm(_scaled(rows, scale), axis=1) + 1 for rows in (queries, points))
+    if asked.max() * held.max() < _MAX_NORM_PRODUCT:
+        return _tree_hits(queries, points, k, scale)
+    small_query, small_point = (norms < math.sqrt(_MAX_NORM_PRODUCT) for norms in (asked, held))
+    parts = [
+        (_tree_hits, queries.filter(small_query), points.filter(small_point)),
+        (_wide_hits, queries.filter(small_query), points.filter(~small_point)),
+        (_wide_hits, queries.filter(~small_query), points),
+    ]
+    found = [find(some, others, k, scale) for find, some, others in parts if some and others]
+    order = [("query", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    hits = pa.concat_tables(found).sort_by(order)
+    owners = hits["query"].to_numpy()
+    return hits.filter(np.arange(len(hits)) - np.searchsorted(owners, owners) < k)
+
+
+def _wide_hits(queries: pa.Table, points: pa.Table, k: int, scale: float) -> pa.Table:
+    """Scores in unbounded integers. One too low for 64 bits is null: better ones may oust it."""
+
+    def exact(rows: pa.Table) -> list[tuple[int, list[int]]]:
+        vectors = ([*map(int, vector)] for vector in _scaled(rows, scale))
+        return list(zip(rows["vec_id"].to_pylist(), vectors))
+
+    held, hits = exact(points), []
+    for query, (query_id, vector) in zip(queries["query"].to_pylist(), exact(queries)):
+        scored = ((n, math.sumprod(vector, point)) for n, point in held if n != query_id)
+        for vec_id, score in heapq.nsmallest(k, scored, key=lambda hit: (-hit[1], hit[0])):
+            if score >= 2**63:
+                raise OverflowError(_OVERFLOW % (query_id, vec_id))
+            hits.append((query, query_id, vec_id, score if score >= -(2**63) else None))
+    return pa.Table.from_pylist([dict(zip(_HITS.names, hit)) for hit in hits], _HITS)
+
+
+def _tree_hits(queries: pa.Table, points: pa.Table, k: int, scale: float) -> pa.Table:
     def quantised(rows: pa.Table) -> np.ndarray:
-        return np.floor(matrix_of(rows["embedding"]).astype(np.float64) * scale).astype(np.int64)
+        return _scaled(rows, scale).astype(np.int64)
 
     tree = KdTree(quantised(points), points["vec_id"].to_numpy())
     query_ids = queries["vec_id"].to_numpy()
